@@ -12,9 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flotaspark.operators import geocode as G
+from flotaspark.operators import integrity as Q
+from flotaspark.operators import people as P
+from flotaspark.operators import permissions as A
 from flotaspark.operators import routes as R
+from flotaspark.operators import telemetry as TM
+from flotaspark.operators import vehicles as V
 from flotaspark.session import use_fleet_conf
 from flotaspark.sources.tables import FleetTables
+from flotaspark.sources.tables import load_fleet_tables as load_tables_report
 
 
 def _tables(spark: SparkSession, base: str) -> FleetTables:
@@ -98,3 +105,175 @@ def pending_dispatch(spark: SparkSession, base: str) -> DataFrame:
 
 def localize_times(spark: SparkSession, base: str) -> DataFrame:
     return R.localize_times(_tables(spark, base).rutas_programadas)
+
+
+def _ids(spark: SparkSession, name: str, *extra: int) -> DataFrame:
+    """One-column DataFrame of literal probe ids (such as the unknown id 0)."""
+    return spark.createDataFrame([(int(x),) for x in extra], f"{name} bigint")
+
+
+def reverse_geocode(spark: SparkSession, base: str, max_deg: float = G.DEFAULT_MAX_DEG) -> DataFrame:
+    t = _tables(spark, base)
+    points = (t.rutas_programadas
+              .where(F.col("origen_lat").isNotNull() & F.col("origen_lon").isNotNull())
+              .select(F.col("id").alias("id_ruta"), F.col("origen_lat").alias("lat"),
+                      F.col("origen_lon").alias("lon")))
+    return G.reverse_geocode(points, t.direcciones, max_deg)
+
+
+# Vehicles -------------------------------------------------------------------------------
+
+def vehicle_catalog(spark: SparkSession, base: str) -> DataFrame:
+    return V.vehicle_catalog(_tables(spark, base).vehiculos)
+
+
+def vehicle_options(spark: SparkSession, base: str) -> DataFrame:
+    return V.vehicle_options(_tables(spark, base).vehiculos)
+
+
+def vehicles_by_status(spark: SparkSession, base: str) -> DataFrame:
+    return V.vehicles_by_status(_tables(spark, base).vehiculos)
+
+
+def available_vehicles(spark: SparkSession, base: str, keep_id: int | None = None) -> DataFrame:
+    return V.available_vehicles(_tables(spark, base).vehiculos, keep_id)
+
+
+def fleet_count_by_status(spark: SparkSession, base: str) -> DataFrame:
+    return V.fleet_count_by_status(_tables(spark, base).vehiculos)
+
+
+def fleet_totals(spark: SparkSession, base: str) -> DataFrame:
+    return V.fleet_totals(_tables(spark, base).vehiculos)
+
+
+def vehicles_on_route(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return V.vehicles_on_route(t.asignacion_ruta_conductor, t.vehiculos)
+
+
+def lookup_vehicles(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    probes = t.asignacion_ruta_conductor.select(F.col("id_vehiculo").alias("id"))
+    return V.lookup_vehicles(t.vehiculos, probes)
+
+
+# People and dashboard ----------------------------------------------------------------------
+
+def active_roles(spark: SparkSession, base: str) -> DataFrame:
+    return P.active_roles(_tables(spark, base).roles)
+
+
+def user_profiles(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return P.user_profiles(t.usuarios, t.personas, t.roles, t.personas.select("dni"))
+
+
+def active_users(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return P.active_users(t.usuarios, t.personas, t.roles)
+
+
+def users_by_role(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return P.users_by_role(t.usuarios, t.personas, t.roles)
+
+
+def user_details(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    probes = t.usuarios.select("id").unionByName(_ids(spark, "id", 0))
+    return P.user_details(t.usuarios, t.personas, t.roles, probes)
+
+
+def superuser_flags(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    probes = (t.personas.select(F.col("id").alias("id_persona"))
+              .unionByName(t.asignacion_ruta_conductor.select("id_persona")))
+    return P.superuser_flags(t.personas, probes)
+
+
+def drivers_on_route(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return P.drivers_on_route(t.personas, t.asignacion_ruta_conductor)
+
+
+def driver_availability(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return P.driver_availability(t.personas, t.asignacion_ruta_conductor)
+
+
+def active_routes_today(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    t = _tables(spark, base)
+    return P.active_routes_today(t.rutas_programadas, t.asignacion_ruta_conductor, t.personas,
+                                 as_of or busiest_date(t))
+
+
+def busiest_days(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    return P.busiest_days(_tables(spark, base).rutas_programadas, k)
+
+
+# Permissions -----------------------------------------------------------------------------
+
+def role_permissions(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return A.role_permissions(t.permisos_roles, t.modulos, t.opciones)
+
+
+def check_permissions(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    probes = A.permission_probes(t.roles, t.modulos, t.opciones)
+    return A.check_permissions(t.permisos_roles, probes)
+
+
+def effective_permissions(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return A.effective_permissions(t.permisos_roles, t.modulos, t.opciones)
+
+
+def module_tree(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return A.module_tree(t.modulos, t.opciones)
+
+
+# Data quality ----------------------------------------------------------------------------
+
+def orphan_references(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return Q.orphan_references(t)
+
+
+def double_bookings(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return Q.double_bookings(t.rutas_programadas, t.asignacion_ruta_conductor)
+
+
+def duplicate_pings(spark: SparkSession, base: str) -> DataFrame:
+    return Q.duplicate_pings(_tables(spark, base).ubicaciones_ruta)
+
+
+# Stored pings ----------------------------------------------------------------------------
+
+def first_ping(spark: SparkSession, base: str) -> DataFrame:
+    return TM.first_ping(_tables(spark, base).ubicaciones_ruta)
+
+
+def last_ping(spark: SparkSession, base: str) -> DataFrame:
+    return TM.last_ping(_tables(spark, base).ubicaciones_ruta)
+
+
+def late_ping_routes(spark: SparkSession, base: str) -> DataFrame:
+    return TM.late_ping_routes(_tables(spark, base).ubicaciones_ruta)
+
+
+def route_ping_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return TM.route_ping_summary(t.rutas_programadas, t.ubicaciones_ruta)
+
+
+def ping_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return TM.ping_delay_quantiles(_tables(spark, base).ubicaciones_ruta)
+
+
+def load_fleet_tables(spark: SparkSession, base: str) -> DataFrame:
+    use_fleet_conf(spark)
+    return load_tables_report(spark, base)

@@ -66,7 +66,7 @@ def norm(value):
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, norm(v)) for k, v in value.items()))
+        return tuple(norm(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(norm(v) for v in value)
     return value
@@ -83,5 +83,6 @@ def duck_rows(con, sql):
 def same_rows(left, right, ordered=False):
     if ordered:
         return left == right
-    key = lambda r: tuple((x is None, str(x)) for x in r)
+    def key(row):
+        return tuple((x is None, str(x)) for x in row)
     return sorted(left, key=key) == sorted(right, key=key)
