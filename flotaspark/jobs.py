@@ -9,6 +9,8 @@ and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,14 @@ from flotaspark.operators import permissions as A
 from flotaspark.operators import routes as R
 from flotaspark.operators import telemetry as TM
 from flotaspark.operators import vehicles as V
-from flotaspark.session import use_fleet_conf
+from flotaspark.plans import fleet_changes as FC
+from flotaspark.plans import ingest as IN
+from flotaspark.plans import requests as RQ
+from flotaspark.plans import route_changes as RC
+from flotaspark.plans.route_changes import ChangeSet
+from flotaspark.session import use_fleet_conf, work_root
+from flotaspark.sources.sinks import export_json as write_json_records
+from flotaspark.sources.sinks import new_run_dir, write_table
 from flotaspark.sources.tables import FleetTables
 from flotaspark.sources.tables import load_fleet_tables as load_tables_report
 
@@ -277,3 +286,165 @@ def ping_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def load_fleet_tables(spark: SparkSession, base: str) -> DataFrame:
     use_fleet_conf(spark)
     return load_tables_report(spark, base)
+
+
+# Request log: validation, ingestion ------------------------------------------------------------
+
+def validate_route_requests(spark: SparkSession, base: str) -> DataFrame:
+    return RQ.validate_route_requests(_tables(spark, base).solicitudes).select(
+        "seq", "modo", "valida", "id_persona", "id_vehiculo", "destino", "destino_lat",
+        "destino_lon", "fecha", "aviso_fecha_pasada")
+
+
+def validate_vehicle_requests(spark: SparkSession, base: str) -> DataFrame:
+    return RQ.validate_vehicle_requests(_tables(spark, base).solicitudes).select(
+        "seq", "modo", "valida", "placa", "modelo", "marca", "anio", "estado", "imagen",
+        "aviso_anio")
+
+
+def validate_user_requests(spark: SparkSession, base: str) -> DataFrame:
+    return RQ.validate_user_requests(_tables(spark, base).solicitudes).select(
+        "seq", "modo", "valida", "nombre", "apellido", "dni", "rol_id", "estado", "aviso")
+
+
+def _stable_dir(spark: SparkSession, job: str, base: str) -> str:
+    """Output folder that stays the same for the same input folder, so reruns are idempotent."""
+    key = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{work_root(spark)}/{job}/{key}"
+
+
+def ingest_gps_pings(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    out = _stable_dir(spark, "ingest_gps_pings", base)
+    return IN.ingest_gps_pings(spark, t.solicitudes, f"{out}/ubicaciones_ruta",
+                               f"{out}/cuarentena")
+
+
+def gps_ingest_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    return IN.gps_ingest_daily_counts(_tables(spark, base).solicitudes)
+
+
+# Change sets ---------------------------------------------------------------------------------
+
+def apply_change_set(spark: SparkSession, job: str, change: ChangeSet) -> DataFrame:
+    """Write a change set's new tables, rejects and report to a fresh run folder.
+
+    Inputs are never overwritten. Returns the report as written.
+    """
+    run = new_run_dir(work_root(spark), job)
+    for name, df in change.tables.items():
+        write_table(df, f"{run}/tables/{name}.parquet", name)
+    if change.rejected is not None:
+        change.rejected.write.parquet(f"{run}/rechazadas")
+    change.report.write.parquet(f"{run}/reporte")
+    change.release()
+    return spark.read.parquet(f"{run}/reporte")
+
+
+def schedule_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return RC.schedule_conflicts(t.solicitudes, t.rutas_programadas, t.asignacion_ruta_conductor)
+
+
+def schedule_routes(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return apply_change_set(spark, "schedule_routes", RC.schedule_routes(
+        t.solicitudes, t.rutas_programadas, t.asignacion_ruta_conductor, t.vehiculos))
+
+
+def edit_routes(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return apply_change_set(spark, "edit_routes", RC.edit_routes(
+        t.solicitudes, t.rutas_programadas, t.asignacion_ruta_conductor, t.vehiculos))
+
+
+def delete_routes(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return apply_change_set(spark, "delete_routes", RC.delete_routes(
+        t.solicitudes, t.rutas_programadas, t.asignacion_ruta_conductor, t.vehiculos))
+
+
+def dispatch_routes(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return apply_change_set(spark, "dispatch_routes",
+                            RC.dispatch_routes(t.solicitudes, t.asignacion_ruta_conductor))
+
+
+def record_departures(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return apply_change_set(spark, "record_departures", RC.record_departures(
+        t.solicitudes, t.rutas_programadas, t.asignacion_ruta_conductor, t.direcciones))
+
+
+def record_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return apply_change_set(spark, "record_arrivals", RC.record_arrivals(
+        t.solicitudes, t.rutas_programadas, t.asignacion_ruta_conductor))
+
+
+def insert_vehicles(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return apply_change_set(spark, "insert_vehicles", FC.insert_vehicles(t.solicitudes, t.vehiculos))
+
+
+def update_vehicles(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return apply_change_set(spark, "update_vehicles", FC.update_vehicles(t.solicitudes, t.vehiculos))
+
+
+def delete_vehicles(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return apply_change_set(spark, "delete_vehicles", FC.delete_vehicles(t.solicitudes, t.vehiculos))
+
+
+def insert_users(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return apply_change_set(spark, "insert_users",
+                            FC.insert_users(t.solicitudes, t.personas, t.usuarios))
+
+
+def update_users(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return apply_change_set(spark, "update_users",
+                            FC.update_users(t.solicitudes, t.personas, t.usuarios))
+
+
+def delete_users(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return apply_change_set(spark, "delete_users", FC.delete_users(t.solicitudes, t.usuarios))
+
+
+def set_user_status(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return apply_change_set(spark, "set_user_status",
+                            FC.set_user_status(t.solicitudes, t.personas, t.usuarios))
+
+
+def replace_role_permissions(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return apply_change_set(spark, "replace_role_permissions",
+                            FC.replace_role_permissions(t.solicitudes, t.permisos_roles))
+
+
+def upsert_permissions(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return apply_change_set(spark, "upsert_permissions",
+                            FC.upsert_permissions(t.solicitudes, t.opciones, t.permisos_roles))
+
+
+# Exports -------------------------------------------------------------------------------------
+
+def export_json(spark: SparkSession, base: str) -> DataFrame:
+    """Write the vehicle catalogue and the module tree as JSON lines; return the records written."""
+    t = _tables(spark, base)
+    run = new_run_dir(work_root(spark), "export_json")
+    vehicles = t.vehiculos.select(*V.VEHICLE_COLUMNS)
+    write_json_records(vehicles, f"{run}/vehiculos")
+    write_json_records(A.module_tree(t.modulos, t.opciones), f"{run}/modulos")
+    parts = []
+    for name in ("vehiculos", "modulos"):
+        lines = spark.read.text(f"{run}/{name}")
+        parts.append(lines.select(F.lit(name).alias("conjunto"),
+                                  F.get_json_object("value", "$.id").cast("bigint").alias("id"),
+                                  F.col("value").alias("registro")))
+    return parts[0].unionByName(parts[1])
