@@ -29,7 +29,9 @@ from flotaspark.plans.route_changes import ChangeSet
 from flotaspark.session import use_fleet_conf, work_root
 from flotaspark.sources.sinks import export_json as write_json_records
 from flotaspark.sources.sinks import new_run_dir, write_table
-from flotaspark.sources.tables import FleetTables
+from flotaspark.sources.tables import FleetTables, table_path
+from flotaspark.streaming import lifecycle as SL
+from flotaspark.streaming import pings as SP
 from flotaspark.sources.tables import load_fleet_tables as load_tables_report
 
 
@@ -448,3 +450,38 @@ def export_json(spark: SparkSession, base: str) -> DataFrame:
                                   F.get_json_object("value", "$.id").cast("bigint").alias("id"),
                                   F.col("value").alias("registro")))
     return parts[0].unionByName(parts[1])
+
+
+# Streams -------------------------------------------------------------------------------------
+
+def _run_stream(start, *args, **kwargs) -> None:
+    query = start(*args, **kwargs)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_gps_pings(spark: SparkSession, base: str) -> DataFrame:
+    """Run the ingestion stream over the log until caught up; return what it has written."""
+    use_fleet_conf(spark)
+    out = _stable_dir(spark, "stream_gps_pings", base)
+    _run_stream(SP.stream_gps_pings, spark, table_path(base, "solicitudes"), f"{out}/sink",
+                f"{out}/checkpoint")
+    return SP.ingested_pings(spark, f"{out}/sink")
+
+
+def stream_last_position(spark: SparkSession, base: str) -> DataFrame:
+    use_fleet_conf(spark)
+    out = _stable_dir(spark, "stream_last_position", base)
+    _run_stream(SP.stream_last_position, spark, table_path(base, "solicitudes"),
+                f"{out}/changelog", f"{out}/checkpoint")
+    return SP.current_positions(spark, f"{out}/changelog")
+
+
+def stream_route_lifecycle(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    out = _stable_dir(spark, "stream_route_lifecycle", base)
+    _run_stream(SL.stream_route_lifecycle, spark, table_path(base, "solicitudes"),
+                f"{out}/changelog", f"{out}/checkpoint")
+    state = SL.lifecycle_state(spark, f"{out}/changelog")
+    return SL.apply_lifecycle(state, t.rutas_programadas, t.asignacion_ruta_conductor)
