@@ -23,6 +23,9 @@ from flotaspark.operators import telemetry as TM
 from flotaspark.operators import vehicles as V
 from flotaspark.plans import fleet_changes as FC
 from flotaspark.plans import ingest as IN
+from flotaspark.plans import publish as PB
+from flotaspark.plans import replay as RPL
+from flotaspark.plans import reports as RP
 from flotaspark.plans import requests as RQ
 from flotaspark.plans import route_changes as RC
 from flotaspark.plans.route_changes import ChangeSet
@@ -485,3 +488,70 @@ def stream_route_lifecycle(spark: SparkSession, base: str) -> DataFrame:
                 f"{out}/changelog", f"{out}/checkpoint")
     state = SL.lifecycle_state(spark, f"{out}/changelog")
     return SL.apply_lifecycle(state, t.rutas_programadas, t.asignacion_ruta_conductor)
+
+
+# Pages ---------------------------------------------------------------------------------------
+
+def dashboard_report(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """Dashboard sections for ``as_of`` (default: the busiest date), written for display."""
+    t = _tables(spark, base)
+    sections = RP.dashboard_sections(t.rutas_programadas, t.asignacion_ruta_conductor, t.personas,
+                                     t.vehiculos, as_of or busiest_date(t))
+    return RP.write_sections(spark, sections, new_run_dir(work_root(spark), "dashboard_report"))
+
+
+def schedule_page_report(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    sections = RP.schedule_page_sections(t.rutas_programadas, t.asignacion_ruta_conductor,
+                                         t.personas, t.vehiculos, t.roles)
+    return RP.write_sections(spark, sections, new_run_dir(work_root(spark), "schedule_page_report"))
+
+
+def fleet_map_report(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    t = _tables(spark, base)
+    return RP.fleet_map_report(t.rutas_programadas, t.asignacion_ruta_conductor, t.personas,
+                               t.vehiculos, t.ubicaciones_ruta, as_of or busiest_date(t))
+
+
+# Whole-log replay and publication ----------------------------------------------------------------
+
+def _replayed(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    t = _tables(spark, base)
+    names = ["solicitudes", "rutas_programadas", "asignacion_ruta_conductor", "vehiculos",
+             "personas", "usuarios", "permisos_roles", "ubicaciones_ruta", "direcciones"]
+    return RPL.replay_request_log({n: t[n] for n in names})
+
+
+def replay_request_log(spark: SparkSession, base: str) -> DataFrame:
+    """Replay the whole log onto the tables of ``base`` and publish the result as a new
+    version of a store seeded with ``base``; one row per table: tabla, filas_antes,
+    filas_despues, ruta."""
+    t = _tables(spark, base)
+    store = new_run_dir(work_root(spark), "replay_request_log")
+    PB.seed_store(spark, store, base)
+    PB.publish_table_set(spark, store, _replayed(spark, base))
+    manifest = PB.current_manifest(spark, store)
+    parts = []
+    for name in sorted(manifest):
+        if name not in ("solicitudes", "direcciones", "roles", "modulos", "opciones"):
+            after = spark.read.parquet(manifest[name]).agg(F.count(F.lit(1)).alias("filas_despues"))
+            before = t[name].agg(F.count(F.lit(1)).alias("filas_antes"))
+            parts.append(before.crossJoin(after).select(
+                F.lit(name).alias("tabla"), "filas_antes", "filas_despues",
+                F.lit(manifest[name]).alias("ruta")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def publish_table_set(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the tables changed by the logged batch as a new version of a store seeded
+    with ``base``; return the live manifest: tabla, ruta, version, cambiada."""
+    store = new_run_dir(work_root(spark), "publish_table_set")
+    first = PB.seed_store(spark, store, base)
+    version = PB.publish_table_set(spark, store, _replayed(spark, base))
+    manifest = PB.current_manifest(spark, store)
+    rows = [(name, path, version, f"/versions/{first}/" not in path and not path.startswith(base))
+            for name, path in sorted(manifest.items())]
+    return spark.createDataFrame(rows, "tabla string, ruta string, version string, cambiada boolean")
