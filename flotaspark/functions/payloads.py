@@ -1,7 +1,10 @@
 """Parsing of logged request bodies (JSON text) into typed columns.
 
-Bodies are parsed once into a VARIANT with ``try_parse_json``; each field is
-then read with the conversion rules of the application:
+Bodies are parsed once into a VARIANT with ``try_parse_json``. ``with_fields``
+then extracts each wanted member once, in its own projection, together with
+its JSON type and its text, integer and double views. The conversion rules
+below are small expressions over those columns, so the generated code stays
+compact (no member is re-extracted inside CASE branches):
 
 * ``int_like``: a JSON integer, a JSON float truncated toward zero, or text of
   an optional sign and digits with surrounding white space.
@@ -11,19 +14,21 @@ then read with the conversion rules of the application:
 * ``device_time``: a JSON string which, trimmed, has at least 14 characters
   whose first 14 are a valid ``yyyyMMddHHmmss`` time, read as UTC.
 
-A field of any other JSON type, a missing field or a failed conversion gives
-NULL, never an error.
+A member of any other JSON type, a missing member or a failed conversion
+gives NULL, never an error.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flotaspark.functions.text import col_of
 
 # Substitute character that trackers append to their messages.
 TRACKER_TRAILER = "\x1a"
+# Name of the parsed-body column added by ``with_fields``.
+BODY = "_body"
 
 _WS = "[\\s\\x1c-\\x1f]"
 _TRIM = f"(?U)^{_WS}+|{_WS}+$"
@@ -32,6 +37,7 @@ _DECIMAL = (f"(?iU)^{_WS}*[+-]?(([0-9]+(\\.[0-9]*)?|\\.[0-9]+)(e[+-]?[0-9]+)?"
             f"|nan|inf|infinity){_WS}*$")
 # A bare NaN or Infinity token as a member value, which strict JSON lacks.
 _BARE_NONFINITE = "(:\\s*)(-?Infinity|NaN)(\\s*[,}])"
+_INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def strip_ws(c: Column | str) -> Column:
@@ -51,28 +57,45 @@ def parse_body(body: Column | str) -> Column:
     return F.when(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), v)
 
 
-def field_type(v: Column, key: str) -> Column:
-    """JSON type of member ``key``: 'STRING', 'BIGINT', 'DECIMAL(p,s)', 'DOUBLE',
-    'BOOLEAN', 'VOID' (JSON null), 'OBJECT<…>', 'ARRAY<…>'; NULL when absent."""
-    return F.schema_of_variant(F.variant_get(v, f"$.{key}", "variant"))
+def with_fields(df: DataFrame, body: str, keys: list[str], keep: list[str]) -> DataFrame:
+    """``keep`` columns plus, per member ``k`` of the JSON body: ``_t_k`` (JSON type:
+    'STRING', 'BIGINT', 'DECIMAL(p,s)', 'DOUBLE', 'BOOLEAN', 'VOID' for null,
+    'OBJECT<…>', 'ARRAY<…>'; NULL when absent), ``_s_k`` (text rendering of a
+    scalar), ``_i_k`` (BIGINT view of a number) and ``_d_k`` (DOUBLE view), and
+    ``_body`` (the VARIANT, NULL unless the body is one JSON object)."""
+    parsed = df.select(*keep, parse_body(body).alias(BODY))
+    members = parsed.select(*keep, BODY, *[F.variant_get(BODY, f"$.{k}", "variant").alias(f"_x_{k}")
+                                         for k in keys])
+    views = []
+    for k in keys:
+        x = F.col(f"_x_{k}")
+        views += [F.schema_of_variant(x).alias(f"_t_{k}"),
+                  F.try_variant_get(x, "$", "string").alias(f"_s_{k}"),
+                  F.try_variant_get(x, "$", "bigint").alias(f"_i_{k}"),
+                  F.try_variant_get(x, "$", "double").alias(f"_d_{k}")]
+    return members.select(*keep, BODY, *views)
 
 
-def field_text(v: Column, key: str) -> Column:
-    """Member ``key`` as text when it is a JSON string, else NULL."""
-    return F.when(field_type(v, key) == "STRING", F.variant_get(v, f"$.{key}", "string"))
+def is_object() -> Column:
+    return F.col(BODY).isNotNull()
 
 
-def field_as_text(v: Column, key: str) -> Column:
-    """Member ``key`` rendered as text whatever its scalar type (JSON null -> NULL)."""
-    return F.try_variant_get(v, f"$.{key}", "string")
+def json_type(k: str) -> Column:
+    return F.col(f"_t_{k}")
 
 
-def _is_integer_type(t: Column) -> Column:
-    return t.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
+def _is_number(t: Column) -> Column:
+    return t.isin(*_INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("FLOAT", "DOUBLE")
 
 
-def _is_number_type(t: Column) -> Column:
-    return _is_integer_type(t) | t.startswith("DECIMAL") | t.isin("FLOAT", "DOUBLE")
+def text_of(k: str) -> Column:
+    """Member ``k`` when it is a JSON string, else NULL."""
+    return F.when(json_type(k) == "STRING", F.col(f"_s_{k}"))
+
+
+def as_text(k: str) -> Column:
+    """Member ``k`` rendered as text whatever its scalar type (JSON null -> NULL)."""
+    return F.when(json_type(k) != "VOID", F.col(f"_s_{k}"))
 
 
 def digits_value(text: Column) -> Column:
@@ -80,27 +103,27 @@ def digits_value(text: Column) -> Column:
     return F.when(text.rlike(_DIGITS), strip_ws(text).try_cast("bigint"))
 
 
-def int_like(v: Column, key: str) -> Column:
-    t = field_type(v, key)
-    return (F.when(_is_number_type(t), F.try_variant_get(v, f"$.{key}", "bigint"))
-            .when(t == "STRING", digits_value(F.variant_get(v, f"$.{key}", "string"))))
+def decimal_value(text: Column) -> Column:
+    """DOUBLE of text holding a decimal number (NaN and infinities accepted)."""
+    return F.when(text.rlike(_DECIMAL), strip_ws(text).try_cast("double"))
 
 
-def int_or_digits(v: Column, key: str) -> Column:
-    t = field_type(v, key)
-    return (F.when(_is_integer_type(t), F.try_variant_get(v, f"$.{key}", "bigint"))
-            .when(t == "STRING", digits_value(F.variant_get(v, f"$.{key}", "string"))))
+def int_like(k: str) -> Column:
+    t = json_type(k)
+    return (F.when(_is_number(t), F.col(f"_i_{k}"))
+            .when(t == "STRING", digits_value(F.col(f"_s_{k}"))))
 
 
-def decimal_value(text: Column) -> Column:
-    """DOUBLE of text holding a decimal number (NaN and infinities accepted)."""
-    return F.when(text.rlike(_DECIMAL), strip_ws(text).try_cast("double"))
+def int_or_digits(k: str) -> Column:
+    t = json_type(k)
+    return (F.when(t.isin(*_INTEGER_TYPES), F.col(f"_i_{k}"))
+            .when(t == "STRING", digits_value(F.col(f"_s_{k}"))))
 
 
-def decimal_like(v: Column, key: str) -> Column:
-    t = field_type(v, key)
-    return (F.when(_is_number_type(t), F.try_variant_get(v, f"$.{key}", "double"))
-            .when(t == "STRING", decimal_value(F.variant_get(v, f"$.{key}", "string"))))
+def decimal_like(k: str) -> Column:
+    t = json_type(k)
+    return (F.when(_is_number(t), F.col(f"_d_{k}"))
+            .when(t == "STRING", decimal_value(F.col(f"_s_{k}"))))
 
 
 def compact_time(text: Column) -> Column:
@@ -111,5 +134,5 @@ def compact_time(text: Column) -> Column:
                   F.try_to_timestamp(head, F.lit("yyyyMMddHHmmss")))
 
 
-def device_time(v: Column, key: str = "hora") -> Column:
-    return compact_time(field_text(v, key))
+def device_time(k: str = "hora") -> Column:
+    return compact_time(text_of(k))

@@ -167,7 +167,7 @@ def upsert_permissions(solicitudes: DataFrame, opciones: DataFrame, permisos: Da
     complete key sets matching stored rows true or adds one row; a key with a
     NULL part never matches and is appended once per request item.
     """
-    saves = permission_saves(solicitudes).where("valida")
+    saves = keep(permission_saves(solicitudes)).where("valida")
     items = saves.select("seq", "id_rol", F.explode("permisos").alias("it"))
     modules = items.where(F.col("it.tipo") == "modulo").select(
         "id_rol", F.col("it.id").alias("id_modulo"), F.lit(None).cast("bigint").alias("id_opcion"),

@@ -58,7 +58,7 @@ def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> dict[str, Da
     personas, usuarios = tables["personas"], tables["usuarios"]
 
     # Routes and assignments --------------------------------------------------------------
-    route_reqs = keep(RQ.validate_route_requests(log).where("valida"))
+    route_reqs = keep(RQ.validate_route_requests(log)).where("valida")
     creates = route_reqs.where(F.col("modo") == "crear")
     edits = route_reqs.where(F.col("modo") == "editar").withColumnRenamed("id_objetivo", "id_ruta")
     rdel = _first_delete(log, RQ.ROUTE_ITEM, "id_ruta")
@@ -101,7 +101,7 @@ def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> dict[str, Da
     freed = (rdel.join(has_arc, "id_ruta").join(at_delete, "id_ruta", "left")
              .select(F.col("del_seq").alias("seq"), F.lit(0).alias("sub"),
                      F.coalesce("_last", "_stored").alias("id"), F.lit(True).alias("estado")))
-    vreqs = keep(RQ.validate_vehicle_requests(log).where("valida"))
+    vreqs = keep(RQ.validate_vehicle_requests(log)).where("valida")
     vedits = vreqs.where(F.col("modo") == "editar").withColumnRenamed("id_objetivo", "id")
     flag_writes = (
         accepted.select("seq", F.lit(0).alias("sub"), F.col("id_vehiculo").alias("id"),
@@ -149,7 +149,7 @@ def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> dict[str, Da
                   .join(rdel.withColumnRenamed("id_ruta", "id"), "id", "left")
                   .where(F.col("del_seq").isNull() | (F.col("del_seq") < F.col("_born")))
                   .drop("del_seq"))
-    events = keep(lifecycle_events(log))
+    events = keep(lifecycle_events(log)).where(F.col("id_ruta").isNotNull())
     departs = (events.where(F.col("tipo") == "depart")
                .groupBy("id_ruta").agg(F.max(F.struct("seq", "lat", "lon", "hora")).alias("d"))
                .select("id_ruta", F.col("d.seq").alias("dseq"), F.col("d.lat").alias("lat"),
@@ -205,7 +205,7 @@ def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> dict[str, Da
                        "estado", status.alias("estado_envio"), "asignado_en")
 
     # People and logins -----------------------------------------------------------------------
-    ureqs = keep(RQ.validate_user_requests(log).where("valida"))
+    ureqs = keep(RQ.validate_user_requests(log)).where("valida")
     ucreates = ureqs.where(F.col("modo") == "crear")
     pnew = ucreates.select((next_ids(personas) + F.col("seq")).alias("id"), "nombre", "apellido", "dni",
                            F.col("rol_id").alias("id_rol"), "estado",
@@ -244,7 +244,7 @@ def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> dict[str, Da
                             .otherwise(F.col("dni")).alias("dni"), "id_persona"))
 
     # Grants and pings ------------------------------------------------------------------------
-    saves = RQ.permission_saves(log).where("valida")
+    saves = keep(RQ.permission_saves(log)).where("valida")
     last_save = saves.groupBy("id_rol").agg(F.max_by("permisos", "seq").alias("permisos"))
     items = last_save.select("id_rol", F.explode("permisos").alias("it")).where(
         F.col("it.tipo").isin("modulo", "opcion"))
@@ -255,7 +255,7 @@ def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> dict[str, Da
                       F.lit(None).cast("bigint").alias("id_accion"), F.lit(True).alias("permiso"))))
     pings = tables["ubicaciones_ruta"]
     new_pings = pings.unionByName(
-        RQ.gps_messages(log, [RQ.GPS_PING]).where("valido").select(
+        keep(RQ.gps_messages(log, [RQ.GPS_PING])).where("valido").select(
             (next_ids(pings, "seq") + F.col("seq")).alias("seq"), "id_ruta", "lat", "lon", "hora",
             "registrado_en"))
 

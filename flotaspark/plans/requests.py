@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flotaspark.functions.payloads import (
-    decimal_like, decimal_value, device_time, digits_value, field_as_text, field_type,
-    int_like, int_or_digits, parse_body, strip_ws)
+    as_text, decimal_like, decimal_value, device_time, digits_value, int_like, int_or_digits,
+    is_object, json_type, strip_ws, with_fields)
 from flotaspark.functions.timefmt import lima_date
 
 # Endpoint rules of the application, as logged.
@@ -46,12 +46,14 @@ def distinct_requests(solicitudes: DataFrame, endpoints: list[str],
                       method: str | None = None) -> DataFrame:
     """Log rows of the given endpoints (and method), one per seq.
 
-    The endpoint and method filters reach the Parquet scan.
+    The endpoint and method filters reach the Parquet scan. Rows repeating a
+    seq are whole-row copies, so a row-level ``distinct`` removes them with a
+    hash aggregate (map-side combined) instead of a sort.
     """
     cond = F.col("endpoint").isin(endpoints)
     if method:
         cond = cond & (F.col("metodo") == method)
-    return solicitudes.where(cond).dropDuplicates(["seq"])
+    return solicitudes.where(cond).distinct()
 
 
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
@@ -72,13 +74,11 @@ def parse_gps(messages: DataFrame) -> DataFrame:
     """Tracker messages -> seq, endpoint, valido, id_ruta, lat, lon, hora, registrado_en,
     motivo, cuerpo, received_at."""
     keep = ["seq", "endpoint", "received_at", "cuerpo"]
-    parsed = messages.select(*keep, parse_body("cuerpo").alias("_v"))
-    v = F.col("_v")
-    fields = parsed.select(
-        *keep, v.isNotNull().alias("_obj"), int_like(v, "id_ruta").alias("_id"),
-        decimal_like(v, "lat").alias("_lat"), decimal_like(v, "lon").alias("_lon"),
-        (field_type(v, "hora") == "STRING").alias("_hora_text"),
-        device_time(v, "hora").alias("_hora"))
+    fields = with_fields(messages, "cuerpo", ["id_ruta", "lat", "lon", "hora"], keep)
+    typed = fields.select(
+        *keep, is_object().alias("_obj"), int_like("id_ruta").alias("_id"),
+        decimal_like("lat").alias("_lat"), decimal_like("lon").alias("_lon"),
+        (json_type("hora") == "STRING").alias("_hora_text"), device_time("hora").alias("_hora"))
     checks = [
         (F.col("_obj"), "body is not a JSON object"),
         (F.col("_id").isNotNull(), "id_ruta is not an integer"),
@@ -87,8 +87,8 @@ def parse_gps(messages: DataFrame) -> DataFrame:
         (F.col("_hora_text"), "hora is missing or not text"),
         (F.col("_hora").isNotNull(), "hora is not yyyyMMddHHmmss"),
     ]
-    out = fields.select(*keep, "_id", "_lat", "_lon", "_hora",
-                        _first_failure(checks).alias("motivo"))
+    out = typed.select(*keep, "_id", "_lat", "_lon", "_hora",
+                       _first_failure(checks).alias("motivo"))
     valid = F.col("motivo").isNull()
     return out.select(
         "seq", "endpoint", valid.alias("valido"),
@@ -108,16 +108,12 @@ def gps_messages(solicitudes: DataFrame, endpoints: list[str] | None = None) ->
 
 def validate_route_requests(solicitudes: DataFrame) -> DataFrame:
     """Route create and edit forms -> verdict, parsed fields and a past-date warning."""
-    reqs = distinct_requests(solicitudes, [ROUTE_CREATE, ROUTE_ITEM])
+    reqs = distinct_requests(solicitudes, [ROUTE_CREATE, ROUTE_ITEM]).withColumn(
+        "modo", F.when(F.col("endpoint") == ROUTE_CREATE, F.lit("crear")).otherwise(F.lit("editar")))
     keep = ["seq", "received_at", "id_objetivo", "modo"]
-    base = reqs.select("seq", "received_at", "id_objetivo",
-                       F.when(F.col("endpoint") == ROUTE_CREATE, F.lit("crear"))
-                       .otherwise(F.lit("editar")).alias("modo"), parse_body("cuerpo").alias("_v"))
-    v = F.col("_v")
-    texts = base.select(
-        *keep, v.isNotNull().alias("_obj"),
-        *[field_as_text(v, k).alias(f"_{k}") for k in
-          ("conductor", "vehiculo", "destino", "destino_coords", "fecha")])
+    keys = ["conductor", "vehiculo", "destino", "destino_coords", "fecha"]
+    fields = with_fields(reqs, "cuerpo", keys, keep)
+    texts = fields.select(*keep, is_object().alias("_obj"), *[as_text(k).alias(f"_{k}") for k in keys])
     parts = F.split(F.col("_destino_coords"), ",", -1)
     fecha_txt = F.col("_fecha")
     typed = texts.select(
@@ -172,15 +168,12 @@ def validate_vehicle_requests(solicitudes: DataFrame) -> DataFrame:
     reqs = solicitudes.where(
         (F.col("endpoint") == VEHICLE_CREATE)
         | ((F.col("endpoint") == VEHICLE_ITEM) & (F.col("metodo") == "PUT"))
-    ).dropDuplicates(["seq"])
+    ).distinct().withColumn(
+        "modo", F.when(F.col("endpoint") == VEHICLE_CREATE, F.lit("crear")).otherwise(F.lit("editar")))
     keep = ["seq", "received_at", "id_objetivo", "modo"]
-    base = reqs.select("seq", "received_at", "id_objetivo",
-                       F.when(F.col("endpoint") == VEHICLE_CREATE, F.lit("crear"))
-                       .otherwise(F.lit("editar")).alias("modo"), parse_body("cuerpo").alias("_v"))
-    v = F.col("_v")
-    texts = base.select(*keep, v.isNotNull().alias("_obj"),
-                        *[field_as_text(v, k).alias(f"_{k}") for k in
-                          ("placa", "modelo", "marca", "anio", "estado", "imagen")])
+    keys = ["placa", "modelo", "marca", "anio", "estado", "imagen"]
+    fields = with_fields(reqs, "cuerpo", keys, keep)
+    texts = fields.select(*keep, is_object().alias("_obj"), *[as_text(k).alias(f"_{k}") for k in keys])
     anio_txt, estado_txt = F.col("_anio"), F.col("_estado")
     typed = texts.select(
         *keep, "_obj", "_placa", "_modelo", "_marca", "_anio",
@@ -217,17 +210,16 @@ def validate_user_requests(solicitudes: DataFrame) -> DataFrame:
     ep, m = F.col("endpoint"), F.col("metodo")
     reqs = solicitudes.where(
         ((ep == USER_CREATE) & (m == "POST")) | ((ep == USER_ITEM) & (m == "PUT"))
-        | ((ep == USER_STATUS) & (m == "PUT"))).dropDuplicates(["seq"])
-    modo = (F.when(F.col("endpoint") == USER_CREATE, F.lit("crear"))
-            .when(F.col("endpoint") == USER_ITEM, F.lit("editar")).otherwise(F.lit("estado")))
+        | ((ep == USER_STATUS) & (m == "PUT"))).distinct()
+    reqs = reqs.withColumn("modo", F.when(F.col("endpoint") == USER_CREATE, F.lit("crear"))
+                           .when(F.col("endpoint") == USER_ITEM, F.lit("editar"))
+                           .otherwise(F.lit("estado")))
     keep = ["seq", "received_at", "id_objetivo", "modo"]
-    base = reqs.select("seq", "received_at", "id_objetivo", modo.alias("modo"),
-                       parse_body("cuerpo").alias("_v"))
-    v = F.col("_v")
-    texts = base.select(*keep, v.isNotNull().alias("_obj"),
-                        *[field_as_text(v, k).alias(f"_{k}") for k in ("nombre", "apellido", "dni")],
-                        int_or_digits(v, "rol_id").alias("_r"),
-                        F.lower(field_as_text(v, "estado")).alias("_et"))
+    fields = with_fields(reqs, "cuerpo", ["nombre", "apellido", "dni", "rol_id", "estado"], keep)
+    texts = fields.select(*keep, is_object().alias("_obj"),
+                          *[as_text(k).alias(f"_{k}") for k in ("nombre", "apellido", "dni")],
+                          int_or_digits("rol_id").alias("_r"),
+                          F.lower(as_text("estado")).alias("_et"))
 
     def blank(c):
         return F.coalesce(F.length(strip_ws(F.col(c))), F.lit(0)) == 0
@@ -269,14 +261,14 @@ def route_id_requests(solicitudes: DataFrame, endpoint: str) -> DataFrame:
     are rejected.
     """
     reqs = distinct_requests(solicitudes, [endpoint])
-    v = parse_body("cuerpo")
-    base = reqs.select("seq", "received_at", v.alias("_v"))
-    rid = int_or_digits(F.col("_v"), "id_ruta")
-    checks = [(F.col("_v").isNotNull(), "body is not a JSON object"),
+    fields = with_fields(reqs, "cuerpo", ["id_ruta"], ["seq", "received_at"])
+    base = fields.select("seq", "received_at", is_object().alias("_obj"),
+                         int_or_digits("id_ruta").alias("_id"))
+    rid = F.col("_id")
+    checks = [(F.col("_obj"), "body is not a JSON object"),
               (rid.isNotNull(), "id_ruta is missing or not an integer"),
               (rid != 0, "id_ruta is zero")]
-    out = base.select("seq", "received_at", rid.alias("_id"),
-                      _first_failure(checks).alias("motivo"))
+    out = base.select("seq", "received_at", "_id", _first_failure(checks).alias("motivo"))
     valid = F.col("motivo").isNull()
     return out.select("seq", valid.alias("valida"), _typed(valid, F.col("_id")).alias("id_ruta"),
                       "motivo", "received_at")
@@ -292,18 +284,19 @@ def permission_saves(solicitudes: DataFrame) -> DataFrame:
     zero id_rol, rejects the request.
     """
     reqs = distinct_requests(solicitudes, [PERMISSION_SAVE])
-    base = reqs.select("seq", "received_at", parse_body("cuerpo").alias("_v"))
-    v = F.col("_v")
-    rol = int_or_digits(v, "id_rol")
-    ptype = field_type(v, "permisos")
-    items = F.when(ptype.isNull(), F.array().cast(ITEM_SCHEMA)).otherwise(
-        F.try_variant_get(v, "$.permisos", ITEM_SCHEMA))
-    checks = [(v.isNotNull(), "body is not a JSON object"),
+    fields = with_fields(reqs, "cuerpo", ["id_rol", "permisos"], ["seq", "received_at"])
+    ptype = json_type("permisos")
+    base = fields.select(
+        "seq", "received_at", is_object().alias("_obj"), int_or_digits("id_rol").alias("_r"),
+        ptype.alias("_pt"),
+        F.when(ptype.isNull(), F.array().cast(ITEM_SCHEMA)).otherwise(
+            F.try_variant_get("_body", "$.permisos", ITEM_SCHEMA)).alias("_i"))
+    rol = F.col("_r")
+    checks = [(F.col("_obj"), "body is not a JSON object"),
               (rol.isNotNull() & (rol != 0), "id_rol is missing, zero or not an integer"),
-              (ptype.isNull() | ptype.startswith("ARRAY"), "permisos is not a list"),
-              (items.isNotNull(), "permisos items are not objects")]
-    out = base.select("seq", "received_at", rol.alias("_r"), items.alias("_i"),
-                      _first_failure(checks).alias("motivo"))
+              (F.col("_pt").isNull() | F.col("_pt").startswith("ARRAY"), "permisos is not a list"),
+              (F.col("_i").isNotNull(), "permisos items are not objects")]
+    out = base.select("seq", "received_at", "_r", "_i", _first_failure(checks).alias("motivo"))
     valid = F.col("motivo").isNull()
     return out.select("seq", valid.alias("valida"), _typed(valid, F.col("_r")).alias("id_rol"),
                       _typed(valid, F.col("_i")).alias("permisos"), "motivo", "received_at")

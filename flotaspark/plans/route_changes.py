@@ -49,7 +49,17 @@ class ChangeSet:
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Persist a request-sized table that several outputs read (recomputed if lost)."""
+    """Materialise parsed requests (or another intermediate several steps read).
+
+    Parsing expressions are large; without a boundary, Catalyst pushes later
+    filters (such as ``valida``) down through the parsing projections and
+    inlines every parsed field into the predicate, re-parsing each body many
+    times. A checkpoint in the session's checkpoint folder is such a boundary,
+    cuts the lineage and survives the loss of executors; without a checkpoint
+    folder the table is persisted in memory and on disk instead.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -83,19 +93,21 @@ def schedule_conflicts(solicitudes: DataFrame, rutas: DataFrame, arc: DataFrame)
     An edit ignores its own route's booking. Two existence joins on
     (resource, fecha); the residual condition drops the edited route.
     """
-    reqs = validate_route_requests(solicitudes).where("valida").select(
-        "seq", "modo", "id_persona", "id_vehiculo", "fecha", "id_objetivo")
-    own = F.when(F.col("modo") == "editar", F.col("id_objetivo"))
-    reqs = reqs.withColumn("_own", own)
+    reqs = keep(validate_route_requests(solicitudes)).where("valida").select(
+        "seq", "id_persona", "id_vehiculo", "fecha",
+        F.when(F.col("modo") == "editar", F.col("id_objetivo")).alias("_own"))
     b = _bookings(rutas, arc)
-    out = reqs
+    flags = []
     for name, col in (("conflicto_conductor", "id_persona"), ("conflicto_vehiculo", "id_vehiculo")):
         bk = b.select(F.col(col).alias("_r"), F.col("fecha").alias("_f"), F.col("id_ruta").alias("_b"))
-        cond = ((out[col] == bk["_r"]) & (out["fecha"] == bk["_f"])
-                & ~bk["_b"].eqNullSafe(out["_own"]))
-        hits = out.join(bk, cond, "left_semi").select("seq", F.lit(True).alias(name))
-        out = out.join(hits, "seq", "left").withColumn(name, F.coalesce(name, F.lit(False)))
-    return out.select("seq", "conflicto_conductor", "conflicto_vehiculo")
+        cond = ((reqs[col] == bk["_r"]) & (reqs["fecha"] == bk["_f"])
+                & ~bk["_b"].eqNullSafe(reqs["_own"]))
+        flags.append(reqs.join(bk, cond, "left_semi").select("seq", F.lit(True).alias(name)))
+    out = reqs.select("seq")
+    for flag in flags:
+        out = out.join(flag, "seq", "left")
+    return out.select("seq", F.coalesce("conflicto_conductor", F.lit(False)).alias("conflicto_conductor"),
+                      F.coalesce("conflicto_vehiculo", F.lit(False)).alias("conflicto_vehiculo"))
 
 
 def schedule_routes(solicitudes: DataFrame, rutas: DataFrame, arc: DataFrame,
@@ -106,7 +118,7 @@ def schedule_routes(solicitudes: DataFrame, rutas: DataFrame, arc: DataFrame,
     date and it is the first valid request of that (driver, date); the rest
     are rejected, exactly as applying them one by one would.
     """
-    reqs = validate_route_requests(solicitudes).where(F.col("modo") == "crear")
+    reqs = keep(validate_route_requests(solicitudes).where(F.col("modo") == "crear"))
     valid = reqs.where("valida")
     first = valid.groupBy("id_persona", "fecha").agg(F.min("seq").alias("seq"))
     booked = _bookings(rutas, arc).select("id_persona", "fecha").distinct()
@@ -141,7 +153,7 @@ def schedule_routes(solicitudes: DataFrame, rutas: DataFrame, arc: DataFrame,
                 "asignacion_ruta_conductor": arc.unionByName(new_arc),
                 "vehiculos": _set_vehicle_flags(vehiculos, busy)},
         rejected=decided.where(~F.col("aceptada")).select("seq", "motivo"),
-        kept=[decided])
+        kept=[reqs, decided])
 
 
 def edit_routes(solicitudes: DataFrame, rutas: DataFrame, arc: DataFrame,

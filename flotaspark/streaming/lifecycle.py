@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flotaspark.functions.payloads import int_or_digits, parse_body
+from flotaspark.functions.payloads import int_or_digits, with_fields
 from flotaspark.plans.requests import DISPATCH, FINISH, GPS_ORIGIN, parse_gps
 from flotaspark.plans.route_changes import DISPATCH_STATUS, FINISHED_STATUS, STARTED_STATUS
 from flotaspark.streaming.source import latest_by_key, read_log_stream, use_disk_state, write_batch
@@ -24,30 +24,34 @@ STATE_SCHEMA = ("id_ruta bigint, ultimo_estado struct<seq:bigint,tipo:string>, "
 
 
 def lifecycle_events(log: DataFrame) -> DataFrame:
-    """Valid lifecycle events: seq, id_ruta, tipo ('dispatch', 'depart', 'finish'),
-    lat, lon, hora (departures) and received_at. Works on batch and streaming input."""
+    """Lifecycle events: seq, id_ruta, tipo ('dispatch', 'depart', 'finish'), lat, lon,
+    hora (departures) and received_at; id_ruta is NULL for an invalid event. Works
+    on batch and streaming input."""
     rows = log.where(F.col("endpoint").isin(DISPATCH, FINISH, GPS_ORIGIN))
     gps = parse_gps(rows)
     tipo = (F.when(F.col("endpoint") == DISPATCH, F.lit("dispatch"))
             .when(F.col("endpoint") == FINISH, F.lit("finish")).otherwise(F.lit("depart")))
-    # The body is parsed into its own column first, so the id is read from
-    # the parsed value instead of re-parsing the text in every branch.
-    staged = gps.select("seq", "endpoint", "received_at", tipo.alias("tipo"), "id_ruta", "lat",
-                        "lon", "hora", "valido", parse_body("cuerpo").alias("_v"))
-    staged = staged.select("*", int_or_digits(F.col("_v"), "id_ruta").alias("_rid"))
+    # Dispatch and finish bodies name the route as a JSON integer or digit text.
+    keep = ["seq", "endpoint", "received_at", "tipo", "id_ruta", "lat", "lon", "hora", "valido"]
+    staged = with_fields(gps.withColumn("tipo", tipo), "cuerpo", ["id_ruta"], keep)
+    staged = staged.select(*keep, int_or_digits("id_ruta").alias("_rid"))
     ev = staged.select("seq", "endpoint", "received_at", "tipo",
                        F.when(F.col("tipo") == "depart", F.col("id_ruta")).otherwise(F.col("_rid"))
                        .alias("id_ruta"), "lat", "lon", "hora", "valido")
     ok = (F.when(F.col("tipo") == "depart", F.col("valido"))
           .otherwise(F.col("id_ruta").isNotNull() & (F.col("id_ruta") != 0)))
-    return ev.where(ok).select("seq", "id_ruta", "tipo", "lat", "lon", "hora", "received_at")
+    # Invalid events keep a NULL route rather than being filtered here: a
+    # filter would be pushed down into the parsing and inline it repeatedly.
+    return ev.select("seq", F.when(ok, F.col("id_ruta")).alias("id_ruta"), "tipo", "lat", "lon",
+                     "hora", "received_at")
 
 
 def fold_events(events: DataFrame) -> DataFrame:
     """Per route: last status event, last dispatch seq, last departure, last finish.
 
     Every column is a maximum over (seq, …) structs, so repeated log rows and
-    the order of micro-batches do not change the result.
+    the order of micro-batches do not change the result. Invalid events fall
+    in the NULL route group, which readers drop.
     """
     tipo = F.col("tipo")
     return events.groupBy("id_ruta").agg(
@@ -101,4 +105,5 @@ def apply_lifecycle(state: DataFrame, rutas: DataFrame, arc: DataFrame) -> DataF
 
 
 def lifecycle_state(spark: SparkSession, changelog: str) -> DataFrame:
-    return latest_by_key(spark, changelog, "id_ruta", STATE_SCHEMA)
+    return latest_by_key(spark, changelog, "id_ruta", STATE_SCHEMA).where(
+        F.col("id_ruta").isNotNull())

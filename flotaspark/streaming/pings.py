@@ -25,8 +25,8 @@ def _append_unseen(sink: str):
         rows = (batch.dropDuplicates(["seq"])
                 .withColumn("dia", F.to_date("received_at")))
         if path_exists(spark, sink):
-            seen = spark.read.parquet(sink).select("valido", "dia", "seq")
-            rows = rows.join(seen, ["valido", "dia", "seq"], "left_anti")
+            seen = spark.read.parquet(sink).select("dia", "seq")
+            rows = rows.join(seen, ["dia", "seq"], "left_anti")
         (rows.select(*INGEST_COLUMNS, "cuerpo", "motivo", "dia")
          .write.mode("append").partitionBy("valido", "dia").parquet(sink))
     return write
@@ -65,7 +65,9 @@ def stream_last_position(spark: SparkSession, source: str, changelog: str, check
     """
     use_disk_state(spark)
     log = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    pings = (parse_gps(log.where(F.col("endpoint") == GPS_PING)).where("valido")
+    # Invalid messages have a NULL id_ruta and form a NULL group, dropped on
+    # read; filtering them here would push the filter into the parsing.
+    pings = (parse_gps(log.where(F.col("endpoint") == GPS_PING))
              .select("seq", "id_ruta", "lat", "lon", "registrado_en")
              .dropDuplicates(["seq"]))
     state = (pings.groupBy("id_ruta")
@@ -82,5 +84,6 @@ def stream_last_position(spark: SparkSession, source: str, changelog: str, check
 
 def current_positions(spark: SparkSession, changelog: str) -> DataFrame:
     """Each route's latest position as of the last completed micro-batch."""
-    return latest_by_key(spark, changelog, "id_ruta", POSITION_SCHEMA).select(
-        "id_ruta", "lat", "lon", "ultima_llegada", F.col("pings").cast("bigint"))
+    return (latest_by_key(spark, changelog, "id_ruta", POSITION_SCHEMA)
+            .where(F.col("id_ruta").isNotNull())
+            .select("id_ruta", "lat", "lon", "ultima_llegada", F.col("pings").cast("bigint")))
