@@ -34,7 +34,8 @@ def fleet_session(master: str | None = None, app_name: str = "flotaspark",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config(
+        "spark.ui.showConsoleProgress", "false")
     for key, value in FLEET_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
