@@ -215,6 +215,17 @@ ORDER BY p.nombre NULLS LAST, r.id
 """
 
 
+ACTIVE_ROUTES_ON_BUSIEST_DATE_SQL = """
+SELECT r.id AS id_ruta, p.nombre || ' ' || p.apellido AS conductor, r.destino
+FROM rutas_programadas r
+JOIN asignacion_ruta_conductor a ON a.id_ruta = r.id AND a.estado = 'Activa'
+JOIN personas p ON p.id = a.id_persona
+WHERE r.fecha = (SELECT fecha FROM rutas_programadas GROUP BY fecha
+                 ORDER BY count(*) DESC, fecha LIMIT 1)
+ORDER BY p.nombre NULLS LAST, r.id
+"""
+
+
 def busiest_days(rutas: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` dates with most routes (earlier date on ties), with chart labels."""
     return (rutas.groupBy("fecha").agg(F.count(F.lit(1)).alias("total_rutas"))

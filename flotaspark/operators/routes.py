@@ -89,6 +89,32 @@ FROM rutas_programadas r
 """
 
 
+# Lima wall time of a UTC instant, in DuckDB.
+_LIMA_SQL = "make_timestamp(epoch_us({c}) - 18000000000)"
+
+# Trip duration text, in DuckDB.
+_DURATION_SQL = """CASE WHEN r.hora_llegada IS NULL THEN NULL
+            WHEN r.hora_salida IS NULL THEN '-'
+            ELSE (((floor(epoch(r.hora_llegada))::BIGINT - 18000) % 86400 + 86400) % 86400
+                  - ((floor(epoch(r.hora_salida))::BIGINT - 18000) % 86400 + 86400) % 86400
+                  + 86400) % 86400 // 3600 || 'h ' ||
+                 ((((floor(epoch(r.hora_llegada))::BIGINT - 18000) % 86400 + 86400) % 86400
+                  - ((floor(epoch(r.hora_salida))::BIGINT - 18000) % 86400 + 86400) % 86400
+                  + 86400) % 86400 % 3600) // 60 || 'm' END"""
+
+_BOARD_FROM_SQL = """FROM rutas_programadas r
+JOIN asignacion_ruta_conductor a ON a.id_ruta = r.id
+JOIN personas p ON p.id = a.id_persona
+JOIN vehiculos v ON v.id = a.id_vehiculo"""
+
+_CONDUCTOR_SQL = "coalesce(p.nombre, '') || ' ' || coalesce(p.apellido, '')"
+_VEHICULO_SQL = "coalesce(v.modelo, '') || ' - ' || coalesce(v.placa, '')"
+
+# The date with most scheduled routes (earliest on ties), in DuckDB.
+BUSIEST_DATE_SQL = ("(SELECT fecha FROM rutas_programadas GROUP BY fecha "
+                    "ORDER BY count(*) DESC, fecha LIMIT 1)")
+
+
 def route_board_with_status(rutas: DataFrame, arc: DataFrame, personas: DataFrame,
                             vehiculos: DataFrame) -> DataFrame:
     """The board plus each route's dispatch status, read from its assignment."""
@@ -100,6 +126,15 @@ def route_board_with_status(rutas: DataFrame, arc: DataFrame, personas: DataFram
             .drop("creado_en"))
 
 
+ROUTE_BOARD_WITH_STATUS_SQL = f"""
+SELECT r.id AS id_ruta, r.destino, r.fecha, r.hora_salida, r.hora_llegada, a.id_persona,
+       a.id_vehiculo, {_CONDUCTOR_SQL} AS conductor, {_VEHICULO_SQL} AS vehiculo,
+       {_DURATION_SQL} AS duracion, a.estado_envio
+{_BOARD_FROM_SQL}
+ORDER BY r.creado_en, r.id
+"""
+
+
 def _cards_from_board(board: DataFrame) -> DataFrame:
     started = F.col("hora_salida").isNotNull()
     return board.select(
@@ -123,6 +158,28 @@ def route_cards(rutas: DataFrame, arc: DataFrame, personas: DataFrame,
     return cards.orderBy(F.asc_nulls_last("creado_en"), F.asc("id_ruta")).drop("creado_en")
 
 
+_CARDS_SQL = f"""
+SELECT r.id AS id_ruta, {_CONDUCTOR_SQL} AS conductor, {_VEHICULO_SQL} AS vehiculo, r.destino,
+       r.fecha,
+       CASE WHEN coalesce(r.origen, '') = '' THEN 'Por confirmar vía GPS' ELSE r.origen END
+         AS origen_texto,
+       coalesce(strftime({_LIMA_SQL.format(c="r.hora_salida")}, '%H:%M'), 'Aún no parte el vehículo')
+         AS salida_texto,
+       coalesce(strftime({_LIMA_SQL.format(c="r.hora_llegada")}, '%H:%M'), 'No registrada')
+         AS llegada_texto,
+       CASE WHEN coalesce({_DURATION_SQL}, '') = '' THEN 'No disponible' ELSE {_DURATION_SQL} END
+         AS duracion_texto,
+       r.hora_salida IS NOT NULL AS iniciada, r.hora_salida IS NULL AS editable, r.creado_en
+{_BOARD_FROM_SQL}
+"""
+
+ROUTE_CARDS_SQL = f"""
+SELECT id_ruta, conductor, vehiculo, destino, fecha, origen_texto, salida_texto, llegada_texto,
+       duracion_texto, iniciada, editable
+FROM ({_CARDS_SQL}) ORDER BY creado_en, id_ruta
+"""
+
+
 def routes_on_date(rutas: DataFrame, arc: DataFrame, personas: DataFrame,
                    vehiculos: DataFrame, as_of) -> DataFrame:
     """Board routes planned for ``as_of`` (a date or 'yyyy-MM-dd' text)."""
@@ -135,6 +192,16 @@ def routes_on_date(rutas: DataFrame, arc: DataFrame, personas: DataFrame,
                     "vehiculo", "duracion"))
 
 
+ROUTES_ON_DATE_SQL = f"""
+SELECT r.id AS id_ruta, r.origen, r.origen_lat, r.origen_lon, r.destino, r.destino_lat,
+       r.destino_lon, r.fecha, r.hora_salida, r.hora_llegada, {_CONDUCTOR_SQL} AS conductor,
+       {_VEHICULO_SQL} AS vehiculo, {_DURATION_SQL} AS duracion
+{_BOARD_FROM_SQL}
+WHERE r.fecha = {BUSIEST_DATE_SQL}
+ORDER BY r.creado_en, r.id
+"""
+
+
 def card_search_text(cards: DataFrame) -> Column:
     """The searchable text of a card: its shown values joined by single spaces."""
     parts = [F.coalesce(F.col(c), F.lit("")) for c in ("conductor", "origen_texto", "destino")]
@@ -153,6 +220,19 @@ def search_routes(rutas: DataFrame, arc: DataFrame, personas: DataFrame,
             .orderBy(F.asc_nulls_last("creado_en"), F.asc("id_ruta")).select("id_ruta"))
 
 
+def search_routes_sql(q: str) -> str:
+    """DuckDB reference of ``search_routes`` for the text ``q``."""
+    literal = q.replace("'", "''")
+    return f"""
+SELECT id_ruta FROM ({_CARDS_SQL})
+WHERE contains(lower(concat_ws(' ', coalesce(conductor, ''), coalesce(origen_texto, ''),
+                             coalesce(destino, ''), coalesce(strftime(fecha, '%Y-%m-%d'), ''),
+                             coalesce(vehiculo, ''), coalesce(salida_texto, ''),
+                             coalesce(llegada_texto, ''), coalesce(duracion_texto, ''))),
+               lower('{literal}'))
+"""
+
+
 def destination_fields(rutas: DataFrame) -> DataFrame:
     """Short destination label and 'lat,lon' text of every route."""
     return rutas.select(
@@ -162,6 +242,13 @@ def destination_fields(rutas: DataFrame) -> DataFrame:
         .alias("destino_coords"))
 
 
+DESTINATION_FIELDS_SQL = """
+SELECT id AS id_ruta, split_part(destino, ',', 1) AS destino_corto,
+       destino_lat::VARCHAR || ',' || destino_lon::VARCHAR AS destino_coords
+FROM rutas_programadas
+"""
+
+
 def routes_by_driver(rutas: DataFrame, arc: DataFrame, personas: DataFrame,
                      vehiculos: DataFrame) -> DataFrame:
     """Board routes grouped under each driver display name, in order of first appearance.
@@ -183,6 +270,15 @@ def routes_by_driver(rutas: DataFrame, arc: DataFrame, personas: DataFrame,
         .drop("_first_id"))
 
 
+ROUTES_BY_DRIVER_SQL = f"""
+SELECT {_CONDUCTOR_SQL} AS conductor, min(r.creado_en) AS primera,
+       list(r.id ORDER BY r.creado_en, r.id) AS rutas, count(*) AS total
+{_BOARD_FROM_SQL}
+GROUP BY {_CONDUCTOR_SQL}
+ORDER BY min((r.creado_en, r.id))
+"""
+
+
 def drivers(personas: DataFrame, roles: DataFrame) -> DataFrame:
     """Everyone whose role is the single role named 'Conductor', by surname and name.
 
@@ -214,12 +310,26 @@ def route_origins(rutas: DataFrame, probes: DataFrame) -> DataFrame:
                     "lat", "lon"))
 
 
+ROUTE_ORIGINS_SQL = """
+SELECT k.id_ruta, r.id IS NOT NULL AS encontrada, r.origen_lat AS lat, r.origen_lon AS lon
+FROM (SELECT id_ruta FROM asignacion_ruta_conductor UNION SELECT 0) k
+LEFT JOIN rutas_programadas r ON r.id = k.id_ruta
+"""
+
+
 def route_status(arc: DataFrame, probes: DataFrame) -> DataFrame:
     """Dispatch status for a table of route ids (column id_ruta), NULL when unknown."""
     a = arc.select("id_ruta", "estado_envio")
     return probes.select("id_ruta").distinct().join(a, "id_ruta", "left")
 
 
+ROUTE_STATUS_SQL = """
+SELECT k.id_ruta, a.estado_envio
+FROM (SELECT id AS id_ruta FROM rutas_programadas UNION SELECT 0) k
+LEFT JOIN asignacion_ruta_conductor a ON a.id_ruta = k.id_ruta
+"""
+
+
 def pending_dispatch(arc: DataFrame) -> DataFrame:
     """The latest assignment waiting in 'vehiculo_iniciar': zero or one id_ruta.
 
@@ -245,3 +355,17 @@ def localize_times(rutas: DataFrame) -> DataFrame:
         lima_local("hora_llegada").alias("llegada_local"),
         lima_iso("hora_salida").alias("salida_iso"),
         lima_iso("hora_llegada").alias("llegada_iso"))
+
+
+def _iso_sql(c: str) -> str:
+    local = _LIMA_SQL.format(c=c)
+    return (f"strftime({local}, '%Y-%m-%dT%H:%M:%S') || CASE WHEN epoch_us({c}) % 1000000 = 0 "
+            f"THEN '' ELSE '.' || lpad((epoch_us({c}) % 1000000)::VARCHAR, 6, '0') END || '-05:00'")
+
+
+LOCALIZE_TIMES_SQL = f"""
+SELECT id AS id_ruta, {_LIMA_SQL.format(c="hora_salida")} AS salida_local,
+       {_LIMA_SQL.format(c="hora_llegada")} AS llegada_local,
+       {_iso_sql("hora_salida")} AS salida_iso, {_iso_sql("hora_llegada")} AS llegada_iso
+FROM rutas_programadas
+"""

@@ -80,3 +80,21 @@ def fleet_map_report(rutas: DataFrame, arc: DataFrame, personas: DataFrame, vehi
                     "origen_lon", "estado_envio", F.col("f.lat").alias("primera_lat"),
                     F.col("f.lon").alias("primera_lon"), F.col("l.lat").alias("ultima_lat"),
                     F.col("l.lon").alias("ultima_lon")))
+
+
+FLEET_MAP_ON_BUSIEST_DATE_SQL = """
+WITH day AS (SELECT fecha FROM rutas_programadas GROUP BY fecha ORDER BY count(*) DESC, fecha LIMIT 1),
+s AS (SELECT id_ruta, arg_min(lat, (hora, seq)) AS primera_lat, arg_min(lon, (hora, seq)) AS primera_lon,
+             arg_max(lat, (registrado_en, seq)) AS ultima_lat,
+             arg_max(lon, (registrado_en, seq)) AS ultima_lon
+      FROM ubicaciones_ruta GROUP BY id_ruta)
+SELECT r.id AS id_ruta, coalesce(p.nombre, '') || ' ' || coalesce(p.apellido, '') AS conductor,
+       r.destino, r.destino_lat, r.destino_lon, r.origen_lat, r.origen_lon, a.estado_envio,
+       s.primera_lat, s.primera_lon, s.ultima_lat, s.ultima_lon
+FROM rutas_programadas r
+JOIN asignacion_ruta_conductor a ON a.id_ruta = r.id
+JOIN personas p ON p.id = a.id_persona
+JOIN vehiculos v ON v.id = a.id_vehiculo
+LEFT JOIN s ON s.id_ruta = r.id
+WHERE r.fecha = (SELECT fecha FROM day)
+"""

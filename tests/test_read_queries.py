@@ -13,6 +13,7 @@ from flotaspark.operators import permissions as A
 from flotaspark.operators import routes as R
 from flotaspark.operators import telemetry as TM
 from flotaspark.operators import vehicles as V
+from flotaspark.plans import reports as RP
 from tests.conftest import DATA_ROOT, duck, duck_rows, same_rows, sf_dir, spark_rows
 
 CASES = [
@@ -50,6 +51,17 @@ CASES = [
     (jobs.late_ping_routes, TM.LATE_PING_ROUTES_SQL, False),
     (jobs.route_ping_summary, TM.ROUTE_PING_SUMMARY_SQL, False),
     (jobs.reverse_geocode, G.REVERSE_GEOCODE_SQL, False),
+    (jobs.route_board_with_status, R.ROUTE_BOARD_WITH_STATUS_SQL, True),
+    (jobs.route_cards, R.ROUTE_CARDS_SQL, True),
+    (jobs.routes_on_date, R.ROUTES_ON_DATE_SQL, True),
+    (jobs.search_routes, R.search_routes_sql(jobs.DEFAULT_SEARCH), False),
+    (jobs.destination_fields, R.DESTINATION_FIELDS_SQL, False),
+    (jobs.routes_by_driver, R.ROUTES_BY_DRIVER_SQL, True),
+    (jobs.route_origins, R.ROUTE_ORIGINS_SQL, False),
+    (jobs.route_status, R.ROUTE_STATUS_SQL, False),
+    (jobs.localize_times, R.LOCALIZE_TIMES_SQL, False),
+    (jobs.active_routes_today, P.ACTIVE_ROUTES_ON_BUSIEST_DATE_SQL, True),
+    (jobs.fleet_map_report, RP.FLEET_MAP_ON_BUSIEST_DATE_SQL, False),
 ]
 
 FOLDERS = [sf_dir("0.01"), os.path.join(DATA_ROOT, "odd")]
