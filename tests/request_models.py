@@ -152,3 +152,52 @@ def route_request(row, lima_today):
 
 def lima_date(ts):
     return (ts.astimezone(UTC) - dt.timedelta(hours=5)).date()
+
+
+IMAGE_EXTENSIONS = {"png", "jpg", "jpeg", "gif"}
+
+
+def vehicle_request(row):
+    """(valida, placa, modelo, marca, anio, estado, imagen, aviso_anio) of one vehicle form."""
+    d = obj(row["cuerpo"])
+    bad = (False, None, None, None, None, None, None, None)
+    if d is None:
+        return bad
+    placa, modelo, marca, anio = (as_text(d.get(k)) for k in ("placa", "modelo", "marca", "anio"))
+    if not (placa and modelo and marca and anio):
+        return bad
+    if not re.match(r"^\s*[+-]?\d+\s*$", anio):
+        return bad
+    year = int(anio.strip())
+    if not -2**31 <= year < 2**31:
+        return bad
+    estado_txt = as_text(d.get("estado"))
+    editing = row["endpoint"] != "/api/vehiculo/registrar"
+    estado = (estado_txt is not None and (estado_txt.lower() == "true" or estado_txt == "1")) \
+        if editing else None
+    img = as_text(d.get("imagen"))
+    kept = img if img and "." in img and img.rsplit(".", 1)[1].lower() in IMAGE_EXTENSIONS else None
+    return (True, placa, modelo, marca, year, estado, kept, not 1900 <= year <= 2099)
+
+
+def user_request(row):
+    """(valida, nombre, apellido, dni, rol_id, estado, aviso) of one user request."""
+    d = obj(row["cuerpo"])
+    bad = (False, None, None, None, None, None, None)
+    if d is None:
+        return bad
+    status_only = row["endpoint"] == "/usuarios/<int:id_usuario>/estado"
+    est = as_text(d.get("estado"))
+    if status_only:
+        low = (est or "").lower()
+        if low not in ("activo", "inactivo"):
+            return bad
+        return (True, None, None, None, None, low == "activo", None)
+    rol = int_or_digits(d.get("rol_id"))
+    if rol is None:
+        return bad
+    nombre, apellido, dni = (as_text(d.get(k)) for k in ("nombre", "apellido", "dni"))
+    blank = [x is None or not x.strip() for x in (nombre, apellido, dni)]
+    aviso = any(blank) or (dni is not None and len(dni) > 8)
+    return (True, nombre, apellido, dni, rol, (est if est is not None else "activo").lower() == "activo",
+            aviso)
