@@ -45,22 +45,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
-                    partition_by: list[str]) -> DataFrame:
+                    partition_by: list[str]) -> None:
     """Append the rows of ``df`` whose ``keys`` are not yet in the folder ``path``.
 
     The partition columns are part of the key, so the existence check reads
-    only the partitions the new rows fall in (dynamic partition pruning).
-    The rows to add are checkpointed first (to the session's checkpoint folder),
-    so the returned rows do not change once the folder holds them.
+    only the partitions the new rows fall in (dynamic partition pruning). The
+    folder's file list is fixed when the job is planned, so the check never
+    sees the files this append writes.
     """
     join_keys = list(dict.fromkeys(partition_by + keys))
     fresh = df
     if path_exists(spark, path):
         seen = spark.read.parquet(path).select(*join_keys)
         fresh = df.join(seen, join_keys, "left_anti")
-    fresh = fresh.checkpoint(eager=True)
     fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
-    return fresh
 
 
 def export_json(df: DataFrame, path: str) -> str:
