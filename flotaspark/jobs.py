@@ -515,7 +515,7 @@ def fleet_map_report(spark: SparkSession, base: str, as_of=None) -> DataFrame:
 
 # Whole-log replay and publication ----------------------------------------------------------------
 
-def _replayed(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+def _replayed(spark: SparkSession, base: str) -> ChangeSet:
     t = _tables(spark, base)
     names = ["solicitudes", "rutas_programadas", "asignacion_ruta_conductor", "vehiculos",
              "personas", "usuarios", "permisos_roles", "ubicaciones_ruta", "direcciones"]
@@ -529,7 +529,9 @@ def replay_request_log(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     store = new_run_dir(work_root(spark), "replay_request_log")
     PB.seed_store(spark, store, base)
-    PB.publish_table_set(spark, store, _replayed(spark, base))
+    change = _replayed(spark, base)
+    PB.publish_table_set(spark, store, change.tables)
+    change.release()
     manifest = PB.current_manifest(spark, store)
     parts = []
     for name in sorted(manifest):
@@ -550,7 +552,9 @@ def publish_table_set(spark: SparkSession, base: str) -> DataFrame:
     with ``base``; return the live manifest: tabla, ruta, version, cambiada."""
     store = new_run_dir(work_root(spark), "publish_table_set")
     first = PB.seed_store(spark, store, base)
-    version = PB.publish_table_set(spark, store, _replayed(spark, base))
+    change = _replayed(spark, base)
+    version = PB.publish_table_set(spark, store, change.tables)
+    change.release()
     manifest = PB.current_manifest(spark, store)
     rows = [(name, path, version, f"/versions/{first}/" not in path and not path.startswith(base))
             for name, path in sorted(manifest.items())]

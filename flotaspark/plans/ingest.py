@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flotaspark.functions.timefmt import lima_date
 from flotaspark.plans.requests import GPS_ORIGIN, GPS_PING, gps_messages
+from flotaspark.plans.route_changes import keep
 from flotaspark.sources.sinks import append_new_keys
 
 RESULT_COLUMNS = ["seq", "valido", "id_ruta", "lat", "lon", "hora", "registrado_en"]
@@ -21,7 +22,9 @@ RESULT_COLUMNS = ["seq", "valido", "id_ruta", "lat", "lon", "hora", "registrado_
 def ingest_gps_pings(spark: SparkSession, solicitudes: DataFrame, history_path: str,
                      quarantine_path: str) -> DataFrame:
     """Parse, append and quarantine; returns one row per distinct message seq."""
-    parsed = gps_messages(solicitudes, [GPS_PING]).checkpoint(eager=True)
+    # Persisted once: the appends and the result read it, and filters on its
+    # validity must not be pushed into the parsing.
+    parsed = keep(gps_messages(solicitudes, [GPS_PING]))
     valid = parsed.where("valido").select(
         "seq", "id_ruta", "lat", "lon", "hora", "registrado_en",
         F.to_date("registrado_en").alias("dia"))

@@ -29,7 +29,8 @@ from flotaspark.functions.text import VEHICLE_IMAGE_FOLDER
 from flotaspark.operators.geocode import DEFAULT_MAX_DEG, fallback_address, nearest_places
 from flotaspark.plans import requests as RQ
 from flotaspark.plans.route_changes import (
-    ACTIVE_ASSIGNMENT, DISPATCH_STATUS, FINISHED_STATUS, STARTED_STATUS, keep, next_ids)
+    ACTIVE_ASSIGNMENT, DISPATCH_STATUS, FINISHED_STATUS, STARTED_STATUS, ChangeSet, next_ids)
+from flotaspark.plans.route_changes import keep as persist
 from flotaspark.streaming.lifecycle import fold_events, lifecycle_events
 
 # A seq after every request: the end of an interval that no delete closes.
@@ -51,8 +52,18 @@ def _last(df: DataFrame, key: str, *cols: str, alias: str = "w") -> DataFrame:
     return df.groupBy(key).agg(F.max(F.struct("seq", *cols)).alias(alias))
 
 
-def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> dict[str, DataFrame]:
-    """New versions of every table the log changes. ``tables`` maps names to DataFrames."""
+def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> ChangeSet:
+    """New versions of every table the log changes. ``tables`` maps names to DataFrames.
+
+    The result's ``tables`` hold the new versions; release it after writing them.
+    """
+    kept: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        df = persist(df)
+        kept.append(df)
+        return df
+
     log = tables["solicitudes"]
     rutas, arc, veh = tables["rutas_programadas"], tables["asignacion_ruta_conductor"], tables["vehiculos"]
     personas, usuarios = tables["personas"], tables["usuarios"]
@@ -259,6 +270,9 @@ def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> dict[str, Da
             (next_ids(pings, "seq") + F.col("seq")).alias("seq"), "id_ruta", "lat", "lon", "hora",
             "registrado_en"))
 
-    return {"rutas_programadas": new_rutas, "asignacion_ruta_conductor": new_arc,
-            "vehiculos": new_veh, "personas": new_personas, "usuarios": new_usuarios,
-            "permisos_roles": new_grants, "ubicaciones_ruta": new_pings}
+    new = {"rutas_programadas": new_rutas, "asignacion_ruta_conductor": new_arc,
+           "vehiculos": new_veh, "personas": new_personas, "usuarios": new_usuarios,
+           "permisos_roles": new_grants, "ubicaciones_ruta": new_pings}
+    summary = new_rutas.sparkSession.createDataFrame(
+        [(name,) for name in new], "tabla string")
+    return ChangeSet(report=summary, tables=new, kept=kept)

@@ -49,17 +49,15 @@ class ChangeSet:
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Materialise parsed requests (or another intermediate several steps read).
+    """Persist parsed requests (or another intermediate several steps read).
 
     Parsing expressions are large; without a boundary, Catalyst pushes later
     filters (such as ``valida``) down through the parsing projections and
     inlines every parsed field into the predicate, re-parsing each body many
-    times. A checkpoint in the session's checkpoint folder is such a boundary,
-    cuts the lineage and survives the loss of executors; without a checkpoint
-    folder the table is persisted in memory and on disk instead.
+    times. A persisted table is such a boundary and is computed once; it is
+    kept in memory and on disk, and recomputed from its (short) lineage if an
+    executor is lost. Identical plans share one cached copy.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 

@@ -163,7 +163,8 @@ def want_rows(records, columns):
 
 @pytest.mark.parametrize("folder", FOLDERS, ids=["sf0.01", "odd"])
 def test_replay_equals_one_by_one(spark, folder):
-    got = jobs._replayed(spark, folder)
+    change = jobs._replayed(spark, folder)
+    got = change.tables
     want = model(folder)
     for name in ("rutas_programadas", "asignacion_ruta_conductor", "vehiculos", "personas", "usuarios"):
         df = got[name]
