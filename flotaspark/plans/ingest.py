@@ -32,7 +32,8 @@ def ingest_gps_pings(spark: SparkSession, solicitudes: DataFrame, history_path:
     rejected = parsed.where(~F.col("valido")).select(
         "seq", "received_at", "cuerpo", "motivo", F.to_date("received_at").alias("dia"))
     append_new_keys(spark, rejected, quarantine_path, ["seq"], ["dia"])
-    return parsed.select(*RESULT_COLUMNS)
+    parsed.unpersist()
+    return gps_messages(solicitudes, [GPS_PING]).select(*RESULT_COLUMNS)
 
 
 def gps_ingest_daily_counts(solicitudes: DataFrame) -> DataFrame:
