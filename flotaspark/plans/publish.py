@@ -1,16 +1,17 @@
 """Versioned table sets with an all-or-nothing switch for readers.
 
-A table store is a folder holding ``versions/<version>/<table>.parquet`` and
-a ``CURRENT`` file naming the live version. ``publish_table_set`` writes every
-changed table of a batch into a new version folder, then a manifest mapping
-each table name to its folder (unchanged tables keep the previous version's
-folder, so nothing is copied), and only then replaces ``CURRENT``. Readers
-resolve tables through ``CURRENT`` and the manifest, so they see either the
-whole old set or the whole new set.
-
-The switch is a rename of a freshly written file, atomic on HDFS and local
-file systems; on object stores without atomic rename, point readers at the
-manifest path returned instead.
+A table store is a folder holding ``versions/<version>/…`` and a folder
+``_current/`` with one pointer file per published version. Version names
+sort in publication order. ``publish_table_set`` writes every changed table
+of a batch into a new folder, then the version's manifest mapping each table
+name to its folder (unchanged tables keep the previous version's folder, so
+nothing is copied), and only then adds the version's pointer file. Readers
+take the newest pointer, so they see either the whole old set or the whole
+new set. Nothing is ever deleted; older versions stay readable.
+
+A pointer appears by renaming a freshly written temporary file, which is
+atomic on HDFS and local file systems; on object stores without atomic
+rename, point readers at the manifest of the version returned instead.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from flotaspark.sources.schemas import FLEET_TABLES, SCHEMAS
 from flotaspark.sources.sinks import write_table
 from flotaspark.sources.tables import table_path
 
-CURRENT = "CURRENT"
+POINTERS = "_current"
 MANIFEST = "_MANIFEST.json"
 
 
@@ -62,21 +63,29 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         reader.close()
 
 
-def _replace(spark: SparkSession, tmp: str, final: str) -> None:
-    fs, src = _fs(spark, tmp)
-    _, dst = _fs(spark, final)
-    if fs.exists(dst):
-        fs.delete(dst, False)
+def _rename(spark: SparkSession, src_path: str, dst_path: str) -> None:
+    fs, src = _fs(spark, src_path)
+    _, dst = _fs(spark, dst_path)
     if not fs.rename(src, dst):
-        raise OSError(f"could not switch {final}")
+        raise OSError(f"could not publish {dst_path}")
+
+
+def current_version(spark: SparkSession, store: str) -> str | None:
+    """Name of the newest published version, or None for an empty store."""
+    fs, folder = _fs(spark, f"{store}/{POINTERS}")
+    if not fs.exists(folder):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(folder)]
+    names = [n for n in names if not n.startswith(".")]
+    return max(names) if names else None
 
 
 def current_manifest(spark: SparkSession, store: str) -> dict[str, str]:
     """Table name -> folder of the live version ({} for an empty store)."""
-    version = read_text(spark, f"{store}/{CURRENT}")
+    version = current_version(spark, store)
     if not version:
         return {}
-    return json.loads(read_text(spark, f"{store}/versions/{version.strip()}/{MANIFEST}"))
+    return json.loads(read_text(spark, f"{store}/versions/{version}/{MANIFEST}"))
 
 
 def seed_store(spark: SparkSession, store: str, base: str, names: list[str] | None = None) -> str:
@@ -86,19 +95,19 @@ def seed_store(spark: SparkSession, store: str, base: str, names: list[str] | No
 
 
 def _switch(spark: SparkSession, store: str, manifest: dict[str, str]) -> str:
-    version = f"v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     write_text(spark, f"{store}/versions/{version}/{MANIFEST}", json.dumps(manifest, sort_keys=True))
-    tmp = f"{store}/{CURRENT}.{version}.tmp"
+    tmp = f"{store}/{POINTERS}/.{version}.tmp"
     write_text(spark, tmp, version)
-    _replace(spark, tmp, f"{store}/{CURRENT}")
+    _rename(spark, tmp, f"{store}/{POINTERS}/{version}")
     return version
 
 
 def publish_table_set(spark: SparkSession, store: str, tables: dict[str, DataFrame]) -> str:
     """Write ``tables`` as a new version of ``store`` and switch readers to it.
 
-    Every table is written before the manifest and the switch; if any write
-    fails, ``CURRENT`` still names the previous version.
+    Every table is written before the manifest and the pointer; if any write
+    fails, readers still see the previous version.
     """
     manifest = dict(current_manifest(spark, store))
     version_dir = f"{store}/versions/pending-{uuid.uuid4().hex[:12]}"

@@ -40,8 +40,13 @@ def read_log_stream(spark: SparkSession, path: str, name: str = "solicitudes",
 
 
 def write_batch(df: DataFrame, changelog: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder; a retried batch overwrites it."""
-    df.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+    """Append one micro-batch's rows under its batch number.
+
+    A retried batch recomputes the same rows from the same state and offsets,
+    so a second copy changes no "latest per key" answer and nothing needs to
+    be removed.
+    """
+    df.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
         f"{changelog}/batch={batch_id}")
 
 
