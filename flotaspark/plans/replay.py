@@ -8,7 +8,8 @@ set operation:
   targets it.
 * Bookings: each stored route with an assignment has a (driver, date) that
   is piecewise constant over seq intervals (stored value, then each edit),
-  ended by its deletion. "Driver already booked on that date at time s" is an
+  ended by its deletion; interval ends come from ``next_in_key``, which
+  stays spread over tasks even for a route with very many edits. "Driver already booked on that date at time s" is an
   equi-join on (driver, date) with ``from <= s < to``; among creations that
   pass it, the first per (driver, date) is accepted.
 * Every field is last-write-wins: the maximum of ``(seq, sub, value…)``
@@ -23,7 +24,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from flotaspark.functions.text import VEHICLE_IMAGE_FOLDER
 from flotaspark.operators.geocode import DEFAULT_MAX_DEG, fallback_address, nearest_places
@@ -31,6 +31,7 @@ from flotaspark.plans import requests as RQ
 from flotaspark.plans.route_changes import (
     ACTIVE_ASSIGNMENT, DISPATCH_STATUS, FINISHED_STATUS, STARTED_STATUS, ChangeSet, next_ids)
 from flotaspark.plans.route_changes import keep as persist
+from flotaspark.plans.sequence import next_in_key, previous_in_key
 from flotaspark.streaming.lifecycle import fold_events, lifecycle_events
 
 # A seq after every request: the end of an interval that no delete closes.
@@ -82,10 +83,9 @@ def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> ChangeSet:
                      .select("id_ruta", F.col("seq").alias("desde"), "id_persona", "fecha"))
         .join(rdel, "id_ruta", "left")
         .where(F.col("del_seq").isNull() | (F.col("desde") < F.col("del_seq"))))
-    w = Window.partitionBy("id_ruta").orderBy("desde")
-    intervals = booking_versions.select(
+    intervals = next_in_key(booking_versions, "id_ruta", "desde", "desde", "_next").select(
         "id_persona", "fecha", "desde",
-        F.coalesce(F.lead("desde").over(w), F.col("del_seq"), F.lit(INFINITE_SEQ).cast("bigint")).alias("hasta"))
+        F.coalesce("_next", "del_seq", F.lit(INFINITE_SEQ).cast("bigint")).alias("hasta"))
     c = creates.alias("c")
     i = intervals.alias("i")
     blocked = c.join(i, (F.col("c.id_persona") == F.col("i.id_persona"))
@@ -99,13 +99,13 @@ def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> ChangeSet:
 
     # Vehicle flag writes: (seq, sub, id, estado).
     has_arc = arc.select("id_ruta", F.col("id_vehiculo").alias("_stored"))
-    ew = Window.partitionBy("id_ruta").orderBy("seq")
     chain = (edits.select("seq", "id_ruta", "id_vehiculo").join(has_arc, "id_ruta", "left")
              .join(rdel, "id_ruta", "left")
              .withColumn("_alive", F.col("_stored").isNotNull()
                          & (F.col("del_seq").isNull() | (F.col("seq") < F.col("del_seq"))))
-             .withColumn("_old", F.coalesce(F.lag(F.when(F.col("_alive"), F.col("id_vehiculo")))
-                                            .over(ew), F.col("_stored"))))
+             .withColumn("_alive_vehicle", F.when(F.col("_alive"), F.col("id_vehiculo"))))
+    chain = (previous_in_key(chain, "id_ruta", "seq", "_alive_vehicle", "_prev")
+             .withColumn("_old", F.coalesce("_prev", "_stored")))
     # The vehicle an assignment holds when its route is deleted.
     at_delete = (chain.where("_alive").groupBy("id_ruta")
                  .agg(F.max_by("id_vehiculo", "seq").alias("_last")))

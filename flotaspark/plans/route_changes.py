@@ -18,9 +18,9 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from flotaspark.operators.geocode import DEFAULT_MAX_DEG, fallback_address, nearest_places
+from flotaspark.plans.sequence import previous_in_key
 from flotaspark.plans.requests import (
     DISPATCH, FINISH, GPS_ORIGIN, ROUTE_ITEM, distinct_requests, gps_messages,
     route_id_requests, validate_route_requests)
@@ -159,7 +159,8 @@ def edit_routes(solicitudes: DataFrame, rutas: DataFrame, arc: DataFrame,
     """Apply route edits: new destination, date, driver and vehicle; free old, occupy new.
 
     For a route with an assignment, the vehicle an edit frees is the previous
-    edit's vehicle (``lag`` over the route's edits), else the stored one. The
+    edit's vehicle (``previous_in_key`` over the route's edits, safe for a
+    route with very many edits), else the stored one. The
     freed and the occupied vehicle become flag writes (seq, 0, old, true) and
     (seq, 1, new, false); each vehicle keeps its last write.
     """
@@ -168,10 +169,9 @@ def edit_routes(solicitudes: DataFrame, rutas: DataFrame, arc: DataFrame,
         "seq", F.col("id_objetivo").alias("id_ruta"), "id_persona", "id_vehiculo", "destino",
         "destino_lat", "destino_lon", "fecha")
     stored = arc.select("id_ruta", F.col("id_vehiculo").alias("_stored"), F.lit(True).alias("_has"))
-    w = Window.partitionBy("id_ruta").orderBy("seq")
-    chain = (edits.join(stored, "id_ruta", "left")
-             .withColumn("_old", F.when(F.col("_has"), F.coalesce(
-                 F.lag("id_vehiculo").over(w), F.col("_stored")))))
+    chain = previous_in_key(edits.join(stored, "id_ruta", "left"), "id_ruta", "seq",
+                            "id_vehiculo", "_prev")
+    chain = chain.withColumn("_old", F.when(F.col("_has"), F.coalesce("_prev", "_stored")))
     writes = (chain.where(F.col("_has")).select("seq", F.lit(0).alias("sub"),
                                                 F.col("_old").alias("id"), F.lit(True).alias("estado"))
               .unionByName(chain.select("seq", F.lit(1).alias("sub"), F.col("id_vehiculo").alias("id"),
