@@ -284,6 +284,15 @@ def route_ping_summary(spark: SparkSession, base: str) -> DataFrame:
     return TM.route_ping_summary(t.rutas_programadas, t.ubicaciones_ruta)
 
 
+def route_ping_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return TM.route_ping_gaps(_tables(spark, base).ubicaciones_ruta)
+
+
+def driver_daily_load(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return TM.driver_daily_load(t.rutas_programadas, t.asignacion_ruta_conductor, t.personas)
+
+
 def ping_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return TM.ping_delay_quantiles(_tables(spark, base).ubicaciones_ruta)
 

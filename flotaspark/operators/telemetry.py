@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flotaspark.functions.timefmt import lima_clock
+from flotaspark.plans.sequence import previous_in_key
 
 # Accuracy of the delay percentiles: relative rank error about 1 / accuracy.
 DELAY_PERCENTILE_ACCURACY = 10_000
@@ -124,3 +125,72 @@ def ping_delay_quantiles(pings: DataFrame,
         F.count(F.lit(1)).alias("pings"), q.alias("q"))
     return agg.select("dia", "pings", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
                       F.col("q")[2].alias("p99"))
+
+
+# Width of the time buckets used to spread a route's pings over tasks.
+DAY_MICROS = 86_400_000_000
+
+
+def route_ping_gaps(pings: DataFrame) -> DataFrame:
+    """Per route: ping count and the largest gap between consecutive pings by device time.
+
+    Pings are ordered by (hora, seq); ``max_hueco_seg`` is the largest
+    difference in seconds between a ping's device time and the previous one's,
+    ``hueco_desde`` the device time where that gap starts (the earliest such
+    gap on ties). Both are NULL for a route with one ping. Consecutive pings
+    are paired within day buckets and across bucket edges, so a route holding
+    a large share of all pings is not sent to one task.
+    """
+    p = pings.select("id_ruta", "seq", F.unix_micros("hora").alias("_t"))
+    p = previous_in_key(p, "id_ruta", "_t", "_t", "_prev", span=DAY_MICROS, tiebreak="seq")
+    gaps = p.select("id_ruta", (F.col("_t") - F.col("_prev")).alias("_gap"), "_prev")
+    agg = gaps.groupBy("id_ruta").agg(
+        F.count(F.lit(1)).alias("pings"),
+        F.max(F.when(F.col("_gap").isNotNull(), F.struct("_gap", (-F.col("_prev")).alias("_neg"))))
+        .alias("m"))
+    return agg.select("id_ruta", "pings",
+                      (F.col("m._gap") / 1_000_000.0).alias("max_hueco_seg"),
+                      F.timestamp_micros(-F.col("m._neg")).alias("hueco_desde"))
+
+
+ROUTE_PING_GAPS_SQL = """
+WITH o AS (
+  SELECT id_ruta, hora, epoch_us(hora) - lag(epoch_us(hora)) OVER (PARTITION BY id_ruta ORDER BY hora, seq) AS gap,
+         lag(hora) OVER (PARTITION BY id_ruta ORDER BY hora, seq) AS prev
+  FROM ubicaciones_ruta)
+SELECT id_ruta, count(*) AS pings, max(gap) / 1000000.0 AS max_hueco_seg,
+       arg_max(prev, (gap, -epoch_us(prev))) FILTER (WHERE gap IS NOT NULL) AS hueco_desde
+FROM o GROUP BY id_ruta
+"""
+
+
+def driver_daily_load(rutas: DataFrame, arc: DataFrame, personas: DataFrame) -> DataFrame:
+    """Per driver and planned date: routes, routes with an arrival, and trip seconds.
+
+    Trip seconds add, over routes with both times, arrival minus departure by
+    Lima time of day wrapping at midnight (as the board's durations do).
+    Assignment status does not matter; routes of unknown people drop out.
+    """
+    r = rutas.select(F.col("id").alias("id_ruta"), "fecha", "hora_salida", "hora_llegada")
+    a = arc.select("id_ruta", "id_persona")
+    people = personas.select(F.col("id").alias("id_persona"),
+                             F.concat(F.coalesce("nombre", F.lit("")), F.lit(" "),
+                                      F.coalesce("apellido", F.lit(""))).alias("conductor"))
+    secs = F.pmod(F.unix_seconds("hora_llegada") - F.unix_seconds("hora_salida"), F.lit(86400))
+    per_day = (r.join(a, "id_ruta").groupBy("id_persona", "fecha")
+               .agg(F.count(F.lit(1)).alias("rutas"),
+                    F.count("hora_llegada").alias("con_llegada"),
+                    F.coalesce(F.sum(secs), F.lit(0)).cast("bigint").alias("segundos_viaje")))
+    return per_day.join(people, "id_persona").select(
+        "id_persona", "conductor", "fecha", "rutas", "con_llegada", "segundos_viaje")
+
+
+DRIVER_DAILY_LOAD_SQL = """
+SELECT a.id_persona, coalesce(p.nombre, '') || ' ' || coalesce(p.apellido, '') AS conductor, r.fecha,
+       count(*) AS rutas, count(r.hora_llegada) AS con_llegada,
+       coalesce(sum((((floor(epoch(r.hora_llegada))::BIGINT - floor(epoch(r.hora_salida))::BIGINT)
+                      % 86400) + 86400) % 86400), 0) AS segundos_viaje
+FROM rutas_programadas r JOIN asignacion_ruta_conductor a ON a.id_ruta = r.id
+JOIN personas p ON p.id = a.id_persona
+GROUP BY a.id_persona, p.nombre, p.apellido, r.fecha
+"""

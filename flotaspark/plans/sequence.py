@@ -24,13 +24,18 @@ def _bucketed(df: DataFrame, order: str, span: int) -> DataFrame:
 
 
 def previous_in_key(df: DataFrame, key: str, order: str, value: str, out: str,
-                    span: int = DEFAULT_SPAN) -> DataFrame:
-    """Add ``out``: ``value`` of the row before, by ``order`` (unique within ``key``)."""
+                    span: int = DEFAULT_SPAN, tiebreak: str | None = None) -> DataFrame:
+    """Add ``out``: ``value`` of the row before, by ``order`` then ``tiebreak``.
+
+    ``order`` is numeric (it is bucketed); (``order``, ``tiebreak``) must be
+    unique within ``key``.
+    """
     d = _bucketed(df, order, span)
-    w = Window.partitionBy(key, "_bucket").orderBy(order)
+    sort = [order] + ([tiebreak] if tiebreak else [])
+    w = Window.partitionBy(key, "_bucket").orderBy(*sort)
     d = (d.withColumn(out, F.lag(value).over(w))
          .withColumn("_edge", F.row_number().over(w) == 1))
-    ends = (d.groupBy(key, "_bucket").agg(F.max_by(value, order).alias("_end"))
+    ends = (d.groupBy(key, "_bucket").agg(F.max_by(value, F.struct(*sort)).alias("_end"))
             .withColumn("_carry", F.lag("_end").over(Window.partitionBy(key).orderBy("_bucket")))
             .select(key, "_bucket", "_carry"))
     return (d.join(ends, [key, "_bucket"], "left")

@@ -62,6 +62,8 @@ CASES = [
     (jobs.localize_times, R.LOCALIZE_TIMES_SQL, False),
     (jobs.active_routes_today, P.ACTIVE_ROUTES_ON_BUSIEST_DATE_SQL, True),
     (jobs.fleet_map_report, RP.FLEET_MAP_ON_BUSIEST_DATE_SQL, False),
+    (jobs.route_ping_gaps, TM.ROUTE_PING_GAPS_SQL, False),
+    (jobs.driver_daily_load, TM.DRIVER_DAILY_LOAD_SQL, False),
 ]
 
 FOLDERS = [sf_dir("0.01"), os.path.join(DATA_ROOT, "odd")]
