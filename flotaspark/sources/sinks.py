@@ -44,20 +44,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def partitions_of(df: DataFrame, column: str) -> list:
+    """Distinct values of a partition column (such as a day): a short, calendar-bounded list."""
+    return [row[0] for row in df.select(column).distinct().collect()]
+
+
+def unseen_rows(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
+                partition_column: str) -> DataFrame:
+    """Rows of ``df`` whose (partition, keys) are not yet in the folder ``path``.
+
+    Only the partitions the new rows fall in are read: their values are
+    listed first and become a partition filter on the existing folder.
+    """
+    if not path_exists(spark, path):
+        return df
+    days = partitions_of(df, partition_column)
+    if not days:
+        return df
+    seen = (spark.read.parquet(path).where(F.col(partition_column).isin(days))
+            .select(partition_column, *keys))
+    return df.join(seen, [partition_column, *keys], "left_anti")
+
+
 def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
                     partition_by: list[str]) -> None:
-    """Append the rows of ``df`` whose ``keys`` are not yet in the folder ``path``.
+    """Append the rows of ``df`` whose keys are not yet in the folder ``path``.
 
-    The partition columns are part of the key, so the existence check reads
-    only the partitions the new rows fall in (dynamic partition pruning). The
-    folder's file list is fixed when the job is planned, so the check never
-    sees the files this append writes.
+    ``partition_by[0]`` is the partition column the existence check prunes on
+    (rows repeating a key fall in the same partition). The folder's file list
+    is fixed when the job is planned, so the check never sees the files this
+    append writes.
     """
-    join_keys = list(dict.fromkeys(partition_by + keys))
-    fresh = df
-    if path_exists(spark, path):
-        seen = spark.read.parquet(path).select(*join_keys)
-        fresh = df.join(seen, join_keys, "left_anti")
+    fresh = unseen_rows(spark, df, path, keys, partition_by[0])
     fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 

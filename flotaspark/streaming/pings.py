@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flotaspark.plans.requests import GPS_PING, parse_gps
-from flotaspark.sources.sinks import path_exists
+from flotaspark.plans.route_changes import keep
+from flotaspark.sources.sinks import unseen_rows
 from flotaspark.streaming.source import latest_by_key, read_log_stream, use_disk_state, write_batch
 
 INGEST_COLUMNS = ["seq", "valido", "id_ruta", "lat", "lon", "hora", "registrado_en"]
@@ -17,18 +18,17 @@ def _append_unseen(sink: str):
     """foreachBatch writer: append parsed messages whose seq the sink does not hold yet.
 
     A redelivered row has the same received_at, hence the same day partition,
-    so the existence check reads only the partitions the batch touches. A
-    retried micro-batch finds its rows already written and adds nothing.
+    so the existence check reads only the day partitions the batch touches
+    (listed first, then used as a partition filter). A retried micro-batch
+    finds its rows already written and adds nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = (batch.dropDuplicates(["seq"])
-                .withColumn("dia", F.to_date("received_at")))
-        if path_exists(spark, sink):
-            seen = spark.read.parquet(sink).select("dia", "seq")
-            rows = rows.join(seen, ["dia", "seq"], "left_anti")
-        (rows.select(*INGEST_COLUMNS, "cuerpo", "motivo", "dia")
+        rows = keep(batch.dropDuplicates(["seq"]).withColumn("dia", F.to_date("received_at")))
+        fresh = unseen_rows(spark, rows, sink, ["seq"], "dia")
+        (fresh.select(*INGEST_COLUMNS, "cuerpo", "motivo", "dia")
          .write.mode("append").partitionBy("valido", "dia").parquet(sink))
+        rows.unpersist()
     return write
 
 
