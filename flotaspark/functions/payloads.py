@@ -7,7 +7,8 @@ below are small expressions over those columns, so the generated code stays
 compact (no member is re-extracted inside CASE branches):
 
 * ``int_like``: a JSON integer, a JSON float truncated toward zero, or text of
-  an optional sign and digits with surrounding white space.
+  an optional sign and digits with surrounding white space; it must fit a
+  64-bit id.
 * ``int_or_digits``: a JSON integer or such digit text (floats rejected).
 * ``decimal_like``: a JSON number, or text holding a decimal number, NaN and
   infinities included.
@@ -108,9 +109,17 @@ def decimal_value(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), strip_ws(text).try_cast("double"))
 
 
+# 2**63 as a double. A double at or beyond it does not fit a 64-bit id, but its
+# cast to BIGINT saturates instead of failing, so doubles are bounded first;
+# integer and decimal members fail their cast on overflow by themselves.
+_LONG_LIMIT = 9.223372036854775807e18
+
+
 def int_like(k: str) -> Column:
     t = json_type(k)
-    return (F.when(_is_number(t), F.col(f"_i_{k}"))
+    d = F.col(f"_d_{k}")
+    fits = ~t.isin("FLOAT", "DOUBLE") | ((d >= F.lit(-_LONG_LIMIT)) & (d < F.lit(_LONG_LIMIT)))
+    return (F.when(_is_number(t) & fits, F.col(f"_i_{k}"))
             .when(t == "STRING", digits_value(F.col(f"_s_{k}"))))
 
 

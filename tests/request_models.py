@@ -62,15 +62,20 @@ def obj(body):
     return d if isinstance(d, dict) else None
 
 
+def fits_id(v):
+    """Ids are 64-bit integers."""
+    return v if v is not None and -2**63 <= v < 2**63 else None
+
+
 def int_like(x):
     if isinstance(x, bool):
         return None
     if isinstance(x, int):
-        return x
+        return fits_id(x)
     if isinstance(x, float):
-        return None if (math.isnan(x) or math.isinf(x)) else int(x)
+        return None if (math.isnan(x) or math.isinf(x)) else fits_id(int(x))
     if isinstance(x, str) and DIGITS.match(x):
-        return int(x.strip())
+        return fits_id(int(x.strip()))
     return None
 
 
