@@ -62,7 +62,3 @@ STORED_TABLES = [
 
 # Every table a fleet job may read.
 FLEET_TABLES = STORED_TABLES + ["solicitudes", "direcciones"]
-
-# Tables whose size does not grow with the fleet (a handful of roles, modules,
-# options and grants); they are the only ones hinted for broadcast by name.
-FIXED_SIZE_TABLES = {"roles", "modulos", "opciones", "permisos_roles"}

@@ -7,7 +7,6 @@ version only through ``flotaspark.plans.publish``.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,12 +82,3 @@ def export_json(df: DataFrame, path: str) -> str:
     """Write records as a folder of JSON-lines files, NULL fields kept as null."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
     return path
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    if "://" not in path:
-        os.makedirs(local_path(path), exist_ok=True)

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from flotaspark.operators import people as P
 from flotaspark.operators import permissions as A

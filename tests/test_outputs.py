@@ -14,7 +14,7 @@ from flotaspark.plans import publish as PB
 from flotaspark.sources.schemas import FLEET_TABLES, SCHEMAS
 from flotaspark.sources.tables import SchemaMismatch, load_fleet_tables
 from tests import request_models as M
-from tests.conftest import sf_dir
+
 
 
 def test_load_fleet_tables_counts(spark, medium):

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from flotaspark import jobs
 from flotaspark.operators import routes as R
