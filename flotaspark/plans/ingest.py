@@ -22,8 +22,8 @@ RESULT_COLUMNS = ["seq", "valido", "id_ruta", "lat", "lon", "hora", "registrado_
 def ingest_gps_pings(spark: SparkSession, solicitudes: DataFrame, history_path: str,
                      quarantine_path: str) -> DataFrame:
     """Parse, append and quarantine; returns one row per distinct message seq."""
-    # Persisted once: the appends and the result read it, and filters on its
-    # validity must not be pushed into the parsing.
+    # Materialised once: the appends and the result read it, and filters on
+    # its validity must not be pushed into the parsing.
     parsed = keep(gps_messages(solicitudes, [GPS_PING]))
     valid = parsed.where("valido").select(
         "seq", "id_ruta", "lat", "lon", "hora", "registrado_en",
@@ -32,8 +32,10 @@ def ingest_gps_pings(spark: SparkSession, solicitudes: DataFrame, history_path:
     rejected = parsed.where(~F.col("valido")).select(
         "seq", "received_at", "cuerpo", "motivo", F.to_date("received_at").alias("dia"))
     append_new_keys(spark, rejected, quarantine_path, ["seq"], ["dia"])
+    # A checkpointed parse is read back from its files; a merely persisted one
+    # is released here and recomputed if the result is used.
     parsed.unpersist()
-    return gps_messages(solicitudes, [GPS_PING]).select(*RESULT_COLUMNS)
+    return parsed.select(*RESULT_COLUMNS)
 
 
 def gps_ingest_daily_counts(solicitudes: DataFrame) -> DataFrame:

@@ -54,11 +54,18 @@ def keep(df: DataFrame) -> DataFrame:
     Parsing expressions are large; without a boundary, Catalyst pushes later
     filters (such as ``valida``) down through the parsing projections and
     inlines every parsed field into the predicate, re-parsing each body many
-    times. A persisted table is such a boundary and is computed once; it is
-    kept in memory and on disk, and recomputed from its (short) lineage if an
-    executor is lost. Identical plans share one cached copy.
+    times. A checkpoint in the session's checkpoint folder is such a boundary:
+    the table is computed once (persisted while its checkpoint is written),
+    later plans start from a small leaf instead of the whole parsing plan, and
+    a lost executor needs no recomputation. Without a checkpoint folder the
+    table is only persisted in memory and on disk.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return cached
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def next_ids(table: DataFrame, key: str = "id"):
