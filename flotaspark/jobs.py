@@ -14,6 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flotaspark import __version__
 from flotaspark.operators import geocode as G
 from flotaspark.operators import integrity as Q
 from flotaspark.operators import people as P
@@ -322,8 +323,13 @@ def validate_user_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _stable_dir(spark: SparkSession, job: str, base: str) -> str:
-    """Output folder that stays the same for the same input folder, so reruns are idempotent."""
-    key = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    """Output folder that stays the same for the same input folder, so reruns are idempotent.
+
+    The package version is part of the key: a stream's checkpoint only fits
+    the query that wrote it, so another version starts its own folder.
+    """
+    ident = f"{base.rstrip('/')}|{__version__}"
+    key = hashlib.sha1(ident.encode("utf-8")).hexdigest()[:12]
     return f"{work_root(spark)}/{job}/{key}"
 
 
