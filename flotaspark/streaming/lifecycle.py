@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from flotaspark.functions.payloads import int_or_digits, with_fields
 from flotaspark.plans.requests import DISPATCH, FINISH, GPS_ORIGIN, parse_gps
 from flotaspark.plans.route_changes import DISPATCH_STATUS, FINISHED_STATUS, STARTED_STATUS
-from flotaspark.streaming.source import latest_by_key, read_log_stream, use_disk_state, write_batch
+from flotaspark.streaming.source import (
+    latest_by_key, read_log_stream, stream_partitions, use_disk_state, write_batch)
 
 STATE_SCHEMA = ("id_ruta bigint, ultimo_estado struct<seq:bigint,tipo:string>, "
                 "ultimo_despacho bigint, salida struct<seq:bigint,lat:double,lon:double,hora:timestamp>, "
@@ -62,8 +63,8 @@ def fold_events(events: DataFrame) -> DataFrame:
 
 
 def stream_route_lifecycle(spark: SparkSession, source: str, changelog: str, checkpoint: str,
-                           available_now: bool = True,
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+                           available_now: bool = True, max_files_per_trigger: int | None = None,
+                           partitions: int | None = None) -> StreamingQuery:
     """Start the lifecycle stream; each micro-batch writes the routes it updated."""
     use_disk_state(spark)
     log = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
@@ -72,7 +73,8 @@ def stream_route_lifecycle(spark: SparkSession, source: str, changelog: str, che
               .foreachBatch(lambda df, bid: write_batch(df, changelog, bid))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with stream_partitions(spark, partitions):
+        return writer.start()
 
 
 def apply_lifecycle(state: DataFrame, rutas: DataFrame, arc: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from flotaspark.plans.requests import GPS_PING, parse_gps
 from flotaspark.plans.route_changes import keep
 from flotaspark.sources.sinks import unseen_rows
-from flotaspark.streaming.source import latest_by_key, read_log_stream, use_disk_state, write_batch
+from flotaspark.streaming.source import (
+    latest_by_key, read_log_stream, stream_partitions, use_disk_state, write_batch)
 
 INGEST_COLUMNS = ["seq", "valido", "id_ruta", "lat", "lon", "hora", "registrado_en"]
 
@@ -27,14 +28,15 @@ def _append_unseen(sink: str):
         rows = keep(batch.dropDuplicates(["seq"]).withColumn("dia", F.to_date("received_at")))
         fresh = unseen_rows(spark, rows, sink, ["seq"], "dia")
         (fresh.select(*INGEST_COLUMNS, "cuerpo", "motivo", "dia")
+         .repartition("valido", "dia")
          .write.mode("append").partitionBy("valido", "dia").parquet(sink))
         rows.unpersist()
     return write
 
 
 def stream_gps_pings(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                     available_now: bool = True, max_files_per_trigger: int | None = None
-                     ) -> StreamingQuery:
+                     available_now: bool = True, max_files_per_trigger: int | None = None,
+                     partitions: int | None = None) -> StreamingQuery:
     """Start the ingestion stream: parse tracker messages, append valid pings and rejects
     (with raw body and reason) to ``sink`` partitioned by validity and UTC day."""
     log = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
@@ -42,7 +44,8 @@ def stream_gps_pings(spark: SparkSession, source: str, sink: str, checkpoint: st
     writer = (parsed.writeStream.foreachBatch(_append_unseen(sink))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with stream_partitions(spark, partitions):
+        return writer.start()
 
 
 def ingested_pings(spark: SparkSession, sink: str) -> DataFrame:
@@ -55,8 +58,8 @@ POSITION_SCHEMA = "id_ruta bigint, lat double, lon double, ultima_llegada timest
 
 
 def stream_last_position(spark: SparkSession, source: str, changelog: str, checkpoint: str,
-                         available_now: bool = True, max_files_per_trigger: int | None = None
-                         ) -> StreamingQuery:
+                         available_now: bool = True, max_files_per_trigger: int | None = None,
+                         partitions: int | None = None) -> StreamingQuery:
     """Start the live-position stream: one state row per route, updated as pings arrive.
 
     Valid pings are de-duplicated by seq (state kept in RocksDB), then each
@@ -79,7 +82,8 @@ def stream_last_position(spark: SparkSession, source: str, changelog: str, check
               .foreachBatch(lambda df, bid: write_batch(df, changelog, bid))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with stream_partitions(spark, partitions):
+        return writer.start()
 
 
 def current_positions(spark: SparkSession, changelog: str) -> DataFrame:

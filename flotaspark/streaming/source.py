@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,28 @@ ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def stream_partitions(spark: SparkSession, partitions: int | None):
+    """Start a stream with ``partitions`` shuffle (and state) partitions.
+
+    A stream fixes this number in its checkpoint when it first starts, and
+    every state partition is a state store, so it is chosen here rather than
+    inherited from whatever the session uses for batch jobs. The default is
+    the cluster's default parallelism. The session setting is restored once
+    the query has started (the query keeps its own copy).
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    old = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, old)
+
+
 def use_disk_state(spark: SparkSession) -> None:
     """Use the RocksDB state store unless the session already names a provider."""
     if not spark.conf.get(STATE_PROVIDER_CONF, None):
