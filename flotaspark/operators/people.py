@@ -16,9 +16,8 @@ ACTIVE_ASSIGNMENT = "Activa"
 
 
 def _roles(roles: DataFrame) -> DataFrame:
-    # Roles are a fixed, small table.
-    return F.broadcast(roles.select(F.col("id").alias("rol_id"),
-                                    F.col("nombre").alias("rol_nombre")))
+    # A small table; the planner broadcasts it from its measured size.
+    return roles.select(F.col("id").alias("rol_id"), F.col("nombre").alias("rol_nombre"))
 
 
 def _picture():

@@ -1,7 +1,9 @@
 """Role grants: listing, probing, effective ticks and the module tree.
 
-Roles, modules, options and grants are fixed-size tables (they do not grow
-with the fleet), so they are broadcast.
+Roles, modules, options and grants are small tables that do not grow with the
+fleet. No join here forces a broadcast: the planner broadcasts a side when its
+estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` and AQE
+re-checks with measured sizes, falling back to a sort-merge join otherwise.
 """
 
 from __future__ import annotations
@@ -12,10 +14,8 @@ from pyspark.sql import functions as F
 
 def role_permissions(permisos: DataFrame, modulos: DataFrame, opciones: DataFrame) -> DataFrame:
     """Every stored grant with its module and option names; denied and NULL keys kept."""
-    m = F.broadcast(modulos.select(F.col("id").alias("id_modulo"),
-                                   F.col("nombre").alias("modulo_nombre")))
-    o = F.broadcast(opciones.select(F.col("id").alias("id_opcion"),
-                                    F.col("nombre").alias("opcion_nombre")))
+    m = modulos.select(F.col("id").alias("id_modulo"), F.col("nombre").alias("modulo_nombre"))
+    o = opciones.select(F.col("id").alias("id_opcion"), F.col("nombre").alias("opcion_nombre"))
     return (permisos.join(m, "id_modulo", "left").join(o, "id_opcion", "left")
             .select("id_rol", "id_modulo", "modulo_nombre", "id_opcion", "opcion_nombre", "permiso")
             .orderBy("id_rol", F.asc_nulls_last("modulo_nombre"), F.asc_nulls_last("opcion_nombre")))
@@ -55,9 +55,9 @@ def check_permissions(permisos: DataFrame, probes: DataFrame) -> DataFrame:
     A NULL probe part matches anything; a NULL grant part never equals a
     non-NULL probe part. The grant with any match wins (not only the first).
     """
-    granted = F.broadcast(permisos.where(F.col("permiso").eqNullSafe(True)).select(
+    granted = permisos.where(F.col("permiso").eqNullSafe(True)).select(
         F.col("id_rol").alias("g_rol"), F.col("id_modulo").alias("g_mod"),
-        F.col("id_opcion").alias("g_opc")).distinct())
+        F.col("id_opcion").alias("g_opc")).distinct()
     p = probes.select("id_rol", "id_modulo", "id_opcion").distinct()
     cond = ((p["id_rol"] == granted["g_rol"])
             & (p["id_modulo"].isNull() | (p["id_modulo"] == granted["g_mod"]))
@@ -91,10 +91,9 @@ def effective_permissions(permisos: DataFrame, modulos: DataFrame, opciones: Dat
     with the module found through ``opciones``, if both are active.
     """
     granted = permisos.where(F.col("permiso").eqNullSafe(True))
-    live_mod = F.broadcast(modulos.where(F.col("estado").eqNullSafe(True))
-                           .select(F.col("id").alias("id_modulo")))
-    live_opt = F.broadcast(opciones.where(F.col("estado").eqNullSafe(True))
-                           .select(F.col("id").alias("id_opcion"), "id_modulo"))
+    live_mod = modulos.where(F.col("estado").eqNullSafe(True)).select(F.col("id").alias("id_modulo"))
+    live_opt = (opciones.where(F.col("estado").eqNullSafe(True))
+                .select(F.col("id").alias("id_opcion"), "id_modulo"))
     module_grants = (granted.where(F.col("id_opcion").isNull())
                      .select("id_rol", "id_modulo").join(live_mod, "id_modulo"))
     whole_module = module_grants.select("id_rol", "id_modulo",
@@ -128,7 +127,7 @@ def module_tree(modulos: DataFrame, opciones: DataFrame) -> DataFrame:
             .groupBy("id_modulo")
             .agg(F.sort_array(F.collect_list(F.struct("nombre", "id"))).alias("_o")))
     return (modulos.where(F.col("estado").eqNullSafe(True)).select("id", "nombre")
-            .join(F.broadcast(opts), F.col("id") == F.col("id_modulo"), "left")
+            .join(opts, F.col("id") == F.col("id_modulo"), "left")
             .select("id", "nombre",
                     F.transform(F.coalesce("_o", F.array().cast("array<struct<nombre:string,id:bigint>>")),
                                 lambda x: F.struct(x["id"].alias("id"), x["nombre"].alias("nombre")))

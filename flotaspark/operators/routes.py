@@ -289,6 +289,7 @@ def drivers(personas: DataFrame, roles: DataFrame) -> DataFrame:
         F.when(F.count(F.lit(1)) > 1,
                F.raise_error(F.lit("more than one role is named Conductor")))
         .otherwise(F.max("id")).alias("id"))
+    # A global aggregate has exactly one row, so broadcasting it is always safe.
     return (personas.join(F.broadcast(role_id), personas["id_rol"] == role_id["id"], "left_semi")
             .select("id", "nombre", "apellido")
             .orderBy(F.asc_nulls_last("apellido"), F.asc_nulls_last("nombre"), "id"))

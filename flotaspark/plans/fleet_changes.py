@@ -172,7 +172,7 @@ def upsert_permissions(solicitudes: DataFrame, opciones: DataFrame, permisos: Da
     modules = items.where(F.col("it.tipo") == "modulo").select(
         "id_rol", F.col("it.id").alias("id_modulo"), F.lit(None).cast("bigint").alias("id_opcion"),
         F.lit(None).cast("bigint").alias("id_accion"))
-    opts = F.broadcast(opciones.select(F.col("id").alias("id_opcion"), F.col("id_modulo").alias("_m")))
+    opts = opciones.select(F.col("id").alias("id_opcion"), F.col("id_modulo").alias("_m"))
     options = (items.where(F.col("it.tipo") == "opcion")
                .select("id_rol", F.col("it.id").alias("id_opcion"))
                .join(opts, "id_opcion", "left")
