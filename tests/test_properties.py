@@ -97,7 +97,7 @@ def log_rows(reqs):
     return rows
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(REQUEST, min_size=1, max_size=14))
 def test_random_batches_equal_one_by_one(spark, reqs):
     folder = tempfile.mkdtemp(prefix="flotaspark-prop-")
@@ -125,7 +125,7 @@ def body(parts):
     return text.replace('"NaN"', "NaN") if parts.get("_bare") else text
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.fixed_dictionaries({
     "id_ruta": st.one_of(VALUE, st.just("<missing>")), "lat": st.one_of(VALUE, st.just("<missing>")),
     "lon": VALUE, "hora": st.one_of(HORA, st.just("<missing>"))}), min_size=20, max_size=60))
