@@ -548,18 +548,22 @@ def replay_request_log(spark: SparkSession, base: str) -> DataFrame:
     PB.publish_table_set(spark, store, change.tables)
     change.release()
     manifest = PB.current_manifest(spark, store)
-    parts = []
+    before, after = [], []
     for name in sorted(manifest):
-        if name not in ("solicitudes", "direcciones", "roles", "modulos", "opciones"):
-            after = spark.read.parquet(manifest[name]).agg(F.count(F.lit(1)).alias("filas_despues"))
-            before = t[name].agg(F.count(F.lit(1)).alias("filas_antes"))
-            parts.append(before.crossJoin(after).select(
-                F.lit(name).alias("tabla"), "filas_antes", "filas_despues",
-                F.lit(manifest[name]).alias("ruta")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        if name in ("solicitudes", "direcciones", "roles", "modulos", "opciones"):
+            continue
+        before.append(t[name].agg(F.count(F.lit(1)).alias("filas_antes"))
+                      .select(F.lit(name).alias("tabla"), "filas_antes"))
+        after.append(spark.read.parquet(manifest[name]).agg(F.count(F.lit(1)).alias("filas_despues"))
+                     .select(F.lit(name).alias("tabla"), "filas_despues",
+                             F.lit(manifest[name]).alias("ruta")))
+    counts_before, counts_after = before[0], after[0]
+    for df in before[1:]:
+        counts_before = counts_before.unionByName(df)
+    for df in after[1:]:
+        counts_after = counts_after.unionByName(df)
+    return counts_before.join(counts_after, "tabla").select(
+        "tabla", "filas_antes", "filas_despues", "ruta")
 
 
 def publish_table_set(spark: SparkSession, base: str) -> DataFrame:
