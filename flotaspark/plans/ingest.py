@@ -45,3 +45,61 @@ def gps_ingest_daily_counts(solicitudes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("mensajes"),
                  F.count_if("valido").alias("aceptados"),
                  F.count_if(~F.col("valido")).alias("rechazados")))
+
+
+def _gps_messages_sql(endpoints: list[str]) -> str:
+    """DuckDB reference of the tracker-message rules, as a WITH clause ending in ``g``."""
+    listed = ", ".join(f"'{e}'" for e in endpoints)
+    number = "'BIGINT', 'UBIGINT', 'DOUBLE'"
+    decimal = r"\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)\s*"
+    return rf"""
+WITH m AS (SELECT DISTINCT seq, received_at, endpoint, cuerpo FROM solicitudes
+           WHERE endpoint IN ({listed})),
+b AS (SELECT seq, received_at, endpoint,
+             regexp_replace(replace(cuerpo, chr(26), ''), '(:\s*)(-?Infinity|NaN)(\s*[,}}])',
+                            '\1"\2"\3', 'g') AS t
+      FROM m),
+j AS (SELECT seq, received_at, endpoint,
+             CASE WHEN json_valid(t) AND json_type(t::JSON) = 'OBJECT' THEN t::JSON END AS j FROM b),
+f AS (SELECT seq, received_at, endpoint, j,
+             json_type(j, '$.id_ruta') AS ti, json_extract_string(j, '$.id_ruta') AS si,
+             json_type(j, '$.lat') AS tla, json_extract_string(j, '$.lat') AS sla,
+             json_type(j, '$.lon') AS tlo, json_extract_string(j, '$.lon') AS slo,
+             json_type(j, '$.hora') AS th,
+             regexp_replace(json_extract_string(j, '$.hora'), '^\s+|\s+$', '', 'g') AS sh
+      FROM j),
+p AS (SELECT seq, received_at, endpoint, j,
+        CASE WHEN ti IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(si AS BIGINT)
+             WHEN ti = 'DOUBLE' AND TRY_CAST(si AS DOUBLE) >= -9.223372036854775807e18
+                  AND TRY_CAST(si AS DOUBLE) < 9.223372036854775807e18
+               THEN trunc(TRY_CAST(si AS DOUBLE))::BIGINT
+             WHEN ti = 'VARCHAR' AND regexp_full_match(si, '\s*[+-]?[0-9]+\s*')
+               THEN TRY_CAST(trim(si) AS BIGINT) END AS id_ruta,
+        CASE WHEN tla IN ({number}) THEN TRY_CAST(sla AS DOUBLE)
+             WHEN tla = 'VARCHAR' AND regexp_full_match(lower(sla), '{decimal}')
+               THEN TRY_CAST(trim(sla) AS DOUBLE) END AS lat,
+        CASE WHEN tlo IN ({number}) THEN TRY_CAST(slo AS DOUBLE)
+             WHEN tlo = 'VARCHAR' AND regexp_full_match(lower(slo), '{decimal}')
+               THEN TRY_CAST(trim(slo) AS DOUBLE) END AS lon,
+        CASE WHEN th = 'VARCHAR' AND length(sh) >= 14
+                  AND regexp_full_match(substr(sh, 1, 14), '[0-9]{{14}}')
+               THEN to_timestamp(epoch(try_strptime(substr(sh, 1, 14), '%Y%m%d%H%M%S'))) END AS hora
+      FROM f),
+g AS (SELECT *, coalesce(j IS NOT NULL AND id_ruta IS NOT NULL AND lat IS NOT NULL
+                         AND lon IS NOT NULL AND hora IS NOT NULL, false) AS valido FROM p)
+"""
+
+
+INGEST_GPS_PINGS_SQL = _gps_messages_sql([GPS_PING]) + """
+SELECT seq, valido, CASE WHEN valido THEN id_ruta END AS id_ruta, CASE WHEN valido THEN lat END AS lat,
+       CASE WHEN valido THEN lon END AS lon, CASE WHEN valido THEN hora END AS hora,
+       CASE WHEN valido THEN received_at END AS registrado_en
+FROM g
+"""
+
+GPS_INGEST_DAILY_COUNTS_SQL = _gps_messages_sql([GPS_PING, GPS_ORIGIN]) + """
+SELECT endpoint, CAST(make_timestamp(epoch_us(received_at) - 18000000000) AS DATE) AS dia,
+       count(*) AS mensajes, count(*) FILTER (WHERE valido) AS aceptados,
+       count(*) FILTER (WHERE NOT valido) AS rechazados
+FROM g GROUP BY ALL
+"""

@@ -13,6 +13,7 @@ from flotaspark.operators import permissions as A
 from flotaspark.operators import routes as R
 from flotaspark.operators import telemetry as TM
 from flotaspark.operators import vehicles as V
+from flotaspark.plans import ingest as IN
 from flotaspark.plans import reports as RP
 from tests.conftest import DATA_ROOT, duck, duck_rows, same_rows, sf_dir, spark_rows
 
@@ -64,6 +65,9 @@ CASES = [
     (jobs.fleet_map_report, RP.FLEET_MAP_ON_BUSIEST_DATE_SQL, False),
     (jobs.route_ping_gaps, TM.ROUTE_PING_GAPS_SQL, False),
     (jobs.driver_daily_load, TM.DRIVER_DAILY_LOAD_SQL, False),
+    (jobs.ingest_gps_pings, IN.INGEST_GPS_PINGS_SQL, False),
+    (jobs.stream_gps_pings, IN.INGEST_GPS_PINGS_SQL, False),
+    (jobs.gps_ingest_daily_counts, IN.GPS_INGEST_DAILY_COUNTS_SQL, False),
 ]
 
 FOLDERS = [sf_dir("0.01"), os.path.join(DATA_ROOT, "odd")]
