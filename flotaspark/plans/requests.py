@@ -300,3 +300,53 @@ def permission_saves(solicitudes: DataFrame) -> DataFrame:
     valid = F.col("motivo").isNull()
     return out.select("seq", valid.alias("valida"), _typed(valid, F.col("_r")).alias("id_rol"),
                       _typed(valid, F.col("_i")).alias("permisos"), "motivo", "received_at")
+
+
+# DuckDB reference of the route-form rules, as a WITH clause ending in ``v``.
+ROUTE_FORMS_SQL = r"""
+WITH m AS (SELECT DISTINCT seq, received_at, endpoint, id_objetivo, cuerpo FROM solicitudes
+           WHERE endpoint IN ('/api/asignar_ruta', '/api/ruta/<int:id_ruta>')),
+j AS (SELECT seq, received_at, id_objetivo,
+             CASE WHEN endpoint = '/api/asignar_ruta' THEN 'crear' ELSE 'editar' END AS modo,
+             CASE WHEN json_valid(cuerpo) AND json_type(cuerpo::JSON) = 'OBJECT'
+                  THEN cuerpo::JSON END AS j
+      FROM m),
+f AS (SELECT *, json_extract_string(j, '$.conductor') AS c, json_extract_string(j, '$.vehiculo') AS v,
+             json_extract_string(j, '$.destino') AS d, json_extract_string(j, '$.destino_coords') AS dc,
+             json_extract_string(j, '$.fecha') AS fe
+      FROM j),
+p AS (SELECT *,
+        CASE WHEN regexp_full_match(c, '\s*[+-]?[0-9]+\s*')
+             THEN TRY_CAST(regexp_replace(c, '^\s+|\s+$', '', 'g') AS BIGINT) END AS pid,
+        CASE WHEN regexp_full_match(v, '\s*[+-]?[0-9]+\s*')
+             THEN TRY_CAST(regexp_replace(v, '^\s+|\s+$', '', 'g') AS BIGINT) END AS vid,
+        len(string_split(dc, ',')) AS nparts,
+        string_split(dc, ',')[1] AS p1, string_split(dc, ',')[2] AS p2,
+        CASE WHEN regexp_full_match(fe, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             THEN CAST(try_strptime(fe, '%Y-%m-%d') AS DATE) END AS dia
+      FROM f),
+q AS (SELECT *,
+        CASE WHEN regexp_full_match(lower(p1),
+               '\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)\s*')
+             THEN TRY_CAST(regexp_replace(p1, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS lat,
+        CASE WHEN regexp_full_match(lower(p2),
+               '\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)\s*')
+             THEN TRY_CAST(regexp_replace(p2, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS lon
+      FROM p),
+v AS (SELECT *, coalesce(j IS NOT NULL AND pid IS NOT NULL AND vid IS NOT NULL AND pid <> 0
+                         AND vid <> 0 AND coalesce(d, '') <> '' AND coalesce(dc, '') <> ''
+                         AND coalesce(fe, '') <> '' AND nparts = 2 AND lat IS NOT NULL
+                         AND lon IS NOT NULL AND (modo = 'editar' OR (lat <> 0 AND lon <> 0))
+                         AND dia IS NOT NULL, false) AS valida
+      FROM q)
+"""
+
+VALIDATE_ROUTE_REQUESTS_SQL = ROUTE_FORMS_SQL + """
+SELECT seq, modo, valida, CASE WHEN valida THEN pid END AS id_persona,
+       CASE WHEN valida THEN vid END AS id_vehiculo, CASE WHEN valida THEN d END AS destino,
+       CASE WHEN valida THEN lat END AS destino_lat, CASE WHEN valida THEN lon END AS destino_lon,
+       CASE WHEN valida THEN dia END AS fecha,
+       CASE WHEN valida THEN dia < CAST(make_timestamp(epoch_us(received_at) - 18000000000) AS DATE)
+            END AS aviso_fecha_pasada
+FROM v
+"""

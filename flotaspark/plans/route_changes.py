@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from flotaspark.operators.geocode import DEFAULT_MAX_DEG, fallback_address, nearest_places
 from flotaspark.plans.sequence import previous_in_key
 from flotaspark.plans.requests import (
-    DISPATCH, FINISH, GPS_ORIGIN, ROUTE_ITEM, distinct_requests, gps_messages,
+    DISPATCH, FINISH, GPS_ORIGIN, ROUTE_FORMS_SQL, ROUTE_ITEM, distinct_requests, gps_messages,
     route_id_requests, validate_route_requests)
 
 DISPATCH_STATUS = "vehiculo_iniciar"
@@ -115,6 +115,18 @@ def schedule_conflicts(solicitudes: DataFrame, rutas: DataFrame, arc: DataFrame)
                       F.coalesce("conflicto_vehiculo", F.lit(False)).alias("conflicto_vehiculo"))
 
 
+SCHEDULE_CONFLICTS_SQL = ROUTE_FORMS_SQL + """,
+b AS (SELECT a.id_ruta, a.id_persona, a.id_vehiculo, r.fecha
+      FROM asignacion_ruta_conductor a JOIN rutas_programadas r ON r.id = a.id_ruta)
+SELECT seq,
+       EXISTS (SELECT 1 FROM b WHERE b.id_persona = v.pid AND b.fecha = v.dia
+               AND (v.modo = 'crear' OR b.id_ruta IS DISTINCT FROM v.id_objetivo)) AS conflicto_conductor,
+       EXISTS (SELECT 1 FROM b WHERE b.id_vehiculo = v.vid AND b.fecha = v.dia
+               AND (v.modo = 'crear' OR b.id_ruta IS DISTINCT FROM v.id_objetivo)) AS conflicto_vehiculo
+FROM v WHERE valida
+"""
+
+
 def schedule_routes(solicitudes: DataFrame, rutas: DataFrame, arc: DataFrame,
                     vehiculos: DataFrame) -> ChangeSet:
     """Apply route-creation requests.

@@ -15,6 +15,8 @@ from flotaspark.operators import telemetry as TM
 from flotaspark.operators import vehicles as V
 from flotaspark.plans import ingest as IN
 from flotaspark.plans import reports as RP
+from flotaspark.plans import requests as RQ
+from flotaspark.plans import route_changes as RC
 from tests.conftest import DATA_ROOT, duck, duck_rows, same_rows, sf_dir, spark_rows
 
 CASES = [
@@ -68,6 +70,8 @@ CASES = [
     (jobs.ingest_gps_pings, IN.INGEST_GPS_PINGS_SQL, False),
     (jobs.stream_gps_pings, IN.INGEST_GPS_PINGS_SQL, False),
     (jobs.gps_ingest_daily_counts, IN.GPS_INGEST_DAILY_COUNTS_SQL, False),
+    (jobs.validate_route_requests, RQ.VALIDATE_ROUTE_REQUESTS_SQL, False),
+    (jobs.schedule_conflicts, RC.SCHEDULE_CONFLICTS_SQL, False),
 ]
 
 FOLDERS = [sf_dir("0.01"), os.path.join(DATA_ROOT, "odd")]
