@@ -62,6 +62,13 @@ def delete_vehicles(solicitudes: DataFrame, vehiculos: DataFrame) -> ChangeSet:
     return ChangeSet(report=new, tables={"vehiculos": new})
 
 
+DELETE_VEHICLES_SQL = """
+SELECT * FROM vehiculos WHERE id NOT IN (
+  SELECT id_objetivo FROM solicitudes WHERE metodo = 'DELETE'
+    AND endpoint = '/api/vehiculo/<int:id_vehiculo>' AND id_objetivo IS NOT NULL)
+"""
+
+
 # People and logins -----------------------------------------------------------------------------
 
 def insert_users(solicitudes: DataFrame, personas: DataFrame, usuarios: DataFrame) -> ChangeSet:
@@ -121,6 +128,13 @@ def delete_users(solicitudes: DataFrame, usuarios: DataFrame) -> ChangeSet:
     return ChangeSet(report=new, tables={"usuarios": new})
 
 
+DELETE_USERS_SQL = """
+SELECT * FROM usuarios WHERE id NOT IN (
+  SELECT id_objetivo FROM solicitudes WHERE metodo = 'DELETE'
+    AND endpoint = '/api/usuarios/<int:id_usuario>' AND id_objetivo IS NOT NULL)
+"""
+
+
 def set_user_status(solicitudes: DataFrame, personas: DataFrame, usuarios: DataFrame) -> ChangeSet:
     """Set the active flag of the person behind each targeted login; latest request wins."""
     reqs = keep(validate_user_requests(solicitudes).where(F.col("modo") == "estado"))

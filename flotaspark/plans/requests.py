@@ -350,3 +350,25 @@ SELECT seq, modo, valida, CASE WHEN valida THEN pid END AS id_persona,
             END AS aviso_fecha_pasada
 FROM v
 """
+
+
+def route_id_requests_sql(endpoint: str) -> str:
+    """DuckDB reference of ``route_id_requests``: a WITH clause ending in ``q``
+    (seq, received_at, id_ruta) holding the accepted requests."""
+    return rf"""
+WITH r AS (SELECT DISTINCT seq, received_at, cuerpo FROM solicitudes WHERE endpoint = '{endpoint}'),
+p AS (SELECT seq, received_at,
+             CASE WHEN json_valid(cuerpo) AND json_type(cuerpo::JSON) = 'OBJECT'
+                  THEN cuerpo::JSON END AS j
+      FROM r),
+t AS (SELECT seq, received_at, json_type(j, '$.id_ruta') AS ty,
+             json_extract_string(j, '$.id_ruta') AS tx
+      FROM p),
+q AS (SELECT seq, received_at, id_ruta FROM (
+        SELECT seq, received_at,
+               CASE WHEN ty IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(tx AS BIGINT)
+                    WHEN ty = 'VARCHAR' AND regexp_full_match(tx, '\s*[+-]?[0-9]+\s*')
+                    THEN TRY_CAST(regexp_replace(tx, '^\s+|\s+$', '', 'g') AS BIGINT) END AS id_ruta
+        FROM t)
+      WHERE id_ruta IS NOT NULL AND id_ruta <> 0)
+"""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from flotaspark.operators.geocode import DEFAULT_MAX_DEG, fallback_address, nearest_places
 from flotaspark.plans.sequence import previous_in_key
 from flotaspark.plans.requests import (
-    DISPATCH, FINISH, GPS_ORIGIN, ROUTE_FORMS_SQL, ROUTE_ITEM, distinct_requests, gps_messages,
+    DISPATCH, FINISH, GPS_ORIGIN, ROUTE_FORMS_SQL, ROUTE_ITEM, route_id_requests_sql, distinct_requests, gps_messages,
     route_id_requests, validate_route_requests)
 
 DISPATCH_STATUS = "vehiculo_iniciar"
@@ -260,6 +260,33 @@ def dispatch_routes(solicitudes: DataFrame, arc: DataFrame) -> ChangeSet:
                      kept=[reqs])
 
 
+DELETE_ROUTES_SQL = """
+WITH t AS (SELECT DISTINCT id_objetivo AS id_ruta FROM solicitudes
+           WHERE metodo = 'DELETE' AND endpoint = '/api/ruta/<int:id_ruta>' AND id_objetivo IS NOT NULL),
+freed AS (SELECT DISTINCT a.id_vehiculo FROM asignacion_ruta_conductor a JOIN t USING (id_ruta))
+SELECT v.id, CASE WHEN f.id_vehiculo IS NOT NULL THEN true ELSE v.estado END AS estado
+FROM vehiculos v LEFT JOIN freed f ON f.id_vehiculo = v.id
+"""
+
+DISPATCH_ROUTES_SQL = route_id_requests_sql(DISPATCH) + """,
+last AS (SELECT arg_max(id_ruta, seq) AS target, count(*) AS n FROM q)
+SELECT a.id_ruta,
+       CASE WHEN (SELECT n FROM last) = 0 THEN a.estado_envio
+            WHEN a.id_ruta = (SELECT target FROM last) THEN 'vehiculo_iniciar'
+            WHEN a.id_ruta IN (SELECT id_ruta FROM q) OR a.estado_envio = 'vehiculo_iniciar' THEN NULL
+            ELSE a.estado_envio END AS estado_envio
+FROM asignacion_ruta_conductor a
+"""
+
+RECORD_ARRIVALS_SQL = route_id_requests_sql(FINISH) + """,
+w AS (SELECT id_ruta, arg_max(received_at, seq) AS hora_llegada FROM q GROUP BY id_ruta)
+SELECT w.id_ruta, w.hora_llegada,
+       CASE WHEN a.id_ruta IS NOT NULL THEN 'Finalizada' END AS estado_envio
+FROM w JOIN rutas_programadas r ON r.id = w.id_ruta
+LEFT JOIN asignacion_ruta_conductor a ON a.id_ruta = w.id_ruta
+"""
+
+
 def _set_status(arc: DataFrame, routes: DataFrame, value: str) -> DataFrame:
     hit = routes.select("id_ruta", F.lit(True).alias("_hit")).distinct()
     return (arc.join(hit, "id_ruta", "left")

@@ -13,6 +13,7 @@ from flotaspark.operators import permissions as A
 from flotaspark.operators import routes as R
 from flotaspark.operators import telemetry as TM
 from flotaspark.operators import vehicles as V
+from flotaspark.plans import fleet_changes as FC
 from flotaspark.plans import ingest as IN
 from flotaspark.plans import reports as RP
 from flotaspark.plans import requests as RQ
@@ -72,6 +73,11 @@ CASES = [
     (jobs.gps_ingest_daily_counts, IN.GPS_INGEST_DAILY_COUNTS_SQL, False),
     (jobs.validate_route_requests, RQ.VALIDATE_ROUTE_REQUESTS_SQL, False),
     (jobs.schedule_conflicts, RC.SCHEDULE_CONFLICTS_SQL, False),
+    (jobs.delete_routes, RC.DELETE_ROUTES_SQL, False),
+    (jobs.dispatch_routes, RC.DISPATCH_ROUTES_SQL, False),
+    (jobs.record_arrivals, RC.RECORD_ARRIVALS_SQL, False),
+    (jobs.delete_vehicles, FC.DELETE_VEHICLES_SQL, False),
+    (jobs.delete_users, FC.DELETE_USERS_SQL, False),
 ]
 
 FOLDERS = [sf_dir("0.01"), os.path.join(DATA_ROOT, "odd")]
