@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flotaspark.functions.text import VEHICLE_IMAGE_FOLDER
 from flotaspark.plans.requests import (
-    USER_ITEM, VEHICLE_ITEM, distinct_requests, permission_saves, validate_user_requests,
+    USER_REQUESTS_SQL, USER_ITEM, VEHICLE_ITEM, distinct_requests, permission_saves, validate_user_requests,
     validate_vehicle_requests)
 from flotaspark.plans.route_changes import ChangeSet, _rejects, keep, next_ids
 
@@ -150,6 +150,14 @@ def set_user_status(solicitudes: DataFrame, personas: DataFrame, usuarios: DataF
                      tables={"personas": new_people.drop("_changed")}, rejected=_rejects(reqs), kept=[reqs])
 
 
+SET_USER_STATUS_SQL = USER_REQUESTS_SQL + """
+SELECT p.id, arg_max(v.flag, v.seq) AS estado
+FROM v JOIN usuarios u ON u.id = v.id_objetivo JOIN personas p ON p.id = u.id_persona
+WHERE v.modo = 'estado' AND v.valida
+GROUP BY p.id
+"""
+
+
 # Grants ----------------------------------------------------------------------------------------
 
 GRANT_COLUMNS = ["id_rol", "id_modulo", "id_opcion", "id_accion", "permiso"]
@@ -174,6 +182,30 @@ def replace_role_permissions(solicitudes: DataFrame, permisos: DataFrame) -> Cha
                      kept=[saves])
 
 
+REPLACE_ROLE_PERMISSIONS_SQL = r"""
+WITH r AS (SELECT DISTINCT seq, cuerpo FROM solicitudes WHERE endpoint = '/api/guardar-permisos-rol'),
+p AS (SELECT seq, CASE WHEN json_valid(cuerpo) AND json_type(cuerpo::JSON) = 'OBJECT'
+                       THEN cuerpo::JSON END AS j FROM r),
+t AS (SELECT seq, j, json_type(j, '$.id_rol') AS rt, json_extract_string(j, '$.id_rol') AS rx,
+             json_type(j, '$.permisos') AS pt FROM p),
+s AS (SELECT seq, j,
+        CASE WHEN rt IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(rx AS BIGINT)
+             WHEN rt = 'VARCHAR' AND regexp_full_match(rx, '\s*[+-]?[0-9]+\s*')
+             THEN TRY_CAST(regexp_replace(rx, '^\s+|\s+$', '', 'g') AS BIGINT) END AS id_rol
+      FROM t WHERE pt IS NULL OR pt = 'ARRAY'),
+w AS (SELECT id_rol, arg_max(j, seq) AS j FROM s WHERE id_rol IS NOT NULL AND id_rol <> 0 GROUP BY id_rol),
+items AS (SELECT id_rol, unnest(coalesce(json_extract(j, '$.permisos')::JSON[], [])) AS it FROM w)
+SELECT id_rol, id_modulo, id_opcion, id_accion, permiso FROM permisos_roles
+WHERE id_rol NOT IN (SELECT id_rol FROM w)
+UNION ALL
+SELECT id_rol,
+       CASE WHEN json_extract_string(it, '$.tipo') = 'modulo' THEN TRY_CAST(json_extract_string(it, '$.id') AS BIGINT) END,
+       CASE WHEN json_extract_string(it, '$.tipo') = 'opcion' THEN TRY_CAST(json_extract_string(it, '$.id') AS BIGINT) END,
+       NULL::BIGINT, true
+FROM items WHERE json_extract_string(it, '$.tipo') IN ('modulo', 'opcion')
+"""
+
+
 def upsert_permissions(solicitudes: DataFrame, opciones: DataFrame, permisos: DataFrame) -> ChangeSet:
     """Upsert single grants on (id_rol, id_modulo, id_opcion, id_accion).
 

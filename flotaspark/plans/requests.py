@@ -372,3 +372,79 @@ q AS (SELECT seq, received_at, id_ruta FROM (
         FROM t)
       WHERE id_ruta IS NOT NULL AND id_ruta <> 0)
 """
+
+
+VALIDATE_VEHICLE_REQUESTS_SQL = r"""
+WITH m AS (SELECT DISTINCT seq, endpoint, cuerpo FROM solicitudes
+           WHERE endpoint = '/api/vehiculo/registrar'
+              OR (endpoint = '/api/vehiculo/<int:id_vehiculo>' AND metodo = 'PUT')),
+j AS (SELECT seq, CASE WHEN endpoint = '/api/vehiculo/registrar' THEN 'crear' ELSE 'editar' END AS modo,
+             CASE WHEN json_valid(cuerpo) AND json_type(cuerpo::JSON) = 'OBJECT'
+                  THEN cuerpo::JSON END AS j
+      FROM m),
+f AS (SELECT seq, modo, j, json_extract_string(j, '$.placa') AS pl,
+             json_extract_string(j, '$.modelo') AS mo, json_extract_string(j, '$.marca') AS ma,
+             json_extract_string(j, '$.anio') AS an, json_extract_string(j, '$.estado') AS es,
+             json_extract_string(j, '$.imagen') AS im
+      FROM j),
+p AS (SELECT *,
+        CASE WHEN regexp_full_match(an, '\s*[+-]?[0-9]+\s*')
+             THEN TRY_CAST(regexp_replace(an, '^\s+|\s+$', '', 'g') AS INTEGER) END AS anio,
+        coalesce(lower(es) = 'true' OR es = '1', false) AS flag,
+        CASE WHEN contains(im, '.') AND lower(regexp_extract(im, '\.([^.]*)$', 1))
+                  IN ('png', 'jpg', 'jpeg', 'gif') THEN im END AS img
+      FROM f),
+v AS (SELECT *, coalesce(j IS NOT NULL AND coalesce(pl, '') <> '' AND coalesce(mo, '') <> ''
+                         AND coalesce(ma, '') <> '' AND coalesce(an, '') <> '' AND anio IS NOT NULL,
+                         false) AS valida
+      FROM p)
+SELECT seq, modo, valida, CASE WHEN valida THEN pl END AS placa, CASE WHEN valida THEN mo END AS modelo,
+       CASE WHEN valida THEN ma END AS marca, CASE WHEN valida THEN anio END AS anio,
+       CASE WHEN valida AND modo = 'editar' THEN flag END AS estado,
+       CASE WHEN valida THEN img END AS imagen,
+       CASE WHEN valida THEN anio NOT BETWEEN 1900 AND 2099 END AS aviso_anio
+FROM v
+"""
+
+# DuckDB reference of the user-request rules, as a WITH clause ending in ``v``.
+USER_REQUESTS_SQL = r"""
+WITH m AS (SELECT DISTINCT seq, endpoint, id_objetivo, cuerpo FROM solicitudes
+           WHERE (endpoint = '/api/usuarios' AND metodo = 'POST')
+              OR (endpoint = '/api/usuarios/<int:id_usuario>' AND metodo = 'PUT')
+              OR (endpoint = '/usuarios/<int:id_usuario>/estado' AND metodo = 'PUT')),
+j AS (SELECT seq, id_objetivo,
+             CASE WHEN endpoint = '/api/usuarios' THEN 'crear'
+                  WHEN endpoint = '/api/usuarios/<int:id_usuario>' THEN 'editar' ELSE 'estado' END AS modo,
+             CASE WHEN json_valid(cuerpo) AND json_type(cuerpo::JSON) = 'OBJECT'
+                  THEN cuerpo::JSON END AS j
+      FROM m),
+f AS (SELECT *, json_extract_string(j, '$.nombre') AS n, json_extract_string(j, '$.apellido') AS a,
+             json_extract_string(j, '$.dni') AS d, lower(json_extract_string(j, '$.estado')) AS e,
+             json_type(j, '$.rol_id') AS rt, json_extract_string(j, '$.rol_id') AS rx
+      FROM j),
+p AS (SELECT *,
+        CASE WHEN rt IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(rx AS BIGINT)
+             WHEN rt = 'VARCHAR' AND regexp_full_match(rx, '\s*[+-]?[0-9]+\s*')
+             THEN TRY_CAST(regexp_replace(rx, '^\s+|\s+$', '', 'g') AS BIGINT) END AS rol,
+        coalesce(length(regexp_replace(n, '^\s+|\s+$', '', 'g')), 0) = 0
+          OR coalesce(length(regexp_replace(a, '^\s+|\s+$', '', 'g')), 0) = 0
+          OR coalesce(length(regexp_replace(d, '^\s+|\s+$', '', 'g')), 0) = 0
+          OR coalesce(length(d) > 8, false) AS warn
+      FROM f),
+v AS (SELECT *,
+        coalesce(j IS NOT NULL AND (modo = 'estado' OR rol IS NOT NULL)
+                 AND (modo <> 'estado' OR coalesce(e, '') IN ('activo', 'inactivo')), false) AS valida,
+        CASE WHEN modo = 'estado' THEN e = 'activo' ELSE coalesce(e, 'activo') = 'activo' END AS flag
+      FROM p)
+"""
+
+VALIDATE_USER_REQUESTS_SQL = USER_REQUESTS_SQL + """
+SELECT seq, modo, valida,
+       CASE WHEN valida AND modo <> 'estado' THEN n END AS nombre,
+       CASE WHEN valida AND modo <> 'estado' THEN a END AS apellido,
+       CASE WHEN valida AND modo <> 'estado' THEN d END AS dni,
+       CASE WHEN valida AND modo <> 'estado' THEN rol END AS rol_id,
+       CASE WHEN valida THEN flag END AS estado,
+       CASE WHEN valida AND modo <> 'estado' THEN warn END AS aviso
+FROM v
+"""

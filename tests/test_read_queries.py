@@ -78,6 +78,10 @@ CASES = [
     (jobs.record_arrivals, RC.RECORD_ARRIVALS_SQL, False),
     (jobs.delete_vehicles, FC.DELETE_VEHICLES_SQL, False),
     (jobs.delete_users, FC.DELETE_USERS_SQL, False),
+    (jobs.validate_vehicle_requests, RQ.VALIDATE_VEHICLE_REQUESTS_SQL, False),
+    (jobs.validate_user_requests, RQ.VALIDATE_USER_REQUESTS_SQL, False),
+    (jobs.set_user_status, FC.SET_USER_STATUS_SQL, False),
+    (jobs.replace_role_permissions, FC.REPLACE_ROLE_PERMISSIONS_SQL, False),
 ]
 
 FOLDERS = [sf_dir("0.01"), os.path.join(DATA_ROOT, "odd")]
