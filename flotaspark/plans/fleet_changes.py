@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flotaspark.functions.text import VEHICLE_IMAGE_FOLDER
 from flotaspark.plans.requests import (
-    USER_REQUESTS_SQL, USER_ITEM, VEHICLE_ITEM, distinct_requests, permission_saves, validate_user_requests,
+    USER_REQUESTS_SQL, USER_ITEM, VALIDATE_VEHICLE_REQUESTS_SQL, VEHICLE_ITEM, distinct_requests, permission_saves, validate_user_requests,
     validate_vehicle_requests)
 from flotaspark.plans.route_changes import ChangeSet, _rejects, keep, next_ids
 
@@ -33,6 +33,15 @@ def insert_vehicles(solicitudes: DataFrame, vehiculos: DataFrame) -> ChangeSet:
                      rejected=_rejects(reqs), kept=[reqs])
 
 
+INSERT_VEHICLES_SQL = f"""
+SELECT v.seq, (SELECT coalesce(max(id), 0) FROM vehiculos) + v.seq AS id, v.placa, v.modelo, v.marca,
+       v.anio, true AS estado,
+       CASE WHEN v.imagen IS NOT NULL THEN 'static/img/vehiculos/' || v.imagen END AS imagen
+FROM ({VALIDATE_VEHICLE_REQUESTS_SQL}) v
+WHERE v.valida AND v.modo = 'crear'
+"""
+
+
 def update_vehicles(solicitudes: DataFrame, vehiculos: DataFrame) -> ChangeSet:
     """Apply vehicle edits; a picture survives later edits that send none."""
     reqs = keep(validate_vehicle_requests(solicitudes).where(F.col("modo") == "editar"))
@@ -89,6 +98,13 @@ def insert_users(solicitudes: DataFrame, personas: DataFrame, usuarios: DataFram
                      rejected=_rejects(reqs), kept=[reqs])
 
 
+INSERT_USERS_SQL = USER_REQUESTS_SQL + """
+SELECT seq, (SELECT coalesce(max(id), 0) FROM personas) + seq AS id_persona, n AS nombre,
+       a AS apellido, d AS dni, rol AS id_rol, flag AS estado, false AS superusuario
+FROM v WHERE valida AND modo = 'crear'
+"""
+
+
 def _through_logins(reqs: DataFrame, usuarios: DataFrame) -> DataFrame:
     logins = usuarios.select(F.col("id").alias("id_objetivo"), "id_persona")
     return reqs.join(logins, "id_objetivo")

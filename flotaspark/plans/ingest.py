@@ -103,3 +103,9 @@ SELECT endpoint, CAST(make_timestamp(epoch_us(received_at) - 18000000000) AS DAT
        count(*) FILTER (WHERE NOT valido) AS rechazados
 FROM g GROUP BY ALL
 """
+
+LAST_POSITIONS_SQL = _gps_messages_sql([GPS_PING]) + """
+SELECT id_ruta, arg_max(lat, (received_at, seq)) AS lat, arg_max(lon, (received_at, seq)) AS lon,
+       max(received_at) AS ultima_llegada, count(*) AS pings
+FROM g WHERE valido GROUP BY id_ruta
+"""

@@ -173,6 +173,23 @@ def schedule_routes(solicitudes: DataFrame, rutas: DataFrame, arc: DataFrame,
         kept=[reqs, decided])
 
 
+SCHEDULE_ROUTES_SQL = ROUTE_FORMS_SQL + """,
+c AS (SELECT * FROM v WHERE modo = 'crear'),
+booked AS (SELECT DISTINCT a.id_persona, r.fecha
+           FROM asignacion_ruta_conductor a JOIN rutas_programadas r ON r.id = a.id_ruta),
+firsts AS (SELECT min(seq) AS seq FROM c WHERE valida GROUP BY pid, dia),
+ok AS (SELECT c.seq FROM c JOIN firsts USING (seq)
+       WHERE NOT EXISTS (SELECT 1 FROM booked b WHERE b.id_persona = c.pid AND b.fecha = c.dia))
+SELECT c.seq, ok.seq IS NOT NULL AS aceptada,
+       CASE WHEN ok.seq IS NOT NULL THEN (SELECT coalesce(max(id), 0) FROM rutas_programadas) + c.seq END
+         AS id_ruta,
+       CASE WHEN ok.seq IS NOT NULL THEN c.pid END AS id_persona,
+       CASE WHEN ok.seq IS NOT NULL THEN c.vid END AS id_vehiculo,
+       CASE WHEN ok.seq IS NOT NULL THEN c.dia END AS fecha
+FROM c LEFT JOIN ok ON ok.seq = c.seq
+"""
+
+
 def edit_routes(solicitudes: DataFrame, rutas: DataFrame, arc: DataFrame,
                 vehiculos: DataFrame) -> ChangeSet:
     """Apply route edits: new destination, date, driver and vehicle; free old, occupy new.

@@ -106,3 +106,8 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[s
                          properties=properties)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name)
                       for f in SCHEMAS[name].fields])
+
+
+LOAD_FLEET_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS tabla, count(*) AS filas, {len(SCHEMAS[name].fields)} AS columnas FROM {name}"
+    for name in FLEET_TABLES)

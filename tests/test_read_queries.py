@@ -18,6 +18,7 @@ from flotaspark.plans import ingest as IN
 from flotaspark.plans import reports as RP
 from flotaspark.plans import requests as RQ
 from flotaspark.plans import route_changes as RC
+from flotaspark.sources import tables as TB
 from tests.conftest import DATA_ROOT, duck, duck_rows, same_rows, sf_dir, spark_rows
 
 CASES = [
@@ -82,6 +83,11 @@ CASES = [
     (jobs.validate_user_requests, RQ.VALIDATE_USER_REQUESTS_SQL, False),
     (jobs.set_user_status, FC.SET_USER_STATUS_SQL, False),
     (jobs.replace_role_permissions, FC.REPLACE_ROLE_PERMISSIONS_SQL, False),
+    (jobs.load_fleet_tables, TB.LOAD_FLEET_TABLES_SQL, False),
+    (jobs.stream_last_position, IN.LAST_POSITIONS_SQL, False),
+    (jobs.insert_vehicles, FC.INSERT_VEHICLES_SQL, False),
+    (jobs.insert_users, FC.INSERT_USERS_SQL, False),
+    (jobs.schedule_routes, RC.SCHEDULE_ROUTES_SQL, False),
 ]
 
 FOLDERS = [sf_dir("0.01"), os.path.join(DATA_ROOT, "odd")]
