@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flotaspark.functions.text import VEHICLE_IMAGE_FOLDER
 from flotaspark.plans.requests import (
-    USER_REQUESTS_SQL, USER_ITEM, VALIDATE_VEHICLE_REQUESTS_SQL, VEHICLE_ITEM, distinct_requests, permission_saves, validate_user_requests,
+    USER_REQUESTS_SQL, USER_ITEM, VALIDATE_VEHICLE_REQUESTS_SQL, VEHICLE_FORMS_SQL, VEHICLE_ITEM, distinct_requests, permission_saves, validate_user_requests,
     validate_vehicle_requests)
 from flotaspark.plans.route_changes import ChangeSet, _rejects, keep, next_ids
 
@@ -63,6 +63,19 @@ def update_vehicles(solicitudes: DataFrame, vehiculos: DataFrame) -> ChangeSet:
                      tables={"vehiculos": new.drop("_changed")}, rejected=_rejects(reqs), kept=[reqs])
 
 
+UPDATE_VEHICLES_SQL = VEHICLE_FORMS_SQL + """,
+e AS (SELECT id_objetivo AS id, seq, pl, mo, ma, anio, flag, img FROM v
+      WHERE valida AND modo = 'editar'),
+w AS (SELECT id, arg_max(pl, seq) AS placa, arg_max(mo, seq) AS modelo, arg_max(ma, seq) AS marca,
+             arg_max(anio, seq) AS anio, arg_max(flag, seq) AS estado
+      FROM e GROUP BY id),
+i AS (SELECT id, arg_max(img, seq) AS img FROM e WHERE img IS NOT NULL GROUP BY id)
+SELECT x.id, w.placa, w.modelo, w.marca, w.anio, w.estado,
+       coalesce('static/img/vehiculos/' || i.img, x.imagen) AS imagen
+FROM vehiculos x JOIN w ON w.id = x.id LEFT JOIN i ON i.id = x.id
+"""
+
+
 def delete_vehicles(solicitudes: DataFrame, vehiculos: DataFrame) -> ChangeSet:
     """Remove targeted vehicles; assignments that refer to them are left as they are."""
     targets = (distinct_requests(solicitudes, [VEHICLE_ITEM], "DELETE")

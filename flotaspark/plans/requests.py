@@ -374,15 +374,17 @@ q AS (SELECT seq, received_at, id_ruta FROM (
 """
 
 
-VALIDATE_VEHICLE_REQUESTS_SQL = r"""
-WITH m AS (SELECT DISTINCT seq, endpoint, cuerpo FROM solicitudes
+# DuckDB reference of the vehicle-form rules, as a WITH clause ending in ``v``.
+VEHICLE_FORMS_SQL = r"""
+WITH m AS (SELECT DISTINCT seq, endpoint, id_objetivo, cuerpo FROM solicitudes
            WHERE endpoint = '/api/vehiculo/registrar'
               OR (endpoint = '/api/vehiculo/<int:id_vehiculo>' AND metodo = 'PUT')),
-j AS (SELECT seq, CASE WHEN endpoint = '/api/vehiculo/registrar' THEN 'crear' ELSE 'editar' END AS modo,
+j AS (SELECT seq, id_objetivo,
+             CASE WHEN endpoint = '/api/vehiculo/registrar' THEN 'crear' ELSE 'editar' END AS modo,
              CASE WHEN json_valid(cuerpo) AND json_type(cuerpo::JSON) = 'OBJECT'
                   THEN cuerpo::JSON END AS j
       FROM m),
-f AS (SELECT seq, modo, j, json_extract_string(j, '$.placa') AS pl,
+f AS (SELECT seq, id_objetivo, modo, j, json_extract_string(j, '$.placa') AS pl,
              json_extract_string(j, '$.modelo') AS mo, json_extract_string(j, '$.marca') AS ma,
              json_extract_string(j, '$.anio') AS an, json_extract_string(j, '$.estado') AS es,
              json_extract_string(j, '$.imagen') AS im
@@ -398,6 +400,9 @@ v AS (SELECT *, coalesce(j IS NOT NULL AND coalesce(pl, '') <> '' AND coalesce(m
                          AND coalesce(ma, '') <> '' AND coalesce(an, '') <> '' AND anio IS NOT NULL,
                          false) AS valida
       FROM p)
+"""
+
+VALIDATE_VEHICLE_REQUESTS_SQL = VEHICLE_FORMS_SQL + """
 SELECT seq, modo, valida, CASE WHEN valida THEN pl END AS placa, CASE WHEN valida THEN mo END AS modelo,
        CASE WHEN valida THEN ma END AS marca, CASE WHEN valida THEN anio END AS anio,
        CASE WHEN valida AND modo = 'editar' THEN flag END AS estado,
