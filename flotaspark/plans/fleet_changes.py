@@ -149,6 +149,15 @@ def update_users(solicitudes: DataFrame, personas: DataFrame, usuarios: DataFram
                      rejected=_rejects(reqs), kept=[reqs])
 
 
+UPDATE_USERS_SQL = USER_REQUESTS_SQL + """,
+e AS (SELECT v.seq, u.id_persona, v.n, v.a, v.d, v.rol, v.flag
+      FROM v JOIN usuarios u ON u.id = v.id_objetivo WHERE v.valida AND v.modo = 'editar'),
+r AS (SELECT *, row_number() OVER (PARTITION BY id_persona ORDER BY seq DESC) AS rn FROM e)
+SELECT p.id, r.n AS nombre, r.a AS apellido, r.d AS dni, r.rol AS id_rol, r.flag AS estado
+FROM personas p JOIN r ON r.id_persona = p.id AND r.rn = 1
+"""
+
+
 def delete_users(solicitudes: DataFrame, usuarios: DataFrame) -> ChangeSet:
     """Remove targeted logins; people stay."""
     targets = (distinct_requests(solicitudes, [USER_ITEM], "DELETE")

@@ -89,6 +89,7 @@ CASES = [
     (jobs.insert_users, FC.INSERT_USERS_SQL, False),
     (jobs.schedule_routes, RC.SCHEDULE_ROUTES_SQL, False),
     (jobs.update_vehicles, FC.UPDATE_VEHICLES_SQL, False),
+    (jobs.update_users, FC.UPDATE_USERS_SQL, False),
 ]
 
 FOLDERS = [sf_dir("0.01"), os.path.join(DATA_ROOT, "odd")]
