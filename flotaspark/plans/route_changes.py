@@ -233,6 +233,18 @@ def edit_routes(solicitudes: DataFrame, rutas: DataFrame, arc: DataFrame,
                      rejected=_rejects(reqs), kept=[reqs])
 
 
+EDIT_ROUTES_SQL = ROUTE_FORMS_SQL + """,
+e AS (SELECT seq, id_objetivo AS id_ruta, vid FROM v WHERE valida AND modo = 'editar'),
+chain AS (SELECT e.*, a.id_vehiculo AS stored, a.id_ruta IS NOT NULL AS has,
+                 lag(e.vid) OVER (PARTITION BY e.id_ruta ORDER BY e.seq) AS prev
+          FROM e LEFT JOIN asignacion_ruta_conductor a ON a.id_ruta = e.id_ruta),
+w AS (SELECT seq, 0 AS sub, coalesce(prev, stored) AS id, true AS estado FROM chain WHERE has
+      UNION ALL SELECT seq, 1, vid, false FROM chain),
+last_write AS (SELECT id, arg_max(estado, seq * 2 + sub) AS estado FROM w GROUP BY id)
+SELECT l.id, l.estado FROM last_write l JOIN vehiculos x ON x.id = l.id
+"""
+
+
 def delete_routes(solicitudes: DataFrame, rutas: DataFrame, arc: DataFrame,
                   vehiculos: DataFrame) -> ChangeSet:
     """Apply route deletions: free the assigned vehicle, drop route and assignment."""

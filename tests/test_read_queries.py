@@ -90,6 +90,7 @@ CASES = [
     (jobs.schedule_routes, RC.SCHEDULE_ROUTES_SQL, False),
     (jobs.update_vehicles, FC.UPDATE_VEHICLES_SQL, False),
     (jobs.update_users, FC.UPDATE_USERS_SQL, False),
+    (jobs.edit_routes, RC.EDIT_ROUTES_SQL, False),
 ]
 
 FOLDERS = [sf_dir("0.01"), os.path.join(DATA_ROOT, "odd")]
