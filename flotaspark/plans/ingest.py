@@ -109,3 +109,21 @@ SELECT id_ruta, arg_max(lat, (received_at, seq)) AS lat, arg_max(lon, (received_
        max(received_at) AS ultima_llegada, count(*) AS pings
 FROM g WHERE valido GROUP BY id_ruta
 """
+
+RECORD_DEPARTURES_SQL = _gps_messages_sql([GPS_ORIGIN]) + """,
+w AS (SELECT id_ruta, max(seq) AS s FROM g WHERE valido GROUP BY id_ruta),
+k AS (SELECT g.id_ruta, g.lat, g.lon, g.hora FROM g
+      JOIN w ON w.id_ruta = g.id_ruta AND w.s = g.seq
+      JOIN rutas_programadas r ON r.id = g.id_ruta),
+c AS (SELECT k.id_ruta, d.display_name,
+             row_number() OVER (PARTITION BY k.id_ruta ORDER BY
+               (d.lat - k.lat) * (d.lat - k.lat) + (d.lon - k.lon) * (d.lon - k.lon), d.place_id) AS rn
+      FROM k JOIN direcciones d ON abs(d.lat - k.lat) <= 0.01 AND abs(d.lon - k.lon) <= 0.01
+      WHERE NOT isnan(k.lat) AND NOT isnan(k.lon))
+SELECT k.id_ruta,
+       coalesce(c.display_name, 'Lat: ' || k.lat::VARCHAR || ', Lon: ' || k.lon::VARCHAR) AS origen,
+       k.lat AS origen_lat, k.lon AS origen_lon, k.hora AS hora_salida,
+       CASE WHEN a.id_ruta IS NOT NULL THEN 'vehiculo_iniciado' END AS estado_envio
+FROM k LEFT JOIN c ON c.id_ruta = k.id_ruta AND c.rn = 1
+LEFT JOIN asignacion_ruta_conductor a ON a.id_ruta = k.id_ruta
+"""
