@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flotaspark.functions.timefmt import lima_date
-from flotaspark.plans.requests import GPS_ORIGIN, GPS_PING, gps_messages
+from flotaspark.plans.requests import (
+    DISPATCH, FINISH, GPS_ORIGIN, GPS_PING, gps_messages, route_id_requests_sql)
 from flotaspark.plans.route_changes import keep
 from flotaspark.sources.sinks import append_new_keys
 
@@ -127,3 +128,42 @@ SELECT k.id_ruta,
 FROM k LEFT JOIN c ON c.id_ruta = k.id_ruta AND c.rn = 1
 LEFT JOIN asignacion_ruta_conductor a ON a.id_ruta = k.id_ruta
 """
+
+
+def _lifecycle_sql() -> str:
+    dispatch = route_id_requests_sql(DISPATCH) + "SELECT seq, received_at, id_ruta FROM q"
+    finish = route_id_requests_sql(FINISH) + "SELECT seq, received_at, id_ruta FROM q"
+    depart = _gps_messages_sql([GPS_ORIGIN]) + "SELECT seq, received_at, id_ruta, lat, lon, hora FROM g WHERE valido"
+    return f"""
+WITH ev AS (
+  SELECT seq, id_ruta, 'dispatch' AS tipo, NULL::DOUBLE AS lat, NULL::DOUBLE AS lon,
+         NULL::TIMESTAMPTZ AS hora, received_at FROM ({dispatch})
+  UNION ALL
+  SELECT seq, id_ruta, 'finish', NULL, NULL, NULL, received_at FROM ({finish})
+  UNION ALL
+  SELECT seq, id_ruta, 'depart', lat, lon, hora, received_at FROM ({depart})),
+last AS (SELECT id_ruta, arg_max(tipo, seq) AS tipo, max(seq) AS s FROM ev GROUP BY id_ruta),
+ld AS (SELECT max(seq) AS s FROM ev WHERE tipo = 'dispatch'),
+dep AS (SELECT id_ruta, arg_max(lat, seq) AS lat, arg_max(lon, seq) AS lon, arg_max(hora, seq) AS hora
+        FROM ev WHERE tipo = 'depart' GROUP BY id_ruta),
+fin AS (SELECT id_ruta, arg_max(received_at, seq) AS t FROM ev WHERE tipo = 'finish' GROUP BY id_ruta)
+SELECT r.id AS id_ruta,
+       CASE WHEN a.id_ruta IS NULL THEN NULL
+            WHEN l.tipo = 'dispatch' THEN CASE WHEN l.s = (SELECT s FROM ld) THEN 'vehiculo_iniciar' END
+            WHEN l.tipo = 'depart' THEN 'vehiculo_iniciado'
+            WHEN l.tipo = 'finish' THEN 'Finalizada'
+            WHEN a.estado_envio = 'vehiculo_iniciar' AND (SELECT s FROM ld) IS NOT NULL THEN NULL
+            ELSE a.estado_envio END AS estado_envio,
+       CASE WHEN dep.id_ruta IS NOT NULL THEN dep.lat ELSE r.origen_lat END AS origen_lat,
+       CASE WHEN dep.id_ruta IS NOT NULL THEN dep.lon ELSE r.origen_lon END AS origen_lon,
+       CASE WHEN dep.id_ruta IS NOT NULL THEN dep.hora ELSE r.hora_salida END AS hora_salida,
+       coalesce(fin.t, r.hora_llegada) AS hora_llegada
+FROM rutas_programadas r
+LEFT JOIN asignacion_ruta_conductor a ON a.id_ruta = r.id
+LEFT JOIN last l ON l.id_ruta = r.id
+LEFT JOIN dep ON dep.id_ruta = r.id
+LEFT JOIN fin ON fin.id_ruta = r.id
+"""
+
+
+ROUTE_LIFECYCLE_SQL = _lifecycle_sql()
