@@ -244,6 +244,44 @@ FROM items WHERE json_extract_string(it, '$.tipo') IN ('modulo', 'opcion')
 """
 
 
+# DuckDB reference of the grant upserts; the save parsing matches replace_role_permissions.
+UPSERT_PERMISSIONS_SQL = r"""
+WITH r AS (SELECT DISTINCT seq, cuerpo FROM solicitudes WHERE endpoint = '/api/guardar-permisos-rol'),
+p AS (SELECT seq, CASE WHEN json_valid(cuerpo) AND json_type(cuerpo::JSON) = 'OBJECT'
+                       THEN cuerpo::JSON END AS j FROM r),
+t AS (SELECT seq, j, json_type(j, '$.id_rol') AS rt, json_extract_string(j, '$.id_rol') AS rx,
+             json_type(j, '$.permisos') AS pt FROM p),
+s AS (SELECT seq, j,
+        CASE WHEN rt IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(rx AS BIGINT)
+             WHEN rt = 'VARCHAR' AND regexp_full_match(rx, '\s*[+-]?[0-9]+\s*')
+             THEN TRY_CAST(regexp_replace(rx, '^\s+|\s+$', '', 'g') AS BIGINT) END AS id_rol
+      FROM t WHERE pt IS NULL OR pt = 'ARRAY'),
+acc AS (SELECT seq, id_rol, j FROM s WHERE id_rol IS NOT NULL AND id_rol <> 0),
+items AS (SELECT id_rol, unnest(coalesce(json_extract(j, '$.permisos')::JSON[], [])) AS it FROM acc),
+typed AS (SELECT id_rol, json_extract_string(it, '$.tipo') AS tipo,
+                 TRY_CAST(json_extract_string(it, '$.id') AS BIGINT) AS item FROM items),
+ups AS (SELECT t.id_rol,
+               CASE WHEN t.tipo = 'modulo' THEN t.item ELSE o.id_modulo END AS id_modulo,
+               CASE WHEN t.tipo = 'opcion' THEN t.item END AS id_opcion,
+               CASE WHEN t.tipo = 'opcion' THEN 1 END::BIGINT AS id_accion
+        FROM typed t LEFT JOIN opciones o ON t.tipo = 'opcion' AND o.id = t.item
+        WHERE t.tipo IN ('modulo', 'opcion')),
+complete AS (SELECT DISTINCT * FROM ups WHERE id_rol IS NOT NULL AND id_modulo IS NOT NULL
+               AND id_opcion IS NOT NULL AND id_accion IS NOT NULL)
+SELECT g.id_rol, g.id_modulo, g.id_opcion, g.id_accion,
+       CASE WHEN c.id_rol IS NOT NULL THEN true ELSE g.permiso END AS permiso
+FROM permisos_roles g LEFT JOIN complete c ON c.id_rol = g.id_rol AND c.id_modulo = g.id_modulo
+     AND c.id_opcion = g.id_opcion AND c.id_accion = g.id_accion
+UNION ALL
+SELECT c.id_rol, c.id_modulo, c.id_opcion, c.id_accion, true FROM complete c
+WHERE NOT EXISTS (SELECT 1 FROM permisos_roles g WHERE g.id_rol = c.id_rol AND g.id_modulo = c.id_modulo
+                  AND g.id_opcion = c.id_opcion AND g.id_accion = c.id_accion)
+UNION ALL
+SELECT id_rol, id_modulo, id_opcion, id_accion, true FROM ups
+WHERE id_rol IS NULL OR id_modulo IS NULL OR id_opcion IS NULL OR id_accion IS NULL
+"""
+
+
 def upsert_permissions(solicitudes: DataFrame, opciones: DataFrame, permisos: DataFrame) -> ChangeSet:
     """Upsert single grants on (id_rol, id_modulo, id_opcion, id_accion).
 

@@ -93,6 +93,7 @@ CASES = [
     (jobs.edit_routes, RC.EDIT_ROUTES_SQL, False),
     (jobs.record_departures, IN.RECORD_DEPARTURES_SQL, False),
     (jobs.stream_route_lifecycle, IN.ROUTE_LIFECYCLE_SQL, False),
+    (jobs.upsert_permissions, FC.UPSERT_PERMISSIONS_SQL, False),
 ]
 
 FOLDERS = [sf_dir("0.01"), os.path.join(DATA_ROOT, "odd")]
