@@ -29,16 +29,16 @@ BITMAP = 1024
 
 
 def _words(text: Column) -> Column:
-    """Lower-case words; an empty array for null texts and texts without words."""
-    trimmed = F.btrim(F.lower(text), F.lit(" \t\n\x0b\f\r"))
-    return F.when(F.length(trimmed) > 0, F.split(trimmed, "[ \\t\\n\\x0B\\f\\r]+")).otherwise(
-        F.array().cast("array<string>"))
+    """Words as they stand; none for null texts and texts without words."""
+    return F.coalesce(F.array_remove(F.split(text, "[ \\t\\n\\x0B\\f\\r]+"), ""),
+                      F.array().cast("array<string>"))
 
 
 def _shingles(words: Column) -> Column:
+    """Hashes of the lower-cased shingles, in order."""
     last = F.greatest(F.size(words) - SHINGLE, F.lit(0))
     return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
-        F.concat_ws(" ", F.slice(words, i + 1, F.lit(SHINGLE)))))
+        F.lower(F.concat_ws(" ", F.slice(words, i + 1, F.lit(SHINGLE))))))
 
 
 def _fingerprint(shingles: Column) -> Column:
@@ -85,7 +85,7 @@ def benchmark_matches(docs: DataFrame, id_col: str, text_col: str, items: DataFr
     # Words that may differ: (n - 5 e) / (n + 5 e) >= similarity for n shingles.
     room = F.floor(F.size("shingles") * (1 - similarity) / (1 + similarity) / SHINGLE)
     longest = F.array_sort(F.transform("w", lambda w, i: F.struct(
-        (-F.length(w)).alias("rank"), i.alias("offset"), w.alias("word"))))
+        (-F.length(w)).alias("rank"), i.alias("offset"), F.lower(w).alias("word"))))
     anchors = (item.select(F.size("w").alias("length"),
                            F.explode(F.slice(longest, F.lit(1), room.cast("int") + 1)).alias("a"))
                .select("length", "a.offset", "a.word").distinct())
@@ -102,7 +102,7 @@ def benchmark_matches(docs: DataFrame, id_col: str, text_col: str, items: DataFr
     marks = F.lit([b - 2**64 if b >= 2**63 else b for b in bitmap]).cast("array<long>")
 
     def marked(word: Column) -> Column:
-        p = F.pmod(F.xxhash64(word), F.lit(64 * BITMAP))
+        p = F.pmod(F.xxhash64(F.lower(word)), F.lit(64 * BITMAP))
         return F.getbit(F.get(marks, F.shiftright(p, 6).cast("int")),
                         p.bitwiseAND(F.lit(63)).cast("int")) == 1
 
@@ -117,7 +117,7 @@ def benchmark_matches(docs: DataFrame, id_col: str, text_col: str, items: DataFr
             .where(F.size("hits") > 0)
             .select("doc", F.explode(F.transform("hits", around)).alias("hit"))
             .select("doc", "hit.*")
-            .withColumn("word", F.get("near", F.col("at") - F.col("first"))))
+            .withColumn("word", F.lower(F.get("near", F.col("at") - F.col("first")))))
     start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
     windows = (hits.join(anchors, "word")
                .select("doc", "length", start.alias("start"),
@@ -131,8 +131,11 @@ def benchmark_matches(docs: DataFrame, id_col: str, text_col: str, items: DataFr
     if size[0] <= BROADCAST_ANCHORS:
         wanted = F.broadcast(wanted)
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    return (windows.join(wanted, ["length", "block"]).where(near)
-            .withColumn("similarity", _similarity(F.col("found"), F.col("shingles")))
+    # Fingerprints that agree in several blocks are found as often.
+    found = (windows.join(wanted, ["length", "block"]).where(near)
+             .groupBy("doc", "item", "start")
+             .agg(F.first("found").alias("found"), F.first("shingles").alias("shingles")))
+    return (found.withColumn("similarity", _similarity(F.col("found"), F.col("shingles")))
             .where(F.col("similarity") >= similarity)
             .groupBy("doc", "item")
             .agg(F.max(F.struct("similarity", (-F.col("start")).alias("start"))).alias("best"))
