@@ -1,27 +1,31 @@
 """Fast exact token ids of whole texts from a tokenizer file.
 
-Byte-pair tokenizers split a text into words first and never merge across the
-space before a word. A text can therefore be cut in front of each run of spaces
-and newlines, and the ids of a cut piece are the same wherever it stands. The
-encoder keeps the ids of pieces it has seen, so that the tokenizer itself only
-runs on new ones; texts with other white space are encoded in one go.
+Byte-pair tokenizers split a text into words and marks first and never merge
+across these. A text can therefore be cut in front of each run of spaces and
+newlines, and between a word's letters and the marks that end it, and the ids of
+a piece are the same wherever it stands. The encoder keeps the ids of pieces it
+has seen, so that the tokenizer itself only runs on new ones; texts with other
+white space are encoded in one go.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
-
 # White space for which a cut in front of it is not known to be safe.
 _OTHER_SPACE = re.compile("[^\\S \n]|[\x1c-\x1f\u180e\u200b\ufeff]")
-_PIECE = re.compile("[ \n]*[^ \n]+|[ \n]+")
+_PIECE = re.compile(
+    # Letters with nothing but marks between them and the next space, or anything else.
+    " ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-/:-@\\[-`{-~]*(?:[ \n]|\\Z))|[ \n]*[^ \n]+|[ \n]+")
 
-# Bounds of the kept pieces: their number and the longest one kept.
-MAX_PIECES = 400_000
+# Pieces are kept in two halves: once the newer one is full it replaces the older,
+# from which pieces in use have moved on. Long pieces are not kept.
+HALF_PIECES = 200_000
 MAX_PIECE_CHARS = 64
 # Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 2_000_000
@@ -37,17 +41,22 @@ class Encoder:
         # The special tokens' strings are ordinary text when a document holds them.
         self._tokenizer.encode_special_tokens = True
         self._ids: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        ids = (array("I", x.ids) for x in found)
+        return [x.tobytes() if sys.byteorder == "little" else x.byteswap() or x.tobytes()
+                for x in ids]
 
     def _group(self, texts: list[str]) -> Iterator[bytes]:
         pieces = [[t] if _OTHER_SPACE.search(t) else _PIECE.findall(t) for t in texts]
-        if len(self._ids) > MAX_PIECES:
-            self._ids.clear()
-        new = list(set().union(*pieces) - self._ids.keys())
-        ids = self._ids
+        if len(self._ids) > HALF_PIECES:
+            self._older, self._ids = self._ids, {}
+        ids, older = self._ids, self._older
+        missing = set().union(*pieces) - ids.keys()
+        new = list(missing - older.keys())
+        ids.update((piece, older[piece]) for piece in missing & older.keys())
         ids.update(zip(new, self._encode(new)))
         for own in pieces:
             yield b"".join(map(ids.__getitem__, own))
