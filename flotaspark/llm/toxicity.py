@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flotaspark.llm.near_dup import shingle_set
+
 # At most so many labelled texts are used for learning: the first by a hash of their ids.
 TRAINING_ROWS = 10_000
 # Of these, the share whose texts teach terms; the others teach the patterns' weights.
@@ -130,17 +132,17 @@ def pattern_weights(text: str | None, machine) -> np.ndarray:
 def learn_terms(texts: list[str], toxic: np.ndarray) -> tuple[dict, dict]:
     """Words, and stems that many toxic words share, which clean texts lack.
 
-    Texts that open a shingle of words in common are copies and count once, or
-    a copied toxic text would make all its words terms.
+    Texts whose shingles have the same smallest hash are mostly copies and count
+    once, or a copied toxic text would make all its words terms.
     """
     counts = {0: Counter(), 1: Counter()}
     copies = set()
     for text, label in zip(texts, toxic):
         words = _WORD.findall(text.lower())
-        least = min(map(hash, zip(words, words[1:], words[2:])), default=None)
-        if least is None or least in copies:
+        shingles = shingle_set(text, 3)
+        if not len(shingles) or shingles[0] in copies:
             continue
-        copies.add(least)
+        copies.add(shingles[0])
         own = {w for w in words if len(w) >= 3}
         counts[int(label)].update(own)
         counts[int(label)].update({w[:n] + "*" for w in own for n in STEMS if len(w) > n})
