@@ -36,8 +36,11 @@ _TRIM = f"(?U)^{_WS}+|{_WS}+$"
 _DIGITS = f"(?U)^{_WS}*[+-]?[0-9]+{_WS}*$"
 _DECIMAL = (f"(?iU)^{_WS}*[+-]?(([0-9]+(\\.[0-9]*)?|\\.[0-9]+)(e[+-]?[0-9]+)?"
             f"|nan|inf|infinity){_WS}*$")
-# A bare NaN or Infinity token as a member value, which strict JSON lacks.
-_BARE_NONFINITE = "(:\\s*)(-?Infinity|NaN)(\\s*[,}])"
+# A bare NaN or Infinity token as a member value, which strict JSON lacks. What comes
+# before it is read string by string, so that a token inside a text value is no match.
+_BARE = "\\s*(?:-?Infinity|NaN)\\s*[,}]"
+_BARE_NONFINITE = (f'\\G((?:[^":]++|"(?:[^"\\\\]++|\\\\.)*+"|:(?!{_BARE}))*+:\\s*)'
+                   "(-?Infinity|NaN)")
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -49,12 +52,13 @@ def strip_ws(c: Column | str) -> Column:
 def parse_body(body: Column | str) -> Column:
     """VARIANT of a JSON object body; NULL when it is not one JSON object.
 
-    The tracker's 0x1A bytes are dropped first, and bare NaN / Infinity member
-    values are read as the text 'NaN' / 'Infinity'.
+    The tracker's 0x1A bytes are dropped first. In a body that is no JSON only
+    because of bare NaN / Infinity member values, these are read as the text
+    'NaN' / 'Infinity'.
     """
     cleaned = F.translate(col_of(body), TRACKER_TRAILER, "")
-    cleaned = F.regexp_replace(cleaned, _BARE_NONFINITE, '$1"$2"$3')
-    v = F.try_parse_json(cleaned)
+    repaired = F.regexp_replace(cleaned, _BARE_NONFINITE, '$1"$2"')
+    v = F.coalesce(F.try_parse_json(cleaned), F.try_parse_json(repaired))
     return F.when(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), v)
 
 

@@ -289,6 +289,25 @@ def route_ping_gaps(spark: SparkSession, base: str) -> DataFrame:
     return TM.route_ping_gaps(_tables(spark, base).ubicaciones_ruta)
 
 
+def route_trip_history(spark: SparkSession, base: str) -> DataFrame:
+    return TM.route_trip_history(_tables(spark, base).ubicaciones_ruta)
+
+
+def identity_collisions(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return Q.identity_collisions(t.personas, t.vehiculos)
+
+
+def dispatch_latency(spark: SparkSession, base: str) -> DataFrame:
+    return RP.dispatch_latency(_tables(spark, base).solicitudes)
+
+
+def reconcile_vehicle_status(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return apply_change_set(spark, "reconcile_vehicle_status", FC.reconcile_vehicle_status(
+        t.vehiculos, t.rutas_programadas, t.asignacion_ruta_conductor))
+
+
 def driver_daily_load(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     return TM.driver_daily_load(t.rutas_programadas, t.asignacion_ruta_conductor, t.personas)

@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from flotaspark.functions.text import float_text
 
 DEFAULT_MAX_DEG = 0.01
-# Coordinates beyond this magnitude (and NaN) get no cell and hence no candidate.
-_CELL_LIMIT = 1.0e12
 
 
 def _cell(c: str, size: float):
-    x = F.col(c)
-    return F.when(x.between(-_CELL_LIMIT, _CELL_LIMIT), F.floor(x / F.lit(size)).cast("bigint"))
+    """Number of the cell as a double, so that any coordinate has one; NULL for NaN and infinity."""
+    x = F.col(c) / F.lit(size)
+    cell = x - F.pmod(x, F.lit(1.0))
+    return F.when(~F.isnan(cell), cell)
 
 
 def fallback_address(lat: str = "lat", lon: str = "lon"):
@@ -70,7 +70,7 @@ def reverse_geocode(points: DataFrame, direcciones: DataFrame,
                     max_deg: float = DEFAULT_MAX_DEG, key: str = "id_ruta") -> DataFrame:
     """Per point (``key``, lat, lon): direccion (nearest place or fallback text) and place_id."""
     best = nearest_places(points, direcciones, max_deg)
-    # NaN never equals NaN in a join, so NaN points keep the fallback text.
+    # NaN points have no cell, hence no place, and keep the fallback text.
     return (points.select(key, "lat", "lon").join(best, ["lat", "lon"], "left")
             .select(key, F.coalesce("display_name", fallback_address()).alias("direccion"),
                     "place_id"))

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flotaspark.functions.payloads import strip_ws
+
 # Every link between fleet tables: (child table, column, parent table, column).
 LINKS = [
     ("personas", "id_rol", "roles", "id"),
@@ -96,3 +98,23 @@ SELECT id_ruta, lat, lon, hora, count(*) AS copias, min(seq) AS primer_seq,
        min(registrado_en) AS primera_llegada, max(registrado_en) AS ultima_llegada
 FROM ubicaciones_ruta GROUP BY id_ruta, lat, lon, hora HAVING count(*) >= 2
 """
+
+
+def identity_collisions(personas: DataFrame, vehiculos: DataFrame) -> DataFrame:
+    """DNIs and plates that several rows share once spelling differences are removed.
+
+    A DNI of digits is filled to eight with leading zeros; a plate loses case,
+    white space and hyphens.
+    """
+    dni = strip_ws("dni")
+    dni = F.when(dni.rlike("^[0-9]{1,7}$"), F.lpad(dni, 8, "0")).otherwise(dni)
+    placa = F.regexp_replace(F.upper("placa"), "(?U)[\\s\\x1c-\\x1f-]+", "")
+    rows = (personas.select(F.lit("dni").alias("tipo"), dni.alias("valor"), "id",
+                            F.col("dni").alias("escrito"))
+            .unionByName(vehiculos.select(F.lit("placa").alias("tipo"), placa.alias("valor"), "id",
+                                          F.col("placa").alias("escrito"))))
+    return (rows.where(F.length("valor") > 0).groupBy("tipo", "valor")
+            .agg(F.count(F.lit(1)).alias("registros"),
+                 F.array_sort(F.collect_list("id")).alias("ids"),
+                 F.size(F.collect_set("escrito")).cast("bigint").alias("escrituras"))
+            .where("registros > 1"))

@@ -10,7 +10,7 @@ to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flotaspark.functions.timefmt import lima_clock
@@ -194,3 +194,38 @@ FROM rutas_programadas r JOIN asignacion_ruta_conductor a ON a.id_ruta = r.id
 JOIN personas p ON p.id = a.id_persona
 GROUP BY a.id_persona, p.nombre, p.apellido, r.fecha
 """
+
+
+EARTH_RADIUS_M = 6_371_000.0
+
+
+def _distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance in metres; NULL unless both positions can exist."""
+    real = lat1.between(-90, 90) & lat2.between(-90, 90) & lon1.between(-180, 180) & lon2.between(-180, 180)
+    a, b = F.radians(lat1), F.radians(lat2)
+    h = (F.pow(F.sin((b - a) / 2), 2)
+         + F.cos(a) * F.cos(b) * F.pow(F.sin(F.radians(lon2 - lon1) / 2), 2))
+    return F.when(real, 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(h, F.lit(1.0)))))
+
+
+def route_trip_history(pings: DataFrame) -> DataFrame:
+    """Every ping with its place in its route by device time, and the step from the one before.
+
+    Places are counted within days and continued from the days before, so a
+    route with a large share of all pings is not sent to one task.
+    """
+    p = pings.select("seq", "id_ruta", "hora", "lat", "lon", F.unix_micros("hora").alias("_t"))
+    p = previous_in_key(p.withColumn("_at", F.struct("_t", "lat", "lon")), "id_ruta", "_t", "_at",
+                        "_prev", span=DAY_MICROS, tiebreak="seq")
+    p = p.withColumn("_day", F.floor(F.col("_t") / DAY_MICROS))
+    earlier = Window.partitionBy("id_ruta").orderBy("_day").rowsBetween(
+        Window.unboundedPreceding, -1)
+    days = (p.groupBy("id_ruta", "_day").agg(F.count(F.lit(1)).alias("_n"))
+            .select("id_ruta", "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    in_day = F.row_number().over(Window.partitionBy("id_ruta", "_day").orderBy("_t", "seq"))
+    return (p.withColumn("_in_day", in_day).join(days, ["id_ruta", "_day"])
+            .select("seq", "id_ruta", (F.col("_before") + F.col("_in_day")).alias("orden"), "hora",
+                    "lat", "lon",
+                    ((F.col("_t") - F.col("_prev._t")) / 1_000_000).cast("bigint").alias("salto_seg"),
+                    _distance_m(F.col("_prev.lat"), F.col("_prev.lon"), F.col("lat"), F.col("lon"))
+                    .alias("metros")))

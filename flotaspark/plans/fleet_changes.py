@@ -13,7 +13,7 @@ from flotaspark.functions.text import VEHICLE_IMAGE_FOLDER
 from flotaspark.plans.requests import (
     USER_REQUESTS_SQL, USER_ITEM, VALIDATE_VEHICLE_REQUESTS_SQL, VEHICLE_FORMS_SQL, VEHICLE_ITEM, distinct_requests, permission_saves, validate_user_requests,
     validate_vehicle_requests)
-from flotaspark.plans.route_changes import ChangeSet, _rejects, keep, next_ids
+from flotaspark.plans.route_changes import FINISHED_STATUS, ChangeSet, _rejects, keep, next_ids
 
 
 def _image_path(c):
@@ -314,3 +314,18 @@ def upsert_permissions(solicitudes: DataFrame, opciones: DataFrame, permisos: Da
              .select(*keys, F.lit(True).alias("permiso")))
     new = updated.unionByName(added).unionByName(appended)
     return ChangeSet(report=new, tables={"permisos_roles": new})
+
+
+def reconcile_vehicle_status(vehiculos: DataFrame, rutas: DataFrame, arc: DataFrame) -> ChangeSet:
+    """Set each vehicle occupied exactly if an unfinished route is assigned to it."""
+    routes = (arc.where(~F.col("estado_envio").eqNullSafe(FINISHED_STATUS))
+              .join(rutas.select(F.col("id").alias("id_ruta")), "id_ruta", "left_semi")
+              .select("id_ruta", "id_vehiculo").distinct()
+              .groupBy(F.col("id_vehiculo").alias("id")).agg(F.count(F.lit(1)).alias("_open")))
+    status = vehiculos.join(routes, "id", "left").withColumns(
+        {"_open": F.coalesce("_open", F.lit(0)), "_right": F.col("_open").isNull()})
+    report = status.where(~F.col("estado").eqNullSafe(F.col("_right"))).select(
+        F.col("id").alias("id_vehiculo"), F.col("estado").alias("estado_anterior"),
+        F.col("_right").alias("estado_nuevo"), F.col("_open").alias("rutas_abiertas"))
+    fixed = status.withColumn("estado", F.col("_right")).select(*vehiculos.columns)
+    return ChangeSet(report=report, tables={"vehiculos": fixed})

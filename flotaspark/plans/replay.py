@@ -34,9 +34,6 @@ from flotaspark.plans.route_changes import keep as persist
 from flotaspark.plans.sequence import next_in_key, previous_in_key
 from flotaspark.streaming.lifecycle import fold_events, lifecycle_events
 
-# A seq after every request: the end of an interval that no delete closes.
-INFINITE_SEQ = 2 ** 62
-
 
 def after(seq):
     """A write applies to a row only if it comes after the row was created."""
@@ -85,12 +82,13 @@ def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> ChangeSet:
         .where(F.col("del_seq").isNull() | (F.col("desde") < F.col("del_seq"))))
     intervals = next_in_key(booking_versions, "id_ruta", "desde", "desde", "_next").select(
         "id_persona", "fecha", "desde",
-        F.coalesce("_next", "del_seq", F.lit(INFINITE_SEQ).cast("bigint")).alias("hasta"))
+        F.coalesce("_next", "del_seq").alias("hasta"))  # NULL: never ends
     c = creates.alias("c")
     i = intervals.alias("i")
     blocked = c.join(i, (F.col("c.id_persona") == F.col("i.id_persona"))
                      & (F.col("c.fecha") == F.col("i.fecha"))
-                     & (F.col("i.desde") <= F.col("c.seq")) & (F.col("c.seq") < F.col("i.hasta")),
+                     & (F.col("i.desde") <= F.col("c.seq"))
+                     & (F.col("i.hasta").isNull() | (F.col("c.seq") < F.col("i.hasta"))),
                      "left_semi")
     free = creates.join(blocked.select("seq"), "seq", "left_anti")
     first = free.groupBy("id_persona", "fecha").agg(F.min("seq").alias("seq"))
@@ -146,7 +144,7 @@ def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> ChangeSet:
                                       F.col(f"a.{c}")).otherwise(F.col(c)).alias(c)
                                for c in ("placa", "modelo", "marca", "anio")],
                        F.when(F.col("f").isNotNull(), F.col("f.estado")).otherwise(F.col("estado")).alias("estado"),
-                       F.coalesce(F.col("i.img"), F.col("imagen")).alias("imagen")))
+                       F.when(after(F.col("i.seq")), F.col("i.img")).otherwise(F.col("imagen")).alias("imagen")))
 
     # Routes ----------------------------------------------------------------------------
     new_routes = accepted.select(

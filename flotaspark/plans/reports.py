@@ -8,13 +8,14 @@ single-partition window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flotaspark.operators import people as P
 from flotaspark.operators import routes as R
 from flotaspark.operators import vehicles as V
 from flotaspark.operators.telemetry import _first_by_device, _last_by_arrival
+from flotaspark.plans.requests import DISPATCH, FINISH, GPS_ORIGIN, gps_messages, route_id_requests
 
 REPORT_COLUMNS = ["seccion", "orden", "registro"]
 
@@ -98,3 +99,32 @@ JOIN vehiculos v ON v.id = a.id_vehiculo
 LEFT JOIN s ON s.id_ruta = r.id
 WHERE r.fecha = (SELECT fecha FROM day)
 """
+
+
+def dispatch_latency(solicitudes: DataFrame) -> DataFrame:
+    """Per route with a logged event: its last dispatch, departure and finish, and the waits.
+
+    ``espera_seg`` runs from dispatch to departure and ``viaje_seg`` from
+    departure to finish; each needs its events in that order in the log.
+    """
+    def event(df: DataFrame, ok: str, time: str, kind: str) -> DataFrame:
+        return df.where(ok).select("id_ruta", F.lit(kind).alias("tipo"), "seq",
+                                   F.col(time).alias("t"))
+
+    events = (event(route_id_requests(solicitudes, DISPATCH), "valida", "received_at", "despacho")
+              .unionByName(event(gps_messages(solicitudes, [GPS_ORIGIN]), "valido", "hora", "salida"))
+              .unionByName(event(route_id_requests(solicitudes, FINISH), "valida", "received_at",
+                                 "llegada")))
+    last = events.groupBy("id_ruta").agg(*[
+        F.max(F.when(F.col("tipo") == kind, F.struct("seq", "t"))).alias(kind)
+        for kind in ("despacho", "salida", "llegada")])
+
+    def wait(start: str, end: str) -> Column:
+        micros = F.unix_micros(f"{end}.t") - F.unix_micros(f"{start}.t")
+        return F.when(F.col(f"{end}.seq") > F.col(f"{start}.seq"),
+                      (micros / 1_000_000).cast("bigint"))
+
+    return last.select("id_ruta", F.col("despacho.t").alias("despacho_en"),
+                       F.col("salida.t").alias("salida_en"), F.col("llegada.t").alias("llegada_en"),
+                       wait("despacho", "salida").alias("espera_seg"),
+                       wait("salida", "llegada").alias("viaje_seg"))

@@ -343,7 +343,7 @@ def record_departures(solicitudes: DataFrame, rutas: DataFrame, arc: DataFrame,
     new_rutas = (rutas.join(upd, rutas["id"] == upd["_rid"], "left")
                  .select(*[F.when(hit, upd[replaced[c]]).otherwise(rutas[c]).alias(c)
                            if c in replaced else rutas[c] for c in rutas.columns]))
-    new_arc = _set_status(arc, latest, STARTED_STATUS)
+    new_arc = _set_status(arc, known, STARTED_STATUS)
     has_arc = arc.select("id_ruta", F.lit(STARTED_STATUS).alias("estado_envio")).distinct()
     report = (named.join(has_arc, "id_ruta", "left")
               .select("id_ruta", "origen", F.col("lat").alias("origen_lat"),
@@ -365,7 +365,7 @@ def record_arrivals(solicitudes: DataFrame, rutas: DataFrame, arc: DataFrame) ->
     new_rutas = (rutas.join(upd, rutas["id"] == upd["_rid"], "left")
                  .select(*[F.when(upd["_rid"].isNotNull(), upd["_h"]).otherwise(rutas[c]).alias(c)
                            if c == "hora_llegada" else rutas[c] for c in rutas.columns]))
-    new_arc = _set_status(arc, latest, FINISHED_STATUS)
+    new_arc = _set_status(arc, known, FINISHED_STATUS)
     has_arc = arc.select("id_ruta", F.lit(FINISHED_STATUS).alias("estado_envio")).distinct()
     report = known.join(has_arc, "id_ruta", "left").select("id_ruta", "hora_llegada", "estado_envio")
     return ChangeSet(report=report,

@@ -60,8 +60,9 @@ def unseen_rows(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
     days = partitions_of(df, partition_column)
     if not days:
         return df
-    seen = (spark.read.parquet(path).where(F.col(partition_column).isin(days))
-            .select(partition_column, *keys))
+    # An earlier write without rows leaves a folder without files to take a schema from.
+    columns = df.select(partition_column, *keys)
+    seen = spark.read.schema(columns.schema).parquet(path).where(F.col(partition_column).isin(days))
     return df.join(seen, [partition_column, *keys], "left_anti")
 
 
@@ -75,7 +76,9 @@ def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[st
     append writes.
     """
     fresh = unseen_rows(spark, df, path, keys, partition_by[0])
-    fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
+    # Rows of a day go to few tasks, as many as their size asks for.
+    (fresh.hint("rebalance", *partition_by)
+     .write.mode("append").partitionBy(*partition_by).parquet(path))
 
 
 def export_json(df: DataFrame, path: str) -> str:

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,9 +56,14 @@ class FleetTables:
 def check_table(spark: SparkSession, base: str, name: str) -> T.StructType:
     """Fail unless the stored table has every declared column with its declared type.
 
-    Reads only file metadata (the Parquet footer), not the rows.
+    Reads only file metadata (the footers of all the table's files), not the rows.
     """
-    stored = spark.read.parquet(table_path(base, name)).schema
+    try:
+        stored = spark.read.option("mergeSchema", "true").parquet(table_path(base, name)).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "MERGE" not in str(error).upper():
+            raise
+        raise SchemaMismatch(f"{name}: files store a column with different types") from error
     found = {f.name: f.dataType for f in stored.fields}
     problems = []
     for field in SCHEMAS[name].fields:

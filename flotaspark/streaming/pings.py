@@ -12,6 +12,8 @@ from flotaspark.sources.sinks import unseen_rows
 from flotaspark.streaming.source import (
     latest_by_key, read_log_stream, stream_partitions, use_disk_state, write_batch)
 
+INGEST_SCHEMA = ("seq bigint, valido boolean, id_ruta bigint, lat double, lon double, "
+                 "hora timestamp, registrado_en timestamp")
 INGEST_COLUMNS = ["seq", "valido", "id_ruta", "lat", "lon", "hora", "registrado_en"]
 
 
@@ -28,7 +30,7 @@ def _append_unseen(sink: str):
         rows = keep(batch.dropDuplicates(["seq"]).withColumn("dia", F.to_date("received_at")))
         fresh = unseen_rows(spark, rows, sink, ["seq"], "dia")
         (fresh.select(*INGEST_COLUMNS, "cuerpo", "motivo", "dia")
-         .repartition("valido", "dia")
+         .hint("rebalance", "valido", "dia")
          .write.mode("append").partitionBy("valido", "dia").parquet(sink))
         rows.unpersist()
     return write
@@ -50,8 +52,7 @@ def stream_gps_pings(spark: SparkSession, source: str, sink: str, checkpoint: st
 
 def ingested_pings(spark: SparkSession, sink: str) -> DataFrame:
     """What the ingestion stream has written, one row per message seq."""
-    rows = spark.read.parquet(sink).withColumn("valido", F.col("valido").cast("boolean"))
-    return rows.select(*INGEST_COLUMNS)
+    return spark.read.schema(INGEST_SCHEMA).parquet(sink).select(*INGEST_COLUMNS)
 
 
 POSITION_SCHEMA = "id_ruta bigint, lat double, lon double, ultima_llegada timestamp, pings bigint"
