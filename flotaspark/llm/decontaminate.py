@@ -30,8 +30,9 @@ BITMAP = 1024
 
 def _words(text: Column) -> Column:
     """Words as they stand; none for null texts and texts without words."""
-    return F.coalesce(F.array_remove(F.split(text, "[ \\t\\n\\x0B\\f\\r]+"), ""),
-                      F.array().cast("array<string>"))
+    for space in "\t\n\x0b\f\r":  # faster than to split by a pattern
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.coalesce(F.array_remove(F.split(text, " "), ""), F.array().cast("array<string>"))
 
 
 def _shingles(words: Column) -> Column:
@@ -114,7 +115,6 @@ def benchmark_matches(docs: DataFrame, id_col: str, text_col: str, items: DataFr
     hits = (docs.select(F.col(id_col).alias("doc"), _words(F.col(text_col)).alias("w"))
             .select("doc", "w", F.array_compact(F.transform(
                 "w", lambda w, i: F.when(marked(w), i))).alias("hits"))
-            .where(F.size("hits") > 0)
             .select("doc", F.explode(F.transform("hits", around)).alias("hit"))
             .select("doc", "hit.*")
             .withColumn("word", F.lower(F.get("near", F.col("at") - F.col("first")))))
