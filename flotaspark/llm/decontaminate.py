@@ -49,7 +49,8 @@ def _fingerprint(shingles: Column) -> Column:
         return F.when(2 * ones > F.size(shingles), F.lit("1")).otherwise(F.lit("0"))
 
     text = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(BITS - 1)), bit), "")
-    return F.conv(text, 2, 10).cast("long")
+    # Never null, or the planner would test that first and work everything out again for it.
+    return F.coalesce(F.conv(text, 2, 10).cast("long"), F.lit(0))
 
 
 def _blocks(fingerprint: Column) -> Column:
