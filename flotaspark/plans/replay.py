@@ -6,22 +6,26 @@ set operation:
 * Row existence at time ``s``: a row exists from its birth (0 for stored
   rows, the creating request's seq for new ones) until the first delete that
   targets it.
-* Bookings: each stored route with an assignment has a (driver, date) that
-  is piecewise constant over seq intervals (stored value, then each edit),
-  ended by its deletion; interval ends come from ``next_in_key``, which
-  stays spread over tasks even for a route with very many edits. "Driver already booked on that date at time s" is an
-  equi-join on (driver, date) with ``from <= s < to``; among creations that
-  pass it, the first per (driver, date) is accepted.
+* Bookings: each route with an assignment, stored or created by the log, has a
+  (driver, date) that is piecewise constant over seq intervals (first value,
+  then each edit), ended by its deletion; interval ends come from
+  ``next_in_key``, which stays spread over tasks even for a route with very
+  many edits. ``accept_creations`` finds the creations whose driver has no
+  booking on the date at that time.
 * Every field is last-write-wins: the maximum of ``(seq, sub, value…)``
   structs over all writes to a key, whatever endpoint wrote it.
 * The fleet-wide dispatch slot is held by the target of the last accepted
   dispatch, if its last status event is that dispatch.
 
-Ids of new rows are the stored maximum plus the request's seq.
+Ids of new rows are the largest id that the stored tables hold plus the request's
+seq, so later requests of the log may name them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,66 +44,112 @@ def after(seq):
     return seq > F.col("_born")
 
 
-def _first_delete(solicitudes: DataFrame, endpoint: str, key: str) -> DataFrame:
+def _first_delete(solicitudes: DataFrame, endpoint: str, key: str, created: DataFrame) -> DataFrame:
+    """The deletion that ends each row: the first one, or for a row of ``created``
+    (key, _born) the first after its creation."""
     return (RQ.distinct_requests(solicitudes, [endpoint], "DELETE")
             .where(F.col("id_objetivo").isNotNull())
-            .groupBy(F.col("id_objetivo").alias(key)).agg(F.min("seq").alias("del_seq")))
+            .select("seq", F.col("id_objetivo").alias(key))
+            .join(created, key, "left")
+            .where(F.col("_born").isNull() | after(F.col("seq")))
+            .groupBy(key).agg(F.min("seq").alias("del_seq")))
 
 
 def _last(df: DataFrame, key: str, *cols: str, alias: str = "w") -> DataFrame:
     return df.groupBy(key).agg(F.max(F.struct("seq", *cols)).alias(alias))
 
 
+def accept_creations(creates: DataFrame, edits: DataFrame, deletions: DataFrame, stored: DataFrame,
+                     keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``creates`` whose driver is free on their date at the time they are handled.
+
+    ``stored`` holds the stored bookings, ``deletions`` the end of each route.
+    Whether a creation is accepted depends on earlier ones only. Each round
+    accepts the creations that no undecided route precedes on their driver and
+    date, then rejects those that fall into a booking of these, and so decides
+    at least the earliest. One round is enough unless the log moves or deletes
+    routes that it created.
+    """
+    first = (stored.select("id_ruta", F.lit(0).cast("bigint").alias("desde"), "id_persona", "fecha")
+             .unionByName(creates.select("id_ruta", F.col("seq").alias("desde"), "id_persona", "fecha")))
+    moved = (edits.join(first.select("id_ruta", F.col("desde").alias("_born")), "id_ruta")
+             .where(after(F.col("seq")))
+             .select("id_ruta", F.col("seq").alias("desde"), "id_persona", "fecha"))
+    versions = (first.unionByName(moved).join(deletions, "id_ruta", "left")
+                .where(F.col("del_seq").isNull() | (F.col("desde") < F.col("del_seq"))))
+    bookings = keep(next_in_key(versions, "id_ruta", "desde", "desde", "_next").select(
+        "id_ruta", "id_persona", "fecha", "desde",
+        F.coalesce("_next", "del_seq").alias("hasta")))  # NULL: never ends
+
+    def outside(df: DataFrame, taken: DataFrame) -> DataFrame:
+        c, i = df.alias("c"), taken.alias("i")
+        return c.join(i, (F.col("c.id_persona") == F.col("i.id_persona"))
+                      & (F.col("c.fecha") == F.col("i.fecha"))
+                      & (F.col("i.desde") <= F.col("c.seq"))
+                      & (F.col("i.hasta").isNull() | (F.col("c.seq") < F.col("i.hasta"))), "left_anti")
+
+    open_ = creates.select("seq", "id_ruta", "id_persona", "fecha")
+    undecided = keep(outside(open_, bookings.join(creates, "id_ruta", "left_anti")))
+    accepted = [undecided.limit(0)]
+    while not undecided.isEmpty():
+        earliest = (bookings.join(undecided, "id_ruta", "left_semi")
+                    .groupBy("id_persona", "fecha").agg(F.min("desde").alias("seq")))
+        free = keep(undecided.join(earliest, ["id_persona", "fecha", "seq"], "left_semi"))
+        accepted.append(free)
+        undecided = keep(outside(undecided.join(free, "seq", "left_anti"),
+                                 bookings.join(free, "id_ruta", "left_semi")))
+    return creates.join(reduce(DataFrame.unionByName, accepted), "seq", "left_semi")
+
+
 def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> ChangeSet:
     """New versions of every table the log changes. ``tables`` maps names to DataFrames.
 
     The result's ``tables`` hold the new versions; release it after writing them.
     """
+    parts = [replay_route_requests(tables, max_deg), _replay_people(tables), _replay_grants(tables)]
+    new = {name: df for part in parts for name, df in part.tables.items()}
+    summary = tables["solicitudes"].sparkSession.createDataFrame(
+        [(name,) for name in new], "tabla string")
+    return ChangeSet(report=summary, tables=new, kept=[df for part in parts for df in part.kept])
+
+
+def _keeper() -> tuple[list[DataFrame], Callable[[DataFrame], DataFrame]]:
+    """A list, and a function that materialises a table and notes it there."""
     kept: list[DataFrame] = []
 
     def keep(df: DataFrame) -> DataFrame:
-        df = persist(df)
-        kept.append(df)
-        return df
+        kept.append(persist(df))
+        return kept[-1]
+
+    return kept, keep
+
 
+def replay_route_requests(tables, max_deg: float = DEFAULT_MAX_DEG) -> ChangeSet:
+    """New routes, assignments, vehicles and pings after the log; the report is the new routes."""
+    kept, keep = _keeper()
     log = tables["solicitudes"]
     rutas, arc, veh = tables["rutas_programadas"], tables["asignacion_ruta_conductor"], tables["vehiculos"]
-    personas, usuarios = tables["personas"], tables["usuarios"]
+    pings = tables["ubicaciones_ruta"]
 
     # Routes and assignments --------------------------------------------------------------
     route_reqs = keep(RQ.validate_route_requests(log)).where("valida")
-    creates = route_reqs.where(F.col("modo") == "crear")
+    top_route = F.greatest(next_ids(rutas), next_ids(arc, "id_ruta"), next_ids(pings, "id_ruta"))
+    creates = keep(route_reqs.where(F.col("modo") == "crear").withColumn("id_ruta", top_route + F.col("seq")))
     edits = route_reqs.where(F.col("modo") == "editar").withColumnRenamed("id_objetivo", "id_ruta")
-    rdel = _first_delete(log, RQ.ROUTE_ITEM, "id_ruta")
-
-    stored_booking = (arc.select("id_ruta", "id_persona", "id_vehiculo")
+    rdel = keep(_first_delete(log, RQ.ROUTE_ITEM, "id_ruta",
+                              creates.select("id_ruta", F.col("seq").alias("_born"))))
+    stored_booking = (arc.select("id_ruta", "id_persona")
                       .join(rutas.select(F.col("id").alias("id_ruta"), "fecha"), "id_ruta"))
-    booking_versions = (
-        stored_booking.select("id_ruta", F.lit(0).cast("bigint").alias("desde"), "id_persona", "fecha")
-        .unionByName(edits.join(stored_booking.select("id_ruta"), "id_ruta", "left_semi")
-                     .select("id_ruta", F.col("seq").alias("desde"), "id_persona", "fecha"))
-        .join(rdel, "id_ruta", "left")
-        .where(F.col("del_seq").isNull() | (F.col("desde") < F.col("del_seq"))))
-    intervals = next_in_key(booking_versions, "id_ruta", "desde", "desde", "_next").select(
-        "id_persona", "fecha", "desde",
-        F.coalesce("_next", "del_seq").alias("hasta"))  # NULL: never ends
-    c = creates.alias("c")
-    i = intervals.alias("i")
-    blocked = c.join(i, (F.col("c.id_persona") == F.col("i.id_persona"))
-                     & (F.col("c.fecha") == F.col("i.fecha"))
-                     & (F.col("i.desde") <= F.col("c.seq"))
-                     & (F.col("i.hasta").isNull() | (F.col("c.seq") < F.col("i.hasta"))),
-                     "left_semi")
-    free = creates.join(blocked.select("seq"), "seq", "left_anti")
-    first = free.groupBy("id_persona", "fecha").agg(F.min("seq").alias("seq"))
-    accepted = keep(free.join(first.select("seq"), "seq", "left_semi")
-                    .withColumn("id_ruta", next_ids(rutas) + F.col("seq")))
+    accepted = keep(accept_creations(creates, edits, rdel, stored_booking, keep))
 
     # Vehicle flag writes: (seq, sub, id, estado).
-    has_arc = arc.select("id_ruta", F.col("id_vehiculo").alias("_stored"))
+    has_arc = (arc.select("id_ruta", F.col("id_vehiculo").alias("_stored"),
+                          F.lit(0).cast("bigint").alias("_born"))
+               .unionByName(accepted.select("id_ruta", F.col("id_vehiculo").alias("_stored"),
+                                            F.col("seq").alias("_born"))))
     chain = (edits.select("seq", "id_ruta", "id_vehiculo").join(has_arc, "id_ruta", "left")
              .join(rdel, "id_ruta", "left")
-             .withColumn("_alive", F.col("_stored").isNotNull()
+             .withColumn("_alive", F.coalesce(after(F.col("seq")), F.lit(False))
                          & (F.col("del_seq").isNull() | (F.col("seq") < F.col("del_seq"))))
              .withColumn("_alive_vehicle", F.when(F.col("_alive"), F.col("id_vehiculo"))))
     chain = (previous_in_key(chain, "id_ruta", "seq", "_alive_vehicle", "_prev")
@@ -129,7 +179,7 @@ def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> ChangeSet:
         F.when(F.col("imagen").isNotNull(), F.concat(F.lit(VEHICLE_IMAGE_FOLDER), F.col("imagen")))
         .alias("imagen"), F.col("seq").alias("_born"))
     all_veh = veh.withColumn("_born", F.lit(0).cast("bigint")).unionByName(vnew)
-    vdel = _first_delete(log, RQ.VEHICLE_ITEM, "id")
+    vdel = _first_delete(log, RQ.VEHICLE_ITEM, "id", vnew.select("id", "_born"))
     last_flag = (flag_writes.join(all_veh.select("id", "_born"), "id")
                  .where(F.col("seq") > F.col("_born"))
                  .groupBy("id").agg(F.max(F.struct("seq", "sub", "estado")).alias("f")))
@@ -138,7 +188,7 @@ def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> ChangeSet:
                                   F.concat(F.lit(VEHICLE_IMAGE_FOLDER), F.col("imagen"))).alias("img"))
              .groupBy("id").agg(F.max(F.struct("seq", "placa", "modelo", "marca", "anio")).alias("a"),
                                 F.max(F.when(F.col("img").isNotNull(), F.struct("seq", "img"))).alias("i")))
-    new_veh = (all_veh.join(vdel, "id", "left").where(F.col("del_seq").isNull() | (F.col("del_seq") < F.col("_born")))
+    new_veh = (all_veh.join(vdel, "id", "left_anti")
                .join(last_flag, "id", "left").join(attrs, "id", "left")
                .select("id", *[F.when(F.col("a").isNotNull() & (F.col("a.seq") > F.col("_born")),
                                       F.col(f"a.{c}")).otherwise(F.col(c)).alias(c)
@@ -155,10 +205,12 @@ def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> ChangeSet:
         F.lit(None).cast("timestamp").alias("hora_llegada"), F.col("received_at").alias("creado_en"),
         F.col("seq").alias("_born"))
     all_routes = (rutas.withColumn("_born", F.lit(0).cast("bigint")).unionByName(new_routes)
-                  .join(rdel.withColumnRenamed("id_ruta", "id"), "id", "left")
-                  .where(F.col("del_seq").isNull() | (F.col("del_seq") < F.col("_born")))
-                  .drop("del_seq"))
-    events = keep(lifecycle_events(log)).where(F.col("id_ruta").isNotNull())
+                  .join(rdel.withColumnRenamed("id_ruta", "id"), "id", "left_anti"))
+    # Departures and arrivals of a route that does not exist leave its assignment alone.
+    events = (keep(lifecycle_events(log)).where(F.col("id_ruta").isNotNull())
+              .join(all_routes.select(F.col("id").alias("id_ruta"), F.lit(True).alias("_known")),
+                    "id_ruta", "left")
+              .where((F.col("tipo") == "dispatch") | F.col("_known")))
     departs = (events.where(F.col("tipo") == "depart")
                .groupBy("id_ruta").agg(F.max(F.struct("seq", "lat", "lon", "hora")).alias("d"))
                .select("id_ruta", F.col("d.seq").alias("dseq"), F.col("d.lat").alias("lat"),
@@ -194,8 +246,7 @@ def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> ChangeSet:
                                    F.lit(None).cast("string").alias("estado_envio"),
                                    F.col("received_at").alias("asignado_en"), F.col("seq").alias("_born"))
     all_arc = (arc.withColumn("_born", F.lit(0).cast("bigint")).unionByName(new_arc_rows)
-               .join(rdel, "id_ruta", "left")
-               .where(F.col("del_seq").isNull() | (F.col("del_seq") < F.col("_born"))).drop("del_seq"))
+               .join(rdel, "id_ruta", "left_anti"))
     last_dispatch = folded.select(F.max("ultimo_despacho")).scalar()
     a = all_arc.join(redits, "id_ruta", "left").join(folded, "id_ruta", "left")
     edited_a = F.col("e").isNotNull() & after(F.col("e.seq"))
@@ -213,7 +264,19 @@ def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> ChangeSet:
                        F.when(edited_a, F.col("e.id_vehiculo")).otherwise(F.col("id_vehiculo")).alias("id_vehiculo"),
                        "estado", status.alias("estado_envio"), "asignado_en")
 
-    # People and logins -----------------------------------------------------------------------
+    new_pings = pings.unionByName(
+        keep(RQ.gps_messages(log, [RQ.GPS_PING])).where("valido").select(
+            (next_ids(pings, "seq") + F.col("seq")).alias("seq"), "id_ruta", "lat", "lon", "hora",
+            "registrado_en"))
+    return ChangeSet(report=new_rutas, kept=kept, tables={
+        "rutas_programadas": new_rutas, "asignacion_ruta_conductor": new_arc, "vehiculos": new_veh,
+        "ubicaciones_ruta": new_pings})
+
+
+def _replay_people(tables) -> ChangeSet:
+    """New people and logins after the log."""
+    kept, keep = _keeper()
+    log, personas, usuarios = tables["solicitudes"], tables["personas"], tables["usuarios"]
     ureqs = keep(RQ.validate_user_requests(log)).where("valida")
     ucreates = ureqs.where(F.col("modo") == "crear")
     pnew = ucreates.select((next_ids(personas) + F.col("seq")).alias("id"), "nombre", "apellido", "dni",
@@ -223,7 +286,7 @@ def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> ChangeSet:
     lnew = ucreates.select((next_ids(usuarios) + F.col("seq")).alias("id"), F.col("dni").alias("nombre"),
                            "dni", (next_ids(personas) + F.col("seq")).alias("id_persona"),
                            F.col("seq").alias("_born"))
-    udel = _first_delete(log, RQ.USER_ITEM, "id")
+    udel = _first_delete(log, RQ.USER_ITEM, "id", lnew.select("id", "_born"))
     logins = (usuarios.withColumn("_born", F.lit(0).cast("bigint")).unionByName(lnew)
               .join(udel, "id", "left"))
     # A request reaches a person only through a login alive at its seq.
@@ -246,14 +309,20 @@ def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> ChangeSet:
         F.when(ps, F.col("s.estado")).otherwise(F.col("estado")).alias("estado"),
         "imagen", "superusuario")
     ldni = _last(reach.where(F.col("modo") == "editar"), "id_objetivo", "dni", alias="d")
-    new_usuarios = (logins.where(F.col("del_seq").isNull() | (F.col("del_seq") < F.col("_born")))
+    new_usuarios = (logins.where(F.col("del_seq").isNull())
                     .join(ldni.withColumnRenamed("id_objetivo", "id"), "id", "left")
                     .select("id", "nombre",
                             F.when(F.col("d").isNotNull() & after(F.col("d.seq")), F.col("d.dni"))
                             .otherwise(F.col("dni")).alias("dni"), "id_persona"))
 
-    # Grants and pings ------------------------------------------------------------------------
-    saves = keep(RQ.permission_saves(log)).where("valida")
+    return ChangeSet(report=new_personas, kept=kept,
+                     tables={"personas": new_personas, "usuarios": new_usuarios})
+
+
+def _replay_grants(tables) -> ChangeSet:
+    """New grants after the log: each role keeps what was saved for it last."""
+    kept, keep = _keeper()
+    saves = keep(RQ.permission_saves(tables["solicitudes"])).where("valida")
     last_save = saves.groupBy("id_rol").agg(F.max_by("permisos", "seq").alias("permisos"))
     items = last_save.select("id_rol", F.explode("permisos").alias("it")).where(
         F.col("it.tipo").isin("modulo", "opcion"))
@@ -262,15 +331,4 @@ def replay_request_log(tables, max_deg: float = DEFAULT_MAX_DEG) -> ChangeSet:
                       "id_rol", F.when(F.col("it.tipo") == "modulo", F.col("it.id")).alias("id_modulo"),
                       F.when(F.col("it.tipo") == "opcion", F.col("it.id")).alias("id_opcion"),
                       F.lit(None).cast("bigint").alias("id_accion"), F.lit(True).alias("permiso"))))
-    pings = tables["ubicaciones_ruta"]
-    new_pings = pings.unionByName(
-        keep(RQ.gps_messages(log, [RQ.GPS_PING])).where("valido").select(
-            (next_ids(pings, "seq") + F.col("seq")).alias("seq"), "id_ruta", "lat", "lon", "hora",
-            "registrado_en"))
-
-    new = {"rutas_programadas": new_rutas, "asignacion_ruta_conductor": new_arc,
-           "vehiculos": new_veh, "personas": new_personas, "usuarios": new_usuarios,
-           "permisos_roles": new_grants, "ubicaciones_ruta": new_pings}
-    summary = new_rutas.sparkSession.createDataFrame(
-        [(name,) for name in new], "tabla string")
-    return ChangeSet(report=summary, tables=new, kept=kept)
+    return ChangeSet(report=new_grants, kept=kept, tables={"permisos_roles": new_grants})

@@ -59,12 +59,12 @@ def form(p, v, day):
 
 REQUEST = st.one_of(
     st.tuples(st.just("create"), st.integers(1, 4), st.integers(1, 4), st.sampled_from(DAYS)),
-    st.tuples(st.just("edit"), st.integers(1, 5), st.integers(1, 4), st.integers(1, 4),
+    st.tuples(st.just("edit"), st.integers(1, 12), st.integers(1, 4), st.integers(1, 4),
               st.sampled_from(DAYS)),
-    st.tuples(st.just("delete"), st.integers(1, 5)),
-    st.tuples(st.just("dispatch"), st.integers(0, 5)),
-    st.tuples(st.just("finish"), st.integers(1, 5)),
-    st.tuples(st.just("depart"), st.integers(1, 5)),
+    st.tuples(st.just("delete"), st.integers(1, 12)),
+    st.tuples(st.just("dispatch"), st.integers(0, 12)),
+    st.tuples(st.just("finish"), st.integers(1, 12)),
+    st.tuples(st.just("depart"), st.integers(1, 12)),
     st.tuples(st.just("vehicle"), st.integers(1, 5), st.booleans()),
     st.tuples(st.just("status"), st.integers(100, 104), st.booleans()),
 )
@@ -97,9 +97,32 @@ def log_rows(reqs):
     return rows
 
 
+# Stored routes have ids up to 4; the route created by request n has id 4 + n.
+def test_creations_follow_routes_created_before(spark):
+    day, other = DAYS[1], DAYS[0]
+    reqs = [("create", 4, 1, day),      # 1: accepted as route 5
+            ("create", 4, 2, day),      # 2: rejected
+            ("delete", 5),
+            ("create", 4, 3, day),      # 4: accepted as route 8
+            ("edit", 8, 3, 4, day),     # 5: the booking moves to driver 3
+            ("create", 3, 1, day),      # 6: rejected
+            ("create", 4, 1, day),      # 7: accepted as route 11
+            ("edit", 11, 4, 1, other),
+            ("create", 4, 2, other),    # 9: rejected
+            ("create", 4, 2, day),      # 10: accepted as route 14
+            ("delete", 16),             # before that route exists
+            ("create", 1, 1, day),      # 12: accepted as route 16
+            ("finish", 16), ("depart", 9), ("dispatch", 14)]
+    assert_replay_equals_model(spark, reqs, created={8, 11, 14, 16})
+
+
 @settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(REQUEST, min_size=1, max_size=14))
 def test_random_batches_equal_one_by_one(spark, reqs):
+    assert_replay_equals_model(spark, reqs)
+
+
+def assert_replay_equals_model(spark, reqs, created=None):
     folder = tempfile.mkdtemp(prefix="flotaspark-prop-")
     base_tables(folder)
     rows = log_rows(reqs)
@@ -109,6 +132,8 @@ def test_random_batches_equal_one_by_one(spark, reqs):
     for name in ("rutas_programadas", "asignacion_ruta_conductor", "vehiculos", "personas"):
         df = change.tables[name]
         assert rows_of(df) == want_rows(want[name].values(), df.columns), (name, reqs)
+    if created is not None:
+        assert {r for r in want["rutas_programadas"] if r > 4} == created
     change.release()
 
 

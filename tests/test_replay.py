@@ -31,8 +31,10 @@ def model(folder):
     logins = {u["id"]: dict(u) for u in M.load(folder, "usuarios")}
     grants = [tuple(g.values()) for g in M.load(folder, "permisos_roles")]
     places = M.load(folder, "direcciones")
-    top_r, top_v, top_p, top_l = max(routes), max(cars), max(people), max(logins)
-    pings = len(M.load(folder, "ubicaciones_ruta"))
+    stored_pings = M.load(folder, "ubicaciones_ruta")
+    top_r = max([0, *routes, *arc, *(p["id_ruta"] or 0 for p in stored_pings)])
+    top_v, top_p, top_l = max(cars), max(people), max(logins)
+    pings = len(stored_pings)
     seen = {}
     for r in M.load(folder, "solicitudes"):
         seen.setdefault(r["seq"], r)
@@ -85,7 +87,7 @@ def model(folder):
             else:
                 if rid in routes:
                     routes[rid]["hora_llegada"] = at
-                if rid in arc:
+                if rid in routes and rid in arc:
                     arc[rid]["estado_envio"] = "Finalizada"
         elif ep == "/api/registrar_origen_gps":
             ok, rid, lat, lon, hora = M.gps(r)
@@ -94,7 +96,7 @@ def model(folder):
             if rid in routes:
                 routes[rid].update(origen=geocode(places, lat, lon), origen_lat=lat, origen_lon=lon,
                                    hora_salida=hora)
-            if rid in arc:
+            if rid in routes and rid in arc:
                 arc[rid]["estado_envio"] = "vehiculo_iniciado"
         elif ep == "/api/registrar_ubicacion_gps":
             pings += M.gps(r)[0]
