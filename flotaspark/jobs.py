@@ -31,17 +31,19 @@ from flotaspark.plans import requests as RQ
 from flotaspark.plans import route_changes as RC
 from flotaspark.plans.route_changes import ChangeSet
 from flotaspark.session import use_fleet_conf, work_root
+from flotaspark.sources.schemas import FLEET_TABLES
 from flotaspark.sources.sinks import export_json as write_json_records
 from flotaspark.sources.sinks import new_run_dir, write_table
-from flotaspark.sources.tables import FleetTables, table_path
+from flotaspark.sources.tables import FleetTables
 from flotaspark.sources.tables import load_fleet_tables as load_tables_report
 from flotaspark.streaming import lifecycle as SL
 from flotaspark.streaming import pings as SP
 
 
 def _tables(spark: SparkSession, base: str) -> FleetTables:
+    """Tables of ``base``: a folder of Parquet tables, or a store's live version."""
     use_fleet_conf(spark)
-    return FleetTables(spark, base)
+    return PB.fleet_tables(spark, base)
 
 
 def _board_inputs(t: FleetTables):
@@ -397,6 +399,12 @@ def edit_routes(spark: SparkSession, base: str) -> DataFrame:
         t.solicitudes, t.rutas_programadas, t.asignacion_ruta_conductor, t.vehiculos))
 
 
+def protected_route_changes(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return apply_change_set(spark, "protected_route_changes", RC.protected_route_changes(
+        t.solicitudes, t.rutas_programadas, t.asignacion_ruta_conductor, t.vehiculos))
+
+
 def delete_routes(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     return apply_change_set(spark, "delete_routes", RC.delete_routes(
@@ -502,7 +510,7 @@ def stream_gps_pings(spark: SparkSession, base: str) -> DataFrame:
     """Run the ingestion stream over the log until caught up; return what it has written."""
     use_fleet_conf(spark)
     out = _stable_dir(spark, "stream_gps_pings", base)
-    _run_stream(SP.stream_gps_pings, spark, table_path(base, "solicitudes"), f"{out}/sink",
+    _run_stream(SP.stream_gps_pings, spark, _tables(spark, base).path("solicitudes"), f"{out}/sink",
                 f"{out}/checkpoint")
     return SP.ingested_pings(spark, f"{out}/sink")
 
@@ -510,7 +518,7 @@ def stream_gps_pings(spark: SparkSession, base: str) -> DataFrame:
 def stream_last_position(spark: SparkSession, base: str) -> DataFrame:
     use_fleet_conf(spark)
     out = _stable_dir(spark, "stream_last_position", base)
-    _run_stream(SP.stream_last_position, spark, table_path(base, "solicitudes"),
+    _run_stream(SP.stream_last_position, spark, _tables(spark, base).path("solicitudes"),
                 f"{out}/changelog", f"{out}/checkpoint")
     return SP.current_positions(spark, f"{out}/changelog")
 
@@ -518,7 +526,7 @@ def stream_last_position(spark: SparkSession, base: str) -> DataFrame:
 def stream_route_lifecycle(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     out = _stable_dir(spark, "stream_route_lifecycle", base)
-    _run_stream(SL.stream_route_lifecycle, spark, table_path(base, "solicitudes"),
+    _run_stream(SL.stream_route_lifecycle, spark, _tables(spark, base).path("solicitudes"),
                 f"{out}/changelog", f"{out}/checkpoint")
     state = SL.lifecycle_state(spark, f"{out}/changelog")
     return SL.apply_lifecycle(state, t.rutas_programadas, t.asignacion_ruta_conductor)
@@ -549,22 +557,44 @@ def fleet_map_report(spark: SparkSession, base: str, as_of=None) -> DataFrame:
 
 # Whole-log replay and publication ----------------------------------------------------------------
 
+ROUTE_TABLES = ["solicitudes", "rutas_programadas", "asignacion_ruta_conductor", "vehiculos",
+                "ubicaciones_ruta", "direcciones"]
+
+
+def _seeded_store(spark: SparkSession, base: str, job: str) -> tuple[str, str]:
+    """A new store whose first version is the tables of ``base``, and that version."""
+    t = _tables(spark, base)
+    store = new_run_dir(work_root(spark), job)
+    return store, PB.start_store(spark, store, {name: t.path(name) for name in FLEET_TABLES})
+
+
 def _replayed(spark: SparkSession, base: str) -> ChangeSet:
     t = _tables(spark, base)
-    names = ["solicitudes", "rutas_programadas", "asignacion_ruta_conductor", "vehiculos",
-             "personas", "usuarios", "permisos_roles", "ubicaciones_ruta", "direcciones"]
+    names = [*ROUTE_TABLES, "personas", "usuarios", "permisos_roles"]
     return RPL.replay_request_log({n: t[n] for n in names})
 
 
+def live_route_board(spark: SparkSession, base: str) -> DataFrame:
+    """Apply the logged route and tracker requests, publish the changed tables as one
+    version, and report every route's state and last position from that version."""
+    t = _tables(spark, base)
+    store, first = _seeded_store(spark, base, "live_route_board")
+    change = RPL.replay_route_requests({n: t[n] for n in ROUTE_TABLES})
+    version = PB.publish_table_set(spark, store, change.tables, based_on=first)
+    change.release()
+    live = PB.PublishedTables(spark, store, version)
+    return R.live_route_board(live.rutas_programadas, live.asignacion_ruta_conductor,
+                              live.ubicaciones_ruta)
+
+
 def replay_request_log(spark: SparkSession, base: str) -> DataFrame:
     """Replay the whole log onto the tables of ``base`` and publish the result as a new
     version of a store seeded with ``base``; one row per table: tabla, filas_antes,
     filas_despues, ruta."""
     t = _tables(spark, base)
-    store = new_run_dir(work_root(spark), "replay_request_log")
-    PB.seed_store(spark, store, base)
+    store, first = _seeded_store(spark, base, "replay_request_log")
     change = _replayed(spark, base)
-    PB.publish_table_set(spark, store, change.tables)
+    PB.publish_table_set(spark, store, change.tables, based_on=first)
     change.release()
     manifest = PB.current_manifest(spark, store)
     before, after = [], []
@@ -588,12 +618,12 @@ def replay_request_log(spark: SparkSession, base: str) -> DataFrame:
 def publish_table_set(spark: SparkSession, base: str) -> DataFrame:
     """Publish the tables changed by the logged batch as a new version of a store seeded
     with ``base``; return the live manifest: tabla, ruta, version, cambiada."""
-    store = new_run_dir(work_root(spark), "publish_table_set")
-    first = PB.seed_store(spark, store, base)
+    store, first = _seeded_store(spark, base, "publish_table_set")
     change = _replayed(spark, base)
-    version = PB.publish_table_set(spark, store, change.tables)
+    version = PB.publish_table_set(spark, store, change.tables, based_on=first)
     change.release()
     manifest = PB.current_manifest(spark, store)
-    rows = [(name, path, version, f"/versions/{first}/" not in path and not path.startswith(base))
+    before = PB.version_manifest(spark, store, first)
+    rows = [(name, path, version, path != before[name])
             for name, path in sorted(manifest.items())]
     return spark.createDataFrame(rows, "tabla string, ruta string, version string, cambiada boolean")

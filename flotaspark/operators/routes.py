@@ -370,3 +370,19 @@ SELECT id AS id_ruta, {_LIMA_SQL.format(c="hora_salida")} AS salida_local,
        {_iso_sql("hora_salida")} AS salida_iso, {_iso_sql("hora_llegada")} AS llegada_iso
 FROM rutas_programadas
 """
+
+
+def live_route_board(rutas: DataFrame, arc: DataFrame, pings: DataFrame) -> DataFrame:
+    """Every route with its times, assignment and last received position.
+
+    The last position is that of the ping that the server received last (the
+    larger ``seq`` on ties); parts that a route does not have are NULL.
+    """
+    last = (pings.groupBy("id_ruta")
+            .agg(F.max(F.struct("registrado_en", "seq", "lat", "lon")).alias("p"))
+            .select("id_ruta", F.col("p.lat").alias("ultima_lat"), F.col("p.lon").alias("ultima_lon")))
+    return (rutas.select(F.col("id").alias("id_ruta"), "fecha", "hora_salida", "hora_llegada")
+            .join(arc.select("id_ruta", "id_persona", "id_vehiculo", "estado_envio"), "id_ruta", "left")
+            .join(last, "id_ruta", "left")
+            .select("id_ruta", "fecha", "id_persona", "id_vehiculo", "estado_envio", "hora_salida",
+                    "hora_llegada", "ultima_lat", "ultima_lon"))

@@ -1,33 +1,36 @@
 """Versioned table sets with an all-or-nothing switch for readers.
 
-A table store is a folder holding ``versions/<version>/…`` and a folder
-``_current/`` with one pointer file per published version. Version names
-sort in publication order. ``publish_table_set`` writes every changed table
-of a batch into a new folder, then the version's manifest mapping each table
-name to its folder (unchanged tables keep the previous version's folder, so
-nothing is copied), and only then adds the version's pointer file. Readers
-take the newest pointer, so they see either the whole old set or the whole
-new set. Nothing is ever deleted; older versions stay readable.
-
-A pointer appears by renaming a freshly written temporary file, which is
-atomic on HDFS and local file systems; on object stores without atomic
-rename, point readers at the manifest of the version returned instead.
+A table store is a folder holding ``versions/<folder>/<table>.parquet`` and a
+folder ``_current/`` with one manifest per published version, numbered in order
+of publication. A manifest maps each table name to its folder. ``publish_table_set``
+writes every changed table of a batch into a new folder and only then adds the next
+manifest (unchanged tables keep their folder, so nothing is copied). Readers take
+the newest manifest, so they see either the whole old set or the whole new set.
+Older versions stay readable.
+
+A manifest appears under its number only if no other writer took that number. The
+writer that comes second adds its tables to the first one's version, or fails if both
+changed the same table. This needs a rename that is atomic and never replaces a file,
+as on HDFS; object stores without one allow a single writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import time
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flotaspark.sources.schemas import FLEET_TABLES, SCHEMAS
 from flotaspark.sources.sinks import write_table
-from flotaspark.sources.tables import table_path
+from flotaspark.sources.tables import FleetTables, table_path
 
-POINTERS = "_current"
-MANIFEST = "_MANIFEST.json"
+MANIFESTS = "_current"
+
+
+class PublishConflict(RuntimeError):
+    """Another writer changed a table since the version that this change is based on."""
 
 
 def _fs(spark: SparkSession, path: str):
@@ -63,62 +66,106 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         reader.close()
 
 
-def _rename(spark: SparkSession, src_path: str, dst_path: str) -> None:
-    fs, src = _fs(spark, src_path)
-    _, dst = _fs(spark, dst_path)
-    if not fs.rename(src, dst):
-        raise OSError(f"could not publish {dst_path}")
+def _add_manifest(spark: SparkSession, store: str, version: str, manifest: dict[str, str]) -> bool:
+    """Publish ``manifest`` as ``version``; False if that version exists already."""
+    draft = f"{store}/{MANIFESTS}/.{uuid.uuid4().hex}"
+    write_text(spark, draft, json.dumps(manifest, sort_keys=True))
+    fs, source = _fs(spark, draft)
+    _, target = _fs(spark, f"{store}/{MANIFESTS}/{version}")
+    try:
+        if fs.getUri().getScheme() == "file":
+            # A local rename would replace the other writer's file; a link does not.
+            os.link(source.toUri().getPath(), target.toUri().getPath())
+            return True
+        if fs.rename(source, target):
+            return True
+    except FileExistsError:
+        return False
+    finally:
+        if fs.exists(source):
+            fs.delete(source, False)
+    if not fs.exists(target):
+        raise OSError(f"could not publish {target}")
+    return False
 
 
 def current_version(spark: SparkSession, store: str) -> str | None:
     """Name of the newest published version, or None for an empty store."""
-    fs, folder = _fs(spark, f"{store}/{POINTERS}")
+    fs, folder = _fs(spark, f"{store}/{MANIFESTS}")
     if not fs.exists(folder):
         return None
     names = [st.getPath().getName() for st in fs.listStatus(folder)]
-    names = [n for n in names if not n.startswith(".")]
-    return max(names) if names else None
+    return max((n for n in names if not n.startswith(".")), default=None)
+
+
+def version_manifest(spark: SparkSession, store: str, version: str | None) -> dict[str, str]:
+    """Table name -> folder of one version ({} for None)."""
+    return json.loads(read_text(spark, f"{store}/{MANIFESTS}/{version}")) if version else {}
 
 
 def current_manifest(spark: SparkSession, store: str) -> dict[str, str]:
     """Table name -> folder of the live version ({} for an empty store)."""
-    version = current_version(spark, store)
-    if not version:
-        return {}
-    return json.loads(read_text(spark, f"{store}/versions/{version}/{MANIFEST}"))
+    return version_manifest(spark, store, current_version(spark, store))
 
 
 def seed_store(spark: SparkSession, store: str, base: str, names: list[str] | None = None) -> str:
     """Start a store whose first version points at the tables of folder ``base`` (no copy)."""
-    manifest = {n: table_path(base, n) for n in (names or FLEET_TABLES)}
-    return _switch(spark, store, manifest)
+    return start_store(spark, store, {n: table_path(base, n) for n in (names or FLEET_TABLES)})
+
 
+def start_store(spark: SparkSession, store: str, folders: dict[str, str]) -> str:
+    """Start a store whose first version maps table names to existing ``folders``."""
+    return _switch(spark, store, folders, None)
 
-def _switch(spark: SparkSession, store: str, manifest: dict[str, str]) -> str:
-    version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    write_text(spark, f"{store}/versions/{version}/{MANIFEST}", json.dumps(manifest, sort_keys=True))
-    tmp = f"{store}/{POINTERS}/.{version}.tmp"
-    write_text(spark, tmp, version)
-    _rename(spark, tmp, f"{store}/{POINTERS}/{version}")
-    return version
 
+def _switch(spark: SparkSession, store: str, changed: dict[str, str], based_on: str | None) -> str:
+    """Publish the live version with the ``changed`` folders in it."""
+    known = version_manifest(spark, store, based_on)
+    while True:
+        live = current_version(spark, store)
+        manifest = version_manifest(spark, store, live)
+        lost = sorted(n for n in changed if manifest.get(n) != known.get(n))
+        if lost:
+            raise PublishConflict(f"changed by another writer since {based_on}: {', '.join(lost)}")
+        version = f"v{int(live[1:]) + 1 if live else 1:012d}"
+        if _add_manifest(spark, store, version, manifest | changed):
+            return version
 
-def publish_table_set(spark: SparkSession, store: str, tables: dict[str, DataFrame]) -> str:
+
+def publish_table_set(spark: SparkSession, store: str, tables: dict[str, DataFrame],
+                      based_on: str | None = None) -> str:
     """Write ``tables`` as a new version of ``store`` and switch readers to it.
 
-    Every table is written before the manifest and the pointer; if any write
-    fails, readers still see the previous version.
+    ``based_on`` is the version that the tables were derived from (default: the
+    live one when the call starts). Every table is written before the switch; if
+    any write fails, readers still see the previous version.
     """
-    manifest = dict(current_manifest(spark, store))
-    version_dir = f"{store}/versions/pending-{uuid.uuid4().hex[:12]}"
+    based_on = based_on or current_version(spark, store)
+    folder = f"{store}/versions/{uuid.uuid4().hex[:12]}"
+    changed = {}
     for name, df in tables.items():
-        path = f"{version_dir}/{name}.parquet"
-        write_table(df, path, name if name in SCHEMAS else None)
-        manifest[name] = path
-    return _switch(spark, store, manifest)
+        changed[name] = f"{folder}/{name}.parquet"
+        write_table(df, changed[name], name if name in SCHEMAS else None)
+    return _switch(spark, store, changed, based_on)
 
 
 def read_current(spark: SparkSession, store: str, name: str) -> DataFrame:
     """Read table ``name`` of the live version with its declared schema."""
-    path = current_manifest(spark, store)[name]
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(current_manifest(spark, store)[name])
+
+
+class PublishedTables(FleetTables):
+    """The tables of one version of a store (default: the live one), read like a folder's."""
+
+    def __init__(self, spark: SparkSession, store: str, version: str | None = None):
+        super().__init__(spark, store)
+        self._manifest = version_manifest(spark, store, version or current_version(spark, store))
+
+    def path(self, name: str) -> str:
+        return self._manifest[name]
+
+
+def fleet_tables(spark: SparkSession, base: str) -> FleetTables:
+    """The tables of ``base``, a folder of Parquet tables or a store."""
+    stored = current_version(spark, base)
+    return PublishedTables(spark, base, stored) if stored else FleetTables(spark, base)

@@ -190,31 +190,26 @@ FROM c LEFT JOIN ok ON ok.seq = c.seq
 """
 
 
-def edit_routes(solicitudes: DataFrame, rutas: DataFrame, arc: DataFrame,
-                vehiculos: DataFrame) -> ChangeSet:
-    """Apply route edits: new destination, date, driver and vehicle; free old, occupy new.
-
-    For a route with an assignment, the vehicle an edit frees is the previous
-    edit's vehicle (``previous_in_key`` over the route's edits, safe for a
-    route with very many edits), else the stored one. The
-    freed and the occupied vehicle become flag writes (seq, 0, old, true) and
-    (seq, 1, new, false); each vehicle keeps its last write.
-    """
-    reqs = keep(validate_route_requests(solicitudes).where(F.col("modo") == "editar"))
-    edits = reqs.where("valida").select(
-        "seq", F.col("id_objetivo").alias("id_ruta"), "id_persona", "id_vehiculo", "destino",
-        "destino_lat", "destino_lon", "fecha")
+def _edit_flags(edits: DataFrame, arc: DataFrame) -> DataFrame:
+    """Vehicle flags (seq, sub, id, estado) that edits write: free the old, occupy the new."""
     stored = arc.select("id_ruta", F.col("id_vehiculo").alias("_stored"), F.lit(True).alias("_has"))
     chain = previous_in_key(edits.join(stored, "id_ruta", "left"), "id_ruta", "seq",
                             "id_vehiculo", "_prev")
     chain = chain.withColumn("_old", F.when(F.col("_has"), F.coalesce("_prev", "_stored")))
-    writes = (chain.where(F.col("_has")).select("seq", F.lit(0).alias("sub"),
-                                                F.col("_old").alias("id"), F.lit(True).alias("estado"))
-              .unionByName(chain.select("seq", F.lit(1).alias("sub"), F.col("id_vehiculo").alias("id"),
-                                        F.lit(False).alias("estado"))))
-    final = (writes.groupBy("id").agg(F.max(F.struct("seq", "sub", "estado")).alias("w"))
-             .select("id", F.col("w.estado").alias("estado")))
-    report = final.join(vehiculos.select("id"), "id", "left_semi")
+    return (chain.where(F.col("_has")).select("seq", F.lit(0).alias("sub"),
+                                              F.col("_old").alias("id"), F.lit(True).alias("estado"))
+            .unionByName(chain.select("seq", F.lit(1).alias("sub"), F.col("id_vehiculo").alias("id"),
+                                      F.lit(False).alias("estado"))))
+
+
+def _last_flags(writes: DataFrame) -> DataFrame:
+    """The last flag written to each vehicle."""
+    return (writes.groupBy("id").agg(F.max(F.struct("seq", "sub", "estado")).alias("w"))
+            .select("id", F.col("w.estado").alias("estado")))
+
+
+def _edited(edits: DataFrame, rutas: DataFrame, arc: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Routes and assignments with the fields of each route's last edit."""
     latest = (edits.groupBy("id_ruta")
               .agg(F.max(F.struct("seq", "id_persona", "id_vehiculo", "destino", "destino_lat",
                                   "destino_lon", "fecha")).alias("e")))
@@ -227,6 +222,26 @@ def edit_routes(solicitudes: DataFrame, rutas: DataFrame, arc: DataFrame,
     new_arc = (arc.join(e, arc["id_ruta"] == e["_rid"], "left")
                .select(*[F.when(hit, e[c]).otherwise(arc[c]).alias(c)
                          if c in ("id_persona", "id_vehiculo") else arc[c] for c in arc.columns]))
+    return new_rutas, new_arc
+
+
+def edit_routes(solicitudes: DataFrame, rutas: DataFrame, arc: DataFrame,
+                vehiculos: DataFrame) -> ChangeSet:
+    """Apply route edits: new destination, date, driver and vehicle; free old, occupy new.
+
+    For a route with an assignment, the vehicle an edit frees is the previous
+    edit's vehicle (``previous_in_key`` over the route's edits, safe for a
+    route with very many edits), else the stored one. The
+    freed and the occupied vehicle become flag writes (seq, 0, old, true) and
+    (seq, 1, new, false); each vehicle keeps its last write.
+    """
+    reqs = keep(validate_route_requests(solicitudes).where(F.col("modo") == "editar"))
+    edits = reqs.where("valida").select(
+        "seq", F.col("id_objetivo").alias("id_ruta"), "id_persona", "id_vehiculo", "destino",
+        "destino_lat", "destino_lon", "fecha")
+    final = _last_flags(_edit_flags(edits, arc))
+    report = final.join(vehiculos.select("id"), "id", "left_semi")
+    new_rutas, new_arc = _edited(edits, rutas, arc)
     return ChangeSet(report=report,
                      tables={"rutas_programadas": new_rutas, "asignacion_ruta_conductor": new_arc,
                              "vehiculos": _set_vehicle_flags(vehiculos, final)},
@@ -262,6 +277,55 @@ def delete_routes(solicitudes: DataFrame, rutas: DataFrame, arc: DataFrame,
                 "vehiculos": new_vehiculos})
 
 
+def protected_route_changes(solicitudes: DataFrame, rutas: DataFrame, arc: DataFrame,
+                            vehiculos: DataFrame) -> ChangeSet:
+    """Apply edits and deletions, but none to a route that has departed.
+
+    A route is locked if its stored departure time is set, or from its first valid
+    departure message on; those messages are not applied themselves. The report has
+    one row per request: 'invalida' (an edit with a bad form), 'desconocida' (no such
+    route, or deleted before), 'bloqueada' or 'aplicada'.
+    """
+    forms = keep(validate_route_requests(solicitudes.where(F.col("metodo") == "PUT"))
+                 .where(F.col("modo") == "editar"))
+    deletions = distinct_requests(solicitudes, [ROUTE_ITEM], "DELETE").select(
+        "seq", F.lit("eliminar").alias("accion"), F.col("id_objetivo").alias("id_ruta"),
+        F.lit(True).alias("valida"))
+    requests = deletions.unionByName(forms.select(
+        "seq", F.lit("editar").alias("accion"), F.col("id_objetivo").alias("id_ruta"), "valida"))
+    messages = keep(gps_messages(solicitudes, [GPS_ORIGIN]))
+    departures = messages.where("valido").groupBy("id_ruta").agg(F.min("seq").alias("_left_at"))
+    routes = rutas.groupBy(F.col("id").alias("id_ruta")).agg(
+        F.max(F.col("hora_salida").isNotNull()).alias("_left"))
+    state = (requests.join(routes, "id_ruta", "left").join(departures, "id_ruta", "left")
+             .withColumn("_locked", F.col("_left") | F.coalesce(F.col("seq") > F.col("_left_at"), F.lit(False))))
+    ends = (state.where((F.col("accion") == "eliminar") & ~F.col("_locked"))
+            .groupBy("id_ruta").agg(F.min("seq").alias("_end")))
+    decided = keep(state.join(ends, "id_ruta", "left").select(
+        "seq", "accion", "id_ruta",
+        F.when(~F.col("valida"), F.lit("invalida"))
+        .when(F.col("_left").isNull() | (F.col("seq") > F.col("_end")), F.lit("desconocida"))
+        .when(F.col("_locked"), F.lit("bloqueada")).otherwise(F.lit("aplicada")).alias("resultado")))
+    applied = decided.where(F.col("resultado") == "aplicada")
+    edits = forms.withColumnRenamed("id_objetivo", "id_ruta").join(
+        applied.where(F.col("accion") == "editar").select("seq"), "seq", "left_semi")
+    gone = applied.where(F.col("accion") == "eliminar").select("seq", "id_ruta")
+    new_rutas, new_arc = _edited(edits, rutas, arc)
+    # A deletion frees the vehicle that the route holds after its edits.
+    freed = gone.join(new_arc.select("id_ruta", "id_vehiculo"), "id_ruta").select(
+        "seq", F.lit(0).alias("sub"), F.col("id_vehiculo").alias("id"), F.lit(True).alias("estado"))
+    flags = _last_flags(_edit_flags(edits, arc).unionByName(freed))
+    return ChangeSet(
+        report=decided,
+        tables={"rutas_programadas": new_rutas.join(
+                    gone.select(F.col("id_ruta").alias("id")), "id", "left_anti"),
+                "asignacion_ruta_conductor": new_arc.join(gone, "id_ruta", "left_anti"),
+                "vehiculos": _set_vehicle_flags(vehiculos, flags)},
+        rejected=decided.where(F.col("resultado") != "aplicada").select(
+            "seq", F.col("resultado").alias("motivo")),
+        kept=[forms, messages, decided])
+
+
 # Dispatch, departure, arrival ------------------------------------------------------------------
 
 def dispatch_routes(solicitudes: DataFrame, arc: DataFrame) -> ChangeSet:

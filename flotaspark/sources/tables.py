@@ -46,9 +46,12 @@ class FleetTables:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base, name)
+            self._cache[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         return self._cache[name]
 
+    def path(self, name: str) -> str:
+        return table_path(self.base, name)
+
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 

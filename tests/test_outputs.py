@@ -100,6 +100,23 @@ def test_publish_switches_only_after_every_table(spark, medium):
     assert PB.read_current(spark, store, "vehiculos").count() == 3
 
 
+def test_two_writers_keep_both_changes_or_fail(spark, medium):
+    store = tempfile.mkdtemp(prefix="flotaspark-store-")
+    first = PB.seed_store(spark, store, medium)
+    t = jobs._tables(spark, medium)
+    PB.publish_table_set(spark, store, {"vehiculos": t.vehiculos.limit(3)}, based_on=first)
+    PB.publish_table_set(spark, store, {"personas": t.personas.limit(2)}, based_on=first)
+    live = PB.PublishedTables(spark, store)
+    assert (live.vehiculos.count(), live.personas.count()) == (3, 2)
+    with pytest.raises(PB.PublishConflict):
+        PB.publish_table_set(spark, store, {"vehiculos": t.vehiculos.limit(1)}, based_on=first)
+    taken = PB.current_version(spark, store)
+    assert not PB._add_manifest(spark, store, taken, {})
+    assert PB.current_manifest(spark, store)["roles"] == os.path.join(medium, "roles.parquet")
+    # Every job reads a store like a folder of tables.
+    assert jobs.vehicle_catalog(spark, store).count() == 3
+
+
 def test_page_jobs_write_every_section(spark, medium):
     dash = jobs.dashboard_report(spark, medium)
     sections = {r["seccion"]: r["n"] for r in dash.groupBy("seccion").count()

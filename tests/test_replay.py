@@ -174,3 +174,28 @@ def test_replay_equals_one_by_one(spark, folder):
     assert rows_of(got["permisos_roles"]) == sorted((tuple(norm(x) for x in g)
                                                      for g in want["permisos_roles"]), key=str)
     assert got["ubicaciones_ruta"].count() == want["pings"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS, ids=["sf0.01", "odd"])
+def test_live_board_shows_published_routes_and_pings(spark, folder):
+    want = model(folder)
+    last = {}
+    pings = [(p["registrado_en"], 0, p["seq"], p["id_ruta"], p["lat"], p["lon"])
+             for p in M.load(folder, "ubicaciones_ruta")]
+    for r in M.log(folder, {"/api/registrar_ubicacion_gps"}):
+        ok, rid, lat, lon, _ = M.gps(r)
+        if ok:
+            pings.append((r["received_at"], 1, r["seq"], rid, lat, lon))
+    for at, new, seq, rid, lat, lon in pings:
+        key = (at is not None, utc(at) or 0, new, seq)
+        if rid not in last or key > last[rid][0]:
+            last[rid] = (key, lat, lon)
+    records = []
+    for rid, route in want["rutas_programadas"].items():
+        a = want["asignacion_ruta_conductor"].get(rid, {})
+        _, lat, lon = last.get(rid, (None, None, None))
+        records.append({"id_ruta": rid, "ultima_lat": lat, "ultima_lon": lon, **{
+            c: route[c] for c in ("fecha", "hora_salida", "hora_llegada")}, **{
+            c: a.get(c) for c in ("id_persona", "id_vehiculo", "estado_envio")}})
+    df = jobs.live_route_board(spark, folder)
+    assert rows_of(df) == want_rows(records, df.columns)

@@ -6,6 +6,7 @@ import os
 import pytest
 
 from flotaspark import jobs
+from flotaspark.plans import route_changes as RC
 from tests import request_models as M
 from tests.conftest import DATA_ROOT, sf_dir
 
@@ -196,3 +197,48 @@ def test_replace_role_permissions_equals_one_by_one(spark, folder):
     def key(g):
         return tuple((x is None, x if x is not None else 0) for x in g)
     assert sorted(got, key=key) == sorted(grants, key=key)
+
+
+@pytest.mark.parametrize("folder", FOLDERS, ids=IDS)
+def test_departed_routes_are_neither_edited_nor_deleted(spark, folder):
+    t = jobs._tables(spark, folder)
+    change = RC.protected_route_changes(t.solicitudes, t.rutas_programadas,
+                                        t.asignacion_ruta_conductor, t.vehiculos)
+    got = {r["seq"]: (r["accion"], r["id_ruta"], r["resultado"]) for r in change.report.collect()}
+    routes = {r["id"]: r["hora_salida"] is not None for r in M.load(folder, "rutas_programadas")}
+    holds = {a["id_ruta"]: a["id_vehiculo"] for a in M.load(folder, "asignacion_ruta_conductor")}
+    flags = {v["id"]: v["estado"] for v in M.load(folder, "vehiculos")}
+    stored, want = set(flags), {}
+    for r in M.log(folder, {"/api/ruta/<int:id_ruta>", "/api/registrar_origen_gps"}):
+        if r["endpoint"] == "/api/registrar_origen_gps":
+            ok, rid, *_ = M.gps(r)
+            if ok and rid in routes:
+                routes[rid] = True
+            continue
+        rid, edit = r["id_objetivo"], r["metodo"] == "PUT"
+        form = M.route_request(r, None)
+        if edit and not form[0]:
+            result = "invalida"
+        elif rid not in routes:
+            result = "desconocida"
+        elif routes[rid]:
+            result = "bloqueada"
+        else:
+            result = "aplicada"
+            if rid in holds:
+                flags[holds[rid]] = True
+            if edit:
+                flags[form[2]] = False
+                if rid in holds:
+                    holds[rid] = form[2]
+            else:
+                del routes[rid]
+                holds.pop(rid, None)
+        want[r["seq"]] = ("editar" if edit else "eliminar", rid, result)
+    assert got == want
+    assert {"aplicada", "bloqueada"} <= {w[2] for w in want.values()} or "odd" in folder
+    assert {r["id"] for r in change.tables["rutas_programadas"].collect()} == set(routes)
+    assert {r["id_ruta"]: r["id_vehiculo"]
+            for r in change.tables["asignacion_ruta_conductor"].collect()} == holds
+    assert {r["id"]: r["estado"] for r in change.tables["vehiculos"].collect()} == {
+        k: v for k, v in flags.items() if k in stored}
