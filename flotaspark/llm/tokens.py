@@ -4,8 +4,8 @@ Byte-pair tokenizers split a text into words and marks first and never merge
 across these. A text can therefore be cut in front of each run of spaces and
 newlines, and between a word's letters and the marks that end it, and the ids of
 a piece are the same wherever it stands. The encoder keeps the ids of pieces it
-has seen, so that the tokenizer itself only runs on new ones; texts with other
-white space are encoded in one go.
+has seen, so that the tokenizer itself only runs on new ones, many to a call with
+newlines between them. Texts with other white space are encoded in one go.
 """
 
 from __future__ import annotations
@@ -17,12 +17,18 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
+
 # White space for which a cut in front of it is not known to be safe.
 _OTHER_SPACE = re.compile("[^\\S \n]|[\x1c-\x1f\u180e\u200b\ufeff]")
 _PIECE = re.compile(
     # Letters with nothing but marks between them and the next space, or anything else.
     " ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-/:-@\\[-`{-~]*(?:[ \n]|\\Z))|[ \n]*[^ \n]+|[ \n]+")
 
+# A piece that keeps its ids behind a newline.
+_PLAIN = re.compile(" ?[^ \n]+")
+RUN_PIECES = 500
+
 # Pieces are kept in two halves: once the newer one is full it replaces the older,
 # from which pieces in use have moved on. Long pieces are not kept.
 HALF_PIECES = 200_000
@@ -40,6 +46,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         # The special tokens' strings are ordinary text when a document holds them.
         self._tokenizer.encode_special_tokens = True
+        newline = self._tokenizer.encode("\n", add_special_tokens=False).ids
+        self._newline = newline[0] if len(newline) == 1 else None
         self._ids: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -49,15 +57,33 @@ class Encoder:
         return [x.tobytes() if sys.byteorder == "little" else x.byteswap() or x.tobytes()
                 for x in ids]
 
+    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of each piece; plain ones share calls, cut apart at the newlines' ids."""
+        if self._newline is None:
+            return dict(zip(pieces, self._encode(pieces)))
+        plain = [p for p in pieces if _PLAIN.fullmatch(p)]
+        rest = [p for p in pieces if not _PLAIN.fullmatch(p)]
+        runs = [plain[i:i + RUN_PIECES] for i in range(0, len(plain), RUN_PIECES)]
+        found = {}
+        for run, ids in zip(runs, self._encode(["\n".join(run) for run in runs])):
+            cuts = 4 * np.flatnonzero(np.frombuffer(ids, dtype="<u4") == self._newline)
+            if len(cuts) == len(run) - 1:
+                starts, ends = [0, *(cuts + 4).tolist()], [*cuts.tolist(), len(ids)]
+                found.update((p, ids[a:b]) for p, a, b in zip(run, starts, ends))
+            else:
+                rest += run
+        found.update(zip(rest, self._encode(rest)))
+        return found
+
     def _group(self, texts: list[str]) -> Iterator[bytes]:
         pieces = [[t] if _OTHER_SPACE.search(t) else _PIECE.findall(t) for t in texts]
         if len(self._ids) > HALF_PIECES:
             self._older, self._ids = self._ids, {}
         ids, older = self._ids, self._older
-        missing = set().union(*pieces) - ids.keys()
-        new = list(missing - older.keys())
-        ids.update((piece, older[piece]) for piece in missing & older.keys())
-        ids.update(zip(new, self._encode(new)))
+        missing = set().union(*pieces).difference(ids)
+        new = list(missing.difference(older))
+        ids.update((piece, older[piece]) for piece in missing.difference(new))
+        ids.update(self._encode_pieces(new))
         for own in pieces:
             yield b"".join(map(ids.__getitem__, own))
         for piece in new:
