@@ -6,10 +6,12 @@ in at most ``RADIUS`` bits agree in one of ``RADIUS + 1`` blocks, so the look-up
 finds them all. What it finds is verified by the exact similarity of the two
 bags of word shingles.
 
-Only windows that can reach the similarity are fingerprinted. A changed word
-changes at most ``SHINGLE`` shingles, so the threshold leaves room for few
-changed words, and of one more anchor words than that, one must still stand at
-its place in the window. Anchors are an item's longest words, which are rare.
+A window starts at every word and ends with the document at the latest. Only
+windows that can reach the similarity are fingerprinted. The threshold leaves
+room for few missing shingles, so of one more of an item's shingles than that,
+one must stand somewhere in the window. These anchors are the shingles around an
+item's longest words, which are rare, and every window that holds such a word
+within such a shingle is fingerprinted, wherever in the window it stands.
 """
 
 from __future__ import annotations
@@ -35,11 +37,15 @@ def _words(text: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(text, " "), ""), F.array().cast("array<string>"))
 
 
-def _shingles(words: Column) -> Column:
-    """Hashes of the lower-cased shingles, in order."""
-    last = F.greatest(F.size(words) - SHINGLE, F.lit(0))
-    return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
-        F.lower(F.concat_ws(" ", F.slice(words, i + 1, F.lit(SHINGLE))))))
+def _shingle(words: Column, first: Column, width: Column) -> Column:
+    """Hash of ``width`` lower-cased words from the index ``first``."""
+    return F.xxhash64(F.lower(F.concat_ws(" ", F.slice(words, first + 1, width))))
+
+
+def _shingles(words: Column, width: Column) -> Column:
+    """Hashes of all shingles, in order."""
+    last = F.greatest(F.size(words) - width, F.lit(0))
+    return F.transform(F.sequence(F.lit(0), last), lambda i: _shingle(words, i, width))
 
 
 def _fingerprint(shingles: Column) -> Column:
@@ -81,16 +87,25 @@ def benchmark_matches(docs: DataFrame, id_col: str, text_col: str, items: DataFr
     matches only as a whole. Rows with the same id are reported as one, and
     rows without an id under null.
     """
+    # An item of fewer words than a shingle is one shingle.
+    width = F.least(F.col("length"), F.lit(SHINGLE))
     item = (items.select(F.col(item_id_col).alias("item"), _words(F.col(item_text_col)).alias("w"))
             .where(F.size("w") > 0)
-            .withColumn("shingles", _shingles(F.col("w"))))
-    # Words that may differ: (n - 5 e) / (n + 5 e) >= similarity for n shingles.
-    room = F.floor(F.size("shingles") * (1 - similarity) / (1 + similarity) / SHINGLE)
-    longest = F.array_sort(F.transform("w", lambda w, i: F.struct(
-        (-F.length(w)).alias("rank"), i.alias("offset"), F.lower(w).alias("word"))))
-    anchors = (item.select(F.size("w").alias("length"),
-                           F.explode(F.slice(longest, F.lit(1), room.cast("int") + 1)).alias("a"))
-               .select("length", "a.offset", "a.word").distinct())
+            .withColumn("length", F.size("w"))
+            .withColumn("shingles", _shingles(F.col("w"), width)))
+
+    def longest(shingle: Column, i: Column) -> Column:
+        words = F.transform(F.slice("w", i + 1, width), lambda w, place: F.struct(
+            (-F.length(w)).alias("rank"), (i + place).alias("at"), place.alias("place"),
+            F.lower(w).alias("word")))
+        return F.struct(F.array_min(words).alias("longest"), shingle.alias("shingle"))
+
+    # Of n shingles n * similarity must be in the window; rounding may only add an anchor.
+    room = F.floor(F.size("shingles") * (1 - similarity) + 1e-6).cast("int")
+    anchors = (item.select("length", F.explode(F.slice(
+                   F.array_sort(F.transform("shingles", longest)), F.lit(1), room + 1)).alias("a"))
+               .groupBy("length", F.col("a.longest.word").alias("word"))
+               .agg(F.collect_set(F.struct("a.longest.place", "a.shingle")).alias("anchors")))
     size = anchors.agg(F.count("*"), F.max("length")).first()
     reach = size[1] or 1
     if size[0] <= BROADCAST_ANCHORS:
@@ -119,14 +134,23 @@ def benchmark_matches(docs: DataFrame, id_col: str, text_col: str, items: DataFr
             .select("doc", F.explode(F.transform("hits", around)).alias("hit"))
             .select("doc", "hit.*")
             .withColumn("word", F.lower(F.get("near", F.col("at") - F.col("first")))))
-    start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
+    at = F.col("at") - F.col("first")
+
+    def window(start: Column) -> Column:
+        return F.struct((F.col("first") + start).alias("start"), F.slice(
+            "around", start + 1, F.col("length") - width + 1).alias("found"))
+
     windows = (hits.join(anchors, "word")
-               .select("doc", "length", start.alias("start"),
-                       _shingles(F.slice("near", start - F.col("first") + 1,
-                                         F.col("length"))).alias("found"))
+               .where(F.exists("anchors", lambda a: (a["place"] <= at) & (
+                   _shingle(F.col("near"), F.greatest(at - a["place"], F.lit(0)), width)
+                   == a["shingle"])))
+               .withColumn("around", _shingles(F.col("near"), width))
+               .select("doc", "length", F.explode(F.transform(F.sequence(
+                   F.greatest(at - F.col("length") + 1, F.lit(0)), at), window)).alias("window"))
+               .select("doc", "length", "window.*")
                .withColumn("print", _fingerprint(F.col("found")))
                .withColumn("block", F.explode(_blocks(F.col("print")))))
-    wanted = (item.select("item", "shingles", F.size("w").alias("length"),
+    wanted = (item.select("item", "shingles", "length",
                           _fingerprint(F.col("shingles")).alias("item_print"))
               .withColumn("block", F.explode(_blocks(F.col("item_print")))))
     if size[0] <= BROADCAST_ANCHORS:

@@ -96,6 +96,20 @@ def test_benchmark_passages(spark, documents):
         assert decontaminate.benchmark_matches(docs, "doc_id", "text", wanted, "item_id", "text").count() == 0
 
 
+def test_benchmark_passages_with_changed_edges_and_moved_halves(spark, documents):
+    # The longest words stand at the edge or elsewhere; all texts are made up for the test.
+    short, long = ["longestwordofall", *WORDS[:39]], WORDS[100:160]
+    table = spark.createDataFrame([(1, " ".join(short)), (2, " ".join(long))], "item_id long, text string")
+    around = WORDS[300:305]
+    rows = [(1, around + ["longestwordofall.***"] + short[1:] + around),
+            (2, around + long[30:] + long[:30] + around),
+            (3, short[:-4])]  # ends before the item does
+    got = decontaminate.benchmark_matches(documents([(i, " ".join(w)) for i, w in rows]),
+                                          "doc_id", "text", table, "item_id", "text").collect()
+    assert {(r.doc_id, r.item_id): (r.start, round(r.similarity, 3)) for r in got} == {
+        (1, 1): (5, round(35 / 37, 3)), (2, 2): (5, round(52 / 60, 3)), (3, 1): (0, round(32 / 36, 3))}
+
+
 def brute_kept(texts, length):
     places = {}
     for d, t in enumerate(texts):
