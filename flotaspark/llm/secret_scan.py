@@ -4,9 +4,10 @@ Three patterns catch assignments (``token = ...``), access keys and long hex
 strings. Other credentials have no fixed form but are random, so a window slides
 over every long enough run of token characters. The counts of its characters
 are updated by one character in and one out, and its Shannon entropy is held
-against a limit for the narrowest character class that contains the run. Runs
-on the allow-list (UUIDs, dotted or dashed words, plain numbers, paths) are not
-secrets.
+against a limit for the narrowest character class that contains the window, so
+that neighbouring punctuation does not hide a key. Runs on the allow-list (UUIDs,
+dotted or dashed words, plain numbers, paths) are not secrets, and parts of a
+run that are on it do not lower the limit.
 """
 
 from __future__ import annotations
@@ -30,15 +31,16 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 MIN_ASSIGNED = 8
 
 WINDOW = 20
-# Runs that hold a digit and are at least a window long.
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{20,}")
+# Runs at least a window long, without the full stops around them.
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-][A-Za-z0-9+/_=.-]{18,}[A-Za-z0-9+/_=-]")
 # Character classes, the narrowest first, with the entropy in bits from which a
 # window of 20 characters counts as random.
 CLASSES = [
-    ("hex", re.compile(r"(?:[0-9a-f]+|[0-9A-F]+)\Z"), 3.0),
-    ("alphanumeric", re.compile(r"[A-Za-z0-9]+\Z"), 3.6),
-    ("base64", re.compile(r"[A-Za-z0-9+/=_-]+\Z"), 3.8),
-    ("any", re.compile(r"."), 4.0),
+    ("hex", re.compile(r"[0-9a-f]+"), 3.0),
+    ("upper-case hex", re.compile(r"[0-9A-F]+"), 3.0),
+    ("alphanumeric", re.compile(r"[A-Za-z0-9]+"), 3.6),
+    ("base64", re.compile(r"[A-Za-z0-9+/=_-]+"), 3.8),
+    ("any", re.compile(r".+"), 4.0),
 ]
 ALLOWED = [
     re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\Z"),  # UUID
@@ -48,11 +50,27 @@ ALLOWED = [
 ]
 
 
+def _allowed(part: str) -> bool:
+    part = part.strip("+/_=.-")
+    return any(p.match(part) for p in ALLOWED)
+
+
+def window_limits(run: str, window: int = WINDOW) -> list[float]:
+    """The entropy from which each window of ``run`` counts as random."""
+    limits = [math.inf] * (len(run) - window + 1)
+    for _, pattern, least in reversed(CLASSES):
+        for m in pattern.finditer(run):
+            n = len(m[0]) - window + 1
+            if n > 0 and not _allowed(m[0]):
+                limits[m.start():m.start() + n] = [least] * n
+    return limits
+
+
 def random_spans(run: str, window: int = WINDOW) -> Iterator[tuple[int, int]]:
-    """Maximal parts of ``run`` covered by windows whose entropy reaches the class limit."""
-    if len(run) < window or any(p.match(run) for p in ALLOWED):
+    """Maximal parts of ``run`` covered by windows whose entropy reaches their limit."""
+    if len(run) < window or _allowed(run):
         return
-    limit = next(least for _, pattern, least in CLASSES if pattern.match(run))
+    limits = window_limits(run, window)
     term = [0.0] + [c * math.log2(c) for c in range(1, window + 1)]
     counts = Counter(run[:window])
     total = sum(term[c] for c in counts.values())
@@ -64,7 +82,7 @@ def random_spans(run: str, window: int = WINDOW) -> Iterator[tuple[int, int]]:
             counts[out] -= 1
             total += term[counts[new] + 1] - term[counts[new]]
             counts[new] += 1
-        if math.log2(window) - total / window >= limit:
+        if math.log2(window) - total / window >= limits[i]:
             if end is None or i > end:
                 if end is not None:
                     yield start, end

@@ -36,15 +36,33 @@ def test_incremental_entropy_equals_entropy_of_each_window():
         run = "".join(rng.choice("abcdeFGH0123456789"[:rng.randint(4, 18)]) for _ in range(60)) + "Zz9a"
         if any(p.match(run) for p in S.ALLOWED):
             continue
-        limit = next(x for _, p, x in S.CLASSES if p.match(run))
         covered = set()
         for i in range(len(run) - S.WINDOW + 1):
+            limit = next(x for _, p, x in S.CLASSES if p.fullmatch(run[i:i + S.WINDOW]))
             counts = Counter(run[i:i + S.WINDOW]).values()
             if -sum(c / S.WINDOW * math.log2(c / S.WINDOW) for c in counts) >= limit - 1e-9:
                 covered |= set(range(i, i + S.WINDOW))
         assert {p for a, b in S.random_spans(run) for p in range(a, b)} == covered
 
 
+@pytest.mark.parametrize("digits", ["0123456789abcdef", "0123456789ABCDEF"])
+@pytest.mark.parametrize("before, after", [("", "."), ("session=", ""), ("id_", "-x"), ("...", "...")])
+def test_punctuation_does_not_hide_hex_keys(digits, before, after):
+    rng = random.Random(6)
+    keys = ["".join(rng.choices(digits, k=28)) for _ in range(200)]
+    whole = sum(any(a <= len(before) and b >= len(before) + 28
+                    for a, _, b in S.secret_spans(before + k + after)) for k in keys)
+    alone = sum((0, 3, 28) in S.secret_spans(k) for k in keys)
+    assert whole >= alone >= 170
+
+
+@pytest.mark.parametrize("text", [
+    "see NR12345678901234567890.", "see 3f2b8c1e-9d4a-4c6b-8e2f-1a5d7b9c0e3f.",
+    "//www.example.com/blog/2024/01/some-article-title-on-keys.html"])
+def test_numbers_ids_and_paths_in_longer_runs_are_no_secrets(text):
+    assert found(text) == []
+
+
 def test_redaction_keeps_rows_and_other_text(documents):
     texts = [(1, "a token=" + "0f" * 20 + " b"), (1, None), (None, ""), (2, "clean " * 20_000)]
     got = S.redact_secrets(documents(texts), "text").collect()
