@@ -92,6 +92,15 @@ def random_spans(run: str, window: int = WINDOW) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def _covered(start: int, end: int, spans: list[tuple[int, int, int]]) -> bool:
+    """Whether ``spans``, in order, hold every place from ``start`` to ``end``."""
+    for a, _, b in spans:
+        if a > start or start >= end:
+            break
+        start = max(start, b)
+    return start >= end
+
+
 def secret_spans(text: str | None) -> list[tuple[int, int, int]]:
     """Spans (start, kind number, end) in code points, in order; none for null or empty text."""
     if not text:
@@ -100,11 +109,11 @@ def secret_spans(text: str | None) -> list[tuple[int, int, int]]:
              if len(m[2]) >= MIN_ASSIGNED]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = list(found)
+    known = sorted(found)
     for m in _CANDIDATE.finditer(text):
         for start, end in random_spans(m[0]):
             start, end = m.start() + start, m.start() + end
-            if all(end <= a or b <= start for a, _, b in known):
+            if not _covered(start, end, known):
                 found.append((start, 3, end))
     return sorted(found)
 

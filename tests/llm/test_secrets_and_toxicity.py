@@ -63,6 +63,13 @@ def test_numbers_ids_and_paths_in_longer_runs_are_no_secrets(text):
     assert found(text) == []
 
 
+def test_random_rest_after_a_known_pattern_is_redacted():
+    key = "0f3a9c1e7b5d2846" * 2 + "xK9fLq7Zt4Vb8Nw3Rm6Yc1Gh"
+    assert found(key) == [("hex", key[:32]), ("entropy", key)]
+    assert S.redact(f"a {key} b") == "a [SECRET] b"
+    assert [k for k, _ in found("token=" + key)] == ["assign", "hex"]  # fully covered
+
+
 def test_redaction_keeps_rows_and_other_text(documents):
     texts = [(1, "a token=" + "0f" * 20 + " b"), (1, None), (None, ""), (2, "clean " * 20_000)]
     got = S.redact_secrets(documents(texts), "text").collect()
