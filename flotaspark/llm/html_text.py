@@ -28,7 +28,7 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "center", "dd", "
           "pre", "section", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
         "track", "wbr"}
-# Elements, and words in class, id or role, that mark page furniture.
+# Elements, and names in class, id or role, that mark page furniture.
 FURNITURE = {"nav", "footer", "aside", "menu", "dialog"}
 FURNITURE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs",
@@ -37,6 +37,16 @@ FURNITURE_WORDS = {
     "navigation", "newsletter", "notice", "notices", "pagination", "pager", "popup", "promo",
     "promoted", "related", "replies", "reply", "respond", "search", "share", "sharing", "sidebar",
     "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "tags", "toolbar", "widget"}
+# Words that may stand beside these in a name; others, as in "has-sidebar", say something else.
+PLACE_WORDS = {
+    "area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "entries",
+    "form", "global", "icons", "inner", "item", "items", "latest", "left", "links", "list", "main",
+    "page", "post", "posts", "primary", "recent", "right", "secondary", "section", "site", "slot",
+    "text", "title", "top", "unit", "wrap", "wrapper"}
+# Furniture that is itself made of articles; an article in any other named furniture is main text.
+ARTICLE_LISTS = {
+    "ad", "ads", "advert", "adverts", "advertisement", "comment", "comments", "disqus", "promo",
+    "promoted", "related", "replies", "reply", "respond", "sponsor", "sponsored"}
 ARTICLE_WORDS = {"article", "articlebody", "content", "entry", "main", "post", "story"}
 _WORD = re.compile(r"[a-z]+")
 
@@ -110,14 +120,26 @@ def is_text(features: tuple, tree: tuple | float) -> bool:
     return tree >= 0.5
 
 
+@lru_cache(maxsize=10_000)
+def furniture_words(said: str) -> frozenset:
+    """Furniture words of the names in ``said`` that as a whole name page furniture."""
+    found = set()
+    for name in said.split():
+        words = set(_WORD.findall(name))
+        if words <= FURNITURE_WORDS | PLACE_WORDS:
+            found |= words & FURNITURE_WORDS
+    return frozenset(found)
+
+
 class BlockParser(HTMLParser):
     """Collects ``blocks``: (text, words, link density, in article, in furniture)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple] = []
-        # Open elements: tag, and what holds inside: silent, link, article, furniture.
-        self.open: list[tuple] = [("", False, False, False, False)]
+        # Open elements: tag, and what holds inside: silent, link, article, furniture,
+        # and whether an article inside is furniture too.
+        self.open: list[tuple] = [("", False, False, False, False, False)]
         self.parts: list[str] = []
         self.linked = 0
 
@@ -125,7 +147,7 @@ class BlockParser(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             words = text.count(" ") + 1
-            _, _, _, article, furniture = self.open[-1]
+            _, _, _, article, furniture, _ = self.open[-1]
             self.blocks.append((text, words, min(1.0, self.linked / len(text)),
                                 article, furniture))
         self.parts, self.linked = [], 0
@@ -140,17 +162,21 @@ class BlockParser(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        _, silent, link, article, furniture = self.open[-1]
-        names = set()
+        _, silent, link, article, furniture, firm = self.open[-1]
+        names, marks = set(), frozenset()
         if attrs:
-            said = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            names = set(_WORD.findall(said.lower())) if said else names
+            said = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+            if said:
+                names, marks = set(_WORD.findall(said)), furniture_words(said)
         page_header = tag == "header" and not article
         is_article = tag in ("article", "main") or bool(names & ARTICLE_WORDS)
-        is_furniture = tag in FURNITURE or page_header or (
-            tag not in ("html", "body", "article", "main") and bool(names & FURNITURE_WORDS))
+        if tag in ("article", "main"):
+            furniture = firm
+        elif tag not in ("html", "body"):
+            firm = firm or tag in FURNITURE or page_header or bool(marks & ARTICLE_LISTS)
+            furniture = furniture or firm or bool(marks)
         self.open.append((tag, silent or tag in SILENT, link or tag == "a",
-                          article or is_article, furniture or is_furniture))
+                          article or is_article, furniture, firm))
 
     def leave(self, tag: str, stop: set = frozenset()) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -168,7 +194,7 @@ class BlockParser(HTMLParser):
         self.leave(tag)
 
     def handle_data(self, data: str) -> None:
-        _, silent, link, _, _ = self.open[-1]
+        _, silent, link, _, _, _ = self.open[-1]
         if not silent:
             self.parts.append(data)
             if link:

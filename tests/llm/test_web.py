@@ -95,6 +95,16 @@ def test_article_text_without_furniture():
         "The title\n\nFirst & bold text <here>.\n\nTwo.\n\nItem one")
 
 
+def test_wrappers_named_after_furniture_keep_the_article():
+    for names in ("content has-sidebar", "site no-header", "sidebar", "page-with-menu"):
+        page = f'<div class="{names}"><div class="ad-box">Buy</div><article><p>Kept text.</p></article></div>'
+        assert html_text.main_text(page) == "Kept text."
+    assert html_text.main_text('<div class="content has-sidebar"><p>Kept text.</p></div>') == "Kept text."
+    for names in ("comments", "related-posts", "site-footer comment-list"):
+        page = f'<section class="{names}"><article><p>Other text.</p></article></section>'
+        assert html_text.main_text(page) == ""
+
+
 def test_pages_without_article_element():
     text = "This paragraph has enough words to be told from a menu by its length alone. " * 4
     page = (f"<div><a href=1>One</a></div><div><a href=2>Two</a></div><div>{text}</div>"
