@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Elements whose text is never read.
-SILENT = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas",
+SILENT = {"script", "style", "noscript", "template", "svg", "iframe", "object", "canvas",
           "title", "select", "textarea", "button", "form", "option", "audio", "video"}
 # Elements that start and end a block of text.
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "center", "dd", "details", "dialog",

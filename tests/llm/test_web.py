@@ -105,6 +105,11 @@ def test_wrappers_named_after_furniture_keep_the_article():
         assert html_text.main_text(page) == ""
 
 
+def test_formulas_stay_in_their_sentence():
+    page = "<article><p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>"
+    assert html_text.main_text(page) == "So a=2 holds."
+
+
 def test_pages_without_article_element():
     text = "This paragraph has enough words to be told from a menu by its length alone. " * 4
     page = (f"<div><a href=1>One</a></div><div><a href=2>Two</a></div><div>{text}</div>"
