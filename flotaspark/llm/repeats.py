@@ -1,15 +1,14 @@
 """Removal of byte strings of a given length that occur more than once.
 
-In a suffix array that is sorted only to the depth of the threshold, equal
-suffixes stand together, and those groups are the repeated windows. The sort is
-done here by passes over ever longer digits, as a most-significant-digit radix
-sort does, and a group of one leaves after each pass:
+Repeated windows are found by grouping equal hashes, not by sorting suffixes. A
+group of one leaves after each pass:
 
-1. The first digit of a window is the hash of its anchor: of all its strings of
+1. Windows are grouped by the hash of their anchor: of all their strings of
    ``ANCHOR`` bytes, the one with the smallest hash. Neighbouring windows mostly
    share their anchor, so they are one row.
-2. The second digit is all the bytes that these windows cover. Where two rows
-   agree, all their windows are repeated. This settles copies of documents.
+2. These rows are grouped by the hash of all the bytes that their windows cover.
+   Where two rows agree, all their windows are repeated. This settles copies of
+   documents.
 3. Only rows that share an anchor but not the rest are compared window by
    window, at full depth.
 
