@@ -10,6 +10,7 @@ compact (no member is re-extracted inside CASE branches):
   an optional sign and digits with surrounding white space; it must fit a
   64-bit id.
 * ``int_or_digits``: a JSON integer or such digit text (floats rejected).
+* ``whole_number``: a JSON number without a fraction (7.0 is 7) or such digit text.
 * ``decimal_like``: a JSON number, or text holding a decimal number, NaN and
   infinities included.
 * ``device_time``: a JSON string which, trimmed, has at least 14 characters
@@ -133,6 +134,11 @@ def int_or_digits(k: str) -> Column:
             .when(t == "STRING", digits_value(F.col(f"_s_{k}"))))
 
 
+def whole_number(k: str) -> Column:
+    value = int_like(k)
+    return F.when((json_type(k) == "STRING") | (F.col(f"_d_{k}") == value.cast("double")), value)
+
+
 def decimal_like(k: str) -> Column:
     t = json_type(k)
     return (F.when(_is_number(t), F.col(f"_d_{k}"))

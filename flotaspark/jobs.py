@@ -10,6 +10,7 @@ and return what they wrote.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,6 @@ from flotaspark.plans import requests as RQ
 from flotaspark.plans import route_changes as RC
 from flotaspark.plans.route_changes import ChangeSet
 from flotaspark.session import use_fleet_conf, work_root
-from flotaspark.sources.schemas import FLEET_TABLES
 from flotaspark.sources.sinks import export_json as write_json_records
 from flotaspark.sources.sinks import new_run_dir, write_table
 from flotaspark.sources.tables import FleetTables
@@ -516,10 +516,11 @@ def stream_gps_pings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_last_position(spark: SparkSession, base: str) -> DataFrame:
-    use_fleet_conf(spark)
+    """Run ingestion, then live positions over what it appended, until both are caught up."""
+    stream_gps_pings(spark, base)
+    sink = f"{_stable_dir(spark, 'stream_gps_pings', base)}/sink"
     out = _stable_dir(spark, "stream_last_position", base)
-    _run_stream(SP.stream_last_position, spark, _tables(spark, base).path("solicitudes"),
-                f"{out}/changelog", f"{out}/checkpoint")
+    _run_stream(SP.stream_last_position, spark, sink, f"{out}/changelog", f"{out}/checkpoint")
     return SP.current_positions(spark, f"{out}/changelog")
 
 
@@ -561,69 +562,50 @@ ROUTE_TABLES = ["solicitudes", "rutas_programadas", "asignacion_ruta_conductor",
                 "ubicaciones_ruta", "direcciones"]
 
 
-def _seeded_store(spark: SparkSession, base: str, job: str) -> tuple[str, str]:
-    """A new store whose first version is the tables of ``base``, and that version."""
-    t = _tables(spark, base)
-    store = new_run_dir(work_root(spark), job)
-    return store, PB.start_store(spark, store, {name: t.path(name) for name in FLEET_TABLES})
-
-
-def _replayed(spark: SparkSession, base: str) -> ChangeSet:
-    t = _tables(spark, base)
+def _replayed(t: FleetTables) -> ChangeSet:
     names = [*ROUTE_TABLES, "personas", "usuarios", "permisos_roles"]
     return RPL.replay_request_log({n: t[n] for n in names})
 
 
+def _published(spark: SparkSession, t: FleetTables, job: str,
+               change: ChangeSet) -> PB.PublishedTables:
+    """The tables of ``t`` with those of ``change`` instead, as published in a new store."""
+    store = new_run_dir(work_root(spark), job)
+    version = PB.publish_table_set(spark, store, t.base, change.tables)
+    change.release()
+    return PB.PublishedTables(spark, store, version)
+
+
 def live_route_board(spark: SparkSession, base: str) -> DataFrame:
     """Apply the logged route and tracker requests, publish the changed tables as one
     version, and report every route's state and last position from that version."""
     t = _tables(spark, base)
-    store, first = _seeded_store(spark, base, "live_route_board")
-    change = RPL.replay_route_requests({n: t[n] for n in ROUTE_TABLES})
-    version = PB.publish_table_set(spark, store, change.tables, based_on=first)
-    change.release()
-    live = PB.PublishedTables(spark, store, version)
+    live = _published(spark, t, "live_route_board",
+                      RPL.replay_route_requests({n: t[n] for n in ROUTE_TABLES}))
     return R.live_route_board(live.rutas_programadas, live.asignacion_ruta_conductor,
                               live.ubicaciones_ruta)
 
 
 def replay_request_log(spark: SparkSession, base: str) -> DataFrame:
-    """Replay the whole log onto the tables of ``base`` and publish the result as a new
-    version of a store seeded with ``base``; one row per table: tabla, filas_antes,
-    filas_despues, ruta."""
+    """Replay the whole log onto the tables of ``base`` and publish the changed ones; one
+    row per table that the log can change: tabla, filas_antes, filas_despues, ruta."""
     t = _tables(spark, base)
-    store, first = _seeded_store(spark, base, "replay_request_log")
-    change = _replayed(spark, base)
-    PB.publish_table_set(spark, store, change.tables, based_on=first)
-    change.release()
-    manifest = PB.current_manifest(spark, store)
-    before, after = [], []
-    for name in sorted(manifest):
-        if name in ("solicitudes", "direcciones", "roles", "modulos", "opciones"):
-            continue
-        before.append(t[name].agg(F.count(F.lit(1)).alias("filas_antes"))
-                      .select(F.lit(name).alias("tabla"), "filas_antes"))
-        after.append(spark.read.parquet(manifest[name]).agg(F.count(F.lit(1)).alias("filas_despues"))
-                     .select(F.lit(name).alias("tabla"), "filas_despues",
-                             F.lit(manifest[name]).alias("ruta")))
-    counts_before, counts_after = before[0], after[0]
-    for df in before[1:]:
-        counts_before = counts_before.unionByName(df)
-    for df in after[1:]:
-        counts_after = counts_after.unionByName(df)
-    return counts_before.join(counts_after, "tabla").select(
-        "tabla", "filas_antes", "filas_despues", "ruta")
+    change = _replayed(t)
+    live = _published(spark, t, "replay_request_log", change)
+
+    rows = F.count(F.lit(1))
+    parts = [live[name].agg(rows.alias("filas_despues")).select(
+        F.lit(name).alias("tabla"), t[name].select(rows).scalar().alias("filas_antes"),
+        "filas_despues", F.lit(live.path(name)).alias("ruta")) for name in sorted(change.tables)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def publish_table_set(spark: SparkSession, base: str) -> DataFrame:
-    """Publish the tables changed by the logged batch as a new version of a store seeded
-    with ``base``; return the live manifest: tabla, ruta, version, cambiada."""
-    store, first = _seeded_store(spark, base, "publish_table_set")
-    change = _replayed(spark, base)
-    version = PB.publish_table_set(spark, store, change.tables, based_on=first)
-    change.release()
-    manifest = PB.current_manifest(spark, store)
-    before = PB.version_manifest(spark, store, first)
-    rows = [(name, path, version, path != before[name])
-            for name, path in sorted(manifest.items())]
+    """Publish the tables changed by the logged batch as a new version; return where each
+    table of that version lies: tabla, ruta, version, cambiada."""
+    t = _tables(spark, base)
+    change = _replayed(t)
+    live = _published(spark, t, "publish_table_set", change)
+    version = live.base.rpartition("/")[2]
+    rows = [(name, path, version, name in change.tables) for name, path in sorted(live.paths().items())]
     return spark.createDataFrame(rows, "tabla string, ruta string, version string, cambiada boolean")

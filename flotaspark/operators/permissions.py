@@ -53,18 +53,20 @@ def check_permissions(permisos: DataFrame, probes: DataFrame) -> DataFrame:
     """Per probe (id_rol, id_modulo, id_opcion): does a granted row match it?
 
     A NULL probe part matches anything; a NULL grant part never equals a
-    non-NULL probe part. The grant with any match wins (not only the first).
+    non-NULL probe part. Each grant is spread to the (at most four) probes of its
+    role that it satisfies, so probes find theirs by equality.
     """
-    granted = permisos.where(F.col("permiso").eqNullSafe(True)).select(
-        F.col("id_rol").alias("g_rol"), F.col("id_modulo").alias("g_mod"),
-        F.col("id_opcion").alias("g_opc")).distinct()
+    none = F.lit(None).cast("bigint")
+    satisfied = F.array(*[F.struct(m.alias("id_modulo"), o.alias("id_opcion"))
+                          for m in (none, F.col("id_modulo")) for o in (none, F.col("id_opcion"))])
+    granted = (permisos.where("permiso").select("id_rol", F.explode(satisfied).alias("p"))
+               .select(F.col("id_rol").alias("g_rol"), F.col("p.id_modulo").alias("g_mod"),
+                       F.col("p.id_opcion").alias("g_opc")).distinct())
     p = probes.select("id_rol", "id_modulo", "id_opcion").distinct()
-    cond = ((p["id_rol"] == granted["g_rol"])
-            & (p["id_modulo"].isNull() | (p["id_modulo"] == granted["g_mod"]))
-            & (p["id_opcion"].isNull() | (p["id_opcion"] == granted["g_opc"])))
-    return (p.join(granted, cond, "left")
-            .groupBy("id_rol", "id_modulo", "id_opcion")
-            .agg(F.max(F.col("g_rol").isNotNull()).alias("permitido")))
+    same = ((p["id_rol"] == granted["g_rol"]) & p["id_modulo"].eqNullSafe(granted["g_mod"])
+            & p["id_opcion"].eqNullSafe(granted["g_opc"]))
+    return p.join(granted, same, "left").select(
+        "id_rol", "id_modulo", "id_opcion", F.col("g_rol").isNotNull().alias("permitido"))
 
 
 CHECK_PERMISSIONS_SQL = """

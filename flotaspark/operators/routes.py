@@ -32,7 +32,7 @@ def trip_durations(rutas: DataFrame) -> DataFrame:
                         trip_duration("hora_salida", "hora_llegada").alias("duracion"))
 
 
-def _board(rutas: DataFrame, arc: DataFrame, personas: DataFrame, vehiculos: DataFrame,
+def board_rows(rutas: DataFrame, arc: DataFrame, personas: DataFrame, vehiculos: DataFrame,
            extra_arc: list[str] | None = None) -> DataFrame:
     extra_arc = extra_arc or []
     a = arc.select("id_ruta", "id_persona", "id_vehiculo", *extra_arc)
@@ -50,7 +50,7 @@ def _board(rutas: DataFrame, arc: DataFrame, personas: DataFrame, vehiculos: Dat
 def route_board(rutas: DataFrame, arc: DataFrame, personas: DataFrame,
                 vehiculos: DataFrame) -> DataFrame:
     """Every assigned route with driver, vehicle and trip duration, by creation time."""
-    return _board(rutas, arc, personas, vehiculos).orderBy(
+    return board_rows(rutas, arc, personas, vehiculos).orderBy(
         F.asc_nulls_last("creado_en"), F.asc("id_ruta"))
 
 
@@ -118,7 +118,7 @@ BUSIEST_DATE_SQL = ("(SELECT fecha FROM rutas_programadas GROUP BY fecha "
 def route_board_with_status(rutas: DataFrame, arc: DataFrame, personas: DataFrame,
                             vehiculos: DataFrame) -> DataFrame:
     """The board plus each route's dispatch status, read from its assignment."""
-    return (_board(rutas, arc, personas, vehiculos, ["estado_envio"])
+    return (board_rows(rutas, arc, personas, vehiculos, ["estado_envio"])
             .select("id_ruta", "destino", "fecha", "hora_salida", "hora_llegada", "id_persona",
                     "id_vehiculo", "conductor", "vehiculo", "duracion", "estado_envio",
                     "creado_en")
@@ -154,7 +154,11 @@ def _cards_from_board(board: DataFrame) -> DataFrame:
 def route_cards(rutas: DataFrame, arc: DataFrame, personas: DataFrame,
                 vehiculos: DataFrame) -> DataFrame:
     """Display fields of each board route, in board order."""
-    cards = _cards_from_board(_board(rutas, arc, personas, vehiculos))
+    return board_cards(board_rows(rutas, arc, personas, vehiculos))
+
+
+def board_cards(board: DataFrame) -> DataFrame:
+    cards = _cards_from_board(board)
     return cards.orderBy(F.asc_nulls_last("creado_en"), F.asc("id_ruta")).drop("creado_en")
 
 
@@ -185,7 +189,7 @@ def routes_on_date(rutas: DataFrame, arc: DataFrame, personas: DataFrame,
     """Board routes planned for ``as_of`` (a date or 'yyyy-MM-dd' text)."""
     day = F.to_date(F.lit(str(as_of)))
     # Filtering the route scan first lets the date predicate reach Parquet.
-    board = _board(rutas.where(F.col("fecha") == day), arc, personas, vehiculos)
+    board = board_rows(rutas.where(F.col("fecha") == day), arc, personas, vehiculos)
     return (board.orderBy(F.asc_nulls_last("creado_en"), F.asc("id_ruta"))
             .select("id_ruta", "origen", "origen_lat", "origen_lon", "destino", "destino_lat",
                     "destino_lon", "fecha", "hora_salida", "hora_llegada", "conductor",
@@ -214,7 +218,7 @@ def card_search_text(cards: DataFrame) -> Column:
 def search_routes(rutas: DataFrame, arc: DataFrame, personas: DataFrame,
                   vehiculos: DataFrame, q: str) -> DataFrame:
     """id_ruta of cards whose lower-cased text contains lower-cased ``q`` literally."""
-    cards = _cards_from_board(_board(rutas, arc, personas, vehiculos))
+    cards = _cards_from_board(board_rows(rutas, arc, personas, vehiculos))
     needle = F.lower(F.lit(q or ""))
     return (cards.where(F.contains(F.lower(card_search_text(cards)), needle))
             .orderBy(F.asc_nulls_last("creado_en"), F.asc("id_ruta")).select("id_ruta"))
@@ -251,14 +255,18 @@ FROM rutas_programadas
 
 def routes_by_driver(rutas: DataFrame, arc: DataFrame, personas: DataFrame,
                      vehiculos: DataFrame) -> DataFrame:
-    """Board routes grouped under each driver display name, in order of first appearance.
+    """Board routes grouped under each driver display name, in order of first appearance."""
+    return board_by_driver(board_rows(rutas, arc, personas, vehiculos))
+
+
+def board_by_driver(board: DataFrame) -> DataFrame:
+    """The routes of ``board`` per driver.
 
     The aggregate keeps (creado_en, id_ruta) pairs and sorts them once per
     group; partial aggregation runs before the shuffle, so a driver with many
     routes sends one partial list per input partition, not one row per route.
     """
-    board = _board(rutas, arc, personas, vehiculos).select("conductor", "creado_en", "id_ruta")
-    grouped = board.groupBy("conductor").agg(
+    grouped = board.select("conductor", "creado_en", "id_ruta").groupBy("conductor").agg(
         F.sort_array(F.collect_list(F.struct("creado_en", "id_ruta"))).alias("_r"))
     return (grouped.select(
         "conductor",

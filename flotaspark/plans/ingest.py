@@ -41,7 +41,8 @@ def ingest_gps_pings(spark: SparkSession, solicitudes: DataFrame, history_path:
 
 def gps_ingest_daily_counts(solicitudes: DataFrame) -> DataFrame:
     """Accepted and rejected tracker messages per endpoint and Lima day of arrival."""
-    parsed = gps_messages(solicitudes, [GPS_PING, GPS_ORIGIN])
+    parsed = keep(gps_messages(solicitudes, [GPS_PING, GPS_ORIGIN]).select(
+        "endpoint", "received_at", "valido"))
     return (parsed.groupBy("endpoint", lima_date("received_at").alias("dia"))
             .agg(F.count(F.lit(1)).alias("mensajes"),
                  F.count_if("valido").alias("aceptados"),

@@ -1,168 +1,67 @@
-"""Versioned table sets with an all-or-nothing switch for readers.
-
-A table store is a folder holding ``versions/<folder>/<table>.parquet`` and a
-folder ``_current/`` with one manifest per published version, numbered in order
-of publication. A manifest maps each table name to its folder. ``publish_table_set``
-writes every changed table of a batch into a new folder and only then adds the next
-manifest (unchanged tables keep their folder, so nothing is copied). Readers take
-the newest manifest, so they see either the whole old set or the whole new set.
-Older versions stay readable.
-
-A manifest appears under its number only if no other writer took that number. The
-writer that comes second adds its tables to the first one's version, or fails if both
-changed the same table. This needs a rename that is atomic and never replaces a file,
-as on HDFS; object stores without one allow a single writer at a time.
+"""Table sets published as whole versions.
+
+A store is a folder with one folder per version. A version holds the tables that
+changed and, once all of them are written, the file ``PUBLISHED``; readers take the
+newest version that has it, so they see the whole old set or the whole new one. The
+file names the folder that the version builds on: tables that did not change are read
+from there, so nothing is copied, and older versions stay readable. A store takes one
+writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flotaspark.sources.schemas import FLEET_TABLES, SCHEMAS
-from flotaspark.sources.sinks import write_table
+from flotaspark.sources.sinks import file_system, finished_folders, mark_finished, write_table
 from flotaspark.sources.tables import FleetTables, table_path
 
-MANIFESTS = "_current"
-
-
-class PublishConflict(RuntimeError):
-    """Another writer changed a table since the version that this change is based on."""
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    try:
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        reader.close()
-
-
-def _add_manifest(spark: SparkSession, store: str, version: str, manifest: dict[str, str]) -> bool:
-    """Publish ``manifest`` as ``version``; False if that version exists already."""
-    draft = f"{store}/{MANIFESTS}/.{uuid.uuid4().hex}"
-    write_text(spark, draft, json.dumps(manifest, sort_keys=True))
-    fs, source = _fs(spark, draft)
-    _, target = _fs(spark, f"{store}/{MANIFESTS}/{version}")
-    try:
-        if fs.getUri().getScheme() == "file":
-            # A local rename would replace the other writer's file; a link does not.
-            os.link(source.toUri().getPath(), target.toUri().getPath())
-            return True
-        if fs.rename(source, target):
-            return True
-    except FileExistsError:
-        return False
-    finally:
-        if fs.exists(source):
-            fs.delete(source, False)
-    if not fs.exists(target):
-        raise OSError(f"could not publish {target}")
-    return False
+MARKER = "PUBLISHED"
 
 
 def current_version(spark: SparkSession, store: str) -> str | None:
-    """Name of the newest published version, or None for an empty store."""
-    fs, folder = _fs(spark, f"{store}/{MANIFESTS}")
-    if not fs.exists(folder):
-        return None
-    names = [st.getPath().getName() for st in fs.listStatus(folder)]
-    return max((n for n in names if not n.startswith(".")), default=None)
+    """Folder name of the newest published version, or None."""
+    return max(finished_folders(spark, store, MARKER), default=None)
 
 
-def version_manifest(spark: SparkSession, store: str, version: str | None) -> dict[str, str]:
-    """Table name -> folder of one version ({} for None)."""
-    return json.loads(read_text(spark, f"{store}/{MANIFESTS}/{version}")) if version else {}
+def publish_table_set(spark: SparkSession, store: str, base: str,
+                      tables: dict[str, DataFrame]) -> str:
+    """Write ``tables`` as the next version of ``store`` and show it to readers.
 
-
-def current_manifest(spark: SparkSession, store: str) -> dict[str, str]:
-    """Table name -> folder of the live version ({} for an empty store)."""
-    return version_manifest(spark, store, current_version(spark, store))
-
-
-def seed_store(spark: SparkSession, store: str, base: str, names: list[str] | None = None) -> str:
-    """Start a store whose first version points at the tables of folder ``base`` (no copy)."""
-    return start_store(spark, store, {n: table_path(base, n) for n in (names or FLEET_TABLES)})
-
-
-def start_store(spark: SparkSession, store: str, folders: dict[str, str]) -> str:
-    """Start a store whose first version maps table names to existing ``folders``."""
-    return _switch(spark, store, folders, None)
-
-
-def _switch(spark: SparkSession, store: str, changed: dict[str, str], based_on: str | None) -> str:
-    """Publish the live version with the ``changed`` folders in it."""
-    known = version_manifest(spark, store, based_on)
-    while True:
-        live = current_version(spark, store)
-        manifest = version_manifest(spark, store, live)
-        lost = sorted(n for n in changed if manifest.get(n) != known.get(n))
-        if lost:
-            raise PublishConflict(f"changed by another writer since {based_on}: {', '.join(lost)}")
-        version = f"v{int(live[1:]) + 1 if live else 1:012d}"
-        if _add_manifest(spark, store, version, manifest | changed):
-            return version
-
-
-def publish_table_set(spark: SparkSession, store: str, tables: dict[str, DataFrame],
-                      based_on: str | None = None) -> str:
-    """Write ``tables`` as a new version of ``store`` and switch readers to it.
-
-    ``based_on`` is the version that the tables were derived from (default: the
-    live one when the call starts). Every table is written before the switch; if
-    any write fails, readers still see the previous version.
+    ``base`` is the folder that the other tables are read from: a folder of tables, or a
+    version. If any write fails, readers still see the version before.
     """
-    based_on = based_on or current_version(spark, store)
-    folder = f"{store}/versions/{uuid.uuid4().hex[:12]}"
-    changed = {}
+    last = current_version(spark, store)
+    version = f"v{int(last[1:13]) + 1 if last else 1:012d}-{uuid.uuid4().hex[:8]}"
     for name, df in tables.items():
-        changed[name] = f"{folder}/{name}.parquet"
-        write_table(df, changed[name], name if name in SCHEMAS else None)
-    return _switch(spark, store, changed, based_on)
+        write_table(df, table_path(f"{store}/{version}", name), name if name in SCHEMAS else None)
+    mark_finished(spark, f"{store}/{version}", MARKER, base)
+    return version
 
 
-def read_current(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """Read table ``name`` of the live version with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(current_manifest(spark, store)[name])
+def published_folder(spark: SparkSession, folder: str, name: str) -> str:
+    """Where table ``name`` of the version in ``folder`` lies: there, or in what it builds on."""
+    while True:
+        path = table_path(folder, name)
+        fs, marker = file_system(spark, f"{folder}/{MARKER}")
+        if not fs.exists(marker) or fs.exists(file_system(spark, path)[1]):
+            return path
+        folder = spark.read.text(f"{folder}/{MARKER}", wholetext=True).first()[0]
 
 
 class PublishedTables(FleetTables):
-    """The tables of one version of a store (default: the live one), read like a folder's."""
+    """The tables of one version of a store (default: the newest), read like a folder's."""
 
     def __init__(self, spark: SparkSession, store: str, version: str | None = None):
-        super().__init__(spark, store)
-        self._manifest = version_manifest(spark, store, version or current_version(spark, store))
+        super().__init__(spark, f"{store}/{version or current_version(spark, store)}")
 
     def path(self, name: str) -> str:
-        return self._manifest[name]
+        return published_folder(self.spark, self.base, name)
+
+    def paths(self) -> dict[str, str]:
+        return {name: self.path(name) for name in FLEET_TABLES}
 
 
 def fleet_tables(spark: SparkSession, base: str) -> FleetTables:

@@ -16,6 +16,7 @@ from flotaspark.operators import routes as R
 from flotaspark.operators import vehicles as V
 from flotaspark.operators.telemetry import _first_by_device, _last_by_arrival
 from flotaspark.plans.requests import DISPATCH, FINISH, GPS_ORIGIN, gps_messages, route_id_requests
+from flotaspark.plans.route_changes import keep
 
 REPORT_COLUMNS = ["seccion", "orden", "registro"]
 
@@ -56,10 +57,14 @@ def dashboard_sections(rutas: DataFrame, arc: DataFrame, personas: DataFrame,
 
 def schedule_page_sections(rutas: DataFrame, arc: DataFrame, personas: DataFrame,
                            vehiculos: DataFrame, roles: DataFrame) -> dict[str, DataFrame]:
-    """Board cards, cards grouped by driver, driver choices and vehicle choices."""
+    """Board cards, cards grouped by driver, driver choices and vehicle choices.
+
+    The board is joined once, for both sections that show it.
+    """
+    board = keep(R.board_rows(rutas, arc, personas, vehiculos))
     return {
-        "tarjetas": R.route_cards(rutas, arc, personas, vehiculos),
-        "por_conductor": R.routes_by_driver(rutas, arc, personas, vehiculos),
+        "tarjetas": R.board_cards(board),
+        "por_conductor": R.board_by_driver(board),
         "conductores": R.drivers(personas, roles),
         "vehiculos": V.vehicle_options(vehiculos),
     }

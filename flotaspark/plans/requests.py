@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flotaspark.functions.payloads import (
     as_text, decimal_like, decimal_value, device_time, digits_value, int_like, int_or_digits,
-    is_object, json_type, strip_ws, with_fields)
+    is_object, json_type, strip_ws, text_of, whole_number, with_fields)
 from flotaspark.functions.timefmt import lima_date
 
 # Endpoint rules of the application, as logged.
@@ -108,7 +108,10 @@ def gps_messages(solicitudes: DataFrame, endpoints: list[str] | None = None) ->
 
 def validate_route_requests(solicitudes: DataFrame) -> DataFrame:
     """Route create and edit forms -> verdict, parsed fields and a past-date warning."""
-    reqs = distinct_requests(solicitudes, [ROUTE_CREATE, ROUTE_ITEM]).withColumn(
+    reqs = solicitudes.where(
+        (F.col("endpoint") == ROUTE_CREATE)
+        | ((F.col("endpoint") == ROUTE_ITEM) & (F.col("metodo") == "PUT"))
+    ).distinct().withColumn(
         "modo", F.when(F.col("endpoint") == ROUTE_CREATE, F.lit("crear")).otherwise(F.lit("editar")))
     keep = ["seq", "received_at", "id_objetivo", "modo"]
     keys = ["conductor", "vehiculo", "destino", "destino_coords", "fecha"]
@@ -219,7 +222,8 @@ def validate_user_requests(solicitudes: DataFrame) -> DataFrame:
     texts = fields.select(*keep, is_object().alias("_obj"),
                           *[as_text(k).alias(f"_{k}") for k in ("nombre", "apellido", "dni")],
                           int_or_digits("rol_id").alias("_r"),
-                          F.lower(as_text("estado")).alias("_et"))
+                          F.lower(text_of("estado")).alias("_et"),
+                          F.coalesce(json_type("estado") == "STRING", F.lit(True)).alias("_ok"))
 
     def blank(c):
         return F.coalesce(F.length(strip_ws(F.col(c))), F.lit(0)) == 0
@@ -229,6 +233,7 @@ def validate_user_requests(solicitudes: DataFrame) -> DataFrame:
     checks = [
         (F.col("_obj"), "body is not a JSON object"),
         (is_status | F.col("_r").isNotNull(), "rol_id is not an integer"),
+        (F.col("_ok"), "estado is not text"),
         (~is_status | F.coalesce(estado_txt, F.lit("")).isin("activo", "inactivo"),
          "estado is not activo or inactivo"),
     ]
@@ -257,13 +262,13 @@ def validate_user_requests(solicitudes: DataFrame) -> DataFrame:
 def route_id_requests(solicitudes: DataFrame, endpoint: str) -> DataFrame:
     """Requests whose body names a route (dispatch, finish) -> seq, valida, id_ruta, motivo.
 
-    The id is a JSON integer or digit text; missing, zero or unparsable ids
+    The id is a whole JSON number or digit text; missing, zero or unparsable ids
     are rejected.
     """
     reqs = distinct_requests(solicitudes, [endpoint])
     fields = with_fields(reqs, "cuerpo", ["id_ruta"], ["seq", "received_at"])
     base = fields.select("seq", "received_at", is_object().alias("_obj"),
-                         int_or_digits("id_ruta").alias("_id"))
+                         whole_number("id_ruta").alias("_id"))
     rid = F.col("_id")
     checks = [(F.col("_obj"), "body is not a JSON object"),
               (rid.isNotNull(), "id_ruta is missing or not an integer"),
@@ -305,7 +310,8 @@ def permission_saves(solicitudes: DataFrame) -> DataFrame:
 # DuckDB reference of the route-form rules, as a WITH clause ending in ``v``.
 ROUTE_FORMS_SQL = r"""
 WITH m AS (SELECT DISTINCT seq, received_at, endpoint, id_objetivo, cuerpo FROM solicitudes
-           WHERE endpoint IN ('/api/asignar_ruta', '/api/ruta/<int:id_ruta>')),
+           WHERE endpoint = '/api/asignar_ruta'
+              OR (endpoint = '/api/ruta/<int:id_ruta>' AND metodo = 'PUT')),
 j AS (SELECT seq, received_at, id_objetivo,
              CASE WHEN endpoint = '/api/asignar_ruta' THEN 'crear' ELSE 'editar' END AS modo,
              CASE WHEN json_valid(cuerpo) AND json_type(cuerpo::JSON) = 'OBJECT'
@@ -367,6 +373,8 @@ t AS (SELECT seq, received_at, json_type(j, '$.id_ruta') AS ty,
 q AS (SELECT seq, received_at, id_ruta FROM (
         SELECT seq, received_at,
                CASE WHEN ty IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(tx AS BIGINT)
+                    WHEN ty = 'DOUBLE' AND TRY_CAST(tx AS DOUBLE) = trunc(TRY_CAST(tx AS DOUBLE))
+                    THEN TRY_CAST(TRY_CAST(tx AS DOUBLE) AS BIGINT)
                     WHEN ty = 'VARCHAR' AND regexp_full_match(tx, '\s*[+-]?[0-9]+\s*')
                     THEN TRY_CAST(regexp_replace(tx, '^\s+|\s+$', '', 'g') AS BIGINT) END AS id_ruta
         FROM t)
@@ -425,6 +433,7 @@ j AS (SELECT seq, id_objetivo,
       FROM m),
 f AS (SELECT *, json_extract_string(j, '$.nombre') AS n, json_extract_string(j, '$.apellido') AS a,
              json_extract_string(j, '$.dni') AS d, lower(json_extract_string(j, '$.estado')) AS e,
+             coalesce(json_type(j, '$.estado') = 'VARCHAR', true) AS e_text,
              json_type(j, '$.rol_id') AS rt, json_extract_string(j, '$.rol_id') AS rx
       FROM j),
 p AS (SELECT *,
@@ -437,7 +446,7 @@ p AS (SELECT *,
           OR coalesce(length(d) > 8, false) AS warn
       FROM f),
 v AS (SELECT *,
-        coalesce(j IS NOT NULL AND (modo = 'estado' OR rol IS NOT NULL)
+        coalesce(j IS NOT NULL AND e_text AND (modo = 'estado' OR rol IS NOT NULL)
                  AND (modo <> 'estado' OR coalesce(e, '') IN ('activo', 'inactivo')), false) AS valida,
         CASE WHEN modo = 'estado' THEN e = 'activo' ELSE coalesce(e, 'activo') = 'activo' END AS flag
       FROM p)

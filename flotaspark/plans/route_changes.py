@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from flotaspark.operators.geocode import DEFAULT_MAX_DEG, fallback_address, nearest_places
 from flotaspark.plans.sequence import previous_in_key
+from flotaspark.session import use_checkpoints
 from flotaspark.plans.requests import (
     DISPATCH, FINISH, GPS_ORIGIN, ROUTE_FORMS_SQL, ROUTE_ITEM, route_id_requests_sql, distinct_requests, gps_messages,
     route_id_requests, validate_route_requests)
@@ -54,15 +55,12 @@ def keep(df: DataFrame) -> DataFrame:
     Parsing expressions are large; without a boundary, Catalyst pushes later
     filters (such as ``valida``) down through the parsing projections and
     inlines every parsed field into the predicate, re-parsing each body many
-    times. A checkpoint in the session's checkpoint folder is such a boundary:
-    the table is computed once (persisted while its checkpoint is written),
-    later plans start from a small leaf instead of the whole parsing plan, and
-    a lost executor needs no recomputation. Without a checkpoint folder the
-    table is only persisted in memory and on disk.
+    times. A checkpoint is such a boundary: the table is computed once (persisted
+    while its checkpoint is written), later plans start from a small leaf instead
+    of the whole parsing plan, and a lost executor needs no recomputation.
     """
+    use_checkpoints(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        return cached
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out

@@ -54,6 +54,14 @@ def use_fleet_conf(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def use_checkpoints(spark: SparkSession) -> None:
+    """Make sure that ``checkpoint()`` has a folder: the cluster's, or one in the work folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        root = work_root(spark)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder where jobs write table versions, quarantines and checkpoints.
 

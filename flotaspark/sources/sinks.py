@@ -1,8 +1,8 @@
 """Writes: versioned table folders, idempotent appends and JSON exports.
 
 Parquet folders cannot be updated in place, so a change never overwrites an
-input: new table versions are written to new folders and readers switch to a
-version only through ``flotaspark.plans.publish``.
+input: new table versions are written to new folders, and a folder of several parts
+counts only once a marker file in it says that all are written.
 """
 
 from __future__ import annotations
@@ -36,13 +36,31 @@ def write_table(df: DataFrame, path: str, name: str | None = None,
     return path
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that ``path`` lies in, and ``path`` as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, path)
     return fs.exists(hpath)
 
 
+def mark_finished(spark: SparkSession, folder: str, marker: str, text: str = "") -> None:
+    """Add the file ``marker`` to ``folder``, for readers to see that it is complete."""
+    fs, hpath = file_system(spark, f"{folder}/{marker}")
+    out = fs.create(hpath, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def finished_folders(spark: SparkSession, root: str, marker: str) -> list[str]:
+    """Names of the folders in ``root`` that hold the file ``marker``."""
+    fs, pattern = file_system(spark, f"{root.rstrip('/')}/*/{marker}")
+    return [found.getPath().getParent().getName() for found in fs.globStatus(pattern) or []]
+
+
 def partitions_of(df: DataFrame, column: str) -> list:
     """Distinct values of a partition column (such as a day): a short, calendar-bounded list."""
     return [row[0] for row in df.select(column).distinct().collect()]

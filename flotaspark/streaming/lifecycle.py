@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flotaspark.functions.payloads import int_or_digits, with_fields
+from flotaspark.functions.payloads import whole_number, with_fields
 from flotaspark.plans.requests import DISPATCH, FINISH, GPS_ORIGIN, parse_gps
 from flotaspark.plans.route_changes import DISPATCH_STATUS, FINISHED_STATUS, STARTED_STATUS
 from flotaspark.streaming.source import (
@@ -32,10 +32,10 @@ def lifecycle_events(log: DataFrame) -> DataFrame:
     gps = parse_gps(rows)
     tipo = (F.when(F.col("endpoint") == DISPATCH, F.lit("dispatch"))
             .when(F.col("endpoint") == FINISH, F.lit("finish")).otherwise(F.lit("depart")))
-    # Dispatch and finish bodies name the route as a JSON integer or digit text.
+    # Dispatch and finish bodies name the route as a whole JSON number or digit text.
     keep = ["seq", "endpoint", "received_at", "tipo", "id_ruta", "lat", "lon", "hora", "valido"]
     staged = with_fields(gps.withColumn("tipo", tipo), "cuerpo", ["id_ruta"], keep)
-    staged = staged.select(*keep, int_or_digits("id_ruta").alias("_rid"))
+    staged = staged.select(*keep, whole_number("id_ruta").alias("_rid"))
     ev = staged.select("seq", "endpoint", "received_at", "tipo",
                        F.when(F.col("tipo") == "depart", F.col("id_ruta")).otherwise(F.col("_rid"))
                        .alias("id_ruta"), "lat", "lon", "hora", "valido")
@@ -70,7 +70,7 @@ def stream_route_lifecycle(spark: SparkSession, source: str, changelog: str, che
     log = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     folded = fold_events(lifecycle_events(log))
     writer = (folded.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: write_batch(df, changelog, bid))
+              .foreachBatch(lambda df, bid: write_batch(df, changelog, bid, "id_ruta"))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     with stream_partitions(spark, partitions):

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flotaspark.plans.requests import GPS_PING, parse_gps
 from flotaspark.plans.route_changes import keep
-from flotaspark.sources.sinks import unseen_rows
+from flotaspark.sources.sinks import file_system, unseen_rows
 from flotaspark.streaming.source import (
     latest_by_key, read_log_stream, stream_partitions, use_disk_state, write_batch)
 
@@ -58,29 +58,29 @@ def ingested_pings(spark: SparkSession, sink: str) -> DataFrame:
 POSITION_SCHEMA = "id_ruta bigint, lat double, lon double, ultima_llegada timestamp, pings bigint"
 
 
-def stream_last_position(spark: SparkSession, source: str, changelog: str, checkpoint: str,
+def stream_last_position(spark: SparkSession, sink: str, changelog: str, checkpoint: str,
                          available_now: bool = True, max_files_per_trigger: int | None = None,
                          partitions: int | None = None) -> StreamingQuery:
     """Start the live-position stream: one state row per route, updated as pings arrive.
 
-    Valid pings are de-duplicated by seq (state kept in RocksDB), then each
-    route keeps its latest ping by arrival (ties to the larger seq) and its
+    Reads what ``stream_gps_pings`` appends to ``sink``, where each message stands once, so
+    the state is just each route's latest ping by arrival (ties to the larger seq) and its
     count. Updated routes are written per micro-batch to ``changelog``.
     """
     use_disk_state(spark)
-    log = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    # Invalid messages have a NULL id_ruta and form a NULL group, dropped on
-    # read; filtering them here would push the filter into the parsing.
-    pings = (parse_gps(log.where(F.col("endpoint") == GPS_PING))
-             .select("seq", "id_ruta", "lat", "lon", "registrado_en")
-             .dropDuplicates(["seq"]))
-    state = (pings.groupBy("id_ruta")
+    valid = f"{sink}/valido=true"
+    fs, folder = file_system(spark, valid)
+    fs.mkdirs(folder)  # no ping may have arrived yet
+    reader = spark.readStream.schema(INGEST_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    state = (reader.parquet(valid).groupBy("id_ruta")
              .agg(F.max(F.struct("registrado_en", "seq", "lat", "lon")).alias("l"),
                   F.count(F.lit(1)).alias("pings"))
              .select("id_ruta", F.col("l.lat").alias("lat"), F.col("l.lon").alias("lon"),
                      F.col("l.registrado_en").alias("ultima_llegada"), "pings"))
     writer = (state.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: write_batch(df, changelog, bid))
+              .foreachBatch(lambda df, bid: write_batch(df, changelog, bid, "id_ruta"))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     with stream_partitions(spark, partitions):
@@ -89,6 +89,4 @@ def stream_last_position(spark: SparkSession, source: str, changelog: str, check
 
 def current_positions(spark: SparkSession, changelog: str) -> DataFrame:
     """Each route's latest position as of the last completed micro-batch."""
-    return (latest_by_key(spark, changelog, "id_ruta", POSITION_SCHEMA)
-            .where(F.col("id_ruta").isNotNull())
-            .select("id_ruta", "lat", "lon", "ultima_llegada", F.col("pings").cast("bigint")))
+    return latest_by_key(spark, changelog, "id_ruta", POSITION_SCHEMA)

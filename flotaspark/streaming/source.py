@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flotaspark.sources.schemas import SCHEMAS
-from flotaspark.sources.sinks import path_exists
+from flotaspark.sources.sinks import file_system, finished_folders, mark_finished
 
 # State store that keeps per-key state on local disk instead of executor memory.
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
@@ -54,31 +55,55 @@ def read_log_stream(spark: SparkSession, path: str, name: str = "solicitudes",
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, path)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
     folder, file_name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", file_name).parquet(folder)
 
 
-def write_batch(df: DataFrame, changelog: str, batch_id: int) -> None:
-    """Append one micro-batch's rows under its batch number.
+# A changelog is summed up after every so many micro-batches.
+SUM_UP_AFTER = 20
+SUMMED = "SUMMED"
+
+
+def _summaries(spark: SparkSession, changelog: str) -> list[str]:
+    """Complete summaries, oldest first, named by the last batch that each covers."""
+    return sorted(finished_folders(spark, f"{changelog}/summaries", SUMMED))
+
+
+def write_batch(df: DataFrame, changelog: str, batch_id: int, key: str) -> None:
+    """Append one micro-batch's rows under its batch number, and sum up when it is time.
 
     A retried batch recomputes the same rows from the same state and offsets,
     so a second copy changes no "latest per key" answer and nothing needs to
-    be removed.
+    be removed. A summary holds the latest row per ``key`` of all batches so far;
+    readers start from the newest complete one.
     """
+    spark = df.sparkSession
     df.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
-        f"{changelog}/batch={batch_id}")
+        f"{changelog}/batches/batch={batch_id}")
+    if (batch_id + 1) % SUM_UP_AFTER == 0:
+        folder = f"{changelog}/summaries/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        _latest(spark, changelog, key, df.schema).write.parquet(f"{folder}/rows")
+        mark_finished(spark, folder, SUMMED)
+
+
+def _latest(spark: SparkSession, changelog: str, key: str, schema) -> DataFrame:
+    """Latest row per key with its batch, from the newest summary and the batches after it."""
+    done = _summaries(spark, changelog)
+    last = int(done[-1][:12]) if done else -1
+    fs, root = file_system(spark, f"{changelog}/batches")
+    names = [f.getPath().getName() for f in fs.listStatus(root)] if fs.exists(root) else []
+    paths = [f"{changelog}/batches/{n}" for n in names if int(n.partition("=")[2]) > last]
+    paths += [f"{changelog}/summaries/{done[-1]}/rows"] if done else []
+    fields = spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("bigint"))
+    rows = spark.read.schema(fields.schema).parquet(*paths) if paths else fields
+    cols = [c for c in fields.columns if c not in (key, "batch")]
+    return (rows.groupBy(key).agg(F.max(F.struct("batch", *cols)).alias("_l"))
+            .select(key, "_l.batch", *[F.col(f"_l.{c}").alias(c) for c in cols]))
 
 
 def latest_by_key(spark: SparkSession, changelog: str, key: str, schema: str) -> DataFrame:
     """Latest row per key across all written micro-batches (empty before the first)."""
-    if not path_exists(spark, changelog):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(changelog)
-    cols = [c for c in rows.columns if c not in (key, "batch")]
-    return (rows.groupBy(key).agg(F.max(F.struct("batch", *cols)).alias("_l"))
-            .select(key, *[F.col(f"_l.{c}").alias(c) for c in cols]))
+    return _latest(spark, changelog, key, schema).drop("batch")

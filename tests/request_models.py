@@ -30,6 +30,12 @@ def log(folder, endpoints, method=None):
     return [seen[k] for k in sorted(seen)]
 
 
+def route_forms(folder):
+    """Route create and edit forms; deletions share the edit endpoint but are no forms."""
+    return [r for r in log(folder, ["/api/asignar_ruta", "/api/ruta/<int:id_ruta>"])
+            if r["metodo"] == "PUT" or r["endpoint"] == "/api/asignar_ruta"]
+
+
 def either_way(body):
     """Bodies the rules leave open: duplicate keys or text after the object."""
     if body is None:
@@ -85,6 +91,10 @@ def int_or_digits(x):
     return int_like(x)
 
 
+def whole_number(x):
+    return None if isinstance(x, float) and not x.is_integer() else int_like(x)
+
+
 def dec_like(x):
     if isinstance(x, bool):
         return None
@@ -192,9 +202,11 @@ def user_request(row):
     if d is None:
         return bad
     status_only = row["endpoint"] == "/usuarios/<int:id_usuario>/estado"
-    est = as_text(d.get("estado"))
+    est = d.get("estado", None if status_only else "activo")
+    if not isinstance(est, str):
+        return bad
     if status_only:
-        low = (est or "").lower()
+        low = est.lower()
         if low not in ("activo", "inactivo"):
             return bad
         return (True, None, None, None, None, low == "activo", None)
@@ -204,5 +216,4 @@ def user_request(row):
     nombre, apellido, dni = (as_text(d.get(k)) for k in ("nombre", "apellido", "dni"))
     blank = [x is None or not x.strip() for x in (nombre, apellido, dni)]
     aviso = any(blank) or (dni is not None and len(dni) > 8)
-    return (True, nombre, apellido, dni, rol, (est if est is not None else "activo").lower() == "activo",
-            aviso)
+    return (True, nombre, apellido, dni, rol, est.lower() == "activo", aviso)

@@ -13,6 +13,7 @@ from flotaspark.plans import fleet_changes as FC
 from flotaspark.plans import requests as RQ
 from flotaspark.plans import route_changes as RC
 from flotaspark.functions.timefmt import lima_iso
+from flotaspark.streaming import lifecycle as SL
 
 UTC = dt.timezone.utc
 LOG = "seq bigint, received_at timestamp, metodo string, endpoint string, id_objetivo bigint, cuerpo string"
@@ -70,6 +71,31 @@ def test_id_forms_range_and_duplicates(spark):
     assert RQ.gps_messages(twice).count() == 1
 
 
+def test_route_ids_are_whole_numbers_or_digit_text(spark):
+    bodies = ['{"id_ruta":7.0}', '{"id_ruta":7e0}', '{"id_ruta":" 7 "}', '{"id_ruta":7.5}',
+              '{"id_ruta":"7.0"}', '{"id_ruta":0.0}', '{"id_ruta":1e30}', '{"id_ruta":true}', "{}"]
+    rows = log(spark, [(i, "POST", RQ.DISPATCH, None, b) for i, b in enumerate(bodies)])
+    got = {r["seq"]: r["id_ruta"] for r in RQ.route_id_requests(rows, RQ.DISPATCH).collect()}
+    assert got == {0: 7, 1: 7, 2: 7} | dict.fromkeys(range(3, 9))
+    events = {r["seq"]: r["id_ruta"] for r in SL.lifecycle_events(rows).collect()}
+    assert events == got
+
+
+def test_user_status_must_be_text_when_present(spark):
+    form = '{"nombre":"Ana","apellido":"P","dni":"1","rol_id":"2"%s}'
+    bodies = [form % "", form % ',"estado":null', form % ',"estado":true', form % ',"estado":"Activo"']
+    rows = log(spark, [(i, "POST", RQ.USER_CREATE, None, b) for i, b in enumerate(bodies)]
+               + [(9, "PUT", RQ.USER_STATUS, 1, '{"estado":null}')])
+    got = {r["seq"]: (r["valida"], r["estado"]) for r in RQ.validate_user_requests(rows).collect()}
+    assert got == {0: (True, True), 1: (False, None), 2: (False, None), 3: (True, True),
+                   9: (False, None)}
+
+
+def test_route_deletions_are_no_forms(spark):
+    rows = log(spark, [(1, "DELETE", RQ.ROUTE_ITEM, 5, None), (2, "PUT", RQ.ROUTE_ITEM, 5, "{}")])
+    assert [r["seq"] for r in RQ.validate_route_requests(rows).collect()] == [2]
+
+
 def test_null_name_parts(spark):
     people = spark.createDataFrame([(1, "Ana", None, True)],
                                    "id bigint, nombre string, apellido string, estado boolean")

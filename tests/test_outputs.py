@@ -87,32 +87,24 @@ def test_delay_percentiles_within_one_percent_rank(spark, medium):
 
 def test_publish_switches_only_after_every_table(spark, medium):
     store = tempfile.mkdtemp(prefix="flotaspark-store-")
-    first = PB.seed_store(spark, store, medium)
-    before = PB.current_manifest(spark, store)
     cars = jobs._tables(spark, medium).vehiculos
+    first = PB.publish_table_set(spark, store, medium, {"vehiculos": cars.limit(5)})
     broken = cars.selectExpr("id", "raise_error('write failed') AS placa")
     with pytest.raises(Exception):
-        PB.publish_table_set(spark, store, {"vehiculos": cars, "personas": broken})
-    assert PB.current_manifest(spark, store) == before
-    version = PB.publish_table_set(spark, store, {"vehiculos": cars.limit(3)})
-    after = PB.current_manifest(spark, store)
-    assert version != first and after["personas"] == before["personas"]
-    assert PB.read_current(spark, store, "vehiculos").count() == 3
+        PB.publish_table_set(spark, store, medium, {"vehiculos": cars, "personas": broken})
+    assert PB.current_version(spark, store) == first
+    assert PB.PublishedTables(spark, store).vehiculos.count() == 5
 
 
-def test_two_writers_keep_both_changes_or_fail(spark, medium):
+def test_version_builds_on_another(spark, medium):
     store = tempfile.mkdtemp(prefix="flotaspark-store-")
-    first = PB.seed_store(spark, store, medium)
     t = jobs._tables(spark, medium)
-    PB.publish_table_set(spark, store, {"vehiculos": t.vehiculos.limit(3)}, based_on=first)
-    PB.publish_table_set(spark, store, {"personas": t.personas.limit(2)}, based_on=first)
+    first = PB.publish_table_set(spark, store, medium, {"vehiculos": t.vehiculos.limit(3)})
+    PB.publish_table_set(spark, store, f"{store}/{first}", {"personas": t.personas.limit(2)})
     live = PB.PublishedTables(spark, store)
     assert (live.vehiculos.count(), live.personas.count()) == (3, 2)
-    with pytest.raises(PB.PublishConflict):
-        PB.publish_table_set(spark, store, {"vehiculos": t.vehiculos.limit(1)}, based_on=first)
-    taken = PB.current_version(spark, store)
-    assert not PB._add_manifest(spark, store, taken, {})
-    assert PB.current_manifest(spark, store)["roles"] == os.path.join(medium, "roles.parquet")
+    assert live.path("roles") == os.path.join(medium, "roles.parquet")
+    assert PB.PublishedTables(spark, store, first).personas.count() == t.personas.count()
     # Every job reads a store like a folder of tables.
     assert jobs.vehicle_catalog(spark, store).count() == 3
 

@@ -127,7 +127,7 @@ def assert_replay_equals_model(spark, reqs, created=None):
     base_tables(folder)
     rows = log_rows(reqs)
     write(folder, "solicitudes", rows + rows[:2])
-    change = jobs._replayed(spark, folder)
+    change = jobs._replayed(jobs._tables(spark, folder))
     want = model(folder)
     for name in ("rutas_programadas", "asignacion_ruta_conductor", "vehiculos", "personas"):
         df = change.tables[name]

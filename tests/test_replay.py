@@ -75,7 +75,7 @@ def model(folder):
                 cars[v]["estado"] = False
         elif ep in ("/api/marcar_ruta_activa", "/api/finalizar_ruta"):
             d = M.obj(r["cuerpo"])
-            rid = M.int_or_digits(d.get("id_ruta")) if d is not None else None
+            rid = M.whole_number(d.get("id_ruta")) if d is not None else None
             if not rid:
                 continue
             if ep == "/api/marcar_ruta_activa":
@@ -165,7 +165,7 @@ def want_rows(records, columns):
 
 @pytest.mark.parametrize("folder", FOLDERS, ids=["sf0.01", "odd"])
 def test_replay_equals_one_by_one(spark, folder):
-    change = jobs._replayed(spark, folder)
+    change = jobs._replayed(jobs._tables(spark, folder))
     got = change.tables
     want = model(folder)
     for name in ("rutas_programadas", "asignacion_ruta_conductor", "vehiculos", "personas", "usuarios"):

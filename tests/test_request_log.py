@@ -62,7 +62,7 @@ def test_ingest_rerun_adds_nothing(spark):
 @pytest.mark.parametrize("folder", FOLDERS, ids=IDS)
 def test_route_validation_matches_model(spark, folder):
     got = {r["seq"]: r for r in jobs.validate_route_requests(spark, folder).collect()}
-    reqs = M.log(folder, ["/api/asignar_ruta", "/api/ruta/<int:id_ruta>"])
+    reqs = M.route_forms(folder)
     assert set(got) == {r["seq"] for r in reqs}
     for r in reqs:
         if M.either_way(r["cuerpo"]):
@@ -107,7 +107,7 @@ def test_schedule_routes_equals_one_by_one(spark, folder):
 def test_schedule_conflicts_matches_model(spark, folder):
     got = {r["seq"]: r for r in jobs.schedule_conflicts(spark, folder).collect()}
     book = _bookings(folder)
-    for r in M.log(folder, ["/api/asignar_ruta", "/api/ruta/<int:id_ruta>"]):
+    for r in M.route_forms(folder):
         if M.either_way(r["cuerpo"]):
             continue
         ok, p, veh, _, _, _, day = M.route_request(r, None)
@@ -126,7 +126,7 @@ def test_edit_routes_vehicle_flags_equal_one_by_one(spark, folder):
     got = {r["id"]: r["estado"] for r in jobs.edit_routes(spark, folder).collect()}
     current = {a["id_ruta"]: a["id_vehiculo"] for a in M.load(folder, "asignacion_ruta_conductor")}
     flags = {}
-    for r in M.log(folder, ["/api/ruta/<int:id_ruta>"]):
+    for r in M.log(folder, ["/api/ruta/<int:id_ruta>"], "PUT"):
         if M.either_way(r["cuerpo"]):
             continue
         ok, _, veh, _, _, _, _ = M.route_request(r, None)
@@ -147,7 +147,7 @@ def test_dispatch_equals_one_by_one(spark, folder):
     status = {a["id_ruta"]: a["estado_envio"] for a in M.load(folder, "asignacion_ruta_conductor")}
     for r in M.log(folder, ["/api/marcar_ruta_activa"]):
         d = M.obj(r["cuerpo"])
-        rid = M.int_or_digits(d.get("id_ruta")) if d is not None else None
+        rid = M.whole_number(d.get("id_ruta")) if d is not None else None
         if not rid:
             continue
         for k, v in status.items():
@@ -167,7 +167,7 @@ def test_record_arrivals_equals_one_by_one(spark, folder):
     want = {}
     for r in M.log(folder, ["/api/finalizar_ruta"]):
         d = M.obj(r["cuerpo"])
-        rid = M.int_or_digits(d.get("id_ruta")) if d is not None else None
+        rid = M.whole_number(d.get("id_ruta")) if d is not None else None
         if rid in routes:
             want[rid] = utc(r["received_at"])
     assert set(got) == set(want)

@@ -10,6 +10,7 @@ import pytest
 from flotaspark import jobs
 from flotaspark.streaming import lifecycle as SL
 from flotaspark.streaming import pings as SP
+from flotaspark.streaming import source as ST
 from tests import request_models as M
 from tests.conftest import sf_dir, spark_rows
 
@@ -58,10 +59,23 @@ def test_stream_gps_pings_equals_batch_after_restart(spark, split_log):
     assert SP.ingested_pings(spark, sink).count() == len(want)
 
 
-def test_stream_last_position_equals_model(spark, split_log):
+def test_stream_last_position_equals_model(spark, split_log, monkeypatch):
     folder, src, held = split_log
-    log_dir, ck = os.path.join(folder, "pos"), os.path.join(folder, "pos-ck")
-    _restart_run(SP.stream_last_position, spark, src, held, log_dir, ck)
+    monkeypatch.setattr(ST, "SUM_UP_AFTER", 2)
+    sink, log_dir = os.path.join(folder, "pos-pings"), os.path.join(folder, "pos")
+    sink_ck, ck = os.path.join(folder, "pos-pings-ck"), os.path.join(folder, "pos-ck")
+    for files in (1, None):  # stop both streams after the first files and start them again
+        SP.stream_gps_pings(spark, src, sink, sink_ck, max_files_per_trigger=files).awaitTermination()
+        query = SP.stream_last_position(spark, sink, log_dir, ck, max_files_per_trigger=2)
+        query.awaitTermination()
+        assert query.exception() is None
+        if not os.path.exists(os.path.join(src, "part-2.parquet")):
+            pq.write_table(held, os.path.join(src, "part-2.parquet"))
+    # The state holds a row per route, none per message.
+    state = spark.read.format("statestore").load(ck)
+    assert state.count() == SP.ingested_pings(spark, sink).where("valido").select(
+        "id_ruta").distinct().count()
+    assert ST._summaries(spark, log_dir)
     got = {r["id_ruta"]: r for r in SP.current_positions(spark, log_dir).collect()}
     want, count = {}, {}
     for m in M.log(sf_dir("0.01"), ["/api/registrar_ubicacion_gps"]):
@@ -102,7 +116,7 @@ def test_stream_route_lifecycle_equals_model(spark, split_log):
                 status[rid] = "vehiculo_iniciado"
             continue
         d = M.obj(r["cuerpo"])
-        rid = M.int_or_digits(d.get("id_ruta")) if d is not None else None
+        rid = M.whole_number(d.get("id_ruta")) if d is not None else None
         if not rid:
             continue
         if r["endpoint"] == "/api/marcar_ruta_activa":
@@ -123,3 +137,17 @@ def test_stream_route_lifecycle_equals_model(spark, split_log):
         assert utc(g["hora_salida"]) == utc(route["hora_salida"]), rid
         assert utc(g["hora_llegada"]) == utc(route["hora_llegada"]), rid
     assert sum(1 for g in got.values() if g["estado_envio"] == "vehiculo_iniciar") <= 1
+
+
+def test_summaries_replace_older_batches(spark, monkeypatch):
+    monkeypatch.setattr(ST, "SUM_UP_AFTER", 3)
+    log = tempfile.mkdtemp(prefix="flotaspark-changelog-")
+    assert ST.latest_by_key(spark, log, "k", "k bigint, v bigint").count() == 0
+    for batch in range(8):
+        rows = [(batch % 4, batch), (9, -batch)]
+        ST.write_batch(spark.createDataFrame(rows, "k bigint, v bigint"), log, batch, "k")
+    latest = ST.latest_by_key(spark, log, "k", "k bigint, v bigint")
+    assert sorted(map(tuple, latest.collect())) == [(0, 4), (1, 5), (2, 6), (3, 7), (9, -7)]
+    read = {f.partition(log)[2].split("/")[1] for f in latest.inputFiles()}
+    assert read == {"summaries", "batches"} and len(latest.inputFiles()) < 16
+    assert not any("batch=0" in f or "batch=5" in f for f in latest.inputFiles())
