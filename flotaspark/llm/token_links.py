@@ -12,8 +12,10 @@ counts up over all blocks and hands each block back those of its own pairs.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,10 +35,9 @@ _WORD = re.compile(f"[ \\n][{_SPACE}]*[^{_SPACE}]*(?:[{_OTHER_SPACE}][{_SPACE}]*
 _ENDS_IN_SPACE = re.compile(f"[{_SPACE}]\\Z")
 # Stands in front of each run of words, as one tokenizer adds a space to a text's start.
 _LEAD = " x"
-# Words in a run, characters of the texts in a block, and characters of results at a time.
+# Words in a run, and characters of the texts in a block.
 RUN_WORDS = 2_000
-BLOCK_CHARS = 8_000_000
-RESULT_CHARS = 50_000_000
+BLOCK_CHARS = 5_000_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -82,15 +83,16 @@ class Aligner:
         self._size_a, self._size_b = (np.array(list(map(len, x)))
                                       for x in (self._bytes_a, self._bytes_b))
 
-    def align(self, words: list[str]) -> tuple[list[str | None], np.ndarray, list[np.ndarray]]:
-        """For each word its groups, the numbers of A tokens, B tokens, groups and links, and
-        its links as A id * 2**32 + B id.
+    def align(self, words: list[str]) -> tuple[list[str | None], np.ndarray, np.ndarray]:
+        """For each word its groups and the numbers of its A tokens, B tokens, groups and
+        links; and the links of all words in order, as A id * 2**32 + B id.
 
         The groups of a word are None if a tokenizer doesn't give its bytes back.
         """
         groups: list[str | None] = [None] * len(words)
         sizes = np.zeros((len(words), 4), dtype=np.int64)
-        links = [np.zeros(0, dtype=np.int64)] * len(words)
+        done: list[int] = []
+        links = [np.zeros(0, dtype=np.int64)]
         # What ends in white space can't have another word behind it.
         alone = [i for i, w in enumerate(words) if _ENDS_IN_SPACE.search(w)]
         others = sorted(set(range(len(words))).difference(alone))
@@ -105,14 +107,19 @@ class Aligner:
                 data = text.encode()
                 if (b"".join([self._bytes_a[i] for i in a]) == data
                         and b"".join([self._bytes_b[i] for i in b]) == data):
-                    self._run(run, words, a, b, groups, sizes, links)
+                    links.append(self._run(run, words, a, b, groups, sizes))
+                    done += run
                 elif len(run) > 1:  # look for the word
                     again += [run[:len(run) // 2], run[len(run) // 2:]]
             runs = again
-        return groups, sizes, links
-
-    def _run(self, run, words, a, b, groups, sizes, links) -> None:
-        """Fill in the results of the words in ``run``, whose tokens are ``a`` and ``b``."""
+        count = sizes[:, 3]
+        first = np.zeros(len(words), dtype=np.int64)
+        first[done] = count[done].cumsum() - count[done]
+        return groups, sizes, np.concatenate(links)[_spread(first, count)]
+
+    def _run(self, run, words, a, b, groups, sizes) -> np.ndarray:
+        """Fill in the groups and sizes of the words in ``run``, whose tokens are ``a`` and
+        ``b``, and return their links."""
         ids_a, ids_b = np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
         ends_a, ends_b = self._size_a[ids_a].cumsum(), self._size_b[ids_b].cumsum()
         starts_a, starts_b = ends_a - self._size_a[ids_a], ends_b - self._size_b[ids_b]
@@ -133,10 +140,10 @@ class Aligner:
         group_b = [*np.searchsorted(starts_b, group).tolist(), len(b)]
         texts = [",".join(text_a[i:j]) + "|" + ",".join(text_b[k:n]) for i, j, k, n in
                  zip(group_a, group_a[1:], group_b, group_b[1:])]
-        bounds, link_bounds = word_group.tolist(), word_link.tolist()
+        bounds = word_group.tolist()
         for n, i in enumerate(run):
             groups[i] = ";".join(texts[bounds[n]:bounds[n + 1]])
-            links[i] = pairs[link_bounds[n]:link_bounds[n + 1]]
+        return pairs[word_link[0]:]
 
 
 @lru_cache(maxsize=2)
@@ -145,25 +152,38 @@ def aligner(path_a: str, path_b: str) -> Aligner:
     return Aligner(path_a, path_b)
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**31, compressed by their first bytes, then their second ones, and so on."""
+    return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+
+
 def _block(own: Aligner, keys: list, texts: list[str]) -> dict:
     """The aligned texts of a block, and its pairs of ids with the texts that hold each."""
     number: dict[str, int] = {}
     found = [np.array([number.setdefault(w, len(number)) for w in _WORD.findall(" " + text)]
-                      if text else [], dtype=np.int32) for text in texts]
+                      if text else [], dtype=np.int64) for text in texts]
     groups, sizes, links = own.align(list(number))
     lost = np.array([g is None for g in groups], dtype=bool)
     found = [x[:0] if lost[x].any() else x for x in found]
     size = sizes[:, 3]
     at = size.cumsum() - size
-    pairs, linked = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *links]),
-                              return_inverse=True)
+    pairs, linked = np.unique(links, return_inverse=True)
     texts_with = np.zeros(len(pairs), dtype=np.int64)
+    digests = []
     for x in found:
-        x = np.unique(x)
-        texts_with[np.unique(linked[_spread(at[x], size[x])])] += 1
-    return {"keys": keys, "text_words": np.array([len(x) for x in found], dtype="<i8").tobytes(),
-            "words": b"".join([x.tobytes() for x in found]), "groups": [g or "" for g in groups],
-            "sizes": sizes.astype("<i4").tobytes(), "linked": linked.astype("<i4").tobytes(),
+        once = np.unique(x)
+        texts_with[np.unique(linked[_spread(at[once], size[once])])] += 1
+        line = ";".join([groups[i] for i in x.tolist()])
+        digests.append(hashlib.sha256(line.encode()).hexdigest() if line else "")
+    return {"keys": keys, "digests": digests,
+            "sums": [sizes[x].sum(axis=0).tolist() for x in found],
+            "lengths": _pack(np.array([len(x) for x in found])), "words": _pack(np.concatenate(found)),
+            "sizes": _pack(size), "linked": _pack(linked),
             "a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "n": texts_with}
 
 
@@ -173,10 +193,11 @@ def linked_tokens(docs: DataFrame, id_column: str, text_column: str, path_a: str
 
     Returns a row for each row of ``docs``: ``id_column``; ``n_a``, ``n_b``, ``n_groups`` and
     ``n_links``; ``n_best``, the links whose pair of ids is linked in as many texts as any pair
-    of that A id; ``count_sum``, those numbers of texts added up over the links; and ``groups``,
-    like ``a1,a2|b1;a3|b2,b3``. Both tokenizers see the text behind a space. A text that is
-    null or empty, or that a tokenizer doesn't give back byte for byte, has no tokens. Rows
-    with the same id or text each count.
+    of that A id; ``count_sum``, those numbers of texts added up over the links; and
+    ``groups_sha256``, a digest of the groups as ``aligned_groups`` writes them, empty without
+    tokens. Both tokenizers see the text behind a space. A text that is null or empty, or that
+    a tokenizer doesn't give back byte for byte, has no tokens. Rows with the same id or text
+    each count.
     """
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = aligner(path_a, path_b)
@@ -198,8 +219,8 @@ def linked_tokens(docs: DataFrame, id_column: str, text_column: str, path_a: str
     rows = docs.select(F.col(id_column).alias("key"), F.col(text_column).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
     blocks = stored(rows.mapInPandas(align, (
-        f"keys array<{kind}>, text_words binary, words binary, groups array<string>, sizes binary, "
-        "linked binary, a array<long>, b array<long>, n array<long>"))
+        f"keys array<{kind}>, digests array<string>, sums array<array<long>>, lengths binary, "
+        "words binary, sizes binary, linked binary, a array<long>, b array<long>, n array<long>"))
         .withColumn("block", F.monotonically_increasing_id()), "aligned_words")
 
     # Each block's pairs in order, with the number of all texts that hold them.
@@ -215,53 +236,49 @@ def linked_tokens(docs: DataFrame, id_column: str, text_column: str, path_a: str
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                yield from _texts(row)
-
-    own = ["keys", "text_words", "words", "groups", "sizes", "linked"]
+                texts = np.append(0, np.cumsum(_unpack(row.lengths)))
+                words, ends = _unpack(row.words), np.append(0, np.cumsum(_unpack(row.sizes)))
+                linked = _unpack(row.linked)
+                out = {"key": row.keys, "digest": row.digests}
+                out |= dict(zip(("n_a", "n_b", "n_groups", "n_links"), np.vstack(row.sums).T))
+                for name, values in (("n_best", row.best), ("count_sum", row.texts)):
+                    # Summed up over the links of each word, then over the words of each text.
+                    values = np.asarray([] if values is None else values, dtype=np.int64)
+                    of_word = np.diff(np.append(0, np.cumsum(values[linked]))[ends])
+                    out[name] = np.diff(np.append(0, np.cumsum(of_word[words]))[texts])
+                yield pd.DataFrame(out)
+
+    heavy = ["keys", "digests", "sums", "lengths", "words", "sizes", "linked"]
     # A block without pairs has only texts without tokens.
-    return (blocks.select("block", *own).join(known, "block", "left").drop("block")
+    return (blocks.select("block", *heavy).join(known, "block", "left").drop("block")
             .mapInPandas(count, f"key {kind}, n_a long, n_b long, n_groups long, n_links long, "
-                                "n_best long, count_sum long, groups string")
-            .withColumnRenamed("key", id_column))
+                                "n_best long, count_sum long, digest string")
+            .withColumnsRenamed({"key": id_column, "digest": "groups_sha256"}))
+
 
+def aligned_groups(docs: DataFrame, id_column: str, text_column: str, path_a: str,
+                   path_b: str) -> DataFrame:
+    """The groups of each text, like ``a1,a2|b1;a3|b2,b3``: ids of A, then of B, in order.
 
-def _texts(row) -> Iterator[pd.DataFrame]:
-    """The results of a block's texts, some at a time."""
-    sizes = np.frombuffer(row.sizes, "<i4").reshape(-1, 4).astype(np.int64)
-    linked = np.frombuffer(row.linked, "<i4")
-    texts, best = ((np.asarray(x, dtype=np.int64) if x is not None else np.zeros(0, dtype=np.int64))
-                   for x in (row.texts, row.best))
-    ends = sizes[:, 3].cumsum()
-    sums = [np.append(0, x[linked].cumsum()) for x in (best, texts)]
-    sizes = np.column_stack([sizes, *(s[ends] - s[ends - sizes[:, 3]] for s in sums)])
-    words = np.frombuffer(row.words, "<i4")
-    at = 0
-    keys, found, groups, length = [], [], [], 0
-    for key, n in zip(row.keys, np.frombuffer(row.text_words, "<i8").tolist()):
-        own = words[at:at + n]
-        at += n
-        keys.append(key)
-        found.append(sizes[own].sum(axis=0))
-        groups.append(";".join([row.groups[i] for i in own.tolist()]))
-        length += len(groups[-1])
-        if length >= RESULT_CHARS:
-            yield _frame(keys, found, groups)
-            keys, found, groups, length = [], [], [], 0
-    if keys:
-        yield _frame(keys, found, groups)
-
-
-def _frame(keys: list, found: list[np.ndarray], groups: list[str]) -> pd.DataFrame:
-    names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    return pd.DataFrame({"key": keys} | dict(zip(names, np.array(found).T)) | {"groups": groups})
+    Texts have tokens as for ``linked_tokens``; without any, ``groups`` is empty.
+    """
+    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            lines = []
+            for text in batch["text"]:
+                groups = aligner(path_a, path_b).align(_WORD.findall(" " + text) if text else [])[0]
+                lines.append("" if None in groups else ";".join(groups))
+            yield pd.DataFrame({"key": batch["key"], "groups": lines})
+
+    rows = docs.select(F.col(id_column).alias("key"), F.col(text_column).alias("text"))
+    kind = rows.schema["key"].dataType.simpleString()
+    return (rows.mapInPandas(align, f"key {kind}, groups string")
+            .withColumnRenamed("key", id_column))
 
 
 def document_token_links(spark: SparkSession, base: str,
                          tokenizer_dir: str | None = None) -> DataFrame:
     """How the tokens of two public tokenizers line up in each document."""
-    found = linked_tokens(spark.read.parquet(f"{base}/documents.parquet"), "doc_id", "text",
-                          tokenizer_file("byte_bpe_50k.json", tokenizer_dir),
-                          tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
-                        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-                        .alias("groups_sha256"))
+    return linked_tokens(spark.read.parquet(f"{base}/documents.parquet"), "doc_id", "text",
+                         tokenizer_file("byte_bpe_50k.json", tokenizer_dir),
+                         tokenizer_file("piece_bpe_32k.model", tokenizer_dir))

@@ -30,8 +30,8 @@ _CHUNK = re.compile(
     # Letters with nothing but marks between them and the next space, or anything else.
     "[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-/:-@\\[-`{-~]*(?:[ \t\r\n]|\\Z))|[^ \t\r\n]+")
 # Texts are encoded in groups of about this many characters; chunks of the last groups are kept.
-GROUP_CHARS = 8_000_000
-KEPT_CHUNKS = 300_000
+GROUP_CHARS = 5_000_000
+KEPT_CHUNKS = 200_000
 MAX_KEPT_CHARS = 64
 # Chunks whose words are found in one call.
 RUN_CHUNKS = 2_000

@@ -45,6 +45,10 @@ def tokens():
     return spans
 
 
+def digest(groups):
+    return hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+
+
 def exhaustive(spans, texts):
     """Results of each text, by comparing all pairs of tokens."""
     links, out = [], []
@@ -74,14 +78,15 @@ def exhaustive(spans, texts):
 
 def test_texts_equal_exhaustive_comparison(documents, tokens, monkeypatch):
     monkeypatch.setattr(L, "BLOCK_CHARS", 300)
-    monkeypatch.setattr(L, "RESULT_CHARS", 100)
     rows = [*enumerate([*TEXTS, "", None, TEXTS[0]]), (0, "again"), (None, "no id")]
     got = L.linked_tokens(documents(rows).repartition(2), "doc_id", "text", A, B).collect()
     want = exhaustive(tokens, [t for _, t in rows])
     assert sorted(map(repr, map(tuple, got))) == sorted(
-        repr((i, *found)) for (i, _), found in zip(rows, want))
+        repr((i, *found[:6], digest(found[6]))) for (i, _), found in zip(rows, want))
+    groups = L.aligned_groups(documents(rows), "doc_id", "text", A, B).collect()
+    assert [r.groups for r in groups] == [found[6] for found in want]
     assert L.linked_tokens(documents([]), "doc_id", "text", A, B).count() == 0
-    assert L.linked_tokens(documents([(1, None)]), "doc_id", "text", A, B).first().groups == ""
+    assert L.linked_tokens(documents([(1, None)]), "doc_id", "text", A, B).first().groups_sha256 == ""
 
 
 @settings(max_examples=150, deadline=None, derandomize=True)
@@ -102,6 +107,5 @@ def test_digests_of_documents(spark, small, tokens):
     docs = spark.read.parquet(os.path.join(small, "documents.parquet")).collect()
     short = [d for d in docs if len(d.text or "") < 3000]
     for doc, want in zip(short, exhaustive(tokens, [d.text for d in short])):
-        digest = hashlib.sha256(want[6].encode()).hexdigest() if want[6] else ""
-        assert got[doc.doc_id][:4] == want[:4] and got[doc.doc_id][6] == digest
+        assert got[doc.doc_id][:4] == want[:4] and got[doc.doc_id][6] == digest(want[6])
     assert len(got) == len(docs)
