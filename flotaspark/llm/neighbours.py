@@ -31,6 +31,8 @@ CONFIDENCE = 0.98
 SAMPLE_ROWS = 16_384
 CELL_ROWS = 8_192
 LEAF_ROWS = 128
+# Projections of equal vectors may differ in their last bits, by less than this squared gap.
+ROUNDING = 1e-20
 
 
 def directions(size: int, dimensions: int) -> np.ndarray:
@@ -120,7 +122,7 @@ class Index:
         for leaf in order:
             distance = max(0.0, 2 - 2 * best)
             # No leaf at a distance of nothing is left out, so that equal vectors all count.
-            if gaps[leaf] > 0 and (distance <= 1e-14 or chi_square(
+            if gaps[leaf] > ROUNDING and (distance <= 1e-14 or chi_square(
                     gaps[leaf] / distance, axes.shape[1]) >= confidence):
                 break
             part = slice(self.bounds[leaf], self.bounds[leaf + 1])
@@ -221,8 +223,8 @@ def nearest_neighbours(df: DataFrame, id_col: str, vector_col: str, query: Colum
                 vector = np.asarray(vector, dtype=np.float64)
                 gaps = squared_gap((vector / np.sqrt((vector * vector).sum())) @ axes, low, high)
                 distance = max(2 - 2 * best, 1e-300)
-                near = np.flatnonzero((gaps == 0) | (chi_square(gaps / distance, dimensions)
-                                                     < confidence))
+                near = np.flatnonzero((gaps <= ROUNDING) | (chi_square(gaps / distance, dimensions)
+                                                            < confidence))
                 cells = np.repeat(near, part_count[near])
                 numbers = np.concatenate([np.arange(part_count[c]) for c in near])
                 other = (cells != cell) | (numbers != part)

@@ -42,6 +42,22 @@ def test_recall_over_many_cells(spark, monkeypatch):
     assert all(got[q] == want[q] for q in range(3000, 3900, 10))
 
 
+def test_equal_vectors_in_different_leaves(monkeypatch):
+    rng = np.random.default_rng(6)
+    # As if each projection were rounded differently, which deals equal vectors to many leaves.
+    build, place = N.build_cells, N.cell_of
+    rounded = lambda points: points * (1 + rng.integers(-4, 5, points.shape) * 2.0**-52)
+    monkeypatch.setattr(N, "build_cells", lambda points, rows: build(rounded(points), rows))
+    monkeypatch.setattr(N, "cell_of", lambda tree, points: place(tree, rounded(points)))
+    common = rng.standard_normal(32)
+    vectors = np.vstack([rng.standard_normal((300, 32)), np.tile(common, (900, 1))])
+    axes = N.directions(32, 10)
+    index = N.Index(np.arange(1200), vectors, axes)
+    for own in range(300, 1200, 60):
+        found, _ = index.search(own, common, axes, 5, -1.0, N.CONFIDENCE)
+        assert found.tolist() == [i for i in range(300, 306) if i != own][:5]
+
+
 def test_odd_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, None), (3, [0.0, 0.0]), (4, [1.0, None]),
             (5, [float("nan"), 1.0]), (6, [float("inf"), 1.0]), (7, [2.0, 0.0]), (8, [1.0]), (9, []),
