@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 # Elements whose text is never read.
 SILENT = {"script", "style", "noscript", "template", "svg", "iframe", "object", "canvas",
-          "title", "select", "textarea", "button", "form", "option", "audio", "video"}
+          "title", "select", "textarea", "button", "option", "audio", "video"}
+# A form is left out as a whole, unless it holds one of these and so wraps a page.
+PAGE_PARTS = {"article", "main", "header", "nav", "footer", "h1"}
 # Elements that start and end a block of text.
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "center", "dd", "details", "dialog",
           "div", "dl", "dt", "fieldset", "figcaption", "figure", "footer", "h1", "h2", "h3", "h4",
@@ -37,12 +39,10 @@ FURNITURE_WORDS = {
     "navigation", "newsletter", "notice", "notices", "pagination", "pager", "popup", "promo",
     "promoted", "related", "replies", "reply", "respond", "search", "share", "sharing", "sidebar",
     "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "tags", "toolbar", "widget"}
-# Words that may stand beside these in a name; others, as in "has-sidebar", say something else.
-PLACE_WORDS = {
-    "area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "entries",
-    "form", "global", "icons", "inner", "item", "items", "latest", "left", "links", "list", "main",
-    "page", "post", "posts", "primary", "recent", "right", "secondary", "section", "site", "slot",
-    "text", "title", "top", "unit", "wrap", "wrapper"}
+# Words that turn these around, as in "has-sidebar": the element is something else.
+OTHER_WAY = {"has", "no", "not", "with", "without"}
+# What belongs to an article keeps its header, as in "entry-header".
+ARTICLE_PARTS = {"article", "entry", "post", "story"}
 # Furniture that is itself made of articles; an article in any other named furniture is main text.
 ARTICLE_LISTS = {
     "ad", "ads", "advert", "adverts", "advertisement", "comment", "comments", "disqus", "promo",
@@ -122,24 +122,26 @@ def is_text(features: tuple, tree: tuple | float) -> bool:
 
 @lru_cache(maxsize=10_000)
 def furniture_words(said: str) -> frozenset:
-    """Furniture words of the names in ``said`` that as a whole name page furniture."""
+    """Furniture words of the names in ``said`` that name page furniture."""
     found = set()
     for name in said.split():
         words = set(_WORD.findall(name))
-        if words <= FURNITURE_WORDS | PLACE_WORDS:
-            found |= words & FURNITURE_WORDS
+        if not words & OTHER_WAY:
+            found |= (words & FURNITURE_WORDS) - ({"header"} if words & ARTICLE_PARTS else set())
     return frozenset(found)
 
 
 class BlockParser(HTMLParser):
-    """Collects ``blocks``: (text, words, link density, in article, in furniture)."""
+    """Collects ``blocks``: (text, words, link density, in article, in furniture, form)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple] = []
         # Open elements: tag, and what holds inside: silent, link, article, furniture,
-        # and whether an article inside is furniture too.
-        self.open: list[tuple] = [("", False, False, False, False, False)]
+        # whether an article inside is furniture too, and the number of the form around.
+        self.open: list[tuple] = [("", False, False, False, False, False, 0)]
+        # Whether each form wraps a page; number 0 stands for no form.
+        self.wraps = [True]
         self.parts: list[str] = []
         self.linked = 0
 
@@ -147,9 +149,9 @@ class BlockParser(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             words = text.count(" ") + 1
-            _, _, _, article, furniture, _ = self.open[-1]
+            _, _, _, article, furniture, _, form = self.open[-1]
             self.blocks.append((text, words, min(1.0, self.linked / len(text)),
-                                article, furniture))
+                                article, furniture, form))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -162,7 +164,13 @@ class BlockParser(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        _, silent, link, article, furniture, firm = self.open[-1]
+        _, silent, link, article, furniture, firm, form = self.open[-1]
+        if tag == "form":
+            self.end_block()
+            form = len(self.wraps)
+            self.wraps.append(False)
+        elif tag in PAGE_PARTS:
+            self.wraps[form] = True
         names, marks = set(), frozenset()
         if attrs:
             said = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
@@ -176,7 +184,7 @@ class BlockParser(HTMLParser):
             firm = firm or tag in FURNITURE or page_header or bool(marks & ARTICLE_LISTS)
             furniture = furniture or firm or bool(marks)
         self.open.append((tag, silent or tag in SILENT, link or tag == "a",
-                          article or is_article, furniture, firm))
+                          article or is_article, furniture, firm, form))
 
     def leave(self, tag: str, stop: set = frozenset()) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -187,14 +195,14 @@ class BlockParser(HTMLParser):
                 return
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS:
+        if tag in BLOCKS or tag == "form":
             self.end_block()
         elif tag in ("td", "th"):
             self.parts.append(" ")
         self.leave(tag)
 
     def handle_data(self, data: str) -> None:
-        _, silent, link, _, _, _ = self.open[-1]
+        _, silent, link, *_ = self.open[-1]
         if not silent:
             self.parts.append(data)
             if link:
@@ -208,7 +216,7 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.end_block()
     none = ("", 0, 0.0, False, False)
-    blocks = [none, *parser.blocks, none]
+    blocks = [none, *(b for b in parser.blocks if parser.wraps[b[5]]), none]
     tree = block_tree()
     return "\n\n".join(
         b[0] for a, b, c in zip(blocks, blocks[1:], blocks[2:])
@@ -218,7 +226,7 @@ def main_text(html: str | None) -> str:
 def extract_text(df: DataFrame, html_col: str, text_col: str = "text") -> DataFrame:
     """``df`` with the main text of ``html_col`` as ``text_col``; all rows stay.
 
-    Null, empty and broken pages have an empty text where nothing is found. The
+    A column that has this name already is replaced. Null, empty and broken pages have an empty text where nothing is found. The
     whole page is read and no block is cut.
     """
     @F.pandas_udf("string")

@@ -20,7 +20,8 @@ from functools import lru_cache
 import numpy as np
 
 # White space for which a cut in front of it is not known to be safe.
-_OTHER_SPACE = re.compile("[^\\S \n]|[\x1c-\x1f\u180e\u200b\ufeff]")
+_OTHER_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"] + [
+    "\u180e", "\u200b", "\ufeff"]
 _PIECE = re.compile(
     # Letters with nothing but marks between them and the next space, or anything else.
     " ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-/:-@\\[-`{-~]*(?:[ \n]|\\Z))|[ \n]*[^ \n]+|[ \n]+")
@@ -31,7 +32,7 @@ RUN_PIECES = 500
 
 # Pieces are kept in two halves: once the newer one is full it replaces the older,
 # from which pieces in use have moved on. Long pieces are not kept.
-HALF_PIECES = 200_000
+HALF_PIECES = 400_000
 MAX_PIECE_CHARS = 64
 # Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 2_000_000
@@ -44,8 +45,6 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
-        # The special tokens' strings are ordinary text when a document holds them.
-        self._tokenizer.encode_special_tokens = True
         newline = self._tokenizer.encode("\n", add_special_tokens=False).ids
         self._newline = newline[0] if len(newline) == 1 else None
         self._ids: dict[str, bytes] = {}
@@ -61,8 +60,10 @@ class Encoder:
         """Ids of each piece; plain ones share calls, cut apart at the newlines' ids."""
         if self._newline is None:
             return dict(zip(pieces, self._encode(pieces)))
-        plain = [p for p in pieces if _PLAIN.fullmatch(p)]
-        rest = [p for p in pieces if not _PLAIN.fullmatch(p)]
+        plain: list[str] = []
+        rest: list[str] = []
+        for piece in pieces:
+            (plain if _PLAIN.fullmatch(piece) else rest).append(piece)
         runs = [plain[i:i + RUN_PIECES] for i in range(0, len(plain), RUN_PIECES)]
         found = {}
         for run, ids in zip(runs, self._encode(["\n".join(run) for run in runs])):
@@ -76,7 +77,7 @@ class Encoder:
         return found
 
     def _group(self, texts: list[str]) -> Iterator[bytes]:
-        pieces = [[t] if _OTHER_SPACE.search(t) else _PIECE.findall(t) for t in texts]
+        pieces = [[t] if any(c in t for c in _OTHER_SPACE) else _PIECE.findall(t) for t in texts]
         if len(self._ids) > HALF_PIECES:
             self._older, self._ids = self._ids, {}
         ids, older = self._ids, self._older

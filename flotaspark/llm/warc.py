@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flotaspark.llm.store import stored
 from flotaspark.session import work_root
 from flotaspark.sources.sinks import new_run_dir
 
@@ -223,19 +224,34 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = True,
             .select("path", "content").mapInPandas(read, RECORD_SCHEMA))
 
 
+def without_gaps(found: DataFrame, log: str, records: int) -> DataFrame:
+    """The records in ``found``, with its gaps written to the folder ``log`` as JSON lines.
+
+    Fails if there are not as many records as there should be.
+    """
+    found = stored(found, "archive_records")
+    found.where("gap IS NOT NULL").select("file", "start", "end", "gap").write.json(log)
+    kept = found.where("gap IS NULL")
+    left = kept.count()
+    if left != records:
+        raise RuntimeError(f"{left} of {records} records can be read; the gaps are listed in {log}")
+    return kept
+
+
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Archive every page, read the archives back and describe each record.
 
     ``payload_digest`` is the SHA-1 of the page in base32, and ``refers_to`` the
-    page that holds the payload of a revisit.
+    page that holds the payload of a revisit. Fails if a page can't be read back.
     """
     pages = spark.read.parquet(f"{base}/pages.parquet")
-    path = write_archive(pages, "page_id", "url", "html",
-                         new_run_dir(work_root(spark), "archive"))
+    run = new_run_dir(work_root(spark), "archive")
+    path = write_archive(pages, "page_id", "url", "html", f"{run}/files")
 
     def page(column: str):
         return F.regexp_extract(column, "^urn:page:(-?[0-9]+)$", 1).try_cast("long")
 
-    return (read_archive(spark, path, payloads=False, files="part-*").where("gap IS NULL")
+    records = read_archive(spark, path, payloads=False, files="part-*")
+    return (without_gaps(records, f"{run}/gaps", pages.count())
             .select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest",
                     "record_type", page("refers_to").alias("refers_to")))

@@ -15,13 +15,12 @@ from flotaspark.llm.tokens import encoder, tokenizer_file
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 TEXTS = ["", "One two  three\n\n four.", "don't  stop \n now", "é é ﬁ \t\n x", "a" * 3000,
-         "tab\t b  c", "<|endoftext|> said", " \n ", "word " * 900]
+         "tab\t b  c", "<|endoftext|> said", "x  <|endoftext|>\n<|startoftext|>b <|endoftext|>",
+         " \n ", "word " * 900]
 
 
 def direct(name, text):
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text, add_special_tokens=False).ids
+    return Tokenizer.from_file(tokenizer_file(name)).encode(text, add_special_tokens=False).ids
 
 
 def ids_of(data):

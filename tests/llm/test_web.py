@@ -3,8 +3,11 @@
 import base64
 import gzip
 import hashlib
+import os
 import tempfile
 
+import pytest
+
 from flotaspark.llm import html_text, warc
 
 
@@ -41,6 +44,23 @@ def test_small_payloads_are_not_revisits(spark):
     assert got == {"1": "response", "2": "response", "3": "revisit", "4": "response"}
 
 
+def test_gaps_are_logged_and_missing_pages_fail(spark, tmp_path):
+    pages = spark.createDataFrame([(i, f"http://x/{i}", f"<p>{i}</p>") for i in range(5)],
+                                  "id long, url string, html string").coalesce(1)
+    path = warc.write_archive(pages, "id", "url", "html", f"{tmp_path}/archive")
+    (file,) = (f for f in os.listdir(path) if f.startswith("part-"))
+    with open(f"{path}/{file}", "rb") as archive:
+        data = archive.read()
+    os.mkdir(f"{tmp_path}/damaged")
+    with open(f"{tmp_path}/damaged/{file}", "wb") as archive:
+        archive.write(data[:40] + b"damaged!" + data[48:])  # in the middle of the first record
+    records = warc.read_archive(spark, f"{tmp_path}/damaged")
+    with pytest.raises(RuntimeError, match="4 of 5"):
+        warc.without_gaps(records, f"{tmp_path}/gaps", 5)
+    assert spark.read.json(f"{tmp_path}/gaps").count() == 1
+    assert warc.without_gaps(records, f"{tmp_path}/more", 4).count() == 4
+
+
 def test_empty_archive(spark):
     df = spark.createDataFrame([], "page_id long, url string, html string")
     path = warc.write_archive(df, "page_id", "url", "html", tempfile.mkdtemp() + "/a")
@@ -105,6 +125,25 @@ def test_wrappers_named_after_furniture_keep_the_article():
         assert html_text.main_text(page) == ""
 
 
+def test_furniture_is_known_by_any_of_its_words():
+    # Class names made up after those of common page templates.
+    for name in ("reader-comments", "user-comments", "ad-300x250", "footer-content", "sidebar-content",
+                 "comment-content", "cookie-message", "modal-content"):
+        block = f'<div class="{name}"><p>{"Not part of the story at all. " * 9}</p></div>'
+        page = f"<article><p>{'The story itself. ' * 20}</p>{{}}</article>{{}}"
+        want = ("The story itself. " * 20).strip()
+        assert html_text.main_text(page.format(block, "")) == want, name
+        assert html_text.main_text(page.format("", block)) == want, name
+    header = '<article><div class="entry-header"><h1>Title</h1></div><p>Text.</p></article>'
+    assert html_text.main_text(header) == "Title\n\nText."
+
+
+def test_forms_around_pages_keep_the_text():
+    page = "<form id=all><header>Site</header><main><p>The text.</p><form>Your mail</form></main></form>"
+    assert html_text.main_text(page) == "The text."
+    assert html_text.main_text("<main><p>The text.</p><form><p>Your mail</p></form></main>") == "The text."
+
+
 def test_formulas_stay_in_their_sentence():
     page = "<article><p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>"
     assert html_text.main_text(page) == "So a=2 holds."
