@@ -26,6 +26,7 @@ from flotaspark.operators import vehicles as V
 from flotaspark.plans import fleet_changes as FC
 from flotaspark.plans import ingest as IN
 from flotaspark.plans import publish as PB
+from flotaspark.plans import repairs as RE
 from flotaspark.plans import replay as RPL
 from flotaspark.plans import reports as RP
 from flotaspark.plans import requests as RQ
@@ -310,6 +311,29 @@ def reconcile_vehicle_status(spark: SparkSession, base: str) -> DataFrame:
         t.vehiculos, t.rutas_programadas, t.asignacion_ruta_conductor))
 
 
+def vehicle_utilization(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return V.vehicle_utilization(t.vehiculos, t.rutas_programadas, t.asignacion_ruta_conductor)
+
+
+def clean_ping_history(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return apply_change_set(spark, "clean_ping_history", RE.clean_ping_history(t.ubicaciones_ruta))
+
+
+def close_arrived_routes(spark: SparkSession, base: str,
+                         radio_m: float = RE.DEFAULT_RADIUS_M) -> DataFrame:
+    t = _tables(spark, base)
+    return apply_change_set(spark, "close_arrived_routes", RE.close_arrived_routes(
+        t.rutas_programadas, t.asignacion_ruta_conductor, t.ubicaciones_ruta, radio_m))
+
+
+def reassign_double_booked_drivers(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return apply_change_set(spark, "reassign_double_booked_drivers", RE.reassign_double_booked_drivers(
+        t.rutas_programadas, t.asignacion_ruta_conductor, t.personas, t.roles))
+
+
 def driver_daily_load(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     return TM.driver_daily_load(t.rutas_programadas, t.asignacion_ruta_conductor, t.personas)

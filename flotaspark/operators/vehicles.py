@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flotaspark.functions.text import DEFAULT_VEHICLE_IMAGE
@@ -142,3 +142,55 @@ SELECT p.id, v.id IS NOT NULL AS encontrado, v.placa, v.modelo, v.marca, v.anio,
 FROM (SELECT DISTINCT id_vehiculo AS id FROM asignacion_ruta_conductor) p
 LEFT JOIN vehiculos v ON v.id = p.id
 """
+
+
+DAY_MICROS = 86_400_000_000
+# Lima is five hours behind UTC all year.
+LIMA_MICROS = 5 * 3_600_000_000
+
+
+def vehicle_utilization(vehiculos: DataFrame, rutas: DataFrame, arc: DataFrame) -> DataFrame:
+    """Per vehicle and Lima month: trips, seconds on the road, seconds on several trips at
+    once, and the most at once. Idle vehicles have zeros.
+
+    Trips are cut at midnight, and within a vehicle's day the number under way is a running
+    sum over starts and ends. A busy vehicle is thus spread over as many tasks as it has days.
+    """
+    start, end = (F.unix_micros(c) - LIMA_MICROS for c in ("hora_salida", "hora_llegada"))
+    trips = (rutas.where(F.col("hora_llegada") > F.col("hora_salida"))
+             .select(F.col("id").alias("id_ruta"), start.alias("s"), end.alias("e"))
+             .join(arc.select("id_ruta", F.col("id_vehiculo").alias("id")), "id_ruta")
+             .join(vehiculos.select("id"), "id", "left_semi"))
+    first = F.floor(F.col("s") / DAY_MICROS)
+    days = (trips.select("id", "s", "e", first.alias("first"), F.explode(
+                F.sequence(first, F.floor((F.col("e") - 1) / DAY_MICROS))).alias("day"))
+            .withColumn("mes", F.trunc(F.date_from_unix_date(F.col("day").cast("int")), "month")))
+    new_month = F.dayofmonth(F.date_from_unix_date(F.col("day").cast("int"))) == 1
+    counted = days.groupBy("id", "mes").agg(
+        F.count_if((F.col("day") == F.col("first")) | new_month).alias("viajes"))
+
+    from_, to = (F.greatest("s", F.col("day") * DAY_MICROS),
+                 F.least("e", (F.col("day") + 1) * DAY_MICROS))
+    steps = (days.select("id", "mes", "day", F.explode(F.array(
+                F.struct(from_.alias("t"), F.lit(1).alias("d")), F.struct(to.alias("t"), F.lit(-1).alias("d"))))
+                .alias("x"))
+             .groupBy("id", "mes", "day", "x.t").agg(F.sum("x.d").alias("d")))
+    within = Window.partitionBy("id", "mes", "day").orderBy("t")
+    levels = steps.select("id", "mes", F.sum("d").over(within).alias("n"),
+                          (F.lead("t").over(within) - F.col("t")).alias("micros"))
+    busy = levels.groupBy("id", "mes").agg(
+        F.sum(F.when(F.col("n") > 0, F.col("micros"))).alias("road"),
+        F.sum(F.when(F.col("n") > 1, F.col("micros"))).alias("several"), F.max("n").alias("most"))
+
+    # The months of all trips: a short list, bounded by the calendar.
+    months = days.select(F.collect_set("mes")).scalar()
+
+    def number(c) -> Column:
+        return F.coalesce(c, F.lit(0)).cast("bigint")
+
+    return (vehiculos.select("id", F.explode(months).alias("mes"))
+            .join(counted, ["id", "mes"], "left").join(busy, ["id", "mes"], "left")
+            .select(F.col("id").alias("id_vehiculo"), "mes", number(F.col("viajes")).alias("viajes"),
+                    number(F.floor(F.col("road") / 1_000_000)).alias("en_ruta_seg"),
+                    number(F.floor(F.col("several") / 1_000_000)).alias("solapado_seg"),
+                    number(F.col("most")).alias("max_simultaneos")))

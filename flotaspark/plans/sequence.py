@@ -57,3 +57,18 @@ def next_in_key(df: DataFrame, key: str, order: str, value: str, out: str,
     return (d.join(starts, [key, "_bucket"], "left")
             .withColumn(out, F.when(F.col("_edge"), F.col("_carry")).otherwise(F.col(out)))
             .drop("_bucket", "_edge", "_carry"))
+
+
+def number_in_key(df: DataFrame, keys: list[str], by: str, out: str, buckets: int = 256) -> DataFrame:
+    """Add ``out``: rows of each key numbered from 1, in some fixed order.
+
+    ``by`` is unique within a key. Rows are numbered within hash buckets, which then
+    continue each other, so that a hot key is spread; without ``keys`` the table is one key.
+    """
+    d = df.withColumn("_bucket", F.pmod(F.xxhash64(by), F.lit(buckets)))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (d.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n"))
+    number = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(by))
+    return (d.withColumn("_number", number).join(sizes, [*keys, "_bucket"])
+            .withColumn(out, F.col("_number") + F.col("_before")).drop("_bucket", "_number", "_before"))
