@@ -92,7 +92,8 @@ def benchmark_matches(docs: DataFrame, id_col: str, text_col: str, items: DataFr
     item = (items.select(F.col(item_id_col).alias("item"), _words(F.col(item_text_col)).alias("w"))
             .where(F.size("w") > 0)
             .withColumn("length", F.size("w"))
-            .withColumn("shingles", _shingles(F.col("w"), width)))
+            .withColumn("shingles", _shingles(F.col("w"), width))
+            .withColumn("own", F.xxhash64("item", "w")))
 
     def longest(shingle: Column, i: Column) -> Column:
         words = F.transform(F.slice("w", i + 1, width), lambda w, place: F.struct(
@@ -102,10 +103,10 @@ def benchmark_matches(docs: DataFrame, id_col: str, text_col: str, items: DataFr
 
     # Of n shingles n * similarity must be in the window; rounding may only add an anchor.
     room = F.floor(F.size("shingles") * (1 - similarity) + 1e-6).cast("int")
-    anchors = (item.select("length", F.explode(F.slice(
+    anchors = (item.select("length", "own", F.explode(F.slice(
                    F.array_sort(F.transform("shingles", longest)), F.lit(1), room + 1)).alias("a"))
                .groupBy("length", F.col("a.longest.word").alias("word"))
-               .agg(F.collect_set(F.struct("a.longest.place", "a.shingle")).alias("anchors")))
+               .agg(F.collect_set(F.struct("a.longest.place", "a.shingle", "own")).alias("anchors")))
     size = anchors.agg(F.count("*"), F.max("length")).first()
     reach = size[1] or 1
     if size[0] <= BROADCAST_ANCHORS:
@@ -140,24 +141,27 @@ def benchmark_matches(docs: DataFrame, id_col: str, text_col: str, items: DataFr
         return F.struct((F.col("first") + start).alias("start"), F.slice(
             "around", start + 1, F.col("length") - width + 1).alias("found"))
 
+    # A window is compared with the items that have an anchor in it, no others.
+    anchored = F.filter("anchors", lambda a: (a["place"] <= at) & (
+        _shingle(F.col("near"), F.greatest(at - a["place"], F.lit(0)), width) == a["shingle"]))
     windows = (hits.join(anchors, "word")
-               .where(F.exists("anchors", lambda a: (a["place"] <= at) & (
-                   _shingle(F.col("near"), F.greatest(at - a["place"], F.lit(0)), width)
-                   == a["shingle"])))
+               .withColumn("owns", F.array_distinct(F.transform(anchored, lambda a: a["own"])))
+               .where(F.size("owns") > 0)
                .withColumn("around", _shingles(F.col("near"), width))
-               .select("doc", "length", F.explode(F.transform(F.sequence(
+               .select("doc", "length", "owns", F.explode(F.transform(F.sequence(
                    F.greatest(at - F.col("length") + 1, F.lit(0)), at), window)).alias("window"))
-               .select("doc", "length", "window.*")
+               .select("doc", "owns", "window.*")
                .withColumn("print", _fingerprint(F.col("found")))
+               .withColumn("own", F.explode("owns")).drop("owns")
                .withColumn("block", F.explode(_blocks(F.col("print")))))
-    wanted = (item.select("item", "shingles", "length",
+    wanted = (item.select("item", "shingles", "own",
                           _fingerprint(F.col("shingles")).alias("item_print"))
               .withColumn("block", F.explode(_blocks(F.col("item_print")))))
     if size[0] <= BROADCAST_ANCHORS:
         wanted = F.broadcast(wanted)
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
     # Fingerprints that agree in several blocks are found as often.
-    found = (windows.join(wanted, ["length", "block"]).where(near)
+    found = (windows.join(wanted, ["own", "block"]).where(near)
              .groupBy("doc", "item", "start")
              .agg(F.first("found").alias("found"), F.first("shingles").alias("shingles")))
     return (found.withColumn("similarity", _similarity(F.col("found"), F.col("shingles")))

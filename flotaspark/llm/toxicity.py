@@ -1,10 +1,10 @@
-"""Toxicity of texts by a weighted grammar of finite-state patterns.
+"""Toxicity of texts by a weighted grammar of finite-state transducers.
 
-Terms of abuse are found by an automaton. Each clause that holds one passes
-through small transducers, one after the other: is the term aimed at someone, is
-it a threat, is it negated, is it reported speech? What comes out is a pattern
-such as ``aimed`` or ``negated``, and a text is scored by the patterns of its clauses,
-not by isolated words.
+Terms of abuse are found by an automaton. Each clause that holds one becomes a row of
+tags, which the grammar rewrites: small transducers for targets, threats, negation and
+reported speech, composed into one machine per direction of reading. What is left of a
+term is the pattern that its path ends in, such as ``aimed`` or ``negated``. A text is
+scored by the weights of these paths, not by isolated words.
 
 Which terms are abuse in the languages at hand, and what each pattern weighs, is
 learned from labelled texts.
@@ -50,36 +50,70 @@ REPORTS = {"said", "says", "wrote", "called", "quote", "quoted", "sagte", "sagt"
 
 _WORD = re.compile(r"\w+(?:'\w+)?")
 _CLAUSE_END = re.compile(r"[.!?;:\n]")
-# Longest reach of a clause to either side of a term, in characters.
-CLAUSE_CHARS = 200
 PATTERNS = ["insult", "aimed", "threat", "negated", "reported"]
+# What words are read as; terms and violent verbs are found by the automaton, others are "word".
+WORD_TAGS = (dict.fromkeys(REPORTS, "report") | dict.fromkeys(NEGATIONS, "negation")
+             | dict.fromkeys(TARGETS, "target"))
+TAGS = ["word", "term", "verb", "target", "negation", "report", *PATTERNS]
 
+# A transducer: what follows from a state and the tag read, as the next state and the tag written.
+Transducer = dict[tuple, tuple]
 
-def negation(words: list[str], at: int, tag: str) -> str:
-    """A negation up to three words before the term turns it around."""
-    return "negated" if NEGATIONS.intersection(words[max(0, at - 3):at]) else tag
 
+def after(trigger: str, reach: int, changes: dict[str, str], otherwise: dict[str, str] | None = None,
+          nearer: dict[str, int] | None = None, lasting: bool = False) -> Transducer:
+    """Rewrites tags by ``changes`` up to ``reach`` tags after a trigger, and by ``otherwise``
+    elsewhere.
 
-def reported(words: list[str], at: int, tag: str) -> str:
-    """A verb of saying earlier in the clause makes it someone else's words."""
-    return "reported" if REPORTS.intersection(words[:at]) else tag
-
-
-def target(words: list[str], at: int, tag: str) -> str:
-    """A person within four words of an insult is whom it is aimed at."""
-    near = words[max(0, at - 4):at] + words[at + 1:at + 5]
-    return "aimed" if tag == "insult" and TARGETS.intersection(near) else tag
-
-
-def threat(words: list[str], at: int, tag: str) -> str:
-    """A violent verb threatens only if its clause has a person after it."""
-    if words[at] not in THREATS:
-        return tag
-    return "threat" if TARGETS.intersection(words[at + 1:at + 4]) else ""
-
-
-# The grammar: each transducer reads the clause and the tag that the one before it wrote.
-GRAMMAR = [threat, target, negation, reported]
+    ``nearer`` has the reach of single tags where it is shorter. A ``lasting`` trigger holds
+    to the end of the clause. States count the tags for which the trigger still holds.
+    """
+    table = {}
+    for left in range(reach + 1):
+        for tag in TAGS:
+            held = left > reach - (nearer or {}).get(tag, reach)
+            written = (changes if held else otherwise or {}).get(tag, tag)
+            table[left, tag] = (reach if tag == trigger else left if lasting else max(0, left - 1),
+                                written)
+    return table
+
+
+def compose(first: Transducer, second: Transducer) -> Transducer:
+    """The transducer that reads what ``first`` reads and writes what ``second`` makes of it."""
+    table, todo = {}, [(0, 0)]
+    # Pairs of states are numbered as they are reached.
+    number = {(0, 0): 0}
+    while todo:
+        a, b = state = todo.pop()
+        for tag in TAGS:
+            next_a, between = first[a, tag]
+            next_b, written = second[b, between]
+            reached = next_a, next_b
+            if reached not in number:
+                todo.append(reached)
+                number[reached] = len(number)
+            table[number[state], tag] = number[reached], written
+    return table
+
+
+def rewrite(machine: Transducer, tags: list[str]) -> list[str]:
+    state, out = 0, []
+    for tag in tags:
+        state, written = machine[state, tag]
+        out.append(written)
+    return out
+
+
+# Read from a clause's end: an insult is aimed at a person up to four words behind it, and a
+# violent verb threatens only a person up to three words behind it.
+BACKWARD = after("target", 4, {"term": "aimed", "verb": "threat"}, {"term": "insult", "verb": "word"},
+                 nearer={"verb": 3})
+# Then read from its start: a person up to four words before an insult is aimed at too, a negation
+# up to three words before turns a pattern around, and after a verb of saying it is someone else's.
+FORWARD = compose(compose(
+    after("target", 4, {"insult": "aimed"}),
+    after("negation", 3, dict.fromkeys(["insult", "aimed", "threat"], "negated"))),
+    after("report", 1, dict.fromkeys(PATTERNS, "reported"), lasting=True))
 
 
 @dataclass
@@ -102,31 +136,50 @@ class Model:
         return machine
 
 
-def pattern_weights(text: str | None, machine) -> np.ndarray:
-    """Per pattern, the summed weights of the clauses that match it, damped by a logarithm."""
-    found = np.zeros(len(PATTERNS))
-    text = (text or "").lower()
-    seen = -1
+def clauses(text: str, machine) -> Iterator[tuple[list[str], list[float]]]:
+    """The tags of each clause that holds a term or a violent verb, and what each weighs."""
+    found: dict[int, float] = {}
     for last, (length, weight, whole) in machine.iter(text):
         start, end = last - length + 1, last + 1
-        if start <= seen or start and text[start - 1].isalnum():
-            continue
-        if whole and end < len(text) and text[end].isalnum():
-            continue
-        seen = start
-        left = text[max(0, start - CLAUSE_CHARS):start]
-        breaks = [m.end() for m in _CLAUSE_END.finditer(left)]
-        left = left[breaks[-1]:] if breaks else left
-        right = text[start:end + CLAUSE_CHARS]
-        stop = _CLAUSE_END.search(right)
-        before = _WORD.findall(left)
-        words = before + _WORD.findall(right[:stop.start()] if stop else right)
-        tag = "insult"
-        for transducer in GRAMMAR:
-            tag = tag and transducer(words, len(before), tag)
-        if tag:
-            found[PATTERNS.index(tag)] += weight
-    return np.log1p(found)
+        if not (start and text[start - 1].isalnum() or whole and end < len(text) and text[end].isalnum()):
+            found.setdefault(start, weight)
+    at, stop = 0, -1
+    tags: list[str] = []
+    weights: list[float] = []
+
+    def read(end: int) -> None:
+        """Add the words from ``at`` to ``end``, which weigh nothing."""
+        words = _WORD.findall(text, at, end)
+        tags.extend(WORD_TAGS.get(w, "word") for w in words)
+        weights.extend([0.0] * len(words))
+
+    for start in sorted(found):
+        if start < at:
+            continue  # inside the term before it
+        if start >= stop:
+            if tags:
+                read(stop)
+                yield tags, weights
+            at = max(at, stop, *(text.rfind(c, max(at, stop), start) + 1 for c in ".!?;:\n"))
+            end = _CLAUSE_END.search(text, start)
+            stop, tags, weights = end.start() if end else len(text), [], []
+        read(start)
+        word = _WORD.match(text, start)
+        at = word.end() if word else start + 1
+        tags.append("verb" if text[start:at] in THREATS else "term")
+        weights.append(found[start])
+    if tags:
+        read(stop)
+        yield tags, weights
+
+
+def pattern_weights(text: str | None, machine) -> np.ndarray:
+    """Per pattern, the summed weights of the paths that end in it, damped by a logarithm."""
+    found = dict.fromkeys(TAGS, 0.0)
+    for tags, weights in clauses((text or "").lower(), machine):
+        for tag, weight in zip(rewrite(FORWARD, rewrite(BACKWARD, tags[::-1])[::-1]), weights):
+            found[tag] += weight
+    return np.log1p([found[p] for p in PATTERNS])
 
 
 def learn_terms(texts: list[str], toxic: np.ndarray) -> tuple[dict, dict]:

@@ -89,11 +89,22 @@ def tagged(text, terms=("idiot",)):
     ("You are not an idiot.", {"negated"}), ("She said he is an idiot.", {"reported"}),
     ("I will kill you", {"threat"}), ("Kill the process. You wait.", set()),
     ("idiotic", set()), ("", set()), (None, set()), ("Not now. Idiot", {"insult"}),
+    ("She said that " + "one word and " * 300 + "he is an idiot", {"reported"}),
+    ("L'idiot! They will kill him, you idiot", {"insult", "threat", "aimed"}),
+    ("The idiot and his dog saw you. Kill", {"insult"}),
 ])
 def test_grammar(text, want):
     assert tagged(text) == want
 
 
+def test_composed_transducers_equal_one_after_the_other():
+    rng = random.Random(3)
+    a, b = T.after("target", 2, {"term": "aimed"}), T.after("negation", 3, {"aimed": "negated"})
+    for _ in range(200):
+        tags = [rng.choice(T.TAGS) for _ in range(12)]
+        assert T.rewrite(T.compose(a, b), tags) == T.rewrite(b, T.rewrite(a, tags))
+
+
 def made_up_corpus(n):
     rng = random.Random(1)
     words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(400)]
