@@ -610,6 +610,13 @@ def live_route_board(spark: SparkSession, base: str) -> DataFrame:
                               live.ubicaciones_ruta)
 
 
+def route_plan_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Every plan that each route had over the request log, deleted routes included."""
+    t = _tables(spark, base)
+    return apply_change_set(spark, "route_plan_versions",
+                            RPL.route_plan_versions({n: t[n] for n in ROUTE_TABLES}))
+
+
 def replay_request_log(spark: SparkSession, base: str) -> DataFrame:
     """Replay the whole log onto the tables of ``base`` and publish the changed ones; one
     row per table that the log can change: tabla, filas_antes, filas_despues, ruta."""

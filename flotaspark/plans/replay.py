@@ -35,7 +35,7 @@ from flotaspark.plans import requests as RQ
 from flotaspark.plans.route_changes import (
     ACTIVE_ASSIGNMENT, DISPATCH_STATUS, FINISHED_STATUS, STARTED_STATUS, ChangeSet, next_ids)
 from flotaspark.plans.route_changes import keep as persist
-from flotaspark.plans.sequence import next_in_key, previous_in_key
+from flotaspark.plans.sequence import next_in_key, position_in_key, previous_in_key
 from flotaspark.streaming.lifecycle import fold_events, lifecycle_events
 
 
@@ -45,14 +45,14 @@ def after(seq):
 
 
 def _first_delete(solicitudes: DataFrame, endpoint: str, key: str, created: DataFrame) -> DataFrame:
-    """The deletion that ends each row: the first one, or for a row of ``created``
-    (key, _born) the first after its creation."""
+    """The deletion that ends each row (``del_seq`` and when it came in, ``del_at``): the
+    first one, or for a row of ``created`` (key, _born) the first after its creation."""
     return (RQ.distinct_requests(solicitudes, [endpoint], "DELETE")
             .where(F.col("id_objetivo").isNotNull())
-            .select("seq", F.col("id_objetivo").alias(key))
+            .select("seq", "received_at", F.col("id_objetivo").alias(key))
             .join(created, key, "left")
             .where(F.col("_born").isNull() | after(F.col("seq")))
-            .groupBy(key).agg(F.min("seq").alias("del_seq")))
+            .groupBy(key).agg(F.min("seq").alias("del_seq"), F.min_by("received_at", "seq").alias("del_at")))
 
 
 def _last(df: DataFrame, key: str, *cols: str, alias: str = "w") -> DataFrame:
@@ -124,23 +124,67 @@ def _keeper() -> tuple[list[DataFrame], Callable[[DataFrame], DataFrame]]:
     return kept, keep
 
 
+def decide_route_requests(tables, keep: Callable[[DataFrame], DataFrame],
+                          ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The creations that the log's state at their time allows, all valid edits, and the
+    deletion that ends each route; each names its route by ``id_ruta``."""
+    log = tables["solicitudes"]
+    rutas, arc = tables["rutas_programadas"], tables["asignacion_ruta_conductor"]
+    valid = keep(RQ.validate_route_requests(log)).where("valida")
+    top_route = F.greatest(next_ids(rutas), next_ids(arc, "id_ruta"),
+                           next_ids(tables["ubicaciones_ruta"], "id_ruta"))
+    creates = keep(valid.where(F.col("modo") == "crear").withColumn("id_ruta", top_route + F.col("seq")))
+    edits = valid.where(F.col("modo") == "editar").withColumnRenamed("id_objetivo", "id_ruta")
+    deletions = keep(_first_delete(log, RQ.ROUTE_ITEM, "id_ruta",
+                                   creates.select("id_ruta", F.col("seq").alias("_born"))))
+    stored_booking = (arc.select("id_ruta", "id_persona")
+                      .join(rutas.select(F.col("id").alias("id_ruta"), "fecha"), "id_ruta"))
+    accepted = keep(accept_creations(creates, edits, deletions, stored_booking, keep))
+    return accepted, edits, deletions
+
+
+def route_plan_versions(tables) -> ChangeSet:
+    """Every plan that each route ever had: the stored one or its creation, then each edit.
+
+    One row per route and version with the request that started it (NULL for the stored
+    plan) and the one that ended it (NULL while it holds). Deleted routes keep their
+    versions. Driver and vehicle are NULL for a route without an assignment, which an
+    edit does not give it.
+    """
+    kept, keep = _keeper()
+    accepted, edits, deletions = decide_route_requests(tables, keep)
+    plan = ["destino", "destino_lat", "destino_lon", "fecha", "id_persona", "id_vehiculo"]
+    assigned = tables["asignacion_ruta_conductor"].select(
+        "id_ruta", "id_persona", "id_vehiculo", F.lit(True).alias("_assigned"))
+    stored = (tables["rutas_programadas"].withColumnRenamed("id", "id_ruta")
+              .join(assigned, "id_ruta", "left")
+              .select("id_ruta", F.lit(0).cast("bigint").alias("seq"),
+                      F.lit(None).cast("timestamp").alias("received_at"), *plan, "_assigned"))
+    first = stored.unionByName(accepted.select("id_ruta", "seq", "received_at", *plan,
+                                               F.lit(True).alias("_assigned")))
+    changed = (edits.select("id_ruta", "seq", "received_at", *plan)
+               .join(first.select("id_ruta", "_assigned", F.col("seq").alias("_born")), "id_ruta")
+               .where(after(F.col("seq")))
+               .withColumns({c: F.when(F.col("_assigned"), F.col(c)) for c in plan[-2:]}))
+    versions = (first.drop("_assigned").unionByName(changed.drop("_assigned", "_born"))
+                .join(deletions, "id_ruta", "left")
+                .where(F.col("del_seq").isNull() | (F.col("seq") < F.col("del_seq")))
+                .withColumn("_start", F.struct("seq", "received_at")))
+    versions = position_in_key(next_in_key(versions, "id_ruta", "seq", "_start", "_next"),
+                               "id_ruta", "seq", "version")
+    return ChangeSet(tables={}, kept=kept, report=versions.select(
+        "id_ruta", "version", F.when(F.col("seq") > 0, F.col("seq")).alias("desde_seq"),
+        F.col("received_at").alias("desde"), F.coalesce("_next.seq", "del_seq").alias("hasta_seq"),
+        F.coalesce("_next.received_at", "del_at").alias("hasta"), *plan))
+
+
 def replay_route_requests(tables, max_deg: float = DEFAULT_MAX_DEG) -> ChangeSet:
     """New routes, assignments, vehicles and pings after the log; the report is the new routes."""
     kept, keep = _keeper()
     log = tables["solicitudes"]
     rutas, arc, veh = tables["rutas_programadas"], tables["asignacion_ruta_conductor"], tables["vehiculos"]
     pings = tables["ubicaciones_ruta"]
-
-    # Routes and assignments --------------------------------------------------------------
-    route_reqs = keep(RQ.validate_route_requests(log)).where("valida")
-    top_route = F.greatest(next_ids(rutas), next_ids(arc, "id_ruta"), next_ids(pings, "id_ruta"))
-    creates = keep(route_reqs.where(F.col("modo") == "crear").withColumn("id_ruta", top_route + F.col("seq")))
-    edits = route_reqs.where(F.col("modo") == "editar").withColumnRenamed("id_objetivo", "id_ruta")
-    rdel = keep(_first_delete(log, RQ.ROUTE_ITEM, "id_ruta",
-                              creates.select("id_ruta", F.col("seq").alias("_born"))))
-    stored_booking = (arc.select("id_ruta", "id_persona")
-                      .join(rutas.select(F.col("id").alias("id_ruta"), "fecha"), "id_ruta"))
-    accepted = keep(accept_creations(creates, edits, rdel, stored_booking, keep))
+    accepted, edits, rdel = decide_route_requests(tables, keep)
 
     # Vehicle flag writes: (seq, sub, id, estado).
     has_arc = (arc.select("id_ruta", F.col("id_vehiculo").alias("_stored"),

@@ -65,7 +65,16 @@ def number_in_key(df: DataFrame, keys: list[str], by: str, out: str, buckets: in
     ``by`` is unique within a key. Rows are numbered within hash buckets, which then
     continue each other, so that a hot key is spread; without ``keys`` the table is one key.
     """
-    d = df.withColumn("_bucket", F.pmod(F.xxhash64(by), F.lit(buckets)))
+    return _numbered(df.withColumn("_bucket", F.pmod(F.xxhash64(by), F.lit(buckets))), keys, by, out)
+
+
+def position_in_key(df: DataFrame, key: str, order: str, out: str, span: int = DEFAULT_SPAN) -> DataFrame:
+    """Add ``out``: rows of each key numbered from 1 by ``order`` (unique within ``key``)."""
+    return _numbered(_bucketed(df, order, span), [key], order, out)
+
+
+def _numbered(d: DataFrame, keys: list[str], by: str, out: str) -> DataFrame:
+    """Number the rows of each key by ``_bucket``, then ``by``, as a bigint."""
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     sizes = (d.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
              .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n"))

@@ -199,3 +199,44 @@ def test_live_board_shows_published_routes_and_pings(spark, folder):
             c: a.get(c) for c in ("id_persona", "id_vehiculo", "estado_envio")}})
     df = jobs.live_route_board(spark, folder)
     assert rows_of(df) == want_rows(records, df.columns)
+
+
+def plan_versions(folder):
+    """Every plan of every route, by handling one request after another."""
+    plan = ["destino", "destino_lat", "destino_lon", "fecha"]
+    arc = {a["id_ruta"]: (a["id_persona"], a["id_vehiculo"]) for a in M.load(folder, "asignacion_ruta_conductor")}
+    stored = {r["id"]: r for r in M.load(folder, "rutas_programadas")}
+    top = max([0, *stored, *arc, *(p["id_ruta"] or 0 for p in M.load(folder, "ubicaciones_ruta"))])
+    versions = {rid: [[None, None, None, None, *(r[c] for c in plan), *arc.get(rid, (None, None))]]
+                for rid, r in stored.items()}
+    live = set(versions)
+    for r in M.log(folder, {"/api/asignar_ruta", "/api/ruta/<int:id_ruta>"}):
+        start, rid = [r["seq"], r["received_at"]], r["id_objetivo"]
+        if r["metodo"] == "DELETE":
+            if rid in live:
+                versions[rid][-1][2:4] = start
+                live.remove(rid)
+            continue
+        ok, driver, car, *fields = M.route_request(r, None)
+        if not ok:
+            continue
+        if r["endpoint"] == "/api/asignar_ruta":
+            if not any(versions[x][-1][7:9] == [fields[-1], driver] for x in live):
+                versions[top + r["seq"]] = [[*start, None, None, *fields, driver, car]]
+                live.add(top + r["seq"])
+        elif rid in live:
+            versions[rid][-1][2:4] = start
+            held = (driver, car) if rid in arc or rid > top else (None, None)
+            versions[rid].append([*start, None, None, *fields, *held])
+    return [(rid, i, *v) for rid, plans in versions.items() for i, v in enumerate(plans, 1)]
+
+
+@pytest.mark.parametrize("folder", FOLDERS, ids=["sf0.01", "odd"])
+def test_plan_versions_equal_one_by_one(spark, folder):
+    df = jobs.route_plan_versions(spark, folder)
+    columns = ["id_ruta", "version", "desde_seq", "desde", "hasta_seq", "hasta", "destino",
+               "destino_lat", "destino_lon", "fecha", "id_persona", "id_vehiculo"]
+    assert df.columns == columns
+    want = [dict(zip(columns, row)) for row in plan_versions(folder)]
+    assert any(row["version"] > 2 for row in want)
+    assert rows_of(df) == want_rows(want, columns)
