@@ -1,23 +1,22 @@
 """Removal of byte strings of a given length that occur more than once.
 
-Repeated windows are found by grouping equal hashes, not by sorting suffixes. A
-group of one leaves after each pass:
+Repeated windows are found by grouping, not by sorting suffixes. A group of one leaves
+after each pass:
 
 1. Windows are grouped by the hash of their anchor: of all their strings of
    ``ANCHOR`` bytes, the one with the smallest hash. Neighbouring windows mostly
    share their anchor, so they are one row.
-2. These rows are grouped by the hash of all the bytes that their windows cover.
-   Where two rows agree, all their windows are repeated. This settles copies of
-   documents.
-3. Only rows that share an anchor but not the rest are compared window by
-   window, at full depth.
-
-Strings are compared by 64-bit hashes.
+2. These rows are grouped by a 128-bit digest of all the bytes that their windows
+   cover. Where two rows agree, all their windows are repeated. This settles copies
+   of documents.
+3. Only rows that share an anchor but not the rest are compared window by window, at
+   full depth: hashes find equal windows, and their bytes confirm them.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +28,7 @@ from flotaspark.llm.near_dup import _POWERS, _mix
 from flotaspark.llm.store import stored, whole_groups
 
 ANCHOR = 128
-# Groups of more rows than this compare their windows in a shuffle, not in one task.
+# Groups of more rows than this compare digests of their windows in a shuffle, not in one task.
 GROUP_ROWS = 20_000
 # Bits of a sort value that hold the place in the text.
 _PLACE = 30
@@ -63,15 +62,19 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:n - width + 1], ahead[width - 1:n])
 
 
+def digest(data: memoryview | bytes) -> bytes:
+    return hashlib.blake2b(data, digest_size=16).digest()
+
+
 def anchor_rows(data: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with a common anchor: first and last start, anchor hash, hash of all.
+    """Runs of windows with a common anchor: first and last start, anchor hash, digest of all.
 
     The leftmost of equal anchors counts, so the same window has the same anchor
     at the same place wherever it stands.
     """
     if len(data) < length:
         none = np.zeros(0, dtype=np.int64)
-        return none, none, none, none
+        return none, none, none, none.astype(object)
     hashes = Hashes(data)
     at = np.arange(len(data) - anchor + 1)
     grams = hashes.of(at, at + anchor)
@@ -80,20 +83,37 @@ def anchor_rows(data: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray,
     chosen = (least & place).astype(np.int64)
     first = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
     last = np.append(first[1:], len(chosen)) - 1
-    whole = _mix(hashes.of(first, last + length) + (chosen[first] - first).astype(np.uint64)
-                 + (last - first).astype(np.uint64) * np.uint64(1 << 32))
-    return first, last, grams[chosen[first]].astype(np.int64), whole.astype(np.int64)
+    view = memoryview(data)
+    whole = np.empty(len(first), dtype=object)
+    whole[:] = [digest(view[a:b]) for a, b in zip(first.tolist(), (last + length).tolist())]
+    return first, last, grams[chosen[first]].astype(np.int64), whole
 
 
-def window_hashes(contexts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all windows of all contexts, with the context and the start of each."""
+def windows_of(contexts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The context of each window of all contexts, its start there, and in all of them joined."""
     sizes = np.array([len(c) for c in contexts])
     begin = np.cumsum(sizes) - sizes
     count = sizes - length + 1
     owner = np.repeat(np.arange(len(sizes)), count)
     start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    at = begin[owner] + start
-    return Hashes(np.frombuffer(b"".join(contexts), dtype=np.uint8)).of(at, at + length), owner, start
+    return owner, start, begin[owner] + start
+
+
+def occurs_again(data: bytes, at: np.ndarray, length: int) -> np.ndarray:
+    """Whether each string of ``length`` bytes, starting at ``at``, equals another of them."""
+    hashes = Hashes(np.frombuffer(data, dtype=np.uint8)).of(at, at + length)
+    _, one, which, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    again = count[which] > 1
+    mine, other = at[again], at[one[which]][again]
+    # Neighbours that equal neighbours are compared in one piece.
+    first = np.flatnonzero(np.append(True, (np.diff(mine) != 1) | (np.diff(other) != 1))[:len(mine)])
+    last = np.append(first[1:], len(mine))[:len(first)] - 1
+    if all(data[a:b + length] == data[c:d + length] for a, b, c, d in zip(
+            mine[first].tolist(), mine[last].tolist(), other[first].tolist(), other[last].tolist())):
+        return again
+    # Two different strings have one hash.
+    counts = Counter(digests := [digest(data[a:a + length]) for a in at.tolist()])
+    return np.array([counts[d] > 1 for d in digests])
 
 
 def repeated_spans(df: DataFrame, key_col: str, text_col: str, length: int) -> DataFrame:
@@ -109,7 +129,7 @@ def repeated_spans(df: DataFrame, key_col: str, text_col: str, length: int) -> D
                                 **dict(zip(["first", "last", "anchor", "whole"], columns))})
 
     rows = stored(texts.mapInPandas(find, "key long, first long, last long, anchor long, "
-                                          "whole long"), "anchors")
+                                          "whole binary"), "anchors")
     kinds = stored(rows.groupBy("anchor", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "first", "last")).alias("one")), "kinds")
     copies = (rows.join(kinds.where("n > 1").select("anchor", "whole"), ["anchor", "whole"],
@@ -134,9 +154,10 @@ def repeated_spans(df: DataFrame, key_col: str, text_col: str, length: int) -> D
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(batches, ["anchor"]):
-            hashes, owner, start = window_hashes(frame["context"].tolist(), length)
-            _, which, count = np.unique(hashes, return_inverse=True, return_counts=True)
-            owner, start = owner[count[which] > 1], start[count[which] > 1]
+            contexts = frame["context"].tolist()
+            owner, start, at = windows_of(contexts, length)
+            again = occurs_again(b"".join(contexts), at, length)
+            owner, start = owner[again], start[again]
             new = np.append(True, (owner[1:] != owner[:-1]) | (start[1:] != start[:-1] + 1))
             a = np.flatnonzero(new[:len(owner)])
             b = np.append(a[1:], len(owner))[:len(a)] - 1
@@ -149,15 +170,16 @@ def repeated_spans(df: DataFrame, key_col: str, text_col: str, length: int) -> D
         for batch in batches:
             for i in range(0, len(batch), 1000):
                 part = batch.iloc[i:i + 1000]
-                hashes, owner, start = window_hashes(part["context"].tolist(), length)
-                at = part["first"].to_numpy()[owner] + start
-                yield pd.DataFrame({"window": hashes.astype(np.int64),
-                                    "key": part["key"].to_numpy()[owner], "first": at, "last": at})
+                owner, start, at = windows_of(part["context"].tolist(), length)
+                data = memoryview(b"".join(part["context"]))
+                first = part["first"].to_numpy()[owner] + start
+                yield pd.DataFrame({"window": [digest(data[a:a + length]) for a in at.tolist()],
+                                    "key": part["key"].to_numpy()[owner], "first": first, "last": first})
 
     small = (contexts.where(F.col("kinds") <= GROUP_ROWS).repartition("anchor")
              .sortWithinPartitions("anchor").mapInPandas(compare, "key long, first long, last long"))
     windows = contexts.where(F.col("kinds") > GROUP_ROWS).mapInPandas(
-        spread, "window long, key long, first long, last long")
+        spread, "window binary, key long, first long, last long")
     again = windows.groupBy("window").count().where("count > 1").select("window")
     large = windows.join(again, "window", "left_semi").select("key", "first", "last")
     return copies.union(small).union(large)

@@ -137,6 +137,18 @@ def test_repeated_strings_equal_brute_force(documents, monkeypatch, group_rows):
     assert all(found[i].n_bytes - found[i].n_removed == len(want[i]) for i in found)
 
 
+@pytest.mark.parametrize("hash_bits", [64, 3])
+@pytest.mark.parametrize("length", [2, 9, 40])
+def test_windows_that_occur_again_are_equal_on_their_bytes(monkeypatch, length, hash_bits):
+    right = repeats.Hashes.of
+    monkeypatch.setattr(repeats.Hashes, "of", lambda self, a, b: right(self, a, b) >> np.uint64(64 - hash_bits))
+    passage = " ".join(prose(12))
+    data = (passage + " ".join(prose(9)) + passage[5:] + "a" * 60 + "é").encode()
+    at = np.arange(len(data) - length + 1)
+    windows = [data[i:i + length] for i in at]
+    assert repeats.occurs_again(data, at, length).tolist() == [windows.count(w) > 1 for w in windows]
+
+
 def test_repeats_of_odd_tables(documents):
     text = " ".join(prose(30))
     rows = repeats.remove_repeats(documents([(None, text), (1, text), (1, text)]), "doc_id", "text", 50)
