@@ -104,18 +104,26 @@ def nearest_places(points: DataFrame, direcciones: DataFrame, max_deg: float = D
               .agg(F.min(F.struct("place_id", "display_name")).alias("p")))
     positions = points.select("lat", "lon").distinct()
     levels = _halvings(direcciones.select("lat", "lon").distinct(), size, cell_places)
-    pairs = _near_cells(positions, direcciones, size, levels)
-    placed = _with_cells(places, size, levels, "px", "py").select(
-        "px", "py", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), "p")
+    candidates = (_near_cells(positions, direcciones, size, levels)
+                  .join(_with_cells(places, size, levels, "px", "py")
+                        .select("px", "py", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon")),
+                        ["px", "py"])
+                  .select("cx", "cy", "p_lat", "p_lon"))
     dlat = F.col("p_lat") - F.col("lat")
     dlon = F.col("p_lon") - F.col("lon")
-    near = (_with_cells(positions, size, levels, "cx", "cy").join(pairs, ["cx", "cy"])
-            .join(placed, ["px", "py"])
-            .where((F.abs(dlat) <= F.lit(size)) & (F.abs(dlon) <= F.lit(size)))
-            .select("lat", "lon", (dlat * dlat + dlon * dlon).alias("d2"), "p.place_id",
-                    "p.display_name"))
-    return (near.groupBy("lat", "lon")
-            .agg(F.min(F.struct("d2", "place_id", "display_name")).alias("best"))
+
+    def distances(df: DataFrame) -> DataFrame:
+        return (_with_cells(df, size, levels, "cx", "cy").join(candidates, ["cx", "cy"])
+                .where((F.abs(dlat) <= F.lit(size)) & (F.abs(dlon) <= F.lit(size)))
+                .withColumn("d2", dlat * dlat + dlon * dlon))
+
+    # The smallest number of a group is kept while pairs are made; a smallest struct would
+    # need all pairs sorted first. So distances come first, and then the places that have them.
+    least = distances(positions).groupBy("lat", "lon").agg(F.min("d2").alias("least"))
+    nearest = distances(least).where("d2 = least").select("lat", "lon", "p_lat", "p_lon")
+    return (nearest.join(places.select(F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), "p"),
+                         ["p_lat", "p_lon"])
+            .groupBy("lat", "lon").agg(F.min("p").alias("best"))
             .select("lat", "lon", "best.place_id", "best.display_name"))
 
 

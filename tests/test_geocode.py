@@ -1,9 +1,12 @@
 """Nearest addresses in dense towns equal an exhaustive search. All positions are made up."""
 
+import re
+
 import numpy as np
 import pytest
 
 from flotaspark.operators.geocode import nearest_places
+from tests.test_plans import plan_text
 
 RANGE = 0.01
 
@@ -44,3 +47,12 @@ def test_no_places_or_no_points(spark):
                                    "place_id bigint, lat double, lon double, display_name string")
     assert nearest_places(points, places.limit(0)).count() == 0
     assert nearest_places(points.limit(0), places).count() == 0
+
+
+def test_pairs_of_points_and_places_are_not_sorted(spark):
+    points = spark.createDataFrame([(1.0, 2.0)], "lat double, lon double")
+    places = spark.createDataFrame([(1, 1.0, 2.0, "here")],
+                                   "place_id bigint, lat double, lon double, display_name string")
+    nodes = re.split(r"\n\s*\n", plan_text(nearest_places(points, places)))
+    least = [node for node in nodes if re.search(r"partial_min\(.*d2", node)]
+    assert least and all(") HashAggregate" in node for node in least)
